@@ -1,0 +1,14 @@
+"""Exact integer arithmetic and finiteness, the same with and without ANSI mode."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def floor_div(number: Column, divisor: int) -> Column:
+    """Divide and round down without passing through a double, which loses large integers."""
+    return F.call_function("div", number - F.pmod(number, divisor), F.lit(divisor))
+
+
+def is_finite(value: Column) -> Column:
+    """True for a finite number and null for null; Spark orders NaN above infinity."""
+    return F.abs(value) < float("inf")
