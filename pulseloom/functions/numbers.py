@@ -1,5 +1,7 @@
 """Exact integer arithmetic and finiteness, the same with and without ANSI mode."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +14,8 @@ def floor_div(number: Column, divisor: int) -> Column:
 def is_finite(value: Column) -> Column:
     """True for a finite number and null for null; Spark orders NaN above infinity."""
     return F.abs(value) < float("inf")
+
+
+def array_literal(values: Iterable[float]) -> Column:
+    """Finite numbers as a constant `array<double>` that keeps every digit."""
+    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")

@@ -20,8 +20,15 @@ def decode_record(payload: Column) -> Column:
     The columns come from a one-row generator, because Catalyst would otherwise copy the parser
     into every later filter, and parsing is the dearest step of most jobs.
     """
-    record = F.from_json(payload_text(payload), RECORD, _DIALECT)
-    return F.inline_outer(F.array(record)).alias("sent_at", "label", "ecg_signal")
+    text = payload_text(payload)
+    # Spark steps over a syntax error inside the signal, but not when it only skips the signal.
+    header = F.from_json(text, RECORD_HEADER, _DIALECT)
+    well_formed = F.coalesce(header["timestamp"], header["label"]).isNotNull()
+    record = F.filter(
+        F.array(F.from_json(text, RECORD, _DIALECT)),
+        lambda parsed: parsed["ecg_signal"].isNotNull() | well_formed,
+    )
+    return F.inline_outer(record).alias("sent_at", "label", "ecg_signal")
 
 
 def decode_header(payload: Column) -> Column:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.signal import reject_reason
 from pulseloom.functions.transforms import features
+from pulseloom.operators.beats import feature_vector
 from pulseloom.operators.records import decoded_lines, is_blank, merge_copies
-from pulseloom.schemas import FEATURES
 from pulseloom.sources.feature_table import FeatureTable
 from pulseloom.sources.scratch import cached
 from pulseloom.sources.sinks import VersionedTable
@@ -42,8 +42,7 @@ def compact_archive(lines: DataFrame, table: VersionedTable, quarantine: Version
 
 def compact_features(beats: DataFrame, table: VersionedTable) -> None:
     """Replace `table` by the distinct feature rows, by day."""
-    numbers = F.expr(f"array({', '.join(FEATURES)})")
-    table.replace(merge_copies(beats, "beat_id", numbers), "sent_day")
+    table.replace(merge_copies(beats, "beat_id", feature_vector()), "sent_day")
 
 
 def merge_segments(segments: DataFrame, table: FeatureTable, quarantine: VersionedTable) -> None:

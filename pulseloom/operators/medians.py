@@ -1,0 +1,83 @@
+"""Exact medians of groups of any size.
+
+Spark's exact percentile holds all of a group's distinct values in one task. So large groups are
+first narrowed, by histograms that each task sums up locally, to a bracket around the median that
+holds few values. Clamping a group to its bracket leaves the median as it is.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from pulseloom.operators.joins import join_lookup
+from pulseloom.sources.scratch import materialize
+
+MAX_VALUES_PER_GROUP = 10_000
+HISTOGRAM_CELLS = 1_024
+
+
+def exact_medians(
+    values: DataFrame, keys: Sequence[str], spread_by: str, limit: int = MAX_VALUES_PER_GROUP
+) -> DataFrame:
+    """The `median` of the finite column `value` per `keys`, which must not be null.
+
+    An even count gives the mean of the middle two. A column `weight`, if there is one, counts a
+    row that many times. No task holds more than about `limit` values of a group.
+    """
+    if "weight" not in values.columns:
+        values = values.withColumn("weight", F.lit(1).cast("long"))
+    crowded = (F.col("inside") > limit) & (F.col("low") < F.col("high"))
+    spans = values.groupBy(*keys).agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("inside")
+    )
+
+    settled, pending = None, materialize(spans.where(crowded))
+    while not pending.isEmpty():
+        narrowed = materialize(_narrow(join_lookup(values, pending, keys, spread_by), keys))
+        done = narrowed.where(~crowded)
+        settled = done if settled is None else settled.union(done)
+        pending = narrowed.where(crowded)
+
+    if settled is not None:
+        clamped = F.least(F.greatest("value", "low"), "high").alias("value")
+        values = (
+            join_lookup(values, settled, keys, spread_by, "left")
+            .groupBy(*keys, clamped)
+            .agg(F.sum("weight").alias("weight"))
+        )
+    return values.groupBy(*keys).agg(F.percentile("value", 0.5, F.col("weight")).alias("median"))
+
+
+def _narrow(bracketed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shrink each bracket to the histogram cell that holds the middle ranks."""
+    # Halving keeps the width finite for brackets that span nearly all doubles.
+    scale = "if(high - low < double('inf'), 1D, 0.5D)"
+    share = f"(value * {scale} - low * {scale}) / (high * {scale} - low * {scale})"
+    cell = f"""CASE WHEN value < low THEN -1 WHEN value > high THEN {HISTOGRAM_CELLS + 1}
+               ELSE floor({share} * {HISTOGRAM_CELLS}) END"""
+    group = Window.partitionBy(*keys)
+    return (
+        bracketed.groupBy(*keys, F.expr(cell).alias("cell"))
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.count("*").alias("members"),
+            F.min("value").alias("least"),
+            F.max("value").alias("most"),
+        )
+        .withColumn("total", F.sum("weight").over(group))
+        .withColumn("last_rank", F.sum("weight").over(group.orderBy("cell")))
+        .selectExpr(
+            "*",
+            "last_rank - weight + 1 AS first_rank",
+            "(total + 1) div 2 AS lower_middle",
+            "total div 2 + 1 AS upper_middle",
+        )
+        .where("first_rank <= upper_middle AND last_rank >= lower_middle")
+        .groupBy(*keys)
+        .agg(
+            F.expr("min(if(last_rank = lower_middle, most, least)) AS low"),
+            F.expr("max(if(first_rank = upper_middle, least, most)) AS high"),
+            F.expr("if(count(*) = 1, max(members), 0) AS inside"),
+        )
+    )

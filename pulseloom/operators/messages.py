@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.payload import decode_header, decode_record, encode_record
 from pulseloom.functions.signal import reject_reason
+from pulseloom.operators.beats import as_vectors
 from pulseloom.operators.segments import extract_features, varying
 
 PLACE = ("topic", "partition_id", "msg_offset")
@@ -41,6 +42,6 @@ def validated(log: DataFrame) -> DataFrame:
     return decoded(log).withColumns({"reason": reason, "sample_count": F.array_size(signal)})
 
 
-def complete_features(log: DataFrame, *keep: str) -> DataFrame:
-    """`keep` and the features of the messages a model can score: usable and not constant."""
-    return extract_features(varying(decoded(log)), *keep)
+def feature_vectors(log: DataFrame, *keep: str) -> DataFrame:
+    """`keep` and the feature `vector` of the messages that models score: usable, not constant."""
+    return as_vectors(extract_features(varying(decoded(log)), *keep))

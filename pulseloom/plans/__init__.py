@@ -1 +1,22 @@
 """Ready-made queries. Each takes a session and a folder of tables and returns a DataFrame."""
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = ("ingest", "log", "segments", "recordings", "features", "models", "streams")
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of the `TOPICS` modules, by name."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -4,7 +4,6 @@ Each returns what it wrote, as read back. `python -m pulseloom` runs the same jo
 locations.
 """
 
-import uuid
 from dataclasses import replace
 from functools import reduce
 
@@ -14,31 +13,16 @@ from pyspark.sql import functions as F
 from pulseloom.jobs import upkeep
 from pulseloom.jobs.ingest import IngestJob, Sinks
 from pulseloom.operators import progress
-from pulseloom.schemas import JOBS, TOPIC, TRACED_FEATURE_TABLE
+from pulseloom.plans.workspace import new_settings, new_tables, traced_table
+from pulseloom.schemas import JOBS, TOPIC
 from pulseloom.settings import Settings
-from pulseloom.sources.feature_table import FeatureTable, ParquetFeatureTable
+from pulseloom.sources.feature_table import FeatureTable
 from pulseloom.sources.log import per_partition
 from pulseloom.sources.progress_store import ProgressStore
-from pulseloom.sources.scratch import new_workspace
 from pulseloom.sources.sinks import VersionedTable
 from pulseloom.sources.tables import read_table, table_path
 
 
-def workspace_settings(spark: SparkSession, data_dir: str) -> Settings:
-    """Settings that read `ecg_log` and write to empty sinks in a namespace of their own."""
-    return Settings(
-        source=table_path(data_dir, "ecg_log"),
-        output=new_workspace(spark, "ingest"),
-        table=f"ecg_{uuid.uuid4().hex}.features",
-    )
-
-
-def traced_table(spark: SparkSession, settings: Settings) -> FeatureTable:
-    """A feature table that also keeps each row's place in the log."""
-    location = f"{settings.output}/traced_features"
-    return ParquetFeatureTable(spark, f"{settings.table}_traced", location, TRACED_FEATURE_TABLE)
-
-
 def _resume(job: IngestJob, spark: SparkSession, data_dir: str) -> None:
     job.adopt(read_table(spark, data_dir, "offset_files"))
     job.run()
@@ -78,7 +62,7 @@ def ingest_raw_and_features(spark: SparkSession, data_dir: str) -> DataFrame:
     It archives every new message and appends its features to the table or the message to the
     quarantine. Returns the new feature rows with their places in the log.
     """
-    settings = workspace_settings(spark, data_dir)
+    settings = new_settings(spark, data_dir)
     job, traced = settings.open_job(spark, "combined"), traced_table(spark, settings)
     sinks = replace(job.sinks, tables=[*job.sinks.tables, traced])
     _resume(replace(job, sinks=sinks), spark, data_dir)
@@ -87,7 +71,7 @@ def ingest_raw_and_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_features_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """One run of job `features` onto the existing feature table; returns the whole table."""
-    settings = workspace_settings(spark, data_dir)
+    settings = new_settings(spark, data_dir)
     table = _restored_table(spark, data_dir, settings)
     _resume(settings.open_job(spark, "features"), spark, data_dir)
     return _with_sent_at(table.read())
@@ -95,7 +79,7 @@ def ingest_features_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_raw_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """One run of job `raw`; returns the archive, with an all-null row per undecodable message."""
-    job = workspace_settings(spark, data_dir).open_job(spark, "raw")
+    job = new_settings(spark, data_dir).open_job(spark, "raw")
     _resume(job, spark, data_dir)
     return _with_sent_at(job.sinks.archive.read())
 
@@ -107,7 +91,7 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     and stops before saving progress. The third restarts, and the fourth finds nothing to do.
     Every run is opened anew and knows only what is stored.
     """
-    settings = workspace_settings(spark, data_dir)
+    settings = new_settings(spark, data_dir)
     early, stopped, restarted, idle = (settings.open_job(spark, "combined") for _ in range(4))
 
     halves = {
@@ -130,7 +114,7 @@ def ingest_live_services(spark: SparkSession, data_dir: str) -> DataFrame:
     and `features` together do what `combined` does, so they write to a `split` copy of the sinks
     and the two `setup`s can be compared.
     """
-    settings = replace(workspace_settings(spark, data_dir), **Settings.in_environment())
+    settings = replace(new_settings(spark, data_dir), **Settings.in_environment())
     sinks = {name: f"{settings.location(name)}_split" for name in Settings.SINK_FOLDERS}
     split = replace(settings, table=f"{settings.table}_split", **sinks)
     for name in JOBS:
@@ -147,7 +131,7 @@ def progress_advance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Partitions without messages keep their position, and none moves back.
     """
-    settings = workspace_settings(spark, data_dir)
+    settings = new_settings(spark, data_dir)
     versions = read_table(spark, data_dir, "offset_files")
     saved = per_partition(progress.positions(versions, TOPIC, JOBS))
     ends = {partition: end for partition, (_, end) in settings.open_log(spark).bounds().items()}
@@ -170,35 +154,30 @@ def progress_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     return old.join(new, ["job", "partition_id"], "right").fillna(0, ["old_offset"])
 
 
-def _table_and_quarantine(spark: SparkSession, purpose: str) -> list[VersionedTable]:
-    workspace = new_workspace(spark, purpose)
-    return [VersionedTable(spark, f"{workspace}/{name}") for name in ("table", "quarantine")]
-
-
 def backfill_features_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the feature table from the archive, which outlasts the messages in the log."""
-    table, quarantine = _table_and_quarantine(spark, "backfill")
+    table, quarantine = new_tables(spark, "backfill", "features", "quarantine")
     upkeep.backfill_features(read_table(spark, data_dir, "archive_lines"), table, quarantine)
     return table.read()
 
 
 def archive_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the archive's tiny JSON files into a Parquet table by day, one row per record."""
-    table, quarantine = _table_and_quarantine(spark, "compact-archive")
+    table, quarantine = new_tables(spark, "compact", "archive", "quarantine")
     upkeep.compact_archive(read_table(spark, data_dir, "archive_lines"), table, quarantine)
     return table.read()
 
 
 def feature_table_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the feature table by day, merging the rows that retried runs appended twice."""
-    table = VersionedTable(spark, new_workspace(spark, "compact-features"))
+    (table,) = new_tables(spark, "compact", "features")
     upkeep.compact_features(read_table(spark, data_dir, "feature_history"), table)
     return table.read()
 
 
 def feature_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new and corrected segments into the feature table by `sent_at`; returns the table."""
-    settings = workspace_settings(spark, data_dir)
+    settings = new_settings(spark, data_dir)
     table = _restored_table(spark, data_dir, settings)
     quarantine = VersionedTable(spark, settings.location("quarantine"))
     upkeep.merge_segments(read_table(spark, data_dir, "ecg_segments"), table, quarantine)

@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Mapping
-from dataclasses import MISSING, dataclass, field, fields
+from dataclasses import dataclass, field, fields
 
 from pyspark.sql import SparkSession
 
@@ -29,7 +29,7 @@ def kafka_client(servers: str, environment: Mapping[str, str]) -> dict[str, str]
     return {**client, "bootstrap.servers": servers}
 
 
-def _setting(meaning: str, default: object = MISSING):
+def _setting(meaning: str, default: str | None = None):
     return field(default=default, metadata={"help": meaning})
 
 
@@ -39,13 +39,13 @@ class Settings:
 
     SINK_FOLDERS = ("archive", "quarantine", "features")
 
-    source: str = _setting("the log: a Parquet file or folder, or kafka://host:port[,host:port]")
-    output: str = _setting("the folder for every location that is not given")
+    source: str | None = _setting("the log: a Parquet folder, or kafka://host:port[,host:port]")
     topic: str = _setting("the topic to read", TOPIC)
-    archive: str | None = _setting("the folder of the JSON-lines archive", None)
-    quarantine: str | None = _setting("the folder of rejected messages", None)
-    progress: str | None = _setting("the folder of saved progress", None)
-    features: str | None = _setting("the folder of a Parquet feature table", None)
+    output: str | None = _setting("the parent of each of the four folders that is not given")
+    archive: str | None = _setting("the folder of the JSON-lines archive")
+    quarantine: str | None = _setting("the folder of rejected messages")
+    progress: str | None = _setting("the folder of saved progress")
+    features: str | None = _setting("the folder of a Parquet feature table")
     table: str = _setting("the feature table, as [catalog.]namespace.table", "ecg.features")
     table_format: str = _setting("parquet or iceberg", "parquet")
 
@@ -57,10 +57,18 @@ class Settings:
 
     def location(self, name: str) -> str:
         """The folder of the `archive`, `quarantine`, `progress` or `features`."""
-        return getattr(self, name) or f"{self.output}/{name}"
+        if not (getattr(self, name) or self.output):
+            raise ValueError(f"set the {name} folder or the output folder")
+        return (getattr(self, name) or f"{self.output}/{name}").rstrip("/")
+
+    def checkpoint(self, job: str) -> str:
+        """The progress of a job that runs as a stream, which is apart from that of its batch form."""
+        return f"{self.location('progress')}/{job}-stream"
 
     def open_log(self, spark: SparkSession) -> MessageLog:
         """The configured log."""
+        if not self.source:
+            raise ValueError("set the source of the log")
         if self.source.startswith(KAFKA_SCHEME):
             client = kafka_client(self.source.removeprefix(KAFKA_SCHEME), os.environ)
             return KafkaLog(spark, client, self.topic)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pulseloom.operators.joins import join_lookup
 from pulseloom.operators.ordered import with_earlier
 from pulseloom.schemas import LOG, TOPIC
+from pulseloom.sources.files import Folder
 from pulseloom.sources.scratch import materialize
 from pulseloom.sources.sinks import AppendOnlyFolder
 
@@ -63,11 +64,10 @@ class TableLog:
         self._spark = spark
         self._uri = uri
         self._partitions = partitions
-        self._files = AppendOnlyFolder(spark, uri, LOG)
 
     def scan(self) -> DataFrame:
         """All messages of the topic."""
-        return self._files.read().where(F.col("topic") == self.topic)
+        return self._spark.read.schema(LOG).parquet(self._uri).where(F.col("topic") == self.topic)
 
     def bounds(self) -> Ranges:
         found = self.scan().groupBy("partition_id").agg(F.min("msg_offset"), F.max("msg_offset"))
@@ -113,6 +113,7 @@ class TableLog:
         numbered = with_earlier(
             dealt, ["partition_id"], ["lot", "message_id"], F.col("lot"), ahead=(F.sum, F.lit(1))
         )
+        Folder(self._spark, self._uri).create()
         ends = self._as_rows(self.bounds())
         placed = join_lookup(numbered, ends, ["partition_id"], "message_id", "left").withColumns(
             {
@@ -121,4 +122,4 @@ class TableLog:
                 "logged_at": F.current_timestamp(),
             }
         )
-        self._files.append(batch, placed)
+        AppendOnlyFolder(self._spark, self._uri, LOG).append(batch, placed)

@@ -29,10 +29,14 @@ class AppendOnlyFolder:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._format = file_format
 
+    def holds(self, batch: str) -> bool:
+        """Whether a batch's rows have been written."""
+        return self._folder.exists(f"_batches/{batch}.receipt")
+
     def append(self, batch: str, rows: DataFrame) -> None:
         """Add rows, matched to the schema by column name, unless this batch is already there."""
         folder, receipt = self._folder, f"_batches/{batch}.receipt"
-        if not folder.exists(receipt):
+        if not self.holds(batch):
             attempt = f"_batches/{batch}.{uuid.uuid4().hex}"
             writer = rows.to(self._schema).write.option("ignoreNullFields", True)
             writer.save(f"{folder.uri}/{attempt}", self._format)

@@ -19,3 +19,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_topic(spark: SparkSession, data_dir: str, topic: str = TOPIC) -> DataFrame:
     """Scan the messages of one topic in `ecg_log`."""
     return read_table(spark, data_dir, "ecg_log").where(F.col("topic") == topic)
+
+
+def read_archive_lines(spark: SparkSession, uri: str) -> DataFrame:
+    """An archive's files in the form of `archive_lines`, damaged lines included."""
+    return spark.read.text(uri).selectExpr(
+        "monotonically_increasing_id() AS line_id", "_metadata.file_name", "value AS line_text"
+    )
+
+
+def read_progress_files(spark: SparkSession, uri: str, job: str) -> DataFrame:
+    """A job's progress file, or a folder of its versions, as `job` and `file_text`."""
+    files = spark.read.text(uri, wholetext=True)
+    return files.select(F.lit(job).alias("job"), F.col("value").alias("file_text"))
