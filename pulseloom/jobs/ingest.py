@@ -74,11 +74,10 @@ class IngestJob:
         """The next batch, of at most `max_offsets` per partition, or None if nothing is new."""
         if unfinished := self.store.unfinished():
             return unfinished
-        positions, ranges = self.store.positions(), {}
-        for partition, (first, end) in self.log.bounds().items():
-            start = max(first, positions.get(partition, 0))
-            if start < end:
-                ranges[partition] = (start, min(end, start + max_offsets) if max_offsets else end)
+        ranges = {
+            partition: (start, min(end, start + max_offsets) if max_offsets else end)
+            for partition, (start, end) in self.log.bounds(self.store.positions()).items()
+        }
         return self.store.begin(ranges) if ranges else None
 
     def write(self, batch: Batch) -> None:

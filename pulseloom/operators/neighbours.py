@@ -164,7 +164,8 @@ def nearest_neighbours(
             break
         placed = materialize(_split(placed, crowded, cell_size, visited))
 
-    visits = _visits(placed, cells, "inner").select("cell", "shares", "lot", "beat_id", "vector")
+    visits = _visits(placed, cells, "inner").drop("distance", "members")
+    # The two sides of a cogroup need columns of their own.
     members = visits.where("NOT away").toDF(*visits.columns)
     others = "filter(flatten(collect_list(found)), near -> near.neighbour_id != beat_id)"
     return (

@@ -6,7 +6,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseloom.schemas import TOPIC
-from pulseloom.sources.log import Ranges
+from pulseloom.sources.log import Offsets, Ranges
+
+CONNECTOR = "kafka"
 
 _AS_LOG = (
     "topic",
@@ -27,7 +29,14 @@ class KafkaLog:
         self._client = dict(client)
         self._connection = {f"kafka.{name}": value for name, value in client.items()}
 
-    def bounds(self) -> Ranges:
+    def bounds(self, positions: Offsets | None = None) -> Ranges:
+        unread = {
+            partition: (max(first, (positions or {}).get(partition, 0)), end)
+            for partition, (first, end) in self.held_offsets().items()
+        }
+        return {partition: (start, end) for partition, (start, end) in unread.items() if start < end}
+
+    def held_offsets(self) -> Ranges:
         """Ask the brokers, since finding the offsets with a scan would fetch every payload."""
         jvm = self._spark._jvm
         settings = {**self._client, "key.deserializer": _BYTES, "value.deserializer": _BYTES}
@@ -38,10 +47,9 @@ class KafkaLog:
                 for found in consumer.partitionsFor(self.topic)
             ]
             firsts, ends = consumer.beginningOffsets(partitions), consumer.endOffsets(partitions)
-            held = {each.partition(): (firsts.get(each), ends.get(each)) for each in partitions}
+            return {each.partition(): (firsts.get(each), ends.get(each)) for each in partitions}
         finally:
             consumer.close()
-        return {partition: (first, end) for partition, (first, end) in held.items() if first < end}
 
     def _source_options(self) -> dict[str, str]:
         """`minPartitions` lets Spark cut a busy partition's offsets into several tasks."""
@@ -52,7 +60,7 @@ class KafkaLog:
         def for_topic(value: object) -> str:
             return json.dumps({self.topic: value})
 
-        reader = self._spark.read.format("kafka").options(
+        reader = self._spark.read.format(CONNECTOR).options(
             **self._source_options(),
             assign=for_topic(list(ranges)),
             startingOffsets=for_topic({each: start for each, (start, _) in ranges.items()}),
@@ -61,12 +69,12 @@ class KafkaLog:
         return reader.load().selectExpr(*_AS_LOG)
 
     def stream(self, **options: str) -> DataFrame:
-        reader = self._spark.readStream.format("kafka").options(
+        reader = self._spark.readStream.format(CONNECTOR).options(
             **self._source_options(), subscribe=self.topic, startingOffsets="earliest"
         )
         return reader.options(**options).load().selectExpr(*_AS_LOG)
 
     def append(self, batch: str, messages: DataFrame) -> None:
         """Spark's Kafka sink delivers at least once, so a retry may repeat messages."""
-        writer = messages.selectExpr("payload AS value").write.format("kafka").mode("append")
+        writer = messages.selectExpr("payload AS value").write.format(CONNECTOR).mode("append")
         writer.options(**self._connection, topic=self.topic).save()

@@ -21,14 +21,16 @@ Ranges = dict[int, tuple[int, int]]
 MAX_PARTITIONS = 1_000_000
 MAX_PUSHED_RANGES = 256
 
+_LAST_OFFSET = 2**63 - 1
+
 
 class MessageLog(Protocol):
     """What the jobs need of a log. Messages have the columns of `schemas.LOG`."""
 
     topic: str
 
-    def bounds(self) -> Ranges:
-        """The offsets that each partition with messages holds now."""
+    def bounds(self, positions: Offsets | None = None) -> Ranges:
+        """The range that each partition now holds from its position on, unless that is empty."""
 
     def read(self, ranges: Ranges) -> DataFrame:
         """The messages within the ranges; the same ones however often they are read."""
@@ -69,22 +71,34 @@ class TableLog:
         """All messages of the topic."""
         return self._spark.read.schema(LOG).parquet(self._uri).where(F.col("topic") == self.topic)
 
-    def bounds(self) -> Ranges:
-        found = self.scan().groupBy("partition_id").agg(F.min("msg_offset"), F.max("msg_offset"))
+    def bounds(self, positions: Offsets | None = None) -> Ranges:
+        unread = {partition: (start, _LAST_OFFSET) for partition, start in (positions or {}).items()}
+        found = (
+            self._within(unread, keep_others=True)
+            .groupBy("partition_id")
+            .agg(F.min("msg_offset"), F.max("msg_offset"))
+        )
         return {partition: (first, last + 1) for partition, first, last in per_partition(found)}
 
     def read(self, ranges: Ranges) -> DataFrame:
+        return self._within(ranges, keep_others=False)
+
+    def _within(self, ranges: Ranges, keep_others: bool) -> DataFrame:
         """Few ranges become a filter that lets Parquet skip row groups; many are joined."""
+        log = self.scan()
+        if not ranges:
+            return log.where(F.lit(keep_others))
         if len(ranges) <= MAX_PUSHED_RANGES:
             conditions = [
                 f"partition_id = {partition} AND msg_offset >= {start}L AND msg_offset < {end}L"
                 for partition, (start, end) in ranges.items()
             ]
-            return self.scan().where(_any_of(conditions))
+            others = f"{keep_others} AND partition_id NOT IN ({', '.join(map(str, ranges))})"
+            return log.where(_any_of([*conditions, others]))
         return (
-            join_lookup(self.scan(), self._as_rows(ranges), ["partition_id"], "msg_offset")
-            .where("msg_offset >= start_offset AND msg_offset < end_offset")
-            .select(self.scan().columns)
+            join_lookup(log, self._as_rows(ranges), ["partition_id"], "msg_offset", "left")
+            .where(f"coalesce(msg_offset >= start_offset AND msg_offset < end_offset, {keep_others})")
+            .select(log.columns)
         )
 
     def _as_rows(self, ranges: Ranges) -> DataFrame:

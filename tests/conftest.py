@@ -1,22 +1,22 @@
 """The Spark session and the folders of tables that the tests share."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from pulseloom.settings import Settings
 from tests import odd_tables
 from tests.support import Data, write_tables
 
-BUILT = {"built": odd_tables.build, "empty": dict}
-
 
 def pytest_addoption(parser):
     parser.addoption(
         "--data",
         default="built,sf0.01",
-        help="folders of TEST_DATA_DIR to check the queries on; 'built' and 'empty' are made here",
+        help="folders of TEST_DATA_DIR to check the queries on; 'built' is made by the tests",
     )
 
 
@@ -44,7 +44,14 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data(request, spark, tmp_path_factory):
-    if request.param in BUILT:
-        folder = write_tables(tmp_path_factory.mktemp(request.param), **BUILT[request.param]())
+    if request.param == "built":
+        folder = write_tables(tmp_path_factory.mktemp("built"), **odd_tables.build())
         return Data(spark, folder, supplied=False)
     return Data(spark, str(Path(os.environ["TEST_DATA_DIR"], request.param)), supplied=True)
+
+
+@pytest.fixture
+def settings(tmp_path):
+    """Empty locations for the ingest jobs."""
+    table = f"test_{uuid.uuid4().hex}.features"
+    return Settings(source=f"{tmp_path}/log", output=f"{tmp_path}/output", table=table)

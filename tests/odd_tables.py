@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from math import inf, nan
 
@@ -120,6 +121,16 @@ def payload(sent_at: str | None, label: str | None, signal: list | None) -> byte
     return json.dumps({"timestamp": sent_at, "ecg_signal": signal, "label": label}).encode()
 
 
+def messages(partition: int, offsets: Iterable[int], label: str | None = None) -> list[tuple]:
+    """Log rows, labelled by their place unless told otherwise; every third offset is too short."""
+    rng, rows = random.Random(partition), []
+    for offset in offsets:
+        signal = beat(rng, label, 200 if offset % 3 else 10)
+        content = payload("2025-03-10T23:49:00", label or f"{partition}/{offset}", signal)
+        rows.append(("ecg-signals", partition, offset, START, content))
+    return rows
+
+
 def _log(rng: random.Random, payloads: list[bytes | None]) -> list[tuple]:
     offsets, clocks, rows = dict(FIRST_OFFSETS), dict.fromkeys(FIRST_OFFSETS, START), []
     for content in rng.sample(payloads, len(payloads)):

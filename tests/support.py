@@ -1,6 +1,9 @@
 """Writing small tables, running queries on them and comparing results."""
 
+import io
+import uuid
 from collections.abc import Callable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -14,6 +17,10 @@ from pyspark.sql.types import StructType
 from pulseloom.schemas import TABLES
 
 
+class Stop(Exception):
+    """Stands for a process that dies at this point."""
+
+
 def arrow_table(rows: Sequence[Sequence], columns: str) -> pa.Table:
     """Rows as a table with columns that are declared the way Spark writes them."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
@@ -33,6 +40,21 @@ def write_tables(folder: Path, **rows: Sequence[Sequence]) -> str:
     return str(folder)
 
 
+def add_file(folder: str, rows: Sequence[Sequence], columns: str) -> None:
+    """Let one more Parquet file appear, whole, in a folder."""
+    Path(folder).mkdir(exist_ok=True)
+    draft = Path(folder, "_draft")
+    pq.write_table(arrow_table(rows, columns), draft)
+    draft.rename(Path(folder, f"{uuid.uuid4().hex}.parquet"))
+
+
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     """The rows of a result."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
