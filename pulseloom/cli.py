@@ -12,14 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.jobs import recordings, upkeep
+from pulseloom.models.novelty import NoveltyModel
+from pulseloom.models.store import save_model
+from pulseloom.operators.beats import complete
 from pulseloom.plans import all_queries
 from pulseloom.schemas import JOBS, TABLES
 from pulseloom.session import build_session, service_options
 from pulseloom.settings import Settings
 from pulseloom.sources.sinks import VersionedTable
-from pulseloom.sources.tables import read_archive_lines, read_progress_files, read_table
+from pulseloom.sources.tables import (
+    read_archive_lines,
+    read_progress_files,
+    read_table,
+    stream_files,
+)
 from pulseloom.streaming import monitors
 from pulseloom.streaming.ingest import start_ingest
+from pulseloom.streaming.scoring import LearningClassifier, NoveltyScorer
+from pulseloom.streaming.windows import WindowAssembler
 
 MONITORS = {
     "health": monitors.PartitionHealth,
@@ -56,16 +66,52 @@ def monitor(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
     running.result().show()
 
 
-def publish(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
-    """Cut a segment around each annotation of a folder's recordings and send it to the log."""
-    tables = (read_table(spark, args.data_dir, name) for name in ("ecg_samples", "ecg_annotations"))
-    recordings.publish(*tables, settings.open_log(spark), args.batch)
+def fit_novelty(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Learn from the feature table what ordinary beats look like, and save the model."""
+    model = NoveltyModel.fit(complete(settings.open_table(spark).read()))
+    save_model(spark, args.into, model)
+    print(json.dumps({"fitted_beats": model.fitted_beats}))
+
+
+def score(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Score each arriving beat with a saved novelty model."""
+    scorer = NoveltyScorer(spark, args.into, args.model)
+    scorer.start(_log_stream(spark, settings, args), args.every).awaitTermination()
+
+
+def learn(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Classify each arriving batch of beats, then learn from its labels."""
+    codes = spark.read.schema(TABLES["label_codes"]).parquet(args.label_codes)
+    learner = LearningClassifier(spark, args.into, codes)
+    learner.start(_log_stream(spark, settings, args), args.every).awaitTermination()
+
+
+def assemble(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Put arriving sample rows together into segments of 200 samples."""
+    samples = stream_files(spark, args.samples, TABLES["ecg_samples"], **dict(args.source_option))
+    WindowAssembler(spark, args.into).start(samples, args.every).awaitTermination()
+
+
+def _recordings(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("ecg_samples", "ecg_annotations")]
 
 
 def _table_and_quarantine(spark: SparkSession, uri: str) -> list[VersionedTable]:
     return [VersionedTable(spark, f"{uri}/{name}") for name in ("table", "quarantine")]
 
 
+def publish(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Cut a segment around each annotation of a folder's recordings and send it to the log."""
+    recordings.publish(*_recordings(spark, args.data_dir), settings.open_log(spark), args.batch)
+
+
+def build_features(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Write the features around each annotation of a folder's recordings, bypassing the log."""
+    table, quarantine = _table_and_quarantine(spark, args.into)
+    recordings.build_features(*_recordings(spark, args.data_dir), table, quarantine)
+    print(table.location())
+
+
 def backfill(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Rebuild the feature rows from the archive."""
     table, quarantine = _table_and_quarantine(spark, args.into)
@@ -133,10 +179,18 @@ def _shared_options() -> tuple[argparse.ArgumentParser, argparse.ArgumentParser]
     return places, streaming
 
 
+def _into_option(meaning: str) -> argparse.ArgumentParser:
+    parent = argparse.ArgumentParser(add_help=False)
+    parent.add_argument("--into", required=True, help=meaning)
+    return parent
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("pulseloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     places, streaming = _shared_options()
+    kept = _into_option("the folder of the checkpoint and the result")
+    versioned = _into_option("the folder of the new table's versions")
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> Callable:
         name, about = run.__name__.replace("_", "-"), run.__doc__
@@ -151,16 +205,19 @@ def _parser() -> argparse.ArgumentParser:
 
     command(stream, streaming)("job", choices=JOBS)
 
-    option = command(monitor, streaming)
-    option("kind", choices=MONITORS)
-    option("--into", required=True, help="the folder of the checkpoint and the result")
+    command(monitor, streaming, kept)("kind", choices=MONITORS)
+    command(fit_novelty)("--into", required=True, help="the folder of the model's versions")
+    command(score, streaming, kept)("model", help="the folder that fit-novelty wrote")
+    command(learn, streaming, kept)("label_codes", help="a Parquet table like label_codes")
+    command(assemble, streaming, kept)("samples", help="a Parquet folder like ecg_samples")
 
     option = command(publish)
     option("data_dir")
     option("--batch", required=True, help="a name; a Parquet log takes each name only once")
 
+    command(build_features, versioned)("data_dir")
     for rewrite in (backfill, compact_archive, compact_features):
-        command(rewrite)("--into", required=True, help="the folder of the new table's versions")
+        command(rewrite, versioned)
 
     option = command(upsert)
     option("segments", help="a Parquet table like ecg_segments")
@@ -178,5 +235,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     settings = Settings(**{each.name: getattr(args, each.name) for each in fields(Settings)})
     catalog = settings.table.partition(".")[0]
-    spark = build_session(options=service_options(args.s3_endpoint, catalog, args.warehouse))
+    spark = build_session(service_options(args.s3_endpoint, catalog, args.warehouse))
     args.run(spark, settings, args)

@@ -1,11 +1,12 @@
 """Moving between Arrow list columns and NumPy matrices inside a task, without per-row objects."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Matrices are cut to about this many numbers, so that a kernel works in the processor's cache.
 _CHUNK_VALUES = 50_000
@@ -28,6 +29,38 @@ def list_offsets(lists: pa.Array) -> np.ndarray:
     return np.append(0, np.cumsum(lengths)).astype(np.int32)
 
 
+def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """A task's batches joined into non-empty ones of about `rows` rows."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= rows:
+            yield pa.concat_batches(held)
+            held, count = [], 0
+    if count:
+        yield pa.concat_batches(held)
+
+
+def list_udf(kernel: Callable[..., tuple], fields: str) -> Callable[..., Column]:
+    """Turn a kernel on one row's arrays into a function on array columns that gives a struct.
+
+    The kernel is called once per row, so this is for long arrays. Null elements arrive as NaN.
+    """
+    result_type = StructType.fromDDL(fields)
+    names = result_type.names
+
+    def on_batch(*columns: pa.Array) -> pa.Array:
+        arrays = [
+            np.split(lists.flatten().to_numpy(zero_copy_only=False), list_offsets(lists)[1:-1])
+            for lists in columns
+        ]
+        results = zip(*map(kernel, *arrays))
+        return pa.StructArray.from_arrays([pa.array(field) for field in results], names)
+
+    return F.arrow_udf(on_batch, result_type)
+
+
 def matrix_udf(
     kernel: Callable[[np.ndarray], pa.Array], result_type: str, min_length: int = 1
 ) -> Callable[[Column], Column]:

@@ -7,6 +7,8 @@ sample by sample, so `transforms` runs these few kernels on whole Arrow batches
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from pulseloom.schemas import SEGMENT_SAMPLES
+
 # The Butterworth band-pass: sampling rate, pass band, order, and samples reflected at each end.
 RATE_HZ = 360
 PASS_BAND_HZ = (0.5, 45.0)
@@ -129,10 +131,34 @@ def band_statistics(band: np.ndarray) -> np.ndarray:
     )
 
 
+def teager_energy(signals: np.ndarray) -> np.ndarray:
+    """Each inner sample's square, less the product of its two neighbours."""
+    before, sample, after = np.moveaxis(sliding_window_view(signals, 3, axis=-1), -1, 0)
+    return sample * sample - before * after
+
+
+def _filtered_and_details(signals: np.ndarray) -> list[np.ndarray]:
+    filtered = zero_phase_bandpass(signals)
+    return [filtered, *detail_bands(filtered)]
+
+
+_responses: list[np.ndarray] = []
+
+
+def _by_response(segments: np.ndarray) -> list[np.ndarray]:
+    """Filter and wavelets are linear, so for the usual length each result is a matrix product."""
+    if not _responses:
+        _responses[:] = map(np.ascontiguousarray, _filtered_and_details(np.eye(SEGMENT_SAMPLES)))
+    levelled = segments - segments[:, :1]
+    return [levelled @ response for response in _responses]
+
+
 def feature_matrix(signals: np.ndarray) -> np.ndarray:
     """The 54 features: statistics of details 6 to 2 and the Teager energy, after the band-pass."""
-    filtered = zero_phase_bandpass(signals)
-    padded = np.pad(filtered, ((0, 0), (0, max(TEAGER_MIN_SAMPLES - filtered.shape[1], 0))))
-    before, sample, after = np.moveaxis(sliding_window_view(padded, 3, axis=1), 2, 0)
-    bands = [*reversed(detail_bands(filtered)), sample * sample - before * after]
+    length = signals.shape[1]
+    transform = _by_response if length == SEGMENT_SAMPLES else _filtered_and_details
+    filtered, *details = transform(signals)
+    if length < TEAGER_MIN_SAMPLES:
+        filtered = np.pad(filtered, ((0, 0), (0, TEAGER_MIN_SAMPLES - length)))
+    bands = [*reversed(details), teager_energy(filtered)]
     return np.hstack([band_statistics(band) for band in bands])

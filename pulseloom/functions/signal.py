@@ -46,12 +46,11 @@ def fingerprint(signal: Column) -> list[Column]:
     ]
 
 
-def teager(signal: Column, decimals: int | None = None) -> Column:
-    """`x[i]^2 - x[i-1] * x[i+1]` for every sample that has two neighbours, optionally rounded."""
+def teager(signal: Column) -> Column:
+    """`x[i]^2 - x[i-1] * x[i+1]` for every sample that has two neighbours."""
 
     def energy(sample: Column, before: Column) -> Column:
-        value = sample * sample - signal[before] * signal[before + 2]
-        return value if decimals is None else F.rint(value * 10.0**decimals) / 10.0**decimals
+        return sample * sample - signal[before] * signal[before + 2]
 
     return F.transform(F.slice(signal, 2, F.greatest(F.array_size(signal) - 2, F.lit(0))), energy)
 

@@ -66,3 +66,12 @@ def features(signal: Column) -> Column:
         return _as_struct(feature_matrix(signals), FEATURES)
 
     return matrix_udf(kernel, FEATURE_FIELDS, MIN_SAMPLES)(signal)
+
+
+def feature_array(signal: Column) -> Column:
+    """The 54 features as one array, the form that models take; undefined ones are NaN."""
+
+    def kernel(signals: np.ndarray) -> pa.Array:
+        return from_matrix(feature_matrix(signals))
+
+    return matrix_udf(kernel, "array<double>", MIN_SAMPLES)(signal)

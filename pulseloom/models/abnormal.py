@@ -1,22 +1,30 @@
-"""Abnormal against normal beats by logistic regression, with one readable weight per feature."""
+"""Abnormal against normal beats by logistic regression, with one readable weight per feature.
 
+The features nearly repeat each other, so MLlib's L-BFGS needs about a hundred passes over the
+beats. With only 54 of them, each pass can afford to sum up the curvature as well, and Newton's
+method then reaches the optimum in a handful.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.models.linear import standardized
-from pulseloom.operators.moments import Moments, measure_groups
+from pulseloom.functions.batches import to_matrix
+from pulseloom.models.linear import project
+from pulseloom.operators.moments import Moments, measure_groups, sum_batches
+from pulseloom.sources.scratch import cached
 
 NORMAL_CLASS = "normal"
 # The mean loss is penalized by half this times the sum of the squared weights.
 PENALTY = 0.01
 
-_TOLERANCE = 1e-9
-_MAX_STEPS = 500
+# After a step this small, the remaining error is about its square.
+_LAST_STEP = 1e-4
+_MAX_PASSES = 200
 
 
 def is_abnormal() -> Column:
@@ -36,24 +44,78 @@ class AbnormalBeatModel:
     @classmethod
     def fit(cls, classed_beats: DataFrame) -> "AbnormalBeatModel":
         """Train on the rows that have a `beat_class`, provided that both outcomes occur."""
-        training = classed_beats.where("beat_class IS NOT NULL")
-        outcomes = measure_groups(training, is_abnormal())
-        total = sum(outcomes.values(), Moments())
-        if len(outcomes) < 2:
-            return cls(total.mean, total.scale, np.zeros_like(total.mean), None)
-        examples = standardized(training, total.mean, total.scale).select(
-            array_to_vector(F.col("vector")).alias("features"),
-            is_abnormal().cast("double").alias("label"),
-        )
-        fitted = LogisticRegression(
-            regParam=PENALTY, standardization=False, tol=_TOLERANCE, maxIter=_MAX_STEPS
-        ).fit(examples)
-        return cls(total.mean, total.scale, fitted.coefficients.toArray(), fitted.intercept)
+        examples = classed_beats.select("vector", is_abnormal().alias("abnormal")).dropna()
+        with cached(examples):
+            outcomes = measure_groups(examples, F.col("abnormal"))
+            total = sum(outcomes.values(), Moments())
+            if len(outcomes) < 2:
+                return cls(total.mean, total.scale, np.zeros_like(total.mean), None)
+            fitted = _fit_coefficients(examples, total)
+        return cls(total.mean, total.scale, fitted[:-1], float(fitted[-1]))
 
     def probability(self) -> Column:
         """The chance that the beat in the column `vector` is abnormal."""
-        if self.intercept is None:
+        intercept = self.intercept
+        if intercept is None:
             return F.lit(None).cast("double")
-        pairs = zip(self.mean.tolist(), (self.scale * self.weights).tolist())
-        terms = [f"(vector[{i}] - {mean!r}D) * {slope!r}D" for i, (mean, slope) in enumerate(pairs)]
-        return 1 / (1 + F.exp(-self.intercept - F.expr(" + ".join(terms))))
+
+        def chance(products: np.ndarray) -> pa.Array:
+            return pa.array(_logistic(products.ravel() + intercept))
+
+        return project(self.mean, self.scale, self.weights[:, None], chance, "double")
+
+
+def _logistic(margins: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -margins))
+
+
+def _derivatives(design: np.ndarray, outcomes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The summed loss, its gradient and its curvature at some coefficients, as one vector."""
+    margins = design @ at
+    chances = _logistic(margins)
+    loss = np.sum(np.logaddexp(0, margins) - outcomes * margins)
+    curvature = (design.T * (chances * (1 - chances))) @ design
+    return np.concatenate([[loss], (chances - outcomes) @ design, curvature.ravel()])
+
+
+def _minimize(mean_derivatives: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -> np.ndarray:
+    """Newton's method on the penalized loss; a step that raises the loss is halved."""
+    penalty = np.append(np.full(len(start) - 1, PENALTY), 0)
+    best, lowest, step = start, np.inf, np.zeros_like(start)
+    for _ in range(_MAX_PASSES):
+        trial = best - step
+        (loss,), gradient, curvature = np.split(mean_derivatives(trial), [1, 1 + len(start)])
+        loss += penalty @ trial**2 / 2
+        if loss <= lowest:
+            curvature = curvature.reshape(len(start), -1) + np.diag(penalty)
+            best, lowest = trial, loss
+            step = np.linalg.lstsq(curvature, gradient + penalty * trial)[0]
+        else:
+            step = step / 2
+        if np.abs(step).max() < _LAST_STEP:
+            return best - step
+    raise ArithmeticError(f"the regression did not settle in {_MAX_PASSES} passes")
+
+
+def _fit_coefficients(examples: DataFrame, total: Moments) -> np.ndarray:
+    """The weights, then the intercept. The search starts from the mean of each batch's own fit."""
+    mean, scale = total.mean, total.scale
+    origin = np.zeros(len(mean) + 1)
+
+    def prepared(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        design = np.column_stack([(to_matrix(batch["vector"]) - mean) * scale, np.ones(len(batch))])
+        return design, batch["abnormal"].to_numpy(zero_copy_only=False).astype(float)
+
+    def own_fit(batch: pa.RecordBatch) -> np.ndarray:
+        design, outcomes = prepared(batch)
+        rarer = min(outcomes.sum(), len(batch) - outcomes.sum())
+        if not rarer:
+            return np.append(origin, 0)
+        fitted = _minimize(lambda at: _derivatives(design, outcomes, at) / len(batch), origin)
+        return np.append(fitted, 1) * rarer
+
+    def over_all(at: np.ndarray) -> np.ndarray:
+        return sum_batches(examples, lambda batch: _derivatives(*prepared(batch), at)) / total.count
+
+    *weighted, weight = sum_batches(examples, own_fit)
+    return _minimize(over_all, np.array(weighted) / max(weight, 1))

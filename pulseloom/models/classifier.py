@@ -6,7 +6,7 @@ without storing its beats.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,25 +52,20 @@ class BeatClassifier:
         """Train on the rows that have a `beat_class`."""
         return cls.from_moments(measure_groups(classed_beats, F.col("beat_class")))
 
+    def predict(self, rows: np.ndarray) -> np.ndarray:
+        """The class of each row of features; a missing feature counts as average."""
+        if not self.classes:
+            return np.full(len(rows), None)
+        scores = np.nan_to_num(rows - self.mean) @ self.weights + self.bias
+        return np.array(self.classes, object)[scores.argmax(axis=1)]
+
     def predicted_class(self) -> Column:
         """The class of the column `vector`; null if the model knows none."""
-        return _predict_with([self], F.lit(0))
-
-
-def _predict_with(models: Sequence[BeatClassifier], choice: Column) -> Column:
-    """The class of `vector` according to the model whose index is `choice`."""
-    fitted = [(np.array(m.classes, object), m.mean, m.weights, m.bias) for m in models]
 
-    def on_batch(vectors: pa.Array, choices: pa.Array) -> pa.Array:
-        rows, predicted = to_matrix(vectors), np.full(len(vectors), None)
-        for index, (classes, mean, weights, bias) in enumerate(fitted):
-            if len(classes):
-                chosen = choices.to_numpy() == index
-                scores = np.nan_to_num(rows[chosen] - mean) @ weights + bias
-                predicted[chosen] = classes[scores.argmax(axis=1)]
-        return pa.array(predicted, pa.string())
+        def on_batch(vectors: pa.Array) -> pa.Array:
+            return pa.array(self.predict(to_matrix(vectors)), pa.string())
 
-    return F.arrow_udf(on_batch, "string")("vector", choice)
+        return F.arrow_udf(on_batch, "string")("vector")
 
 
 def cross_validate(classed_beats: DataFrame, folds: int = FOLDS) -> DataFrame:
@@ -82,4 +77,12 @@ def cross_validate(classed_beats: DataFrame, folds: int = FOLDS) -> DataFrame:
         for held_out in set(range(folds)) - {int(fold)}:
             training[held_out][beat_class] += part
     models = [BeatClassifier.from_moments(by_class) for by_class in training]
-    return folded.withColumn("predicted_class", _predict_with(models, F.col("fold")))
+
+    def on_batch(vectors: pa.Array, own_folds: pa.Array) -> pa.Array:
+        rows, predicted = to_matrix(vectors), np.full(len(vectors), None)
+        for fold, model in enumerate(models):
+            held_out = own_folds.to_numpy() == fold
+            predicted[held_out] = model.predict(rows[held_out])
+        return pa.array(predicted, pa.string())
+
+    return folded.withColumn("predicted_class", F.arrow_udf(on_batch, "string")("vector", "fold"))

@@ -6,12 +6,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.functions.batches import matrix_udf
-from pulseloom.models.linear import standardized
-from pulseloom.operators.moments import measure, measure_groups
+from pulseloom.functions.batches import to_matrix
+from pulseloom.models.linear import project, standardized
+from pulseloom.operators.moments import measure, measure_by
 
 # A clustering has settled when at most this share of beats is nearer to another cluster's mean.
 UNSETTLED_SHARE = 0.02
@@ -32,39 +32,61 @@ class BeatClusters:
         moments = measure(complete_beats)
         if not moments.count:
             return cls(moments.mean, moments.scale, moments.mean[None], moments.mean[None])
-        points = standardized(complete_beats.select("vector"), moments.mean, moments.scale)
+        beats = complete_beats.select("vector")
+        points = standardized(beats, moments.mean, moments.scale)
         examples = points.select(array_to_vector(F.col("vector")).alias("features"))
         centres = np.array(KMeans(k=count, seed=seed, tol=0.01).fit(examples).clusterCenters())
 
         while True:
-            groups = measure_groups(_assigned(points, centres, centres), F.col("cluster_id"))
-            used = sorted(map(int, groups))
-            centres, means = centres[used], np.array([groups[str(each)].mean for each in used])
+            model = cls._around(centres, beats, moments.mean, moments.scale)
             unsettled, distance, farthest = (
-                _assigned(points, centres, means)
+                beats.select("vector", model._placement().alias("place"))
+                .select("vector", "place.*")
                 .selectExpr("avg(int(unsettled))", "max(distance)", "max_by(vector, distance)")
                 .collect()[0]
             )
-            if len(used) < count and distance > 0:
-                centres = np.vstack([means, farthest])
+            if len(model.means) < count and distance > 0:
+                centres = np.vstack([model.means, (farthest - model.mean) * model.scale])
             elif unsettled > UNSETTLED_SHARE:
-                centres = means
+                centres = model.means
             else:
-                return cls(moments.mean, moments.scale, centres, means)
+                return model
+
+    @classmethod
+    def _around(
+        cls, centres: np.ndarray, beats: DataFrame, mean: np.ndarray, scale: np.ndarray
+    ) -> "BeatClusters":
+        """The clusters that form around these centres; a centre without a beat is dropped."""
+
+        def nearest(batch: pa.RecordBatch) -> pa.Array:
+            points = (to_matrix(batch["vector"]) - mean) * scale
+            return pa.array(_squared_distances(points, centres).argmin(axis=1))
+
+        clusters = measure_by(beats, nearest)
+        used = sorted(map(int, clusters))
+        means = np.array([clusters[str(each)].mean for each in used])
+        return cls(mean, scale, centres[used], (means - mean) * scale)
 
     def assign(self, complete_beats: DataFrame) -> DataFrame:
         """Replace `vector` by the beat's `cluster_id` and its `distance` from that cluster's mean."""
-        points = standardized(complete_beats, self.mean, self.scale)
-        return _assigned(points, self.centres, self.means).drop("vector", "unsettled")
+        placed = complete_beats.withColumn("place", self._placement())
+        return placed.select("*", "place.cluster_id", "place.distance").drop("vector", "place")
+
+    def _placement(self) -> Column:
+        """Where `vector` belongs, and whether another cluster's mean is nearer than its own."""
+        centres, means = self.centres, self.means
+
+        def place(points: np.ndarray) -> pa.Array:
+            cluster = _squared_distances(points, centres).argmin(axis=1).astype(np.int32)
+            to_means = _squared_distances(points, means)
+            own = to_means[np.arange(len(points)), cluster]
+            columns = [cluster, np.sqrt(own), own > to_means.min(axis=1)]
+            return pa.StructArray.from_arrays(columns, ["cluster_id", "distance", "unsettled"])
 
+        fields = "cluster_id int, distance double, unsettled boolean"
+        return project(self.mean, self.scale, np.eye(len(self.mean)), place, fields)
 
-def _assigned(points: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame:
-    def kernel(rows: np.ndarray) -> pa.Array:
-        to_centres, to_means = (np.vecdot(d := rows[:, None] - to, d) for to in (centres, means))
-        cluster = to_centres.argmin(axis=1).astype(np.int32)
-        own = to_means[np.arange(len(rows)), cluster]
-        columns = [cluster, np.sqrt(own), own > to_means.min(axis=1)]
-        return pa.StructArray.from_arrays(columns, ["cluster_id", "distance", "unsettled"])
 
-    place = matrix_udf(kernel, "cluster_id int, distance double, unsettled boolean", means.shape[1])
-    return points.withColumn("place", place("vector")).select(*points.columns, "place.*")
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """One column per centre. Differences are taken first, so equal points get equal distances."""
+    return np.column_stack([np.square(points - centre).sum(axis=1) for centre in centres])

@@ -8,15 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.batches import matrix_udf
+from pulseloom.functions.numbers import array_literal
 
 
 def standardized(beats: DataFrame, mean: np.ndarray, scale: np.ndarray) -> DataFrame:
-    """Replace `vector` by `(vector - mean) * scale`, written out so that Spark compiles it."""
-    terms = (
-        f"(vector[{number}] - {centre!r}D) * {factor!r}D"
-        for number, (centre, factor) in enumerate(zip(mean.tolist(), scale.tolist()))
-    )
-    return beats.withColumn("vector", F.expr(f"array({', '.join(terms)})"))
+    """Replace `vector` by `(vector - mean) * scale`."""
+    centres, factors = array_literal(mean), array_literal(scale)
+    scaled = F.transform("vector", lambda value, i: (value - centres[i]) * factors[i])
+    return beats.withColumn("vector", scaled)
 
 
 def project(

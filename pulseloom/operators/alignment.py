@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pulseloom.functions.batches import from_matrix, list_offsets, to_matrix
 from pulseloom.operators.cutting import cut_around
 from pulseloom.operators.joins import join_lookup
+from pulseloom.operators.runs import finite_samples
 from pulseloom.schemas import SEGMENT_SAMPLES
 from pulseloom.sources.scratch import materialize
 
@@ -95,7 +96,7 @@ def align_beats(
         .agg(F.ceil(F.count("*") / bundle).alias("bundles"))
         .where("bundles > 1")
     )
-    spans = cut_around(samples, marks, "annotation_id", reach, finite_only=True)
+    spans = cut_around(finite_samples(samples), marks, "annotation_id", reach)
     bundles = (
         join_lookup(spans.where(f"size(cut) = {2 * reach}"), large, _GROUP, "annotation_id", "left")
         .groupBy(*_GROUP, F.pmod(F.xxhash64("annotation_id"), "bundles").alias("bundle_no"))

@@ -13,14 +13,14 @@ def feature_vector() -> Column:
     return F.expr(f"array({', '.join(FEATURES)})")
 
 
-def as_vectors(beats: DataFrame) -> DataFrame:
-    """Replace the feature columns by the array `vector`."""
-    return beats.withColumn("vector", feature_vector()).drop(*FEATURES)
-
-
 def complete(beats: DataFrame) -> DataFrame:
-    """The beats whose features are all finite, with these as the array `vector`."""
-    return as_vectors(beats).where(all_finite(F.col("vector")))
+    """The beats whose features are all finite, with these as the array `vector`.
+
+    A plain filter would be pushed below the array and build it once for each of its tests, so
+    the array comes from a generator that yields it or nothing.
+    """
+    if_finite = F.filter(F.array(feature_vector()), all_finite)
+    return beats.withColumn("vector", F.explode(if_finite)).drop(*FEATURES)
 
 
 def with_class(

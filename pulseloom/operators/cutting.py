@@ -6,50 +6,54 @@ from pyspark.sql import functions as F
 from pulseloom.functions.numbers import floor_div
 from pulseloom.functions.signal import pad_with_last
 from pulseloom.operators.joins import join_spread
-from pulseloom.operators.runs import BLOCK_SAMPLES, LEAD, pack_blocks
+from pulseloom.operators.runs import LEAD, tiles
 from pulseloom.schemas import SEGMENT_SAMPLES
 
+_TILE_SAMPLES = 2_048
 
-def cut_around(
-    samples: DataFrame, marks: DataFrame, mark_id: str, reach: int, finite_only: bool
-) -> DataFrame:
-    """Add to distinct `marks` the array `cut` of the samples in `[peak_no-reach, peak_no+reach)`.
 
-    The range join is an equi-join here: a mark meets only the one or two blocks that it touches.
-    Missing positions are skipped, so `cut` may be short or empty.
+def _samples_before(position: str) -> str:
+    """How many of a tile's samples lie before a position."""
+    in_span = f"int(greatest(least({position}, span.end) - span.start, 0))"
+    return f"aggregate(spans, 0, (seen, span) -> seen + {in_span})"
+
+
+def cut_around(samples: DataFrame, marks: DataFrame, mark_id: str, reach: int) -> DataFrame:
+    """Add to `marks` the array `cut` of the samples in `[peak_no - reach, peak_no + reach)`.
+
+    The range join is an equi-join here: tiles overlap by the length of a cut, so a mark needs only
+    the tile where its cut ends. Missing positions are skipped, so `cut` may be short or empty.
     """
-    low, high = F.col("peak_no") - reach, F.col("peak_no") + reach
-    touched = F.sequence(floor_div(low, BLOCK_SAMPLES), floor_div(high - 1, BLOCK_SAMPLES))
+    home = floor_div(F.expr(f"peak_no + {reach - 1}"), _TILE_SAMPLES)
     met = join_spread(
-        marks.withColumn("block_no", F.explode(touched)),
-        pack_blocks(samples, BLOCK_SAMPLES, finite_only),
-        ["record_id", "block_no"],
+        marks.withColumn("tile_no", home),
+        tiles(samples, _TILE_SAMPLES, overlap=2 * reach - 1),
+        ["record_id", "tile_no"],
         spread_by=mark_id,
         how="left",
     )
-    first = F.greatest(low, "start")
-    part = F.slice(
-        "values",
-        (first - F.col("start")).cast("int") + 1,
-        F.greatest(high - first, F.lit(0)).cast("int"),
-    )
-    parts = F.collect_list(F.when(F.array_size("part") > 0, F.struct("start", "part")))
-    return (
-        met.select(*marks.columns, F.inline_outer(LEAD))
-        .withColumn("part", part)
-        .groupBy(*marks.columns)
-        .agg(F.flatten(F.sort_array(parts)["part"]).alias("cut"))
+    return met.selectExpr(
+        "*",
+        f"{_samples_before(f'peak_no - {reach}')} AS skipped",
+        f"{_samples_before(f'peak_no + {reach}')} AS reached",
+    ).selectExpr(
+        *marks.columns, f"coalesce(slice({LEAD}, skipped + 1, reached - skipped), array()) AS cut"
     )
 
 
-def annotated_segments(samples: DataFrame, annotations: DataFrame) -> DataFrame:
-    """Every annotation with its `ecg_signal` of 200 samples, of which `cut_samples` are real.
+def padded_segments(samples: DataFrame, marks: DataFrame, mark_id: str) -> DataFrame:
+    """Add to `marks` the `ecg_signal` of 200 samples around them, of which `cut_samples` are real.
 
-    A short cut is padded on the right with its last value. Without any sample near the
-    annotation, `cut_samples` is 0 and the signal is null.
+    A short cut is padded on the right with its last value. Without any sample near the mark,
+    `cut_samples` is 0 and the signal is null.
     """
-    marks = annotations.select("annotation_id", "record_id", "peak_no", "label").distinct()
-    cuts = cut_around(samples, marks, "annotation_id", SEGMENT_SAMPLES // 2, finite_only=False)
+    cuts = cut_around(samples, marks, mark_id, SEGMENT_SAMPLES // 2)
     taken = F.array_size("cut")
     padded = F.when(taken > 0, pad_with_last(F.col("cut"), SEGMENT_SAMPLES))
     return cuts.select(*marks.columns, taken.alias("cut_samples"), padded.alias("ecg_signal"))
+
+
+def annotated_segments(samples: DataFrame, annotations: DataFrame) -> DataFrame:
+    """The `padded_segments` of the annotations, each taken once."""
+    marks = annotations.select("annotation_id", "record_id", "peak_no", "label").distinct()
+    return padded_segments(samples, marks, "annotation_id")

@@ -13,6 +13,7 @@ from pulseloom.functions.signal import is_constant
 from pulseloom.operators.components import connected_components, follow_roots, merge_roots
 from pulseloom.operators.cutting import cut_around
 from pulseloom.operators.joins import join_spread
+from pulseloom.operators.runs import finite_samples
 from pulseloom.schemas import SEGMENT_SAMPLES
 from pulseloom.sources.scratch import materialize
 
@@ -71,7 +72,7 @@ def shape_families(
     home = floor_div(F.col("peak_no"), tile)
     seen_from = F.sequence(home, floor_div(F.col("peak_no") + LINK_SAMPLES, tile))
     linked = materialize(
-        cut_around(samples, positions, "first_id", SEGMENT_SAMPLES // 2, finite_only=True)
+        cut_around(finite_samples(samples), positions, "first_id", SEGMENT_SAMPLES // 2)
         .where((F.array_size("cut") == SEGMENT_SAMPLES) & ~is_constant(F.col("cut")))
         .withColumn("tile_no", F.explode(seen_from))
         .groupBy("record_id", "tile_no")

@@ -1,65 +1,105 @@
 """Describing the feature table: profiles, quantiles, correlations, separation, outliers, drift."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.functions.numbers import array_literal, is_finite
+from pulseloom.functions.batches import in_chunks, to_matrix
+from pulseloom.functions.numbers import array_literal
 from pulseloom.operators.beats import feature_vector
 from pulseloom.operators.joins import join_lookup
-from pulseloom.operators.medians import exact_medians
-from pulseloom.operators.moments import Moments, measure
-from pulseloom.operators.quantiles import estimate_quantiles
+from pulseloom.operators.moments import Moments, measure, measure_groups
+from pulseloom.operators.quantiles import exact_medians
 from pulseloom.schemas import FEATURES
-from pulseloom.sources.scratch import materialize
+from pulseloom.sources.scratch import cached, materialize
 
+# An estimated quantile's rank is off by at most one part in this many of its group.
+QUANTILE_ACCURACY = 1_000
 # A label needs this many beats for its outliers to be listed; they lie over this many MADs out.
 OUTLIER_MIN_BEATS = 20
 OUTLIER_DEVIATION = 30
 
-
-def _one_row_per_feature(beats: DataFrame, *keep: str) -> DataFrame:
-    return beats.select(*keep, F.posexplode_outer("vector").alias("feature_no", "value"))
+_BEATS_AT_ONCE = 30_000
+
+
+def _transpose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for beats in in_chunks(batches, _BEATS_AT_ONCE):
+        labels = beats["label"].dictionary_encode(null_encoding="encode")
+        codes = labels.indices.to_numpy()
+        bounds = np.append(0, np.cumsum(np.bincount(codes)))
+        by_label = to_matrix(beats["vector"])[np.argsort(codes, kind="stable")]
+        for number, column in enumerate(np.ascontiguousarray(by_label.T)):
+            finite = np.flatnonzero(np.isfinite(column))
+            offsets = np.searchsorted(finite, bounds).astype(np.int32)
+            yield pa.record_batch(
+                {
+                    "label": labels.dictionary,
+                    "feature_no": np.full(len(labels.dictionary), number, np.int32),
+                    "beats": np.diff(bounds),
+                    "values": pa.ListArray.from_arrays(offsets, column[finite]),
+                }
+            )
+
+
+def _tallies(beats: DataFrame) -> DataFrame:
+    """Per `label` and `feature_no`, the finite `values` among some `beats`, without a shuffle.
+
+    Joins and shuffles then handle one row for thousands of values.
+    """
+    columns = "label string, feature_no int, beats bigint, values array<double>"
+    transposed = beats.select("label", "vector").mapInArrow(_transpose, columns)
+    return transposed.selectExpr(
+        "*", "array_repeat(1L, size(values)) AS weights", "spark_partition_id() AS task"
+    )
 
 
 def profile_by_label(beats: DataFrame) -> DataFrame:
     """Missing values, mean, spread, range and exact median of each feature for each label."""
     # The medians are found through joins, where a null label would match nothing.
     keys = ["unlabelled", "label", "feature_no"]
-    keyed = beats.select(
-        "beat_id",
-        F.col("label").isNull().alias("unlabelled"),
-        F.coalesce("label", F.lit("")).alias("label"),
-        feature_vector().alias("vector"),
-    )
-    values = _one_row_per_feature(keyed, "beat_id", "unlabelled", "label")
-    finite = F.when(is_finite(F.col("value")), F.col("value"))
-    summary = values.groupBy(*keys).agg(
-        F.count(finite).alias("finite_values"),
-        F.count_if(finite.isNull()).alias("missing_values"),
-        F.avg(finite).alias("mean"),
-        F.stddev_pop(finite).alias("std"),
-        F.min(finite).alias("minimum"),
-        F.max(finite).alias("maximum"),
-    )
-    medians = exact_medians(values.where(finite.isNotNull()), keys, spread_by="beat_id")
-    return (
-        summary.join(medians, keys, "left")
-        .withColumn("label", F.expr("if(unlabelled, NULL, label)"))
-        .drop("unlabelled")
+    keyed = _tallies(beats.withColumn("vector", feature_vector())).withColumns(
+        {"unlabelled": F.expr("label IS NULL"), "label": F.expr("coalesce(label, '')")}
     )
+    with cached(keyed) as tallies:
+        summary = (
+            tallies.selectExpr(*keys, "beats", "posexplode_outer(values) AS (at, value)")
+            .groupBy(*keys)
+            .agg(
+                F.expr("count(value) AS finite_values"),
+                F.expr("sum(if(at > 0, 0, beats)) - count(value) AS missing_values"),
+                F.expr("avg(value) AS mean"),
+                F.expr("stddev_pop(value) AS std"),
+                F.expr("min(value) AS minimum"),
+                F.expr("max(value) AS maximum"),
+            )
+        )
+        profile = materialize(summary.join(exact_medians(tallies, keys), keys, "left"))
+    return profile.withColumn("label", F.expr("if(unlabelled, NULL, label)")).drop("unlabelled")
 
 
 def quantiles_by_label(
     beats: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99)
 ) -> DataFrame:
-    """Estimated quantiles of the finite values of each feature for each label."""
-    labelled = beats.where("label IS NOT NULL").select("label", feature_vector().alias("vector"))
-    values = _one_row_per_feature(labelled, "label").where(is_finite(F.col("value")))
-    return estimate_quantiles(values, ["label", "feature_no"], percents)
+    """Estimated quantiles of the finite values of each feature for each label, in one pass."""
+    shares = ", ".join(f"{percent / 100}D" for percent in percents)
+
+    def sketch(feature: str) -> str:
+        finite = f"if(abs({feature}) < double('inf'), {feature}, NULL)"
+        estimates = f"percentile_approx({finite}, array({shares}), {QUANTILE_ACCURACY})"
+        return f"struct(count({finite}) AS value_count, {estimates} AS estimate)"
+
+    return (
+        beats.where("label IS NOT NULL")
+        .groupBy("label")
+        .agg(F.expr(f"array({', '.join(map(sketch, FEATURES))}) AS sketches"))
+        .selectExpr("label", "posexplode_outer(sketches) AS (feature_no, sketch)")
+        .withColumn("percents", F.lit([*percents]))
+        .selectExpr("*", "inline(arrays_zip(percents, sketch.estimate)) AS (percent, estimate)")
+        .select("label", "feature_no", "percent", "sketch.value_count", "estimate")
+    )
 
 
 def correlations(complete_beats: DataFrame) -> DataFrame:
@@ -77,54 +117,51 @@ def correlations(complete_beats: DataFrame) -> DataFrame:
 
 
 def class_separation(classed_beats: DataFrame) -> DataFrame:
-    """Each feature's analysis-of-variance `f_score` between the beat classes, and its rank."""
-    feature = Window.partitionBy("feature_no")
-    overall = F.sum(F.col("beats") * F.col("mean")).over(feature) / F.sum("beats").over(feature)
-    score = """try_divide(sum(beats * pow(mean - overall, 2)) * (sum(beats) - count(*)),
-                          sum(beats * variance) * (count(*) - 1))"""
-    scores = (
-        _one_row_per_feature(classed_beats, "beat_class")
-        .groupBy("feature_no", "beat_class")
-        .agg(
-            F.count("*").alias("beats"),
-            F.avg("value").alias("mean"),
-            F.expr("if(min(value) = max(value), 0D, var_pop(value)) AS variance"),
-        )
-        .withColumn("overall", overall)
-        .groupBy("feature_no")
-        .agg(F.expr(score).alias("f_score"))
-        .agg(F.expr("map_from_entries(collect_list(struct(feature_no, f_score))) AS scores"))
-    )
-    ranking = f"""sort_array(transform(sequence(0, {len(FEATURES) - 1}),
-        number -> struct(scores[number] IS NULL, -scores[number], number AS feature_no)))"""
-    return scores.selectExpr("scores", f"posexplode({ranking}) AS (ahead, ranked)").selectExpr(
-        "ranked.feature_no", "scores[ranked.feature_no] AS f_score", "ahead + 1 AS feature_rank"
-    )
+    """Each feature's analysis-of-variance `f_score` between the beat classes, and its rank.
+
+    The score is null without two classes, or for a feature that is constant within every class.
+    """
+    classes = list(measure_groups(classed_beats, F.col("beat_class")).values())
+    total, scores = sum(classes, Moments()), np.full(len(FEATURES), np.nan)
+    if len(classes) > 1:
+        between = sum(part.count * (part.mean - total.mean) ** 2 for part in classes)
+        within = sum(np.diag(part.scatter) for part in classes)
+        freedom = (total.count - len(classes)) / (len(classes) - 1)
+        np.divide(between * freedom, within, out=scores, where=within > 0)
+    columns = {
+        "feature_no": np.arange(len(FEATURES), dtype=np.int32),
+        "f_score": pa.array(scores, mask=np.isnan(scores)),
+        "feature_rank": np.argsort(np.argsort(-scores, kind="stable")).astype(np.int32) + 1,
+    }
+    return classed_beats.sparkSession.createDataFrame(pa.table(columns))
 
 
-def _median_vectors(beats: DataFrame, name: str) -> DataFrame:
-    """Per label, the array of the exact medians of `vector`."""
-    values = _one_row_per_feature(beats, "beat_id", "label")
-    ordered = F.expr("sort_array(collect_list(struct(feature_no, median))).median")
-    medians = exact_medians(values, ["label", "feature_no"], spread_by="beat_id")
-    return materialize(medians.groupBy("label").agg(ordered.alias(name)))
+def _medians_and_mads(complete_beats: DataFrame) -> DataFrame:
+    """Per label, the arrays of its features' `medians` and median absolute deviations, `mads`."""
+    keys = ["label", "feature_no"]
+    with cached(_tallies(complete_beats)) as tallies:
+        medians = materialize(exact_medians(tallies, keys))
+        distances = join_lookup(tallies, medians, keys, spread_by="task").withColumn(
+            "values", F.expr("transform(values, value -> abs(value - median))")
+        )
+        with cached(distances):
+            mads = exact_medians(distances, keys).withColumnRenamed("median", "mad")
+            return materialize(
+                medians.join(mads, keys)
+                .groupBy("label")
+                .agg(F.expr("sort_array(collect_list(struct(feature_no, median, mad))) AS usual"))
+                .selectExpr("label", "usual.median AS medians", "usual.mad AS mads")
+            )
 
 
 def outliers(complete_beats: DataFrame) -> DataFrame:
     """Beats with a feature that lies over 30 median absolute deviations from its label's median."""
-
-    def with_lookup(beats: DataFrame, lookup: DataFrame) -> DataFrame:
-        return join_lookup(beats, lookup, ["label"], spread_by="beat_id")
-
     counts = complete_beats.groupBy("label").count()
-    common = materialize(counts.where(F.col("count") >= OUTLIER_MIN_BEATS).select("label"))
-    beats = with_lookup(complete_beats, common)
-    distances = with_lookup(complete_beats, _median_vectors(beats, "medians")).withColumn(
-        "vector", F.expr("zip_with(vector, medians, (value, median) -> abs(value - median))")
-    )
-    deviations = "zip_with(vector, mads, (distance, mad) -> try_divide(distance, mad))"
+    common = materialize(counts.where(f"count >= {OUTLIER_MIN_BEATS}").select("label"))
+    usual = _medians_and_mads(join_lookup(complete_beats, common, ["label"], spread_by="beat_id"))
+    deviations = "transform(vector, (value, i) -> try_divide(abs(value - medians[i]), mads[i]))"
     return (
-        with_lookup(distances, _median_vectors(distances, "mads"))
+        join_lookup(complete_beats, usual, ["label"], spread_by="beat_id")
         .selectExpr("beat_id", "label", f"{deviations} AS deviations")
         .selectExpr(
             "beat_id",
@@ -133,7 +170,7 @@ def outliers(complete_beats: DataFrame) -> DataFrame:
             "int(array_position(deviations, array_max(deviations))) - 1 AS feature_no",
             f"size(filter(deviations, each -> each > {OUTLIER_DEVIATION})) AS far_features",
         )
-        .where(F.col("deviation") > OUTLIER_DEVIATION)
+        .where(f"deviation > {OUTLIER_DEVIATION}")
     )
 
 
@@ -142,7 +179,7 @@ def drift(beats: DataFrame, baseline: Moments, period: str) -> DataFrame:
     mean = array_literal(baseline.mean)[F.col("feature_no")]
     std = array_literal(baseline.std)[F.col("feature_no")]
     return (
-        _one_row_per_feature(beats, period)
+        beats.selectExpr(period, "posexplode_outer(vector) AS (feature_no, value)")
         .groupBy(period, "feature_no")
         .agg(
             F.count("*").alias("messages"),

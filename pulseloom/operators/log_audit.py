@@ -7,7 +7,7 @@ from pulseloom.functions.clock import MINUTE_US, minute_start, sent_instant, utc
 from pulseloom.functions.payload import json_type, payload_fields
 from pulseloom.functions.signal import fingerprint
 from pulseloom.operators.messages import decoded, decoded_headers
-from pulseloom.operators.ordered import with_earlier
+from pulseloom.operators.ordered import gaps, with_earlier
 from pulseloom.operators.segments import usable
 from pulseloom.sources.scratch import materialize
 
@@ -35,31 +35,8 @@ def partition_bounds(log: DataFrame) -> DataFrame:
 
 
 def offset_gaps(log: DataFrame) -> DataFrame:
-    """The ranges of offsets that are missing between neighbouring messages.
-
-    Offsets are folded into 64-bit masks before the shuffle, and only masks at a gap are unfolded.
-    """
-    keys = ["topic", "partition_id"]
-    words = log.groupBy(*keys, F.shiftright("msg_offset", 6).alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, int(msg_offset & 63)))").alias("mask"),
-        F.min("msg_offset").alias("lowest"),
-        F.max("msg_offset").alias("highest"),
-    )
-    present = "filter(sequence(lowest, highest), offset -> getbit(mask, int(offset & 63)) = 1)"
-    return (
-        with_earlier(words, keys, ["word"], _bucket("word"), previous=(F.max, F.col("highest")))
-        .where("lowest - 1 > previous OR bit_count(mask) <= highest - lowest")
-        .withColumn("above", F.expr(present))
-        .withColumn("below", F.array_prepend("above", F.col("previous")))
-        .select(*keys, F.inline(F.arrays_zip("below", "above")))
-        .where("above - 1 > below")
-        .selectExpr(
-            *keys,
-            "below + 1 AS gap_start",
-            "above - 1 AS gap_end",
-            "above - 1 - below AS missing_offsets",
-        )
-    )
+    """The ranges of offsets that are missing between neighbouring messages."""
+    return gaps(log, ["topic", "partition_id"], "msg_offset", length="missing_offsets")
 
 
 def run_ledger(log: DataFrame) -> DataFrame:

@@ -5,18 +5,20 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.payload import decode_header, decode_record, encode_record
 from pulseloom.functions.signal import reject_reason
-from pulseloom.operators.beats import as_vectors
-from pulseloom.operators.segments import extract_features, varying
+from pulseloom.operators.segments import scorable_vectors
 
 PLACE = ("topic", "partition_id", "msg_offset")
 
 
-def on_all_cores(log: DataFrame) -> DataFrame:
-    """Deal a scan of the log out to all cores if it would keep less than half of them busy."""
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    if 2 * log.rdd.getNumPartitions() >= cores:
-        return log
-    return log.repartition(cores, "partition_id", "msg_offset")
+def on_all_cores(scan: DataFrame, *key: str) -> DataFrame:
+    """Deal a scan out by a unique `key`, by default a message's place, if half the cores would idle.
+
+    Parsing JSON costs far more than reading it, so a few compressed files hold much work.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, *(key or ("partition_id", "msg_offset")))
 
 
 def decoded(log: DataFrame) -> DataFrame:
@@ -44,4 +46,4 @@ def validated(log: DataFrame) -> DataFrame:
 
 def feature_vectors(log: DataFrame, *keep: str) -> DataFrame:
     """`keep` and the feature `vector` of the messages that models score: usable, not constant."""
-    return as_vectors(extract_features(varying(decoded(log)), *keep))
+    return scorable_vectors(decoded(log), *keep)

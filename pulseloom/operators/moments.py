@@ -5,7 +5,7 @@ classifier need, and those of two sets of rows add up to those of their union.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -82,35 +82,49 @@ def _packed(totals: dict[str, Moments]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([group]), pa.array([total.count]), *arrays], names)
 
 
-def _measure_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def parts() -> Iterator[tuple[str, Moments]]:
-        for batch in filter(len, batches):
-            groups, rows = batch["group"].dictionary_encode(), to_matrix(batch["vector"])
-            for code, group in enumerate(groups.dictionary.to_pylist()):
-                yield group, Moments.of(rows[groups.indices.to_numpy() == code])
-
-    return _packed(_summed(parts()))
-
-
 def _merge_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _packed(_summed(part for batch in batches for part in _unpacked(batch)))
 
 
-def measure_groups(beats: DataFrame, group: Column) -> dict[str, Moments]:
-    """The moments of the finite column `vector` for each of a few groups, such as beat classes.
+def measure_by(
+    beats: DataFrame, group_of: Callable[[pa.RecordBatch], pa.Array]
+) -> dict[str, Moments]:
+    """The moments of the finite column `vector` for each of the few groups that a function names."""
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Moments]]:
+        for batch in filter(len, batches):
+            groups, rows = group_of(batch).dictionary_encode(), to_matrix(batch["vector"])
+            for code, group in enumerate(groups.dictionary.to_pylist()):
+                yield str(group), Moments.of(rows[groups.indices.to_numpy() == code])
 
-    Rows whose group is null are left out.
-    """
     partials = (
-        beats.select(group.cast("string").alias("group"), "vector")
-        .where("group IS NOT NULL")
-        .mapInArrow(_measure_rows, _PARTIAL)
-        .repartition("group", F.pmod(F.xxhash64("mean"), _SHARDS))
+        beats.mapInArrow(lambda batches: _packed(_summed(parts(batches))), _PARTIAL)
+        .withColumn("shard", F.expr(f"spark_partition_id() % {_SHARDS}"))
+        .repartition("group", "shard")
+        .drop("shard")
         .mapInArrow(_merge_partials, _PARTIAL)
     )
     return _summed(_unpacked(partials.toArrow()))
 
 
+def measure_groups(beats: DataFrame, group: Column) -> dict[str, Moments]:
+    """The moments for each of a few values of `group`, such as beat classes; nulls are left out."""
+    grouped = beats.select(group.cast("string").alias("group"), "vector").where("group IS NOT NULL")
+    return measure_by(grouped, lambda batch: batch["group"])
+
+
 def measure(beats: DataFrame) -> Moments:
     """The moments of the finite column `vector` over all rows."""
     return measure_groups(beats, F.lit("all")).get("all", Moments())
+
+
+def sum_batches(rows: DataFrame, kernel: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """The sum of the equally long vectors that `kernel` gives for the batches of some rows."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.atleast_1d(sum(map(kernel, filter(len, batches)), 0.0))
+        yield pa.record_batch({"place": np.arange(len(total)), "amount": total})
+
+    partials = rows.mapInArrow(per_task, "place bigint, amount double")
+    totals = partials.groupBy("place").agg(F.expr("sum(amount) AS amount"))
+    return totals.toArrow().sort_by("place")["amount"].to_numpy()

@@ -1,4 +1,4 @@
-"""Running maxima and sums along ordered groups that may be too large for one task."""
+"""Running aggregates and gaps along ordered groups that may be too large for one task."""
 
 from collections.abc import Callable, Sequence
 
@@ -68,3 +68,31 @@ def with_range_bucket(rows: DataFrame, name: str, *order: str) -> DataFrame:
     The range bounds come from a sample, so the result is materialized to fix them.
     """
     return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+
+
+def gaps(rows: DataFrame, keys: Sequence[str], number: str, length: str) -> DataFrame:
+    """Per `keys`, the ranges `gap_start` to `gap_end` that the integer column `number` skips.
+
+    Numbers are folded into 64-bit masks before the shuffle, and only masks at a gap are unfolded.
+    """
+    # The join in `with_earlier` would add this filter to one branch only, and so scan twice.
+    known = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, number)))
+    words = known.groupBy(*keys, F.shiftright(number, 6).alias("word")).agg(
+        F.expr(f"bit_or(shiftleft(1L, int({number} & 63))) AS mask"),
+        F.expr(f"min({number}) AS lowest"),
+        F.expr(f"max({number}) AS highest"),
+    )
+    bucket = F.shiftright("word", _BUCKETS_PER_TIER_BITS)
+    present = "filter(sequence(lowest, highest), each -> getbit(mask, int(each & 63)) = 1)"
+    return (
+        with_earlier(words, keys, ["word"], bucket, previous=(F.max, F.col("highest")))
+        .where("lowest - 1 > previous OR bit_count(mask) <= highest - lowest")
+        .withColumn("present", F.expr(present))
+        .selectExpr(
+            *keys, "inline(arrays_zip(array_prepend(present, previous), present)) AS (below, above)"
+        )
+        .where("above - 1 > below")
+        .selectExpr(
+            *keys, "below + 1 AS gap_start", "above - 1 AS gap_end", f"above - 1 - below AS {length}"
+        )
+    )

@@ -1,13 +1,13 @@
-"""Finding beats by their Teager energy, and the intervals between beats."""
+"""Finding beats by their Teager energy, and comparing them with the readers' marks."""
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.functions.dsp import RATE_HZ
-from pulseloom.functions.signal import teager
+from pulseloom.functions.batches import list_udf
+from pulseloom.functions.dsp import teager_energy
 from pulseloom.operators.joins import join_lookup
-from pulseloom.operators.recordings import SMALL_TILE_SAMPLES
-from pulseloom.operators.runs import pieces
+from pulseloom.operators.runs import SMALL_TILE_SAMPLES, pieces
 from pulseloom.sources.scratch import materialize
 
 # At 360 Hz, two beats are over 200 ms apart, and a mark within 150 ms belongs to a beat.
@@ -16,51 +16,49 @@ MATCH_SAMPLES = 54
 # How many times a recording's mean absolute Teager energy a peak must exceed.
 PEAK_FACTOR = 4
 
+# Energies are rounded, so that equal samples tie.
+_DECIMALS = 9
 _MATCH_CELL_BITS = 8
-_BEAT_BUCKET_BITS = 20
+
+
+def _running_max(values: np.ndarray, width: int) -> np.ndarray:
+    """The maximum of every `width` consecutive values, by doubling the width covered."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.fmax(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _local_tops(values: np.ndarray, own: np.ndarray) -> tuple:
+    """Within the indexes `own`: sum and count of the absolute energies, and the local maxima."""
+    reach, inside = REFRACTORY_SAMPLES, slice(*own)
+    padded = teager_energy(np.pad(values, reach + 1, constant_values=np.nan)).round(_DECIMALS)
+    energy, highest = padded[reach:-reach][inside], _running_max(padded, reach)
+    beaten = (highest[inside] >= energy) | (highest[reach + 1 :][inside] > energy)
+    known = ~np.isnan(energy)
+    tops = np.flatnonzero(known & ~beaten)
+    return np.abs(energy[known]).sum(), known.sum(), tops, energy[tops]
 
 
 def detect_peaks(samples: DataFrame, tile: int = SMALL_TILE_SAMPLES) -> DataFrame:
     """The `sample_no` and `teager` value of each beat.
 
     A peak stands out from its recording, exceeds the 72 positions before it and is not exceeded
-    by the 72 after it. So of any 73 positions only the first highest can be one, and only that one
-    is compared with its neighbours. Values are rounded to nine decimals, so that equal samples tie.
+    by the 72 after it. One pass finds the local maxima and each recording's mean energy.
     """
-    reach, cell = REFRACTORY_SAMPLES, REFRACTORY_SAMPLES + 1
-    # energy[i] belongs to position start + 1 + i.
+    find = list_udf(_local_tops, "mass double, known bigint, at array<bigint>, teager array<double>")
     tops = materialize(
-        pieces(samples, halo=cell, tile=tile, bridge=reach)
-        .withColumn("first", F.expr("int(greatest(own_start - start - 1, 0))"))
-        .withColumn("after", F.expr("int(least(own_end, end - 1) - start - 1)"))
-        .where("first < after")
-        .withColumn("energy", teager(F.col("values"), decimals=9))
-        .withColumn("cell_start", F.expr(f"explode(sequence(first, after - 1, {cell}))"))
-        .selectExpr("*", f"slice(energy, cell_start + 1, least({cell}, after - cell_start)) AS cell")
-        .selectExpr("*", "array_max(cell) AS teager")
-        .selectExpr("*", "cell_start + int(array_position(cell, teager)) - 1 AS top")
-        .selectExpr(
-            "record_id",
-            "start + 1 + top AS sample_no",
-            "teager",
-            "cell",
-            f"array_max(slice(energy, greatest(top - {reach}, 0) + 1, least(top, {reach}))) AS ago",
-            f"array_max(slice(energy, top + 2, {reach})) AS ahead",
-        )
-        .withColumn("value", F.explode_outer("cell"))
-        .selectExpr("*", "coalesce(teager > ago, true) AND coalesce(teager >= ahead, true) AS wins")
-        .groupBy("record_id", F.expr("if(wins, sample_no, NULL) AS sample_no"))
-        .agg(
-            F.max("teager").alias("teager"),
-            F.sum(F.abs("value")).alias("mass"),
-            F.count("value").alias("values"),
-        )
+        pieces(samples, halo=REFRACTORY_SAMPLES + 1, tile=tile, bridge=REFRACTORY_SAMPLES)
+        .withColumn("tops", find("values", F.expr("array(own_start - start, own_end - start)")))
+        .select("record_id", "own_start", "tops.*")
     )
-    levels = tops.groupBy("record_id").agg(F.expr("try_divide(sum(mass), sum(values)) AS level"))
+    levels = tops.groupBy("record_id").agg(F.expr("try_divide(sum(mass), sum(known)) AS level"))
     return (
-        join_lookup(tops.dropna(), materialize(levels), ["record_id"], spread_by="sample_no")
-        .where(F.col("teager") > PEAK_FACTOR * F.col("level"))
-        .select("record_id", "sample_no", "teager")
+        join_lookup(tops, materialize(levels), ["record_id"], spread_by="own_start")
+        .selectExpr("record_id", "own_start", "level", "inline(arrays_zip(at, teager))")
+        .where(f"teager > {PEAK_FACTOR} * level")
+        .selectExpr("record_id", "own_start + at AS sample_no", "teager")
     )
 
 
@@ -87,50 +85,24 @@ def with_nearest_annotation(peaks: DataFrame, annotations: DataFrame) -> DataFra
     )
 
 
-def annotated_beats(annotations: DataFrame, label_codes: DataFrame) -> DataFrame:
-    """The annotations whose symbol marks a heartbeat."""
-    beats = label_codes.where("is_beat").select("label")
-    return join_lookup(annotations, beats, ["label"], spread_by="annotation_id", how="left_semi")
-
+def detection_scores(peaks: DataFrame, marked_beats: DataFrame) -> DataFrame:
+    """Per recording, how many marked beats were `found_beats`, and how many peaks that took.
 
-def interval_summary(beats: DataFrame, headers: DataFrame) -> DataFrame:
-    """Mean, spread, maximum and RMSSD of the times between each recording's distinct `peak_no`.
-
-    Beats are ordered within buckets of positions; only each bucket's last two pass between them.
+    A marked position is found if it is the nearest to some peak; a second peak for it is an error.
     """
-    buckets = (
-        beats.where("record_id IS NOT NULL AND peak_no IS NOT NULL")
-        .groupBy("record_id", F.shiftright("peak_no", _BEAT_BUCKET_BITS).alias("bucket"))
-        .agg(F.sort_array(F.collect_set("peak_no")).alias("peaks"))
-    )
-    along = Window.partitionBy("record_id").orderBy("bucket")
-    tails = buckets.selectExpr(
-        "record_id",
-        "bucket",
-        "element_at(peaks, -1) AS last",
-        "try_element_at(peaks, -2) AS last_but_one",
-    )
-    second = F.coalesce(F.lag("last_but_one").over(along), F.lag("last", 2).over(along))
-    lead_in = F.array(second, F.lag("last").over(along)).alias("lead_in")
-    triples = """arrays_zip(peaks, slice(concat(lead_in, peaks), 2, size(peaks)),
-                            slice(concat(lead_in, peaks), 1, size(peaks)))"""
-    in_samples = (
-        buckets.join(tails.select("record_id", "bucket", lead_in), ["record_id", "bucket"])
-        .selectExpr("record_id", f"inline({triples}) AS (peak, previous, earlier)")
-        .selectExpr("record_id", "peak - previous AS gap", "previous - earlier AS gap_before")
+    matched = (
+        with_nearest_annotation(peaks, marked_beats)
         .groupBy("record_id")
-        .agg(
-            F.count("*").alias("beats"),
-            F.avg("gap").alias("mean"),
-            F.stddev_pop("gap").alias("std"),
-            F.max("gap").alias("longest"),
-            F.expr("sqrt(avg(pow(gap - gap_before, 2))) AS rmssd"),
-        )
-        .where("beats >= 2")
+        .agg(F.expr("count(*) AS peaks"), F.expr("count(DISTINCT annotation_id) AS found_beats"))
     )
-    to_ms = f"* 1000D / if(rate_hz > 0, rate_hz, {RATE_HZ})"
-    return in_samples.join(headers, "record_id", "left").selectExpr(
-        "record_id",
-        "beats",
-        *(f"{name} {to_ms} AS {name}_ms" for name in ("mean", "std", "longest", "rmssd")),
+    return (
+        marked_beats.groupBy("record_id")
+        .agg(F.expr("count(DISTINCT peak_no) AS marked_beats"))
+        .join(matched, "record_id", "full")
+        .fillna(0, ["marked_beats", "peaks", "found_beats"])
+        .selectExpr(
+            "*",
+            "try_divide(found_beats, marked_beats) AS sensitivity",
+            "try_divide(found_beats, peaks) AS precision",
+        )
     )

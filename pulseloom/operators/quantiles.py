@@ -1,26 +1,143 @@
-"""Quantiles with a bounded rank error, from summaries that tasks build and merge."""
+"""Exact medians and quantiles of groups of any size.
+
+A group is given as *tallies*: rows with an array of finite `values` and an array of `weights`
+that say how often each occurs. A group with few values is sorted in one task. A larger one is
+first narrowed, by histograms that each task sums up locally, to a bracket around the wanted rank
+that holds few values. Clamping a group to its bracket leaves the quantile as it is.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# An estimate's rank is off by at most one part in this many of its group.
-ACCURACY = 1_000
+from pulseloom.functions.batches import list_udf
+from pulseloom.operators.joins import join_lookup
+from pulseloom.sources.scratch import materialize
+
+MAX_VALUES_PER_GROUP = 250_000
+HISTOGRAM_CELLS = 1_024
+
+
+def tally(numbers: Column) -> Column:
+    """A struct of an array's distinct finite `values` and their `weights`."""
+
+    def kernel(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(values[np.isfinite(values)], return_counts=True)
+
+    return list_udf(kernel, "values array<double>, weights array<bigint>")(numbers)
+
 
+def entries(tallies: DataFrame) -> DataFrame:
+    """Tallies as one row per `value` and its `weight`."""
+    pairs = "inline(arrays_zip(values, weights)) AS (value, weight)"
+    return tallies.selectExpr("*", pairs).drop("values", "weights")
 
-def estimate_quantiles(
-    values: DataFrame, keys: Sequence[str], percents: Sequence[int]
+
+def exact_medians(
+    tallies: DataFrame, keys: Sequence[str], limit: int = MAX_VALUES_PER_GROUP
+) -> DataFrame:
+    """The `median` per `keys`; an even count gives the mean of the middle two."""
+    middles = exact_quantiles(tallies, keys, [50], limit)
+    return middles.selectExpr(*keys, "if(lower = upper, lower, (lower + upper) / 2) AS median")
+
+
+def exact_quantiles(
+    tallies: DataFrame,
+    keys: Sequence[str],
+    percents: Sequence[int],
+    limit: int = MAX_VALUES_PER_GROUP,
 ) -> DataFrame:
-    """Per `keys` and `percent`: the `value_count`, and as `estimate` one of the column `value`."""
-    shares = [percent / 100 for percent in percents]
+    """Per `keys` and `percent` from 1 to 99: the `value_count`, and the values around that rank.
+
+    `lower` is the least value with at least that share of its group at or below it, and `upper`
+    the least with more than that share. No task holds more than about `limit` values of a group.
+    The keys must not be null, and the tallies are read more than once.
+    """
+    keys = [*keys, "percent"]
+    sought = tallies.where("size(values) > 0").withColumn("percent", F.explode(F.lit([*percents])))
+    sought = sought.selectExpr(*keys, "values", "weights", "spark_partition_id() AS task")
+    brackets = _brackets(sought, keys, limit)
+    if brackets is not None:
+        sought = _clamped(sought, brackets, keys)
+
+    around = list_udf(_around_rank, "value_count bigint, lower double, upper double")
+    found = around(F.flatten("parts.values"), F.flatten("parts.weights"), F.array("percent"))
+    return (
+        sought.groupBy(*keys)
+        .agg(F.expr("collect_list(struct(values, weights)) AS parts"))
+        .select(*keys, found.alias("found"))
+        .select(*keys, "found.*")
+    )
+
+
+def _around_rank(values: np.ndarray, weights: np.ndarray, percent: np.ndarray) -> tuple:
+    order = np.argsort(values)
+    reached = np.cumsum(weights[order])
+    share = int(reached[-1]) * percent.item()
+    ranks = [(share + 99) // 100, share // 100 + 1]
+    return reached[-1], *values[order[np.searchsorted(reached, ranks)]]
+
+
+def _brackets(tallies: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """The bracket `low` to `high` of each group with over `limit` values; None if there is none."""
+    crowded = F.expr(f"inside > {limit} AND low < high")
+    spans = tallies.groupBy(*keys).agg(
+        F.expr("min(array_min(values)) AS low"),
+        F.expr("max(array_max(values)) AS high"),
+        F.expr("sum(size(values)) AS inside"),
+    )
+    brackets = materialize(spans.where(f"inside > {limit}"))
+    if brackets.isEmpty():
+        return None
+    while not brackets.where(crowded).isEmpty():
+        bracketed = join_lookup(tallies, brackets.where(crowded), keys, spread_by="task")
+        brackets = materialize(brackets.where(~crowded).union(_narrowed(entries(bracketed), keys)))
+    return brackets
+
+
+def _narrowed(bracketed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shrink each bracket to the histogram cell that holds the wanted ranks."""
+    # Halving keeps the width finite for brackets that span nearly all doubles.
+    scale = "if(high - low < double('inf'), 1D, 0.5D)"
+    share = f"(value * {scale} - low * {scale}) / (high * {scale} - low * {scale})"
+    cell = f"""CASE WHEN value < low THEN -1 WHEN value > high THEN {HISTOGRAM_CELLS + 1}
+               ELSE floor({share} * {HISTOGRAM_CELLS}) END"""
+    group = Window.partitionBy(*keys)
     return (
-        values.groupBy(*keys)
+        bracketed.groupBy(*keys, F.expr(cell).alias("cell"))
+        .agg(
+            F.expr("sum(weight) AS weight"),
+            F.expr("count(*) AS members"),
+            F.expr("min(value) AS least"),
+            F.expr("max(value) AS most"),
+        )
+        .withColumn("total", F.sum("weight").over(group))
+        .withColumn("last_rank", F.sum("weight").over(group.orderBy("cell")))
+        .selectExpr(
+            "*",
+            "last_rank - weight + 1 AS first_rank",
+            "(total * percent + 99) div 100 AS lower_rank",
+            "(total * percent) div 100 + 1 AS upper_rank",
+        )
+        .where("first_rank <= upper_rank AND last_rank >= lower_rank")
+        .groupBy(*keys)
         .agg(
-            F.count("*").alias("value_count"),
-            F.percentile_approx("value", shares, ACCURACY).alias("estimate"),
+            F.expr("min(if(last_rank = lower_rank, most, least)) AS low"),
+            F.expr("max(if(first_rank = upper_rank, least, most)) AS high"),
+            F.expr("if(count(*) = 1, max(members), 0) AS inside"),
         )
-        .withColumn("percent", F.lit(list(percents)))
-        .select(*keys, "value_count", F.inline(F.arrays_zip("percent", "estimate")))
-        .select(*keys, "percent", "value_count", "estimate")
     )
+
+
+def _clamped(tallies: DataFrame, brackets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Move the values of each bracketed group into its bracket, and merge those that are equal."""
+    bracketed = join_lookup(tallies, brackets, keys, spread_by="task", how="left")
+    merged = (
+        entries(bracketed.where("low IS NOT NULL"))
+        .groupBy(*keys, F.expr("least(greatest(value, low), high)").alias("value"))
+        .agg(F.expr("array(sum(weight)) AS weights"))
+        .selectExpr(*keys, "array(value) AS values", "weights")
+    )
+    return merged.union(bracketed.where("low IS NULL").select(merged.columns))

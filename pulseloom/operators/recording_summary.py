@@ -7,42 +7,43 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.numbers import is_finite
 from pulseloom.operators.joins import join_lookup
-from pulseloom.operators.medians import exact_medians
-from pulseloom.operators.quantiles import estimate_quantiles
-from pulseloom.operators.runs import BLOCK_SAMPLES, LEAD, pack_blocks
+from pulseloom.operators.ordered import gaps
+from pulseloom.operators.quantiles import entries, exact_medians, exact_quantiles, tally
+from pulseloom.operators.runs import LEAD, TILE_SAMPLES, finite_samples, tiles
 from pulseloom.schemas import STATISTICS
 from pulseloom.sources.scratch import materialize
 
 LEADS = ("lead1_mv", "lead2_mv")
 
 
-def _finite_values(samples: DataFrame, leads: Sequence[str]) -> DataFrame:
-    """`record_id`, `lead_no` and `value`, once for each position."""
-    stacked = ", ".join(f"{number}, flatten({lead}.values)" for number, lead in enumerate(leads, 1))
-    return (
-        pack_blocks(samples, BLOCK_SAMPLES, finite_only=True, leads=leads)
-        .selectExpr("record_id", f"stack({len(leads)}, {stacked}) AS (lead_no, values)")
-        .select("record_id", "lead_no", F.explode("values").alias("value"))
+def _tallies(samples: DataFrame, leads: Sequence[str]) -> DataFrame:
+    """Per `record_id`, `lead_no` and `tile_no`, how often each finite value occurs.
+
+    A converter yields few different values, so later passes read far less than the samples.
+    """
+    stacked = ", ".join(f"{number}, {lead}" for number, lead in enumerate(leads, 1))
+    return materialize(
+        tiles(samples, TILE_SAMPLES, leads=leads)
+        .selectExpr("*", f"stack({len(leads)}, {stacked}) AS (lead_no, lead)")
+        .withColumn("tally", tally(F.col("lead")))
+        .select("record_id", "lead_no", "tile_no", "tally.*")
     )
 
 
 def lead_statistics(samples: DataFrame) -> DataFrame:
-    """The nine statistics of the finite values of each lead of each recording.
-
-    A converter yields few different values, so all passes but the first read their counts only.
-    """
+    """The nine statistics of the finite values of each lead of each recording."""
     keys = ["record_id", "lead_no"]
-    counts = materialize(
-        _finite_values(samples, LEADS).groupBy(*keys, "value").agg(F.count("*").alias("weight"))
-    )
+    tallies = _tallies(samples, LEADS)
     totals = materialize(
-        counts.groupBy(*keys).agg(
+        entries(tallies)
+        .groupBy(*keys)
+        .agg(
             F.expr("sum(weight * value) / sum(weight) AS mean"),
             F.expr("sum(weight * abs(value)) AS mass"),
         )
     )
     shapes = (
-        join_lookup(counts, totals, keys, spread_by="value")
+        entries(join_lookup(tallies, totals, keys, spread_by="tile_no"))
         .selectExpr("*", "value - mean AS off", "try_divide(abs(value), mass) AS share")
         .groupBy(*keys)
         .agg(
@@ -52,10 +53,11 @@ def lead_statistics(samples: DataFrame) -> DataFrame:
             F.expr("min(value) AS minimum"),
             F.expr("sum(weight * value * value) AS energy"),
             F.expr("sum(-weight * share * ln(share)) AS entropy"),
-            F.expr("if(count(*) = 1, 0D, sum(weight * off * off) / sum(weight)) AS m2"),
+            F.expr("sum(weight * off * off) / sum(weight) AS m2"),
             F.expr("sum(weight * off * off * off) / sum(weight) AS m3"),
             F.expr("sum(weight * off * off * off * off) / sum(weight) AS m4"),
         )
+        .withColumn("m2", F.expr("if(minimum = maximum, 0D, m2)"))
         .selectExpr(
             "*",
             "sqrt(m2) AS std",
@@ -63,13 +65,19 @@ def lead_statistics(samples: DataFrame) -> DataFrame:
             "try_divide(m4, m2 * m2) - 3 AS kurtosis",
         )
     )
-    medians = exact_medians(counts, keys, spread_by="value")
+    medians = exact_medians(tallies, keys)
     return shapes.join(medians, keys).select(*keys, "sample_count", *STATISTICS)
 
 
 def amplitude_quantiles(samples: DataFrame, percents: Sequence[int] = (1, 50, 99)) -> DataFrame:
-    """Estimated quantiles of the finite values of each recording's first lead."""
-    return estimate_quantiles(_finite_values(samples, [LEAD]), ["record_id"], percents)
+    """Quantiles of the finite values of each recording's first lead, as the column `estimate`."""
+    found = exact_quantiles(_tallies(samples, [LEAD]), ["record_id"], percents)
+    return found.selectExpr("record_id", "percent", "value_count", "lower AS estimate")
+
+
+def dropouts(samples: DataFrame) -> DataFrame:
+    """The ranges of positions between two finite samples where the first lead has no such value."""
+    return gaps(finite_samples(samples), ["record_id"], "sample_no", length="lost_samples")
 
 
 def audit(headers: DataFrame, samples: DataFrame, annotations: DataFrame, rate_hz: int) -> DataFrame:

@@ -8,8 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions import transforms
-from pulseloom.functions.dsp import DETAIL_LEVELS, MIN_SAMPLES
-from pulseloom.operators.runs import LEAD, TILE_SAMPLES, pack_blocks, pieces, with_stretch_start
+from pulseloom.functions.dsp import DETAIL_LEVELS, MIN_SAMPLES, RATE_HZ
+from pulseloom.operators.joins import join_lookup
+from pulseloom.operators.runs import (
+    LEAD,
+    SMALL_TILE_SAMPLES,
+    TILE_SAMPLES,
+    pieces,
+    tiles,
+    with_stretch_start,
+)
 from pulseloom.schemas import SEGMENT_SAMPLES
 
 # The filter's slowest pole has radius 0.9967, so this far from a cut its effect is below 1e-11.
@@ -17,18 +25,50 @@ FILTER_HALO = 8_192
 # A coefficient of level 6 rests on 442 samples; the rest leaves room to align a piece.
 WAVELET_HALO = 1_024
 
-SMALL_TILE_SAMPLES = 8_192
+
+def with_rate(rows: DataFrame, headers: DataFrame, spread_by: str) -> DataFrame:
+    """Add the `rate_hz` of each row's recording; it is 360 unless a header states a positive one."""
+    unusual = headers.where(f"rate_hz > 0 AND rate_hz != {RATE_HZ}").select("record_id", "rate_hz")
+    joined = join_lookup(rows, unusual, ["record_id"], spread_by, "left")
+    return joined.fillna(RATE_HZ, ["rate_hz"])
+
+
+def resampled_rows(
+    samples: DataFrame, headers: DataFrame, tile: int = SMALL_TILE_SAMPLES
+) -> DataFrame:
+    """The stretches as sample rows at 360 Hz, interpolated linearly and never across a gap.
+
+    New position k lies at `k * rate_hz / 360`. Integer arithmetic keeps that exact however long
+    the recording is.
+    """
+
+    def first_from(position: str) -> str:
+        return f"({position} + pmod(-({position}), rate_hz)) div rate_hz"
+
+    past_own = f"least(own_end * {RATE_HZ}, (end - 1) * {RATE_HZ} + 1)"
+    offset = f"(k * rate_hz - start * {RATE_HZ})"
+    left, right = (f"values[int(({offset} + {up}) div {RATE_HZ})]" for up in (0, RATE_HZ - 1))
+    between = f"{left} + ({right} - {left}) * ({offset} % {RATE_HZ}) / {RATE_HZ}"
+    resampled = f"""if(rate_hz = {RATE_HZ}, slice(values, int(first - start) + 1, int(after - first)),
+                       transform(sequence(first, after - 1), k -> {between}))"""
+    return (
+        with_rate(pieces(samples, 1, tile), headers, spread_by="start")
+        .withColumn("first", F.expr(first_from(f"own_start * {RATE_HZ}")))
+        .withColumn("after", F.expr(first_from(past_own)))
+        .where("first < after")
+        .selectExpr("record_id", "first", f"posexplode({resampled}) AS (i, {LEAD})")
+        .selectExpr("record_id", "first + i AS sample_no", LEAD)
+    )
 
 
 def consecutive_windows(samples: DataFrame) -> DataFrame:
     """The samples of each 200 positions as an array: gaps are skipped, nulls and NaN stay."""
-    blocks = pack_blocks(samples, SEGMENT_SAMPLES, finite_only=False)
-    return blocks.selectExpr(
+    return tiles(samples, SEGMENT_SAMPLES).selectExpr(
         "record_id",
-        "block_no AS window_no",
-        f"{LEAD}[0].start AS first_sample_no",
-        f"size(flatten({LEAD}.values)) AS sample_count",
-        f"flatten({LEAD}.values) AS ecg_signal",
+        "tile_no AS window_no",
+        "spans[0].start AS first_sample_no",
+        f"size({LEAD}) AS sample_count",
+        f"{LEAD} AS ecg_signal",
     )
 
 

@@ -1,4 +1,4 @@
-"""Finding equal records in the archive, the log and the feature table."""
+"""Finding equal records in the archive, the log, the segments and the feature table."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from pulseloom.functions.clock import sent_day
 from pulseloom.functions.payload import decode_record
 from pulseloom.functions.signal import fingerprint
 from pulseloom.operators.messages import decoded
+from pulseloom.operators.segments import usable
 
 _RECORD_KEY = ["sent_at", "label", "print_a", "print_b"]
 
@@ -65,3 +66,32 @@ def reconcile(messages: DataFrame, lines: DataFrame) -> DataFrame:
             "if(archive_copies < log_copies, 'lost', 'repeated') AS status",
         )
     )
+
+
+def label_conflicts(segments: DataFrame) -> DataFrame:
+    """One row per usable signal that labelled segments hold under more than one label.
+
+    The signal is named by its lowest `segment_id`. Of two labels that are used equally often, the
+    one that was loaded last is the `usual_label`.
+    """
+    per_label = (
+        usable(segments.where("label IS NOT NULL"))
+        .groupBy(*fingerprint(F.col("ecg_signal")), "label")
+        .agg(
+            F.expr("count(*) AS uses"),
+            F.expr("min(segment_id) AS first_id"),
+            F.expr("max(segment_id) AS last_id"),
+        )
+    )
+    return (
+        per_label.groupBy("print_a", "print_b")
+        .agg(
+            F.expr("min(first_id) AS segment_id"),
+            F.expr("sum(uses) AS segments"),
+            F.expr("count(*) AS labels"),
+            F.expr("max_by(label, struct(uses, last_id)) AS usual_label"),
+            F.expr("sum(uses) - max(uses) AS dissenting_segments"),
+        )
+        .where("labels > 1")
+        .drop("print_a", "print_b")
+    )

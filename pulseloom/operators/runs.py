@@ -1,72 +1,101 @@
 """Packing sample rows into arrays, the first step of all work on continuous recordings.
 
-A *run* is `start` and `values`: samples at consecutive positions, each taken once. Tasks pack
-their rows by blocks of positions before the shuffle, so it carries arrays instead of rows, and a
-recording of any length falls apart into groups of bounded size.
+A *run* holds the samples at the consecutive positions from `start` to before `end`. Tasks pack
+their rows into runs before the shuffle, so it carries arrays instead of rows. The shuffle is by
+*tile*, a fixed span of positions, so a recording of any length falls apart into bounded groups.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulseloom.functions.batches import in_chunks
 from pulseloom.functions.numbers import floor_div, is_finite
 from pulseloom.operators.ordered import with_earlier
 
 LEAD = "lead1_mv"
-BLOCK_SAMPLES = 512
 TILE_SAMPLES = 65_536
+SMALL_TILE_SAMPLES = 8_192
 
-# A block's runs, from the slots and values that were gathered for it. Most blocks arrive in order
-# and are one run. The others are sorted, freed of repeats and split at their gaps;
-# `transform(array(x), name -> ...)[0]` gives a name to a step's result.
-_RUNS = """
-    CASE WHEN size({slots}) + size({null_slots}) = 0 THEN array()
-    WHEN size({null_slots}) = 0 AND {slots} = sequence({slots}[0], {slots}[0] + size({slots}) - 1)
-        THEN array(struct(origin + {slots}[0] AS start, {values} AS values))
-    ELSE transform(
-        transform(
-            array(sort_array(CAST(arrays_zip(concat({slots}, {null_slots}), {values})
-                                  AS array<struct<slot int, value double>>))),
-            sorted -> filter(sorted, (pair, i) -> i = 0 OR pair.slot != sorted[i - 1].slot)),
-        pairs -> transform(
-            array(filter(sequence(0, size(pairs)),
-                         i -> i IN (0, size(pairs)) OR pairs[i].slot > pairs[i - 1].slot + 1)),
-            cuts -> transform(slice(cuts, 2, size(cuts)), (cut, i) -> struct(
-                origin + pairs[cuts[i]].slot AS start,
-                slice(pairs, cuts[i] + 1, cut - cuts[i]).value AS values)))[0])[0]
-    END
-"""
+_TILE = ("record_id", "tile_no")
+_ROWS_AT_ONCE = 500_000
+
+
+def finite_samples(samples: DataFrame) -> DataFrame:
+    """The rows whose first lead is neither null, NaN nor infinite."""
+    return samples.where(is_finite(F.col(LEAD)))
+
+
+def sorted_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's sample rows in large chunks, each in order of position and free of repeats."""
+    for rows in in_chunks(batches, _ROWS_AT_ONCE):
+        records, positions = rows["record_id"].to_numpy(), rows["sample_no"].to_numpy()
+        order = np.lexsort((positions, records))
+        moves_on = (np.diff(records[order]) != 0) | (np.diff(positions[order]) != 0)
+        yield rows.take(order[np.append(True, moves_on)])
+
+
+def _packed(samples: DataFrame, tile: int, leads: Sequence[str]) -> DataFrame:
+    """Runs that stay within one tile. Those of different chunks overlap where rows are repeated."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in sorted_chunks(batches):
+            records, positions = rows["record_id"].to_numpy(), rows["sample_no"].to_numpy()
+            breaks = (np.diff(records) != 0) | (np.diff(positions) != 1)
+            starts = np.flatnonzero(np.append(True, breaks | (np.diff(positions // tile) != 0)))
+            offsets = np.append(starts, len(rows)).astype(np.int32)
+            values = {lead: pa.ListArray.from_arrays(offsets, rows[lead]) for lead in leads}
+            place = {"record_id": records[starts], "start": positions[starts]}
+            yield pa.record_batch(place | values)
+
+    arrays = ", ".join(f"{lead} array<double>" for lead in leads)
+    columns = f"record_id bigint NOT NULL, start bigint NOT NULL, {arrays}"
+    return samples.select("record_id", "sample_no", *leads).mapInArrow(pack, columns)
 
 
-def pack_blocks(
-    samples: DataFrame, width: int, finite_only: bool, leads: Sequence[str] = (LEAD,)
+def _from_position(runs: DataFrame, position: str, leads: Sequence[str]) -> DataFrame:
+    """Drop each run's samples before `position`; a null position drops none."""
+    rest = "if({0} > start, slice({1}, int({0} - start) + 1, size({1})), {1})"
+    shortened = {lead: F.expr(rest.format(position, lead)) for lead in leads}
+    return runs.withColumns({**shortened, "start": F.expr(f"greatest(start, {position})")})
+
+
+def _tiled_runs(samples: DataFrame, tile: int, overlap: int, leads: Sequence[str]) -> DataFrame:
+    """The runs of each tile, with no position twice, and the `end` of the `previous` run."""
+    last_needed = F.expr(f"start + size({leads[0]}) - 1 + {overlap}")
+    needed_by = F.sequence(floor_div(F.col("start"), tile), floor_div(last_needed, tile))
+    dealt = _packed(samples, tile, leads).withColumn("tile_no", F.explode(needed_by))
+    earlier = Window.partitionBy(*_TILE).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = (
+        _from_position(dealt, f"tile_no * {tile} - {overlap}", leads)
+        .repartition(*_TILE)
+        .withColumn("end", F.expr(f"start + size({leads[0]})"))
+        .withColumn("previous", F.max("end").over(earlier))
+        .where("previous IS NULL OR previous < end")
+    )
+    return _from_position(ordered, "previous", leads)
+
+
+def tiles(
+    samples: DataFrame, tile: int, overlap: int = 0, leads: Sequence[str] = (LEAD,)
 ) -> DataFrame:
-    """One row per `record_id` and `block_no` of `width` positions, with each lead's runs in order.
+    """One row per `record_id` and `tile_no` n, for positions `n*tile - overlap` to `(n+1)*tile - 1`.
 
-    With `finite_only`, a null, NaN or infinite value counts as a missing position.
+    Each of `leads` becomes the array of its values in order, with missing positions skipped.
+    `spans` lists the `start` and `end` of the positions that are there.
     """
-    slot = F.pmod("sample_no", width).cast("int")
-    gathered, runs = [], []
-    for lead in leads:
-        value = F.col(lead)
-        kept = is_finite(value) if finite_only else value.isNotNull()
-        # The lists of one aggregation grow in step, and plain lists are far cheaper than structs.
-        lists = {
-            "slots": F.collect_list(F.when(kept, slot)),
-            "values": F.collect_list(F.when(kept, value)),
-            "null_slots": F.array() if finite_only else F.collect_list(F.when(~kept, slot)),
-        }
-        names = {part: f"{lead}_{part}" for part in lists}
-        gathered += [lists[part].alias(name) for part, name in names.items()]
-        runs.append(F.expr(_RUNS.format(**names)).alias(lead))
     return (
-        # A later join would add this filter to one branch only, and so undo the shuffle's reuse.
-        samples.where("record_id IS NOT NULL AND sample_no IS NOT NULL")
-        .groupBy("record_id", floor_div(F.col("sample_no"), width).alias("block_no"))
-        .agg(*gathered)
-        .withColumn("origin", F.col("block_no") * width)
-        .select("record_id", "block_no", *runs)
+        _tiled_runs(samples, tile, overlap, leads)
+        .groupBy(*_TILE)
+        .agg(F.expr(f"sort_array(collect_list(struct(start, end, {', '.join(leads)}))) AS runs"))
+        .selectExpr(
+            *_TILE,
+            "arrays_zip(runs.start, runs.end) AS spans",
+            *(f"flatten(runs.{lead}) AS {lead}" for lead in leads),
+        )
     )
 
 
@@ -74,34 +103,25 @@ def pieces(samples: DataFrame, halo: int, tile: int = TILE_SAMPLES, bridge: int
     """The finite stretches of the first lead, cut into overlapping pieces of bounded length.
 
     A piece holds `values` from position `start` to before `end`. It answers for the positions
-    from `own_start` to before `own_end`, which no other piece does, and has at least `halo` more
-    on both sides unless its stretch ends sooner. Gaps of up to `bridge` positions are filled with
-    nulls instead of ending a stretch.
+    from `own_start` to before `own_end`, which no other piece does, and has `halo` more on both
+    sides unless its stretch ends sooner. Gaps of up to `bridge` positions are filled with nulls
+    instead of ending a stretch.
     """
-    runs = (
-        pack_blocks(samples, BLOCK_SAMPLES, finite_only=True)
-        .select("record_id", F.inline_outer(LEAD))
-        .withColumn("end", F.col("start") + F.array_size("values"))
-    )
-    # Tile n owns the positions from n * tile - halo, so a short recording needs tile 0 alone.
-    needed_by = F.sequence(
-        floor_div(F.col("start"), tile), floor_div(F.col("end") - 1 + 2 * halo, tile)
-    )
-    along = Window.partitionBy("record_id", "tile_no").orderBy("start")
-    joined = f"coalesce(gap <= {bridge}, false)"
-    filled = f"if(gap > 0 AND {joined}, concat(array_repeat(NULL, int(gap)), values), values)"
+    along = Window.partitionBy(*_TILE).orderBy("start")
+    opened = F.expr(f"max(if(gap <= {bridge}, NULL, start))").over(along)
+    bridged = f"concat(array_repeat(NULL, int(gap)), {LEAD})"
     return (
-        runs.withColumn("tile_no", F.explode(needed_by))
-        .withColumn("gap", F.col("start") - F.lag("end").over(along))
-        .withColumn("opened", F.expr(f"max(if({joined}, NULL, start))").over(along))
-        .groupBy("record_id", "tile_no", "opened")
+        _tiled_runs(finite_samples(samples), tile, 2 * halo, [LEAD])
+        .withColumn("gap", F.expr("start - previous"))
+        .withColumn("opened", opened)
+        .withColumn("values", F.expr(f"if(gap BETWEEN 1 AND {bridge}, {bridged}, {LEAD})"))
+        .groupBy(*_TILE, "opened")
         .agg(
-            F.max("end").alias("end"),
-            F.expr(f"sort_array(collect_list(struct(start, {filled} AS values))) AS runs"),
+            F.expr("max(end) AS end"),
+            F.expr("sort_array(collect_list(struct(start, values))) AS runs"),
         )
         .selectExpr(
-            "record_id",
-            "tile_no",
+            *_TILE,
             "opened AS start",
             "end",
             f"greatest(opened, tile_no * {tile} - {halo}) AS own_start",
@@ -114,7 +134,7 @@ def pieces(samples: DataFrame, halo: int, tile: int = TILE_SAMPLES, bridge: int
 
 def with_stretch_start(pieces: DataFrame) -> DataFrame:
     """Add to each piece where its stretch began, however many pieces ago that was."""
-    opening = F.when(F.col("start") == F.col("own_start"), F.col("start"))
+    opening = F.expr("if(start = own_start, start, NULL)")
     traced = with_earlier(
         pieces, ["record_id"], ["start"], F.col("tile_no"), tiers=2, stretch_start=(F.max, opening)
     )

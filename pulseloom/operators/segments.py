@@ -14,17 +14,19 @@ def usable(segments: DataFrame) -> DataFrame:
     return segments.where(signals.is_usable(F.col("ecg_signal")))
 
 
-def varying(segments: DataFrame) -> DataFrame:
-    """The rows whose signal is not constant; a constant one leaves some features null."""
-    return segments.where(~signals.is_constant(F.col("ecg_signal")))
-
-
 def extract_features(segments: DataFrame, *keep: str) -> DataFrame:
     """The columns `keep` and the 54 features of every usable row."""
     packed = transforms.features(F.col("ecg_signal")).alias("features")
     return usable(segments).select(*keep, packed).select(*keep, "features.*")
 
 
+def scorable_vectors(segments: DataFrame, *keep: str) -> DataFrame:
+    """`keep` and the feature `vector` of every usable row but constant ones, which lack some."""
+    signal = F.col("ecg_signal")
+    varying = usable(segments).where(~signals.is_constant(signal))
+    return varying.select(*keep, transforms.feature_array(signal).alias("vector"))
+
+
 def bandpassed(segments: DataFrame, *keep: str) -> DataFrame:
     """The columns `keep` and the `filtered` signal of every usable row."""
     filtered = transforms.bandpass(F.col("ecg_signal"))

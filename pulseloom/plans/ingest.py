@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pulseloom.jobs import upkeep
 from pulseloom.jobs.ingest import IngestJob, Sinks
 from pulseloom.operators import progress
+from pulseloom.operators.messages import on_all_cores
 from pulseloom.plans.workspace import new_settings, new_tables, traced_table
 from pulseloom.schemas import JOBS, TOPIC
 from pulseloom.settings import Settings
@@ -20,7 +21,7 @@ from pulseloom.sources.feature_table import FeatureTable
 from pulseloom.sources.log import per_partition
 from pulseloom.sources.progress_store import ProgressStore
 from pulseloom.sources.sinks import VersionedTable
-from pulseloom.sources.tables import read_table, table_path
+from pulseloom.sources.tables import read_table
 
 
 def _resume(job: IngestJob, spark: SparkSession, data_dir: str) -> None:
@@ -36,6 +37,10 @@ def _restored_table(spark: SparkSession, data_dir: str, settings: Settings) -> F
     return table
 
 
+def _archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, "archive_lines"), "line_id")
+
+
 def _with_sent_at(stored: DataFrame) -> DataFrame:
     return stored.withColumnRenamed("timestamp", "sent_at")
 
@@ -157,14 +162,14 @@ def progress_advance(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_features_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the feature table from the archive, which outlasts the messages in the log."""
     table, quarantine = new_tables(spark, "backfill", "features", "quarantine")
-    upkeep.backfill_features(read_table(spark, data_dir, "archive_lines"), table, quarantine)
+    upkeep.backfill_features(_archive_lines(spark, data_dir), table, quarantine)
     return table.read()
 
 
 def archive_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the archive's tiny JSON files into a Parquet table by day, one row per record."""
     table, quarantine = new_tables(spark, "compact", "archive", "quarantine")
-    upkeep.compact_archive(read_table(spark, data_dir, "archive_lines"), table, quarantine)
+    upkeep.compact_archive(_archive_lines(spark, data_dir), table, quarantine)
     return table.read()
 
 

@@ -9,7 +9,10 @@ from pulseloom.models.novelty import NoveltyModel
 from pulseloom.models.principal import PrincipalComponents
 from pulseloom.models.store import Model, load_model, save_model
 from pulseloom.operators.beats import complete, with_class
+from pulseloom.operators.cutting import padded_segments
 from pulseloom.operators.messages import feature_vectors, on_all_cores
+from pulseloom.operators.peaks import detect_peaks
+from pulseloom.operators.segments import scorable_vectors
 from pulseloom.plans.workspace import new_tables
 from pulseloom.sources.scratch import new_workspace
 from pulseloom.sources.tables import read_table, read_topic
@@ -79,3 +82,12 @@ def classify_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     (table,) = new_tables(spark, "classified", "predictions")
     table.replace(compared.select("partition_id", "msg_offset", "beat_class", "predicted_class"))
     return table.read()
+
+
+def classify_detected_beats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annotate recordings without a reader: find their beats, cut them out and classify each."""
+    model = _as_saved(spark, BeatClassifier.fit(_classed_beats(spark, data_dir, "inner")))
+    samples = read_table(spark, data_dir, "ecg_samples")
+    marks = detect_peaks(samples).selectExpr("record_id", "sample_no AS peak_no")
+    beats = scorable_vectors(padded_segments(samples, marks, "peak_no"), *marks.columns)
+    return beats.select(*marks.columns, model.predicted_class().alias("predicted_class"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulseloom.functions.dsp import RATE_HZ
 from pulseloom.jobs.recordings import build_features, publish
-from pulseloom.operators import peaks, recording_summary, recordings
+from pulseloom.operators import peaks, recording_summary, recordings, rhythm
 from pulseloom.operators.alignment import align_beats
 from pulseloom.operators.cutting import annotated_segments
 from pulseloom.operators.families import shape_families
@@ -28,6 +28,15 @@ def _annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ecg_annotations")
 
 
+def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "ecg_recordings")
+
+
+def _marked_beats(spark: SparkSession, data_dir: str) -> DataFrame:
+    codes = read_table(spark, data_dir, "label_codes")
+    return rhythm.annotated_beats(_annotations(spark, data_dir), codes)
+
+
 def segments_around_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A labelled segment of 200 samples around every annotation that has a sample near it."""
     segments = annotated_segments(_samples(spark, data_dir), _annotations(spark, data_dir))
@@ -50,12 +59,21 @@ def recordings_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recording_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per recording: missing headers, wrong rates, gaps, repeats and marks without a sample."""
-    headers = read_table(spark, data_dir, "ecg_recordings")
     return recording_summary.audit(
-        headers, _samples(spark, data_dir), _annotations(spark, data_dir), RATE_HZ
+        _headers(spark, data_dir), _samples(spark, data_dir), _annotations(spark, data_dir), RATE_HZ
     )
 
 
+def recording_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each recording's signal drops out and comes back: missing rows and invalid values."""
+    return recording_summary.dropouts(_samples(spark, data_dir))
+
+
+def recording_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recording's finite samples at the 360 Hz that the filter and the features assume."""
+    return recordings.resampled_rows(_samples(spark, data_dir), _headers(spark, data_dir))
+
+
 def recording_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recording as consecutive arrays of up to 200 samples, the form that features take."""
     return recordings.consecutive_windows(_samples(spark, data_dir))
@@ -88,7 +106,7 @@ def recording_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_recording_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each recording's baseline and range: percentiles 1, 50 and 99, within 0.1% of its ranks."""
+    """Each recording's baseline and range: the percentiles 1, 50 and 99 of its first lead."""
     return recording_summary.amplitude_quantiles(_samples(spark, data_dir))
 
 
@@ -98,11 +116,25 @@ def recording_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return peaks.with_nearest_annotation(found, _annotations(spark, data_dir))
 
 
+def peak_detection_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recording, how well the peaks found by Teager energy agree with the marked beats."""
+    found = peaks.detect_peaks(_samples(spark, data_dir))
+    return peaks.detection_scores(found, _marked_beats(spark, data_dir))
+
+
 def beat_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heart-rate variability: the intervals between each recording's marked beats, in ms."""
-    codes = read_table(spark, data_dir, "label_codes")
-    beats = peaks.annotated_beats(_annotations(spark, data_dir), codes)
-    return peaks.interval_summary(beats, read_table(spark, data_dir, "ecg_recordings"))
+    return rhythm.interval_summary(_marked_beats(spark, data_dir), _headers(spark, data_dir))
+
+
+def heart_rate_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The course of each recording's heart rate, with the longest pause of every minute."""
+    return rhythm.heart_rate_by_minute(_marked_beats(spark, data_dir), _headers(spark, data_dir))
+
+
+def ventricular_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Couplets and longer runs of ventricular beats, which the labels of single beats do not show."""
+    return rhythm.ventricular_runs(_marked_beats(spark, data_dir), _headers(spark, data_dir))
 
 
 def beat_shape_families(spark: SparkSession, data_dir: str) -> DataFrame:

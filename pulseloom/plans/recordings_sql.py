@@ -4,6 +4,13 @@ from pulseloom.plans.segments_sql import nine_statistics
 
 SAMPLES = "(SELECT DISTINCT * FROM ecg_samples)"
 ANNOTATIONS = "(SELECT DISTINCT * FROM ecg_annotations)"
+MARKED_BEATS = "(SELECT * FROM ecg_annotations JOIN label_codes USING (label) WHERE is_beat)"
+RATE = "if(rate_hz > 0, rate_hz, 360) AS rate"
+INTERVALS = f"""(
+    SELECT record_id, peak_no, {RATE},
+        (peak_no - lag(peak_no) OVER (PARTITION BY record_id ORDER BY peak_no)) * 1000 / rate AS ms
+    FROM (SELECT DISTINCT record_id, peak_no FROM {MARKED_BEATS})
+    LEFT JOIN ecg_recordings USING (record_id))"""
 
 SEGMENTS_AROUND_ANNOTATIONS = f"""
 SELECT annotation_id, record_id, peak_no, label, len(cut)::INT AS cut_samples,
@@ -51,28 +58,75 @@ SELECT record_id, record_id IN (SELECT record_id FROM ecg_recordings) AS has_hea
     coalesce(marks, 0) AS annotations, coalesce(strays, 0) AS stray_annotations
 FROM ecg_recordings FULL JOIN counted USING (record_id) FULL JOIN marked USING (record_id)"""
 
-RECORDING_PEAKS = f"""
-WITH energy AS (SELECT record_id, sample_no, round(teager, 9) AS teager FROM ({RECORDING_TEAGER})),
-peaks AS (
-    SELECT * FROM energy WINDOW along AS (PARTITION BY record_id ORDER BY sample_no)
-    QUALIFY teager > 4 * avg(abs(teager)) OVER (PARTITION BY record_id)
+RECORDING_DROPOUTS = """
+SELECT record_id, lag(sample_no) OVER (PARTITION BY record_id ORDER BY sample_no) + 1 AS gap_start,
+    sample_no - 1 AS gap_end, sample_no - gap_start AS lost_samples
+FROM ecg_samples WHERE isfinite(lead1_mv) QUALIFY lost_samples > 0"""
+
+RECORDING_RESAMPLE = f"""
+WITH finite AS (SELECT * FROM {SAMPLES} WHERE isfinite(lead1_mv)),
+grid AS (
+    SELECT *, unnest(range(ceil(sample_no * 360 / rate)::BIGINT,
+                           ceil((sample_no + 1) * 360 / rate)::BIGINT)) AS k
+    FROM (SELECT *, {RATE} FROM finite LEFT JOIN ecg_recordings USING (record_id)))
+SELECT x.record_id, k AS sample_no,
+    x.lead1_mv + coalesce(y.lead1_mv - x.lead1_mv, 0) * (k * rate - x.sample_no * 360) / 360
+        AS lead1_mv
+FROM grid x LEFT JOIN finite y ON y.record_id = x.record_id AND y.sample_no = x.sample_no + 1
+WHERE k * rate = x.sample_no * 360 OR y.lead1_mv IS NOT NULL"""
+
+PEAKS = f"""(
+    WITH energy AS (SELECT * REPLACE (round(teager, 9) AS teager) FROM ({RECORDING_TEAGER})),
+    levels AS (SELECT record_id, avg(abs(teager)) AS level FROM energy GROUP BY ALL)
+    SELECT * FROM energy JOIN levels USING (record_id)
+    WINDOW along AS (PARTITION BY record_id ORDER BY sample_no)
+    QUALIFY teager > 4 * level
         AND teager > coalesce(max(teager) OVER (along RANGE BETWEEN 72 PRECEDING AND 1 PRECEDING), 0)
-        AND teager >= max(teager) OVER (along RANGE BETWEEN CURRENT ROW AND 72 FOLLOWING))
+        AND teager >= max(teager) OVER (along RANGE BETWEEN CURRENT ROW AND 72 FOLLOWING))"""
+
+
+def peaks_with_nearest(marks: str) -> str:
+    """Every peak with the nearest of `marks`."""
+    return f"""
 SELECT p.record_id, sample_no, teager, annotation_id, (peak_no - sample_no)::INT AS annotation_gap
-FROM peaks p LEFT JOIN ecg_annotations a
+FROM {PEAKS} p LEFT JOIN {marks} a
     ON a.record_id = p.record_id AND peak_no BETWEEN sample_no - 54 AND sample_no + 54
 QUALIFY row_number() OVER (PARTITION BY p.record_id, sample_no
                            ORDER BY abs(peak_no - sample_no), annotation_id) = 1"""
 
-BEAT_INTERVALS = """
+
+RECORDING_PEAKS = peaks_with_nearest("ecg_annotations")
+
+PEAK_DETECTION_SCORES = f"""
+WITH matched AS (
+    SELECT record_id, count(*) AS detected, count(DISTINCT annotation_id) AS hit
+    FROM ({peaks_with_nearest(MARKED_BEATS)}) GROUP BY ALL),
+marked AS (SELECT record_id, count(DISTINCT peak_no) AS marks FROM {MARKED_BEATS} GROUP BY ALL)
+SELECT record_id, coalesce(marks, 0) AS marked_beats, coalesce(detected, 0) AS peaks,
+    coalesce(hit, 0) AS found_beats, found_beats / marks AS sensitivity,
+    found_beats / detected AS precision
+FROM marked FULL JOIN matched USING (record_id)"""
+
+HEART_RATE_BY_MINUTE = f"""
+SELECT record_id, floor(peak_no / (60 * rate))::BIGINT AS minute_no, count(*) AS beats,
+    60000 / avg(ms) AS rate_bpm, max(ms) AS longest_ms
+FROM {INTERVALS} GROUP BY ALL"""
+
+VENTRICULAR_RUNS = f"""
 WITH beats AS (
-    SELECT DISTINCT record_id, peak_no FROM ecg_annotations JOIN label_codes USING (label)
-    WHERE is_beat),
-intervals AS (
-    SELECT record_id, peak_no, if(rate_hz > 0, rate_hz, 360) AS rate,
-        (peak_no - lag(peak_no) OVER (PARTITION BY record_id ORDER BY peak_no)) * 1000 / rate AS ms
-    FROM beats LEFT JOIN ecg_recordings USING (record_id))
+    SELECT record_id, peak_no, first(beat_class ORDER BY annotation_id) AS kind,
+        row_number() OVER (PARTITION BY record_id ORDER BY peak_no) AS turn
+    FROM {MARKED_BEATS} GROUP BY record_id, peak_no),
+runs AS (
+    SELECT *, {RATE}, turn - row_number() OVER (PARTITION BY record_id ORDER BY peak_no) AS run
+    FROM beats LEFT JOIN ecg_recordings USING (record_id) WHERE kind = 'ventricular')
+SELECT record_id, min(peak_no) AS first_peak_no, max(peak_no) AS last_peak_no, count(*) AS beats,
+    60 * rate * (count(*) - 1) / (last_peak_no - first_peak_no) AS rate_bpm
+FROM runs GROUP BY record_id, rate, run HAVING count(*) >= 2"""
+
+BEAT_INTERVALS = f"""
 SELECT record_id, count(*) AS beats, avg(ms) AS mean_ms, stddev_pop(ms) AS std_ms,
     max(ms) AS longest_ms, sqrt(avg(change * change)) AS rmssd_ms
-FROM (SELECT *, ms - lag(ms) OVER (PARTITION BY record_id ORDER BY peak_no) AS change FROM intervals)
+FROM (SELECT *, ms - lag(ms) OVER (PARTITION BY record_id ORDER BY peak_no) AS change
+      FROM {INTERVALS})
 GROUP BY record_id HAVING count(*) >= 2"""

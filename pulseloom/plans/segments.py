@@ -5,7 +5,7 @@ A signal is *usable* if it has at least 28 samples and all are finite. Repeated
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseloom.operators import segments
+from pulseloom.operators import records, segments
 from pulseloom.sources.tables import read_table
 
 
@@ -43,3 +43,8 @@ def signal_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_mean_waveform(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a beat of each label looks like: mean and spread of its filtered 200-sample segments."""
     return segments.mean_waveforms(read_table(spark, data_dir, "ecg_segments"))
+
+
+def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signals that were loaded under different labels, to be settled before a model learns them."""
+    return records.label_conflicts(read_table(spark, data_dir, "ecg_segments"))

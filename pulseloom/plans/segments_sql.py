@@ -42,3 +42,11 @@ SELECT segment_id, len(x)::INT AS sample_count, list_max(x) - list_min(x) AS amp
 FROM usable
 JOIN (SELECT segment_id, max(length)::INT AS longest_run FROM runs GROUP BY ALL) USING (segment_id)
 """
+
+LABEL_CONFLICTS = f"""
+SELECT min(segment_id) AS segment_id, count(*) AS segments, count(DISTINCT label) AS labels,
+    first(label ORDER BY uses DESC, segment_id DESC) AS usual_label,
+    count(*) - max(uses) AS dissenting_segments
+FROM (SELECT *, count(*) OVER (PARTITION BY ecg_signal, label) AS uses
+      FROM ecg_segments WHERE label IS NOT NULL AND {USABLE})
+GROUP BY ecg_signal HAVING labels > 1"""

@@ -5,18 +5,21 @@ queries return the stored result after the last. Unless a result has a `topic` c
 the topic `ecg-signals` alone.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pulseloom.models.novelty import NoveltyModel
 from pulseloom.models.store import save_model
 from pulseloom.operators.beats import complete
 from pulseloom.plans.workspace import new_settings, traced_table
+from pulseloom.schemas import LOG
 from pulseloom.sources.scratch import new_workspace
-from pulseloom.sources.tables import read_table, read_topic
+from pulseloom.sources.tables import of_topic, read_table, table_path
 from pulseloom.streaming import monitors
 from pulseloom.streaming.ingest import start_ingest
 from pulseloom.streaming.replay import Replay
@@ -26,14 +29,12 @@ from pulseloom.streaming.windows import WindowAssembler
 _DRILL = "stopped on purpose for a recovery drill"
 
 
-def _replay(log: DataFrame) -> Replay:
-    return Replay(log, "partition_id", "msg_offset")
+def _log_replay(spark: SparkSession, data_dir: str, columns: str = LOG) -> Replay:
+    return Replay(spark, table_path(data_dir, "ecg_log"), columns, "partition_id", "msg_offset")
 
 
-def _monitored(log: DataFrame, kind: type[monitors.Monitor]) -> DataFrame:
-    monitor = kind(log.sparkSession, new_workspace(log.sparkSession, "monitor"))
-    _replay(log).through(monitor.start)
-    return monitor.result()
+def _play_topic(replay: Replay, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    replay.through(lambda log: start(of_topic(log)))
 
 
 def stream_raw_and_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def stream_raw_and_features(spark: SparkSession, data_dir: str) -> DataFrame:
     table = traced_table(spark, settings)
     sinks = replace(settings.open_sinks(spark, "combined"), tables=[table])
     checkpoint = settings.checkpoint("combined")
-    _replay(read_topic(spark, data_dir)).through(lambda log: start_ingest(log, sinks, checkpoint))
+    _play_topic(_log_replay(spark, data_dir), lambda log: start_ingest(log, sinks, checkpoint))
     return table.read().withColumnRenamed("timestamp", "sent_at")
 
 
@@ -50,7 +51,7 @@ def stream_archive_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill for job `raw` as a stream; returns the archive, one row per message.
 
     The second batch is written, and the stream then fails before Spark records it as done. The
-    restarted stream repeats that batch, which the archive ignores.
+    restarted stream repeats that batch, which the archive ignores, and goes on with the third.
     """
 
     def stop(number: int) -> None:
@@ -58,43 +59,52 @@ def stream_archive_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     settings = new_settings(spark, data_dir)
     sinks, checkpoint = settings.open_sinks(spark, "raw"), settings.checkpoint("raw")
-    replay = _replay(read_topic(spark, data_dir))
-    for delivery in replay.deliveries():
-        if delivery == 1:
-            try:
-                start_ingest(replay.stream, sinks, checkpoint, on_written=stop).awaitTermination()
-            except StreamingQueryException as failure:
-                if _DRILL not in str(failure):
-                    raise
-        start_ingest(replay.stream, sinks, checkpoint).awaitTermination()
+    first, second, third = map(of_topic, _log_replay(spark, data_dir).deliveries())
+    start_ingest(first, sinks, checkpoint).awaitTermination()
+    try:
+        start_ingest(second, sinks, checkpoint, on_written=stop).awaitTermination()
+    except StreamingQueryException as failure:
+        if _DRILL not in str(failure):
+            raise
+    start_ingest(third, sinks, checkpoint).awaitTermination()
     return sinks.archive.read().withColumnRenamed("timestamp", "sent_at")
 
 
 def stream_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of each partition's usable and rejected messages, and its next offset."""
-    return _monitored(read_table(spark, data_dir, "ecg_log"), monitors.PartitionHealth)
+    health = monitors.PartitionHealth(spark, new_workspace(spark, "health"))
+    _log_replay(spark, data_dir).through(health.start)
+    return health.result()
 
 
 def stream_label_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Beats per label and minute of sending; a late arrival still counts in its own minute."""
-    return _monitored(read_topic(spark, data_dir), monitors.LabelMinuteCounts)
+    counts = monitors.LabelMinuteCounts(spark, new_workspace(spark, "labels"))
+    _play_topic(_log_replay(spark, data_dir), counts.start)
+    return counts.result()
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payload once, by its SHA-256, however often and wherever senders resent it."""
-    return _monitored(read_topic(spark, data_dir), monitors.FirstCopies)
+    first_copies = monitors.FirstCopies(spark, new_workspace(spark, "first-copies"))
+    _play_topic(_log_replay(spark, data_dir), first_copies.start)
+    return first_copies.result()
 
 
 def stream_partition_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells in which each partition receives messages at most a minute apart."""
-    return _monitored(read_topic(spark, data_dir).drop("payload"), monitors.PartitionSessions)
+    sessions = monitors.PartitionSessions(spark, new_workspace(spark, "sessions"))
+    columns = "topic string, partition_id int, msg_offset bigint, logged_at timestamp"
+    _play_topic(_log_replay(spark, data_dir, columns), sessions.start)
+    return sessions.result()
 
 
 def stream_recording_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windows of 200 samples, put together from packets of 128 that arrive out of order."""
+    """Windows of 200 samples, each sent on once its samples have arrived, in whatever order."""
     assembler = WindowAssembler(spark, new_workspace(spark, "windows"))
-    samples = read_table(spark, data_dir, "ecg_samples").drop("lead2_mv")
-    Replay(samples, "record_id", F.shiftright("sample_no", 7)).through(assembler.start)
+    columns = "record_id bigint, sample_no bigint, lead1_mv double"
+    packet = ("record_id", F.shiftright("sample_no", 7))
+    Replay(spark, table_path(data_dir, "ecg_samples"), columns, *packet).through(assembler.start)
     return assembler.result()
 
 
@@ -104,7 +114,7 @@ def stream_novelty_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = NoveltyModel.fit(complete(read_table(spark, data_dir, "feature_history")))
     save_model(spark, f"{workspace}/model", model)
     scorer = NoveltyScorer(spark, workspace, f"{workspace}/model")
-    _replay(read_topic(spark, data_dir)).through(scorer.start)
+    _play_topic(_log_replay(spark, data_dir), scorer.start)
     return scorer.result()
 
 
@@ -112,5 +122,5 @@ def stream_classifier_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving beat classified by a model `trained_on` the labelled beats before its batch."""
     codes = read_table(spark, data_dir, "label_codes")
     learner = LearningClassifier(spark, new_workspace(spark, "learning"), codes)
-    _replay(read_topic(spark, data_dir)).through(learner.start)
+    _play_topic(_log_replay(spark, data_dir), learner.start)
     return learner.result()

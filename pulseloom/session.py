@@ -4,6 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Noting the Python line of every column operation takes longer than many a small run.
+DEFAULT_OPTIONS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def service_options(
     s3_endpoint: str | None = None, catalog: str | None = None, warehouse: str | None = None
@@ -24,6 +27,7 @@ def service_options(
     return options
 
 
-def build_session(name: str = "pulseloom", options: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create the session; master, memory and `spark.checkpoint.dir` are the cluster's."""
-    return SparkSession.builder.appName(name).config(map=dict(options or {})).getOrCreate()
+    builder = SparkSession.builder.appName("pulseloom")
+    return builder.config(map={**DEFAULT_OPTIONS, **(options or {})}).getOrCreate()

@@ -1,6 +1,8 @@
 """The feature table in a catalog, stored as plain Parquet or as Apache Iceberg."""
 
+import json
 from abc import ABC, abstractmethod
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,8 +73,8 @@ class ParquetFeatureTable(FeatureTable):
         )
 
     def _location(self) -> str:
-        details = self._spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}")
-        return details.where("col_name = 'Location'").first()["data_type"]
+        ((details,),) = self._spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()
+        return unquote(json.loads(details)["location"])
 
     def append(self, batch: str, rows: DataFrame) -> None:
         schema = self.read().schema

@@ -12,6 +12,7 @@ from pulseloom.schemas import LOG, TOPIC
 from pulseloom.sources.files import Folder
 from pulseloom.sources.scratch import materialize
 from pulseloom.sources.sinks import AppendOnlyFolder
+from pulseloom.sources.tables import of_topic, stream_files
 
 # Offsets by partition. Like a broker's own metadata they hold one number per partition.
 Offsets = dict[int, int]
@@ -69,7 +70,7 @@ class TableLog:
 
     def scan(self) -> DataFrame:
         """All messages of the topic."""
-        return self._spark.read.schema(LOG).parquet(self._uri).where(F.col("topic") == self.topic)
+        return of_topic(self._spark.read.schema(LOG).parquet(self._uri), self.topic)
 
     def bounds(self, positions: Offsets | None = None) -> Ranges:
         unread = {partition: (start, _LAST_OFFSET) for partition, start in (positions or {}).items()}
@@ -110,8 +111,7 @@ class TableLog:
         return self._spark.createDataFrame(pa.table(columns))
 
     def stream(self, **options: str) -> DataFrame:
-        files = self._spark.readStream.schema(LOG).options(**options).parquet(self._uri)
-        return files.where(F.col("topic") == self.topic)
+        return of_topic(stream_files(self._spark, self._uri, LOG, **options), self.topic)
 
     def append(self, batch: str, messages: DataFrame) -> None:
         """Continue each partition's offsets without a gap; a repeated batch adds nothing."""

@@ -16,9 +16,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def of_topic(log: DataFrame, topic: str = TOPIC) -> DataFrame:
+    """The messages of one topic, whose name is compared exactly."""
+    return log.where(F.col("topic") == topic)
+
+
 def read_topic(spark: SparkSession, data_dir: str, topic: str = TOPIC) -> DataFrame:
     """Scan the messages of one topic in `ecg_log`."""
-    return read_table(spark, data_dir, "ecg_log").where(F.col("topic") == topic)
+    return of_topic(read_table(spark, data_dir, "ecg_log"), topic)
+
+
+def stream_files(spark: SparkSession, uri: str, columns: str, **options: str) -> DataFrame:
+    """Parquet files as a stream. By default Spark would skip a file that arrives a week late."""
+    reader = spark.readStream.schema(columns).option("maxFileAge", "36500d")
+    return reader.options(**options).parquet(uri)
 
 
 def read_archive_lines(spark: SparkSession, uri: str) -> DataFrame:

@@ -1,41 +1,63 @@
 """Playing a stored table back as a stream, to catch up on it or to rehearse a streaming job."""
 
+import re
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseloom.sources.files import Folder
 from pulseloom.sources.scratch import new_workspace
+from pulseloom.sources.tables import stream_files
 
 DELIVERIES = 3
 
+# A delivery before the last lists its files in a pattern, so their number is limited.
+_MAX_NAMED_FILES = 500
+# Spark's file stream repeats the rows of files whose names look like patterns.
+_PLAIN_FILE = re.compile(r"[\w.-]+\.parquet")
+
 
 class Replay:
-    """All rows of a table, unchanged, arriving in several deliveries and in no particular order.
+    """All rows of a Parquet table, unchanged, arriving in several deliveries.
 
-    Rows that are equal in the `packet` columns arrive together.
+    A flat folder of enough plainly named files is read where it lies. Any other table is first
+    dealt out into a workspace in no particular order; rows equal in `packet` stay together.
     """
 
-    def __init__(self, rows: DataFrame, *packet: str | Column, deliveries: int = DELIVERIES):
-        spark = rows.sparkSession
+    def __init__(
+        self,
+        spark: SparkSession,
+        uri: str,
+        columns: str,
+        *packet: str | Column,
+        deliveries: int = DELIVERIES,
+    ):
+        self._spark = spark
+        self._columns = columns
         self._deliveries = deliveries
-        self._folder = Folder(spark, new_workspace(spark, "replay"))
-        self._folder.create("inbox")
-        dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*packet), deliveries))
-        dealt.write.parquet(f"{self._folder.uri}/waiting", partitionBy="delivery")
-        self.stream = spark.readStream.schema(rows.schema).parquet(f"{self._folder.uri}/inbox")
-
-    def deliveries(self) -> Iterator[int]:
-        """Let the deliveries arrive one by one, yielding the number of each."""
-        for number in range(self._deliveries):
-            waiting = f"waiting/delivery={number}"
-            for name in self._folder.names(f"{waiting}/part-*"):
-                self._folder.move(f"{waiting}/{name}", f"inbox/{number}-{name}")
-            yield number
+        self._uri, self._pattern = uri, "[!_.]*"
+        self._parts = Folder(spark, uri).names(self._pattern)
+        if len(self._parts) < deliveries or not all(map(_PLAIN_FILE.fullmatch, self._parts)):
+            self._uri, self._pattern = new_workspace(spark, "replay"), "delivery=*"
+            rows = spark.read.schema(columns).parquet(uri)
+            dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*packet), deliveries))
+            dealt.write.parquet(self._uri, partitionBy="delivery")
+            self._parts = Folder(spark, self._uri).names(self._pattern)
+
+    def deliveries(self) -> Iterator[DataFrame]:
+        """The stream as it stands after each delivery; a job resumes on each from its checkpoint."""
+        step = min(max(len(self._parts) // self._deliveries, 1), _MAX_NAMED_FILES)
+        for number in range(1, self._deliveries):
+            names = ",".join(self._parts[: number * step])
+            yield self._stream(f"{{{names}}}" if names else self._pattern)
+        yield self._stream(self._pattern)
 
     def through(self, start: Callable[[DataFrame], StreamingQuery]) -> None:
         """After each delivery, start a job anew on the stream and wait until it has caught up."""
-        for _ in self.deliveries():
-            start(self.stream).awaitTermination()
+        for stream in self.deliveries():
+            start(stream).awaitTermination()
+
+    def _stream(self, pattern: str) -> DataFrame:
+        return stream_files(self._spark, f"{self._uri}/{pattern}", self._columns)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
+from pulseloom.operators.runs import LEAD, sorted_chunks
 from pulseloom.schemas import SEGMENT_SAMPLES
 from pulseloom.streaming.runner import writer
 
@@ -26,14 +27,10 @@ _SAMPLE = np.dtype([("slot", "<u2"), ("value", "<f8"), ("is_null", "?")])
 
 
 def _pack_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shrink each batch of rows, before the shuffle, to one row per page, without repeats."""
-    for batch in filter(len, batches):
-        records, positions = batch["record_id"].to_numpy(), batch["sample_no"].to_numpy()
-        rows = np.lexsort((positions, records))
-        rows = rows[np.append(True, (np.diff(records[rows]) | np.diff(positions[rows])) != 0)]
-        records, (pages, slots) = records[rows], np.divmod(positions[rows], _PAGE_SAMPLES)
-
-        lead = batch["lead1_mv"].take(rows)
+    """Shrink a task's rows, before the shuffle, to about one row per page."""
+    for rows in sorted_chunks(batches):
+        records, lead = rows["record_id"].to_numpy(), rows[LEAD]
+        pages, slots = np.divmod(rows["sample_no"].to_numpy(), _PAGE_SAMPLES)
         columns = [part.to_numpy(zero_copy_only=False) for part in (lead, lead.is_null())]
         samples = np.rec.fromarrays([slots, *columns], _SAMPLE)
         starts = np.flatnonzero(np.append(True, np.diff(records) | np.diff(pages)))
@@ -81,7 +78,7 @@ def complete_windows(samples: DataFrame) -> DataFrame:
         WHEN array_contains(nulls, i) THEN NULL
         WHEN array_contains(holes, i) THEN double('nan') ELSE value END))"""
     return (
-        samples.select("record_id", "sample_no", "lead1_mv")
+        samples.select("record_id", "sample_no", LEAD)
         .mapInArrow(_pack_pages, "record_id bigint, page_no bigint, samples binary")
         .groupBy("record_id", "page_no")
         .applyInPandasWithState(

@@ -5,8 +5,8 @@ import uuid
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from pulseloom.session import build_session
 from pulseloom.settings import Settings
 from tests import odd_tables
 from tests.support import Data, write_tables
@@ -29,14 +29,16 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session far from UTC, so that a query that depends on the time zone fails."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+        }
     )
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -54,4 +56,4 @@ def data(request, spark, tmp_path_factory):
 def settings(tmp_path):
     """Empty locations for the ingest jobs."""
     table = f"test_{uuid.uuid4().hex}.features"
-    return Settings(source=f"{tmp_path}/log", output=f"{tmp_path}/output", table=table)
+    return Settings(source=f"{tmp_path}/log", output=f"{tmp_path}/job output", table=table)

@@ -13,6 +13,7 @@ from pulseloom.operators.moments import measure_groups
 from pulseloom.plans import features, models, streams
 from pulseloom.plans.features_sql import VALUES
 from pulseloom.plans.log_sql import TOPIC_MESSAGES
+from pulseloom.plans.recordings_sql import RECORDING_PEAKS
 from tests import naive
 from tests.support import arrow_table, assert_quantiles, assert_same, frame, tuples
 
@@ -114,20 +115,36 @@ def test_feature_principal_components(data):
     assert_same(data.run(models.feature_principal_components), expected, 1e-8)
 
 
-def test_abnormal_beat_model(data):
-    history = History(data)
-    abnormal = [each and each != "normal" for each in history.classes]
-    z = standardize(history.matrix, history.matrix[history.classed])
-    design, weights = np.column_stack([z, np.ones(len(z))]), np.zeros(55)
-    x, y = design[history.classed], np.array(abnormal)[history.classed].astype(float)
-    penalty = np.diag([0.01] * 54 + [0])
+def best_probabilities(matrix, abnormal):
+    """Logistic regression on the rows whose outcome is known, by many plain Newton steps."""
+    known = np.array([each is not None for each in abnormal])
+    design = np.column_stack([standardize(matrix, matrix[known]), np.ones(len(matrix))])
+    x, y = design[known], np.array(abnormal)[known].astype(float)
+    weights, penalty = np.zeros(55), np.diag([0.01] * 54 + [0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-x @ weights))
         curvature = x.T * (p * (1 - p)) @ x / len(x) + penalty
         weights -= np.linalg.solve(curvature, x.T @ (p - y) / len(x) + penalty @ weights)
-    rows = list(zip(history.ids, abnormal, 1 / (1 + np.exp(-design @ weights))))
+    return 1 / (1 + np.exp(-design @ weights))
+
+
+def test_abnormal_beat_model(data):
+    history = History(data)
+    abnormal = [each and each != "normal" for each in history.classes]
+    rows = list(zip(history.ids, abnormal, best_probabilities(history.matrix, abnormal)))
     expected = arrow_table(rows, "beat_id bigint, abnormal boolean, probability double")
-    assert_same(data.run(models.abnormal_beat_model), expected, 2e-4)
+    assert_same(data.run(models.abnormal_beat_model), expected, 1e-6)
+
+
+@pytest.mark.parametrize("order", ["beat_class", "vector"])
+def test_the_regression_is_right_when_tasks_see_very_different_beats(spark, order):
+    rng = np.random.default_rng(12)
+    matrix = rng.standard_t(2, size=(600, 54))
+    abnormal = (matrix[:, 0] + rng.normal(size=600) > 1).tolist()
+    beats = beats_frame(spark, matrix, ["other" if each else "normal" for each in abnormal])
+    model = AbnormalBeatModel.fit(beats.repartitionByRange(4, order))
+    found = [row[1] for row in sorted(tuples(beats.select("beat_id", model.probability())))]
+    np.testing.assert_allclose(found, best_probabilities(matrix, abnormal), atol=1e-6)
 
 
 def test_beat_clusters(data):
@@ -154,6 +171,21 @@ def test_classify_log_messages(data):
     assert_accurate(data, [row[2:] for row in rows])
 
 
+def test_classify_detected_beats(data):
+    lead, labels = {}, dict(data.rows("SELECT annotation_id, label FROM ecg_annotations"))
+    for record, position, value, _ in data.rows("FROM ecg_samples"):
+        lead[record, position] = value
+    classes, marked = dict(data.rows("SELECT label, beat_class FROM label_codes")), {}
+    for record, peak, _, mark, _ in data.rows(RECORDING_PEAKS):
+        cut = [lead[record, at] for at in range(peak - 100, peak + 100) if (record, at) in lead]
+        if all(map(naive.is_finite, cut)):
+            marked[record, peak] = classes.get(labels.get(mark))
+    rows = tuples(data.run(models.classify_detected_beats))
+    assert sorted(row[:2] for row in rows) == sorted(marked)
+    if data.supplied and History(data).classed.sum() >= 500:
+        assert np.mean([marked[row[:2]] == row[2] for row in rows if marked[row[:2]]]) >= 0.9
+
+
 def test_stream_classifier_refresh(data):
     rows = sorted(tuples(data.run(streams.stream_classifier_refresh)))
     assert [(*row[:2], row[4]) for row in rows] == [(*m[:2], m[3]) for m in scorable_messages(data)]

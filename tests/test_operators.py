@@ -1,8 +1,10 @@
 """The general operators that keep hot keys and long groups apart, against their plain forms."""
 
+import math
 import random
 import statistics
 from collections import Counter
+from itertools import batched
 from types import SimpleNamespace
 
 import pytest
@@ -11,8 +13,8 @@ from pyspark.sql import functions as F
 
 from pulseloom.operators import joins
 from pulseloom.operators.components import connected_components
-from pulseloom.operators.medians import exact_medians
 from pulseloom.operators.ordered import with_earlier
+from pulseloom.operators.quantiles import exact_medians, exact_quantiles
 from pulseloom.sources.scratch import shared_folder
 from tests.support import assert_same, frame, plan_of, tuples
 
@@ -57,7 +59,7 @@ def test_running_aggregates_equal_those_of_one_window(spark, tiers):
 
 
 @pytest.mark.parametrize("limit", [1, 20, 10_000])
-def test_medians_are_exact_however_the_values_lie(spark, limit):
+def test_medians_and_quantiles_are_exact_however_the_values_lie(spark, limit):
     rng = random.Random(limit)
     groups = {
         "odd count": [(rng.gauss(0, 1), 1) for _ in range(3001)],
@@ -69,12 +71,20 @@ def test_medians_are_exact_however_the_values_lie(spark, limit):
         "weighted": [(rng.random(), rng.randint(1, 30)) for _ in range(500)],
         "single": [(7.0, 1)],
     }
-    rows = [(name, *pair) for name, pairs in groups.items() for pair in pairs]
-    values = frame(spark, rows, "name string, value double, weight bigint")
-    assert dict(tuples(exact_medians(values, ["name"], "value", limit))) == {
-        name: statistics.median(value for value, weight in pairs for _ in range(weight))
+    rows = [(name, *zip(*some)) for name, pairs in groups.items() for some in batched(pairs, 37)]
+    columns = "name string, values array<double>, weights array<bigint>"
+    tallies = frame(spark, [*rows, ("single", [], []), ("empty", [], [])], columns)
+    ordered = {
+        name: sorted(value for value, weight in pairs for _ in range(weight))
         for name, pairs in groups.items()
     }
+    medians = {name: statistics.median(values) for name, values in ordered.items()}
+    assert dict(tuples(exact_medians(tallies, ["name"], limit))) == medians
+    assert set(tuples(exact_quantiles(tallies, ["name"], [1, 75, 99], limit))) == {
+        (name, p, len(x), x[math.ceil(len(x) * p / 100) - 1], x[len(x) * p // 100])
+        for name, x in ordered.items()
+        for p in (1, 75, 99)
+    }
 
 
 def test_components_follow_chains_through_many_spans(spark):

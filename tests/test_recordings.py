@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from pulseloom.operators import joins, peaks, recordings
+from pulseloom.operators import joins, peaks, recordings, rhythm
 from pulseloom.operators.alignment import align_beats
 from pulseloom.operators.cutting import annotated_segments
 from pulseloom.operators.families import shape_families
@@ -16,8 +16,16 @@ from pulseloom.plans import recordings_sql
 from pulseloom.schemas import FEATURE_FIELDS
 from pulseloom.sources.tables import read_table
 from tests import naive
-from tests.odd_tables import recording
-from tests.support import Data, arrow_table, assert_quantiles, assert_same, tuples, write_tables
+from tests.odd_tables import CODES, recording
+from tests.support import (
+    Data,
+    arrow_table,
+    assert_quantiles,
+    assert_same,
+    frame,
+    tuples,
+    write_tables,
+)
 
 SEGMENTS = f"({recordings_sql.SEGMENTS_AROUND_ANNOTATIONS})"
 
@@ -189,3 +197,38 @@ def test_a_group_in_many_bundles_is_aligned_as_a_whole(long):
 def test_a_much_marked_position_is_salted_without_changing_its_segments(long, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
     assert_same(annotated_segments(*tables(long)), long.sql(f"FROM {SEGMENTS}"))
+
+
+def test_rows_scattered_and_repeated_across_tasks_count_once(long):
+    samples, annotations = tables(long)
+    scattered = samples.where("sample_no < 9000").repartition(5, "sample_no")
+    for overlapping in ("sample_no BETWEEN 8000 AND 20000", "sample_no > 15000"):
+        scattered = scattered.union(samples.where(overlapping))
+    windows = long.sql(recordings_sql.RECORDING_WINDOWS)
+    assert_same(recordings.consecutive_windows(scattered), windows)
+    assert_same(recordings.wavelet_energy(scattered, 4096), expected_wavelet_energy(long))
+    assert_same(annotated_segments(scattered, annotations), long.sql(f"FROM {SEGMENTS}"))
+
+
+def test_a_resampled_tone_is_the_same_tone_at_360_hz(spark):
+    def tone(position, rate):
+        return float(np.sin(2 * np.pi * 3 * position / rate))
+
+    rates = (250, 500)
+    rows = [(rate, at, tone(at, rate), None) for rate in rates for at in range(-rate, rate + 1)]
+    headers = frame(spark, [(rate, rate, None, None, None) for rate in rates], "ecg_recordings")
+    resampled = recordings.resampled_rows(frame(spark, rows, "ecg_samples"), headers, tile=64)
+    expected = [(rate, at, tone(at, 360)) for rate in rates for at in range(-360, 361)]
+    columns = "record_id bigint, sample_no bigint, lead1_mv double"
+    assert_same(resampled, arrow_table(expected, columns), 1e-3)
+
+
+def test_rhythm_carries_across_buckets_of_positions(spark):
+    marks = [(5, "N"), (2**20 - 1, "V"), (2**20, "V"), (2**20, "N"), (2**22, "V"), (2**23, "N")]
+    rows = [(number, 1, *mark) for number, mark in enumerate([*marks, (2**21, '"'), (2**24, "V")])]
+    codes, headers = frame(spark, CODES, "label_codes"), frame(spark, [], "ecg_recordings")
+    beats = rhythm.annotated_beats(frame(spark, rows, "ecg_annotations"), codes)
+    rate = 60 * 360 * 2 / (2**22 - 2**20 + 1)
+    assert tuples(rhythm.ventricular_runs(beats, headers)) == [(1, 2**20 - 1, 2**22, 3, rate)]
+    last_minute = max(tuples(rhythm.heart_rate_by_minute(beats, headers)))
+    assert last_minute == pytest.approx((1, 776, 1, 60 * 360 / 2**23, 2**23 / 0.36))

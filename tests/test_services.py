@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from pulseloom import cli
-from pulseloom.schemas import LOG
+from pulseloom.schemas import LOG, TABLES
 from pulseloom.session import service_options
 from pulseloom.settings import Settings, kafka_client
 from pulseloom.sources import kafka
-from tests.odd_tables import beat, messages, recording
+from tests.odd_tables import CODES, beat, messages, recording
 from tests.support import add_file, tuples, write_tables
 
 
@@ -130,3 +130,25 @@ def test_the_commands_work_together(spark, settings, tmp_path, run):
     assert "ecg-signals" in run("monitor", "health", "--into", tmp_path / "d")
     run("query", "segments_around_annotations", tables, "--into", tmp_path / "e")
     assert rows_in(tmp_path / "e") == 6
+
+
+def test_the_commands_for_models_and_recordings(spark, settings, tmp_path, run):
+    def result_of(*command):
+        folder = tmp_path / command[0]
+        run(*command, "--into", folder)
+        return spark.read.parquet(f"{folder}/result")
+
+    samples, marks = recording(random.Random(7), 1, 4)
+    annotations = [(number, *mark) for number, mark in enumerate(marks)]
+    tables = write_tables(
+        tmp_path / "tables", ecg_samples=samples, ecg_annotations=annotations, label_codes=CODES
+    )
+    assert spark.read.parquet(run("build-features", tables, "--into", tmp_path / "a")).count() == 4
+    add_file(f"{tmp_path}/samples", samples, TABLES["ecg_samples"])
+    assert result_of("assemble", tmp_path / "samples").count() == len(samples) // 200
+
+    add_file(settings.source, messages(0, range(30), "N") + messages(1, [1], "V"), LOG)
+    run("ingest", "features")
+    assert json.loads(run("fit-novelty", "--into", tmp_path / "model")) == {"fitted_beats": 20}
+    assert result_of("score", tmp_path / "model").orderBy("novelty").tail(1)[0].label == "V"
+    assert result_of("learn", Path(tables, "label_codes.parquet")).count() == 21

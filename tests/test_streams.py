@@ -1,10 +1,12 @@
 """Streaming jobs, batch by batch and across restarts."""
 
 import math
+import os
 from datetime import timedelta
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -15,6 +17,8 @@ from pulseloom.sources.files import Journal
 from pulseloom.sources.sinks import AppendOnlyFolder
 from pulseloom.streaming import monitors
 from pulseloom.streaming.ingest import start_ingest
+from pulseloom.streaming.replay import Replay
+from pulseloom.streaming.runner import writer
 from pulseloom.streaming.scoring import LearningClassifier
 from pulseloom.streaming.windows import WINDOWS, WindowAssembler
 from tests.odd_tables import CODES, START, messages
@@ -63,6 +67,28 @@ def test_stream_drop_resends(data):
     assert sorted(row[0] for row in rows) == sorted({row[0] for row in allowed})
 
 
+@pytest.mark.parametrize(
+    ("files", "name", "in_place"), [(1, "part", False), (7, "part", True), (7, "[a],", False)]
+)
+def test_a_table_is_played_back_once_in_three_batches(spark, tmp_path, files, name, in_place):
+    """Each file is a month older than the one before."""
+    table, batches = tmp_path / "table", []
+    table.mkdir()
+    for number in range(files):
+        file = table / f"{name}-{number}.parquet"
+        pq.write_table(arrow_table([(i,) for i in range(number, 70, files)], "id bigint"), file)
+        os.utime(file, (1e9 - number * 3e6,) * 2)
+
+    def start(rows):
+        sourced = writer(rows.select("id", "_metadata.file_path"), f"{tmp_path}/checkpoint", None)
+        return sourced.foreachBatch(lambda batch, _: batches.append(tuples(batch))).start()
+
+    Replay(spark, str(table), "id bigint", "id").through(start)
+    assert len(batches) == 3
+    assert sorted(number for batch in batches for number, _ in batch) == list(range(70))
+    assert {str(table) in path for batch in batches for _, path in batch} == {in_place}
+
+
 def test_a_replayed_batch_adds_nothing_to_any_sink(spark, settings, feed):
     sinks, checkpoint = settings.open_sinks(spark, "combined"), settings.checkpoint("combined")
     written = []
