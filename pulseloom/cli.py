@@ -5,6 +5,7 @@ Every location can also be given as a variable, such as PULSELOOM_SOURCE for --s
 
 import argparse
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
 
@@ -233,6 +234,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line and run its command."""
     args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     settings = Settings(**{each.name: getattr(args, each.name) for each in fields(Settings)})
     catalog = settings.table.partition(".")[0]
     spark = build_session(service_options(args.s3_endpoint, catalog, args.warehouse))

@@ -55,4 +55,7 @@ def json_type(value: Column) -> Column:
         "'ARRAY', 'array', 'OBJECT', 'object')"
     )
     kind = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
-    return F.coalesce(F.try_element_at(kinds, kind), F.lit("number"))
+    named = F.coalesce(F.try_element_at(kinds, kind), F.lit("number"))
+    # Working out the schema of a signal would visit all its samples.
+    has_element = F.try_variant_get(value, "$[0]", "variant").isNotNull()
+    return F.when(has_element, "array").otherwise(named)

@@ -32,6 +32,12 @@ def reject_reason(signal: Column) -> Column:
     )
 
 
+def null_places(signal: Column) -> Column:
+    """The indexes of a signal's null samples; the usual, finite signal is not walked through."""
+    places = F.array_compact(F.transform(signal, lambda sample, i: F.when(sample.isNull(), i)))
+    return F.when(all_finite(signal), F.array()).otherwise(places)
+
+
 def fingerprint(signal: Column) -> list[Column]:
     """Two 64-bit keys that stand in for a signal in a shuffle.
 
@@ -39,7 +45,7 @@ def fingerprint(signal: Column) -> list[Column]:
     Among 10^11 signals, the chance that any two different ones share both keys is about 10^-17.
     """
     # xxhash64 passes over nulls, so their places are hashed as well.
-    holes = F.when(~all_finite(signal), F.transform(signal, lambda sample: sample.isNull()))
+    holes = null_places(signal)
     return [
         F.xxhash64(F.lit(name), F.array_size(signal), signal, holes).alias(name)
         for name in ("print_a", "print_b")

@@ -5,6 +5,7 @@ sinks, and `commit` saves progress. A run that stops anywhere is finished by the
 finds the recorded plan; sinks that already hold the batch ignore it.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,7 +18,9 @@ from pulseloom.sources.feature_table import FeatureTable
 from pulseloom.sources.log import MessageLog, per_partition
 from pulseloom.sources.progress_store import Batch, ProgressStore
 from pulseloom.sources.scratch import cached
-from pulseloom.sources.sinks import AppendOnlyFolder
+from pulseloom.sources.sinks import AppendOnlyFolder, in_few_files
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -52,7 +55,7 @@ class Sinks:
                 self.archive.append(batch, held)
             for table in self.tables:
                 table.append(batch, held.where(~rejected).select("*", "features.*"))
-            self.quarantine.append(batch, held.where(rejected))
+            self.quarantine.append(batch, in_few_files(held.where(rejected)))
 
 
 @dataclass(frozen=True)
@@ -73,6 +76,7 @@ class IngestJob:
     def plan(self, max_offsets: int | None = None) -> Batch | None:
         """The next batch, of at most `max_offsets` per partition, or None if nothing is new."""
         if unfinished := self.store.unfinished():
+            logger.warning("job %s finishes the stopped batch %s", self.name, unfinished.name)
             return unfinished
         ranges = {
             partition: (start, min(end, start + max_offsets) if max_offsets else end)
@@ -87,6 +91,8 @@ class IngestJob:
     def commit(self, batch: Batch) -> None:
         """Save that a batch is done."""
         self.store.advance(batch.ends)
+        offsets = sum(end - start for start, end in batch.ranges.values())
+        logger.info("job %s took %d offsets as batch %s", self.name, offsets, batch.name)
 
     def run(self, max_offsets: int | None = None) -> Batch | None:
         """Plan, write and commit one batch, and return it."""

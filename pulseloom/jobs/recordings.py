@@ -10,7 +10,7 @@ from pulseloom.operators.cutting import annotated_segments
 from pulseloom.operators.messages import encoded
 from pulseloom.sources.log import MessageLog
 from pulseloom.sources.scratch import cached
-from pulseloom.sources.sinks import VersionedTable
+from pulseloom.sources.sinks import VersionedTable, in_few_files
 
 
 def publish(samples: DataFrame, annotations: DataFrame, log: MessageLog, batch: str) -> None:
@@ -33,6 +33,6 @@ def build_features(
         {"reason": reject_reason(signal), "features": features(signal)}
     )
     with cached(measured.drop("ecg_signal")) as held:
-        quarantine.replace(held.where("reason IS NOT NULL").drop("features"))
+        quarantine.replace(in_few_files(held.where("reason IS NOT NULL").drop("features")))
         accepted = held.where("reason IS NULL")
         table.replace(accepted.select("annotation_id", "record_id", "label", "features.*"))

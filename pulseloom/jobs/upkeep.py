@@ -9,11 +9,12 @@ from pulseloom.operators.beats import feature_vector
 from pulseloom.operators.records import decoded_lines, is_blank, merge_copies
 from pulseloom.sources.feature_table import FeatureTable
 from pulseloom.sources.scratch import cached
-from pulseloom.sources.sinks import VersionedTable
+from pulseloom.sources.sinks import VersionedTable, in_few_files
 
 
 def _set_aside(lines: DataFrame) -> DataFrame:
-    return lines.where("reason IS NOT NULL").select("line_id", "file_name", "reason", "line_text")
+    rejected = lines.where("reason IS NOT NULL")
+    return in_few_files(rejected.select("line_id", "file_name", "reason", "line_text"))
 
 
 def _keeping_rejected_text(lines: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def merge_segments(segments: DataFrame, table: FeatureTable, quarantine: Version
     signal = F.col("ecg_signal")
     untimed = F.expr("if(length(sent_at) > 0, NULL, 'no_time')")
     checked = segments.withColumn("reason", F.coalesce(reject_reason(signal), untimed))
-    quarantine.replace(checked.where("reason IS NOT NULL"))
+    quarantine.replace(in_few_files(checked.where("reason IS NOT NULL")))
     # Features are a quarter the size of signals, so they are taken before the shuffle.
     latest = (
         checked.where("reason IS NULL")

@@ -78,7 +78,9 @@ def _derivatives(design: np.ndarray, outcomes: np.ndarray, at: np.ndarray) -> np
     return np.concatenate([[loss], (chances - outcomes) @ design, curvature.ravel()])
 
 
-def _minimize(mean_derivatives: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -> np.ndarray:
+def _minimize(
+    mean_derivatives: Callable[[np.ndarray], np.ndarray], start: np.ndarray
+) -> np.ndarray:
     """Newton's method on the penalized loss; a step that raises the loss is halved."""
     penalty = np.append(np.full(len(start) - 1, PENALTY), 0)
     best, lowest, step = start, np.inf, np.zeros_like(start)

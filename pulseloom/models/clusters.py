@@ -5,9 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from pulseloom.functions.batches import to_matrix
 from pulseloom.models.linear import project, standardized
@@ -15,6 +13,8 @@ from pulseloom.operators.moments import measure, measure_by
 
 # A clustering has settled when at most this share of beats is nearer to another cluster's mean.
 UNSETTLED_SHARE = 0.02
+# MLlib caches its input and reads it some 25 times, so it finds the first centres in a sample.
+SEEDING_BEATS = 500_000
 
 
 @dataclass(frozen=True)
@@ -28,14 +28,15 @@ class BeatClusters:
 
     @classmethod
     def fit(cls, complete_beats: DataFrame, count: int = 8, seed: int = 0) -> "BeatClusters":
-        """Run MLlib's k-means, then go on until the clusters have settled and all are in use."""
+        """Seed with MLlib, then refine on all beats until every cluster is used and settled."""
         moments = measure(complete_beats)
         if not moments.count:
             return cls(moments.mean, moments.scale, moments.mean[None], moments.mean[None])
         beats = complete_beats.select("vector")
-        points = standardized(beats, moments.mean, moments.scale)
-        examples = points.select(array_to_vector(F.col("vector")).alias("features"))
-        centres = np.array(KMeans(k=count, seed=seed, tol=0.01).fit(examples).clusterCenters())
+        seeds = beats.sample(min(SEEDING_BEATS / moments.count, 1.0), seed)
+        k_means = KMeans(featuresCol="vector", k=count, seed=seed, tol=0.01)
+        first_fit = k_means.fit(standardized(seeds, moments.mean, moments.scale))
+        centres = np.array(first_fit.clusterCenters())
 
         while True:
             model = cls._around(centres, beats, moments.mean, moments.scale)
@@ -68,7 +69,7 @@ class BeatClusters:
         return cls(mean, scale, centres[used], (means - mean) * scale)
 
     def assign(self, complete_beats: DataFrame) -> DataFrame:
-        """Replace `vector` by the beat's `cluster_id` and its `distance` from that cluster's mean."""
+        """Replace `vector` by its `cluster_id` and its `distance` from that cluster's mean."""
         placed = complete_beats.withColumn("place", self._placement())
         return placed.select("*", "place.cluster_id", "place.distance").drop("vector", "place")
 

@@ -27,4 +27,5 @@ def project(
 ) -> Column:
     """`finish` of the standardized `vector` times `matrix`: one matrix product per Arrow batch."""
     weights = scale[:, None] * matrix
-    return matrix_udf(lambda rows: finish((rows - mean) @ weights), result_type, len(mean))("vector")
+    product = matrix_udf(lambda rows: finish((rows - mean) @ weights), result_type, len(mean))
+    return product("vector")

@@ -11,7 +11,7 @@ PLACE = ("topic", "partition_id", "msg_offset")
 
 
 def on_all_cores(scan: DataFrame, *key: str) -> DataFrame:
-    """Deal a scan out by a unique `key`, by default a message's place, if half the cores would idle.
+    """Deal a scan out by a unique `key`, by default a message's place, if half the cores idle.
 
     Parsing JSON costs far more than reading it, so a few compressed files hold much work.
     """

@@ -89,7 +89,7 @@ def _merge_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def measure_by(
     beats: DataFrame, group_of: Callable[[pa.RecordBatch], pa.Array]
 ) -> dict[str, Moments]:
-    """The moments of the finite column `vector` for each of the few groups that a function names."""
+    """The moments of the finite column `vector` for each of the few groups `group_of` names."""
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Moments]]:
         for batch in filter(len, batches):

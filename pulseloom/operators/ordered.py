@@ -93,6 +93,9 @@ def gaps(rows: DataFrame, keys: Sequence[str], number: str, length: str) -> Data
         )
         .where("above - 1 > below")
         .selectExpr(
-            *keys, "below + 1 AS gap_start", "above - 1 AS gap_end", f"above - 1 - below AS {length}"
+            *keys,
+            "below + 1 AS gap_start",
+            "above - 1 AS gap_end",
+            f"above - 1 - below AS {length}",
         )
     )

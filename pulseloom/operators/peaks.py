@@ -19,6 +19,7 @@ PEAK_FACTOR = 4
 # Energies are rounded, so that equal samples tie.
 _DECIMALS = 9
 _MATCH_CELL_BITS = 8
+_TOPS = "mass double, known bigint, at array<bigint>, teager array<double>"
 
 
 def _running_max(values: np.ndarray, width: int) -> np.ndarray:
@@ -47,7 +48,7 @@ def detect_peaks(samples: DataFrame, tile: int = SMALL_TILE_SAMPLES) -> DataFram
     A peak stands out from its recording, exceeds the 72 positions before it and is not exceeded
     by the 72 after it. One pass finds the local maxima and each recording's mean energy.
     """
-    find = list_udf(_local_tops, "mass double, known bigint, at array<bigint>, teager array<double>")
+    find = list_udf(_local_tops, _TOPS)
     tops = materialize(
         pieces(samples, halo=REFRACTORY_SAMPLES + 1, tile=tile, bridge=REFRACTORY_SAMPLES)
         .withColumn("tops", find("values", F.expr("array(own_start - start, own_end - start)")))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulseloom.functions.dsp import RATE_HZ
 from pulseloom.functions.numbers import is_finite
 from pulseloom.operators.joins import join_lookup
 from pulseloom.operators.ordered import gaps
@@ -80,7 +81,7 @@ def dropouts(samples: DataFrame) -> DataFrame:
     return gaps(finite_samples(samples), ["record_id"], "sample_no", length="lost_samples")
 
 
-def audit(headers: DataFrame, samples: DataFrame, annotations: DataFrame, rate_hz: int) -> DataFrame:
+def audit(headers: DataFrame, samples: DataFrame, annotations: DataFrame) -> DataFrame:
     """How well each recording's header, samples and annotations agree.
 
     Positions are folded into 64-bit masks before the shuffle, which also removes repeats.
@@ -116,7 +117,7 @@ def audit(headers: DataFrame, samples: DataFrame, annotations: DataFrame, rate_h
         .selectExpr(
             "record_id",
             "has_header IS NOT NULL AS has_header",
-            f"rate_hz <=> {rate_hz} AS rate_ok",
+            f"rate_hz <=> {RATE_HZ} AS rate_ok",
             "declared_samples",
             *(f"coalesce({name}, 0) AS {name}" for name in counts),
         )

@@ -27,7 +27,7 @@ WAVELET_HALO = 1_024
 
 
 def with_rate(rows: DataFrame, headers: DataFrame, spread_by: str) -> DataFrame:
-    """Add the `rate_hz` of each row's recording; it is 360 unless a header states a positive one."""
+    """Add the `rate_hz` of each row's recording; 360 unless a header states a positive one."""
     unusual = headers.where(f"rate_hz > 0 AND rate_hz != {RATE_HZ}").select("record_id", "rate_hz")
     joined = join_lookup(rows, unusual, ["record_id"], spread_by, "left")
     return joined.fillna(RATE_HZ, ["rate_hz"])
@@ -49,8 +49,9 @@ def resampled_rows(
     offset = f"(k * rate_hz - start * {RATE_HZ})"
     left, right = (f"values[int(({offset} + {up}) div {RATE_HZ})]" for up in (0, RATE_HZ - 1))
     between = f"{left} + ({right} - {left}) * ({offset} % {RATE_HZ}) / {RATE_HZ}"
-    resampled = f"""if(rate_hz = {RATE_HZ}, slice(values, int(first - start) + 1, int(after - first)),
-                       transform(sequence(first, after - 1), k -> {between}))"""
+    interpolated = f"transform(sequence(first, after - 1), k -> {between})"
+    unchanged = "slice(values, int(first - start) + 1, int(after - first))"
+    resampled = f"if(rate_hz = {RATE_HZ}, {unchanged}, {interpolated})"
     return (
         with_rate(pieces(samples, 1, tile), headers, spread_by="start")
         .withColumn("first", F.expr(first_from(f"own_start * {RATE_HZ}")))

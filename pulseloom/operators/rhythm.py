@@ -29,7 +29,7 @@ def annotated_beats(annotations: DataFrame, label_codes: DataFrame) -> DataFrame
 
 
 def _steps(beats: DataFrame) -> DataFrame:
-    """Each distinct `peak_no` with the `gap` since the beat before, and that beat's `gap_before`."""
+    """Each distinct `peak_no` with its `gap` from the last beat, and the `gap_before` that."""
     buckets = beats.groupBy("record_id", _bucket().alias("bucket")).agg(
         F.expr("sort_array(collect_set(peak_no)) AS peaks")
     )
@@ -74,7 +74,7 @@ def interval_summary(beats: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def heart_rate_by_minute(beats: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per minute of each recording: its beats, and the rate and longest of the intervals they end."""
+    """Per recording and minute: its beats, and the rate and longest of the intervals they end."""
     minute = "(peak_no - pmod(peak_no, 60L * rate_hz)) div (60L * rate_hz)"
     return (
         with_rate(_steps(beats), headers, spread_by="peak_no")

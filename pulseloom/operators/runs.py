@@ -21,7 +21,7 @@ TILE_SAMPLES = 65_536
 SMALL_TILE_SAMPLES = 8_192
 
 _TILE = ("record_id", "tile_no")
-_ROWS_AT_ONCE = 500_000
+_ROWS_AT_ONCE = 200_000
 
 
 def finite_samples(samples: DataFrame) -> DataFrame:
@@ -29,31 +29,46 @@ def finite_samples(samples: DataFrame) -> DataFrame:
     return samples.where(is_finite(F.col(LEAD)))
 
 
-def sorted_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's sample rows in large chunks, each in order of position and free of repeats."""
-    for rows in in_chunks(batches, _ROWS_AT_ONCE):
-        records, positions = rows["record_id"].to_numpy(), rows["sample_no"].to_numpy()
-        order = np.lexsort((positions, records))
-        moves_on = (np.diff(records[order]) != 0) | (np.diff(positions[order]) != 0)
-        yield rows.take(order[np.append(True, moves_on)])
+def _runs_by_first_row(rows: pa.RecordBatch, tile: int) -> pa.Array:
+    """For rows of record, position and leads: the run that each row opens, or else null."""
+    records, positions = (column.to_numpy() for column in rows.columns[:2])
+    order = np.lexsort((positions, records))
+    moves_on = (np.diff(records[order]) != 0) | (np.diff(positions[order]) != 0)
+    order = order[np.append(True, moves_on)]
+    records, positions = records[order], positions[order]
 
+    breaks = (np.diff(records) != 0) | (np.diff(positions) != 1) | (np.diff(positions // tile) != 0)
+    offsets = np.flatnonzero(np.concatenate([[True], breaks, [True]])).astype(np.int32)
+    values = [pa.ListArray.from_arrays(offsets, lead.take(order)) for lead in rows.columns[2:]]
 
-def _packed(samples: DataFrame, tile: int, leads: Sequence[str]) -> DataFrame:
-    """Runs that stay within one tile. Those of different chunks overlap where rows are repeated."""
+    opened = np.full(len(rows), -1)
+    opened[order[offsets[:-1]]] = np.arange(len(offsets) - 1)
+    runs = pa.StructArray.from_arrays(values, rows.column_names[2:])
+    return runs.take(pa.array(opened, mask=opened < 0))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in sorted_chunks(batches):
-            records, positions = rows["record_id"].to_numpy(), rows["sample_no"].to_numpy()
-            breaks = (np.diff(records) != 0) | (np.diff(positions) != 1)
-            starts = np.flatnonzero(np.append(True, breaks | (np.diff(positions // tile) != 0)))
-            offsets = np.append(starts, len(rows)).astype(np.int32)
-            values = {lead: pa.ListArray.from_arrays(offsets, rows[lead]) for lead in leads}
-            place = {"record_id": records[starts], "start": positions[starts]}
-            yield pa.record_batch(place | values)
+
+def packed_runs(samples: DataFrame, tile: int, leads: Sequence[str] = (LEAD,)) -> DataFrame:
+    """Without a shuffle: runs of `record_id`, `start` and an array per lead, each within one tile.
+
+    Repeats are dropped within a chunk of rows, so runs from different chunks may still overlap.
+    `mapInArrow` would be the plainer call, but it takes several times as long on rows this narrow.
+    """
+    columns = ["record_id", "sample_no", *leads]
+
+    def pack(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        named = (pa.record_batch(list(batch), columns) for batch in batches)
+        for rows in in_chunks(named, _ROWS_AT_ONCE):
+            yield _runs_by_first_row(rows, tile)
 
     arrays = ", ".join(f"{lead} array<double>" for lead in leads)
-    columns = f"record_id bigint NOT NULL, start bigint NOT NULL, {arrays}"
-    return samples.select("record_id", "sample_no", *leads).mapInArrow(pack, columns)
+    # A row's result depends on its neighbours, so Spark must not move filters below the call.
+    run = F.arrow_udf(pack, arrays).asNondeterministic()(*columns)
+    return (
+        samples.select(columns)
+        .withColumn("run", run)
+        .where("run IS NOT NULL AND record_id IS NOT NULL")
+        .selectExpr("record_id", "sample_no AS start", "run.*")
+    )
 
 
 def _from_position(runs: DataFrame, position: str, leads: Sequence[str]) -> DataFrame:
@@ -67,7 +82,7 @@ def _tiled_runs(samples: DataFrame, tile: int, overlap: int, leads: Sequence[str
     """The runs of each tile, with no position twice, and the `end` of the `previous` run."""
     last_needed = F.expr(f"start + size({leads[0]}) - 1 + {overlap}")
     needed_by = F.sequence(floor_div(F.col("start"), tile), floor_div(last_needed, tile))
-    dealt = _packed(samples, tile, leads).withColumn("tile_no", F.explode(needed_by))
+    dealt = packed_runs(samples, tile, leads).withColumn("tile_no", F.explode(needed_by))
     earlier = Window.partitionBy(*_TILE).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     ordered = (
         _from_position(dealt, f"tile_no * {tile} - {overlap}", leads)
@@ -82,7 +97,7 @@ def _tiled_runs(samples: DataFrame, tile: int, overlap: int, leads: Sequence[str
 def tiles(
     samples: DataFrame, tile: int, overlap: int = 0, leads: Sequence[str] = (LEAD,)
 ) -> DataFrame:
-    """One row per `record_id` and `tile_no` n, for positions `n*tile - overlap` to `(n+1)*tile - 1`.
+    """One row per `record_id` and `tile_no` n, for positions `[n*tile - overlap, (n+1)*tile)`.
 
     Each of `leads` becomes the array of its values in order, with missing positions skipped.
     `spans` lists the `start` and `end` of the positions that are there.

@@ -14,7 +14,8 @@ FROM (SELECT *, if(isfinite(v), v, NULL) AS x FROM {VALUES}) GROUP BY label, fea
 
 FEATURE_CORRELATION = f"""
 WITH used AS (SELECT * FROM {VALUES} WHERE complete),
-pairs AS (SELECT a::INT AS feature_a, unnest(range(a + 1, 54))::INT AS feature_b FROM range(54) t(a)),
+pairs AS (
+    SELECT a::INT AS feature_a, unnest(range(a + 1, 54))::INT AS feature_b FROM range(54) t(a)),
 measured AS (
     SELECT a.feature_no AS feature_a, b.feature_no AS feature_b,
         if(min(a.v) < max(a.v) AND min(b.v) < max(b.v), corr(a.v, b.v), NULL) AS correlation

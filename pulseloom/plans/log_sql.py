@@ -20,8 +20,8 @@ LINES = decoded("archive_lines", "line_text")
 
 FINITE = "len(list_filter(ecg_signal, lambda x: isfinite(x))) = len(ecg_signal)"
 USABLE = f"coalesce(len(ecg_signal) >= 28 AND {FINITE}, false)"
-REASON = f"""CASE WHEN ecg_signal IS NULL THEN 'no_signal' WHEN len(ecg_signal) < 28 THEN 'too_short'
-    WHEN NOT {USABLE} THEN 'bad_sample' END"""
+REASON = f"""CASE WHEN ecg_signal IS NULL THEN 'no_signal'
+    WHEN len(ecg_signal) < 28 THEN 'too_short' WHEN NOT {USABLE} THEN 'bad_sample' END"""
 LOG_DAY = "make_timestamp(epoch_us(logged_at))::DATE"
 SENT_US = r"""CASE WHEN sent_at NOT LIKE '0000%' AND regexp_full_match(
         sent_at, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
@@ -59,7 +59,8 @@ def with_position(job: str) -> str:
         LEFT JOIN (SELECT * FROM positions WHERE job = '{job}') USING (partition_id))"""
 
 
-PAYLOAD_DECODE = f"SELECT topic, partition_id, msg_offset, sent_at, label, ecg_signal FROM {MESSAGES}"
+PAYLOAD_DECODE = f"""
+SELECT topic, partition_id, msg_offset, sent_at, label, ecg_signal FROM {MESSAGES}"""
 
 SIGNAL_REJECTS = f"""
 SELECT topic, partition_id, msg_offset, if(payload IS NULL, 'no_payload', {REASON}) AS reason,

@@ -6,7 +6,6 @@ filtered as if sampled at 360 Hz.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseloom.functions.dsp import RATE_HZ
 from pulseloom.jobs.recordings import build_features, publish
 from pulseloom.operators import peaks, recording_summary, recordings, rhythm
 from pulseloom.operators.alignment import align_beats
@@ -44,7 +43,7 @@ def segments_around_annotations(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def publish_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each annotated segment to a new log that the ingest jobs can read; returns it decoded."""
+    """Write each annotated segment to a new log for the ingest jobs; returns that log decoded."""
     log = TableLog(spark, new_workspace(spark, "published-log"))
     publish(_samples(spark, data_dir), _annotations(spark, data_dir), log, "recordings")
     return decoded(log.scan()).select("partition_id", "msg_offset", "label", "ecg_signal")
@@ -60,7 +59,7 @@ def recordings_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def recording_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per recording: missing headers, wrong rates, gaps, repeats and marks without a sample."""
     return recording_summary.audit(
-        _headers(spark, data_dir), _samples(spark, data_dir), _annotations(spark, data_dir), RATE_HZ
+        _headers(spark, data_dir), _samples(spark, data_dir), _annotations(spark, data_dir)
     )
 
 
@@ -133,7 +132,7 @@ def heart_rate_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ventricular_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Couplets and longer runs of ventricular beats, which the labels of single beats do not show."""
+    """Couplets and longer runs of ventricular beats, which single labels do not show."""
     return rhythm.ventricular_runs(_marked_beats(spark, data_dir), _headers(spark, data_dir))
 
 

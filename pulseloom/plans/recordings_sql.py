@@ -32,8 +32,9 @@ JOIN finite a ON a.record_id = x.record_id AND a.sample_no = x.sample_no - 1
 JOIN finite b ON b.record_id = x.record_id AND b.sample_no = x.sample_no + 1"""
 
 RECORDING_STATS = nine_statistics(
-    f"""SELECT * FROM (SELECT record_id, unnest([1, 2]) AS lead_no, unnest([lead1_mv, lead2_mv]) AS v
-                       FROM {SAMPLES}) WHERE isfinite(v)""",
+    f"""SELECT * FROM (
+        SELECT record_id, unnest([1, 2]) AS lead_no, unnest([lead1_mv, lead2_mv]) AS v
+        FROM {SAMPLES}) WHERE isfinite(v)""",
     "record_id, lead_no",
     also="count(*) AS sample_count,",
 )
@@ -81,7 +82,8 @@ PEAKS = f"""(
     SELECT * FROM energy JOIN levels USING (record_id)
     WINDOW along AS (PARTITION BY record_id ORDER BY sample_no)
     QUALIFY teager > 4 * level
-        AND teager > coalesce(max(teager) OVER (along RANGE BETWEEN 72 PRECEDING AND 1 PRECEDING), 0)
+        AND teager > coalesce(
+            max(teager) OVER (along RANGE BETWEEN 72 PRECEDING AND 1 PRECEDING), 0)
         AND teager >= max(teager) OVER (along RANGE BETWEEN CURRENT ROW AND 72 FOLLOWING))"""
 
 

@@ -14,7 +14,8 @@ SELECT topic, partition_id, count(*) AS messages, max(msg_offset) + 1 AS next_of
 FROM (SELECT *, {REASON} AS reason FROM {MESSAGES}) GROUP BY topic, partition_id"""
 
 STREAM_LABEL_MINUTE_COUNTS = f"""
-SELECT date_trunc('minute', make_timestamptz({SENT_US})) AS minute_start, label, count(*) AS messages
+SELECT date_trunc('minute', make_timestamptz({SENT_US})) AS minute_start, label,
+    count(*) AS messages
 FROM {TOPIC_MESSAGES} WHERE minute_start IS NOT NULL AND label IS NOT NULL GROUP BY ALL"""
 
 STREAM_PARTITION_SESSIONS = """

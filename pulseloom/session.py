@@ -1,11 +1,16 @@
 """A Spark session for the jobs. Every function also works on a session that is built elsewhere."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Noting the Python line of every column operation takes longer than many a small run.
-DEFAULT_OPTIONS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+DEFAULT_OPTIONS = {
+    # Noting the Python line of every column operation takes longer than many a small run.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark removes a checkpoint of its own once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
 
 
 def service_options(
@@ -31,3 +36,16 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create the session; master, memory and `spark.checkpoint.dir` are the cluster's."""
     builder = SparkSession.builder.appName("pulseloom")
     return builder.config(map={**DEFAULT_OPTIONS, **(options or {})}).getOrCreate()
+
+
+@contextmanager
+def unless_set(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Apply the options that the session does not set itself, and take them back afterwards."""
+    unset = [name for name in options if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, options[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

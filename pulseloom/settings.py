@@ -62,7 +62,7 @@ class Settings:
         return (getattr(self, name) or f"{self.output}/{name}").rstrip("/")
 
     def checkpoint(self, job: str) -> str:
-        """The progress of a job that runs as a stream, which is apart from that of its batch form."""
+        """The progress of a job that runs as a stream, kept apart from that of its batch form."""
         return f"{self.location('progress')}/{job}-stream"
 
     def open_log(self, spark: SparkSession) -> MessageLog:

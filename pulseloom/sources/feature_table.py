@@ -73,12 +73,20 @@ class ParquetFeatureTable(FeatureTable):
         )
 
     def _location(self) -> str:
-        ((details,),) = self._spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()
-        return unquote(json.loads(details)["location"])
+        """The folder that the catalog names, provided that adding files to it adds rows."""
+        ((text,),) = self._spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()
+        details = json.loads(text)
+        if details.get("provider", "").lower() != "parquet" or details.get("partition_columns"):
+            raise ValueError(f"{self.name} is not an unpartitioned Parquet table")
+        return unquote(details["location"])
 
     def append(self, batch: str, rows: DataFrame) -> None:
-        schema = self.read().schema
-        AppendOnlyFolder(self._spark, self._location(), schema).append(batch, rows)
+        schema, location = self.read().schema, self._location()
+        if version := self._root.child_name(location):
+            files = AppendOnlyFolder(self._spark, self._root.uri, schema, subfolder=version)
+        else:
+            files = AppendOnlyFolder(self._spark, location, schema)
+        files.append(batch, rows)
         self._spark.catalog.refreshTable(self.name)
 
     def upsert(self, rows: DataFrame) -> None:

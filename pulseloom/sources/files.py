@@ -21,6 +21,12 @@ class Folder:
         """Whether a file or folder is there."""
         return self._store.exists(self._path(name))
 
+    def child_name(self, uri: str) -> str | None:
+        """The name of a fully qualified path that lies directly in this folder; else None."""
+        path = self._new_path(uri)
+        is_child = self._store.makeQualified(self._path("")).equals(path.getParent())
+        return path.getName() if is_child else None
+
     def create(self, name: str = "") -> None:
         """Make a folder unless it is there."""
         self._store.mkdirs(self._path(name))

@@ -30,11 +30,12 @@ class KafkaLog:
         self._connection = {f"kafka.{name}": value for name, value in client.items()}
 
     def bounds(self, positions: Offsets | None = None) -> Ranges:
-        unread = {
-            partition: (max(first, (positions or {}).get(partition, 0)), end)
-            for partition, (first, end) in self.held_offsets().items()
-        }
-        return {partition: (start, end) for partition, (start, end) in unread.items() if start < end}
+        unread = {}
+        for partition, (first, end) in self.held_offsets().items():
+            start = max(first, (positions or {}).get(partition, 0))
+            if start < end:
+                unread[partition] = (start, end)
+        return unread
 
     def held_offsets(self) -> Ranges:
         """Ask the brokers, since finding the offsets with a scan would fetch every payload."""

@@ -73,7 +73,7 @@ class TableLog:
         return of_topic(self._spark.read.schema(LOG).parquet(self._uri), self.topic)
 
     def bounds(self, positions: Offsets | None = None) -> Ranges:
-        unread = {partition: (start, _LAST_OFFSET) for partition, start in (positions or {}).items()}
+        unread = {each: (start, _LAST_OFFSET) for each, start in (positions or {}).items()}
         found = (
             self._within(unread, keep_others=True)
             .groupBy("partition_id")
@@ -98,7 +98,7 @@ class TableLog:
             return log.where(_any_of([*conditions, others]))
         return (
             join_lookup(log, self._as_rows(ranges), ["partition_id"], "msg_offset", "left")
-            .where(f"coalesce(msg_offset >= start_offset AND msg_offset < end_offset, {keep_others})")
+            .where(f"coalesce(msg_offset BETWEEN start_offset AND end_offset - 1, {keep_others})")
             .select(log.columns)
         )
 

@@ -14,18 +14,30 @@ from pulseloom.schemas import QUARANTINE, RECORD
 from pulseloom.sources.files import Folder, Journal
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather the few rows that each of many tasks has left, such as rejects, before a write."""
+    return rows.hint("rebalance")
+
+
 class AppendOnlyFolder:
     """A plain folder of data files that takes each named batch exactly once.
 
     Spark writes a batch below `_batches`, which readers skip. A receipt then names the finished
-    attempt, and its files are moved up. Repeating a batch only finishes that move.
+    attempt, and its files are moved up. Repeating a batch only finishes that move. With a
+    `subfolder`, the data files lie there, and the receipts outlast a change to another.
     """
 
     def __init__(
-        self, spark: SparkSession, uri: str, schema: str | StructType, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        uri: str,
+        schema: str | StructType,
+        file_format: str = "parquet",
+        subfolder: str = "",
     ):
         self._spark = spark
         self._folder = Folder(spark, uri)
+        self._subfolder = subfolder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._format = file_format
 
@@ -43,13 +55,14 @@ class AppendOnlyFolder:
             folder.write_text_once(receipt, attempt)
         finished = folder.read_text(receipt)
         for name in folder.names(f"{finished}/part-*"):
-            folder.move(f"{finished}/{name}", name)
+            folder.move(f"{finished}/{name}", f"{self._subfolder}/{name}")
 
     def read(self) -> DataFrame:
         """All appended rows."""
-        if not self._folder.exists():
+        if not self._folder.exists(self._subfolder):
             return self._spark.createDataFrame([], self._schema)
-        return self._spark.read.load(self._folder.uri, self._format, self._schema)
+        data = f"{self._folder.uri}/{self._subfolder}"
+        return self._spark.read.load(data, self._format, self._schema)
 
 
 class VersionedTable:

@@ -14,9 +14,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pulseloom.functions.clock import MINUTE_US, minute_start, sent_instant
 from pulseloom.functions.signal import reject_reason
 from pulseloom.operators.messages import decoded, decoded_headers
+from pulseloom.session import unless_set
 from pulseloom.sources.sinks import AppendOnlyFolder
 from pulseloom.streaming.runner import append_updates, latest
 
+# State that grows with the messages is kept in RocksDB, not on the executors' heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class Monitor(ABC):
     """A streaming aggregate that keeps its checkpoint and its stored result in one folder."""
@@ -26,7 +35,8 @@ class Monitor(ABC):
 
     def __init__(self, spark: SparkSession, uri: str):
         self._checkpoint = f"{uri}/checkpoint"
-        self._sink = AppendOnlyFolder(spark, f"{uri}/result", f"{self.stored_columns}, batch_no long")
+        columns = f"{self.stored_columns}, batch_no long"
+        self._sink = AppendOnlyFolder(spark, f"{uri}/result", columns)
 
     @abstractmethod
     def aggregate(self, log: DataFrame) -> DataFrame:
@@ -139,5 +149,9 @@ class FirstCopies(Monitor):
             .select("payload_sha256", "copy.*")
         )
 
+    def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
+        with unless_set(log.sparkSession, STATE_ON_DISK):
+            return super().start(log, every)
+
     def result(self) -> DataFrame:
         return self._sink.read().drop("batch_no")

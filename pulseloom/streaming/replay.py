@@ -47,7 +47,7 @@ class Replay:
             self._parts = Folder(spark, self._uri).names(self._pattern)
 
     def deliveries(self) -> Iterator[DataFrame]:
-        """The stream as it stands after each delivery; a job resumes on each from its checkpoint."""
+        """The stream as it stands after each delivery; a job goes on from its checkpoint."""
         step = min(max(len(self._parts) // self._deliveries, 1), _MAX_NAMED_FILES)
         for number in range(1, self._deliveries):
             names = ",".join(self._parts[: number * step])

@@ -8,13 +8,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
-from pulseloom.operators.runs import LEAD, sorted_chunks
+from pulseloom.functions.numbers import floor_div
+from pulseloom.functions.signal import null_places
+from pulseloom.operators.runs import LEAD, packed_runs
 from pulseloom.schemas import SEGMENT_SAMPLES
 from pulseloom.streaming.runner import writer
 
@@ -24,50 +25,43 @@ _PAGE_WINDOWS = 64
 _PAGE_SAMPLES = _PAGE_WINDOWS * SEGMENT_SAMPLES
 # pandas has only NaN for both null and NaN, so each sample says which it is.
 _SAMPLE = np.dtype([("slot", "<u2"), ("value", "<f8"), ("is_null", "?")])
-
-
-def _pack_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shrink a task's rows, before the shuffle, to about one row per page."""
-    for rows in sorted_chunks(batches):
-        records, lead = rows["record_id"].to_numpy(), rows[LEAD]
-        pages, slots = np.divmod(rows["sample_no"].to_numpy(), _PAGE_SAMPLES)
-        columns = [part.to_numpy(zero_copy_only=False) for part in (lead, lead.is_null())]
-        samples = np.rec.fromarrays([slots, *columns], _SAMPLE)
-        starts = np.flatnonzero(np.append(True, np.diff(records) | np.diff(pages)))
-        packed = [page.tobytes() for page in np.split(samples, starts[1:])]
-        yield pa.record_batch(
-            {"record_id": records[starts], "page_no": pages[starts], "samples": packed}
-        )
-
-
-def _assemble(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a batch's samples to one page and give out the windows that they complete."""
-    sent_flags, waiting = state.get if state.exists else (bytes(_PAGE_WINDOWS), b"")
+_STATE = "sent binary, waiting binary"
+_ASSEMBLED = (
+    "record_id bigint, window_no bigint, "
+    "values array<double>, holes array<bigint>, nulls array<bigint>"
+)
+
+
+def _assemble(
+    key: tuple, parts: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Add a batch's runs to one page and give out the windows that they complete."""
+    sent_flags, stored = state.get if state.exists else (bytes(_PAGE_WINDOWS), b"")
+    sent, waiting = np.frombuffer(sent_flags, bool), np.frombuffer(stored, _SAMPLE)
     page, arrived = np.zeros(_PAGE_SAMPLES, _SAMPLE), np.zeros(_PAGE_SAMPLES, bool)
+    page["slot"] = np.arange(_PAGE_SAMPLES)
+    page[waiting["slot"]], arrived[waiting["slot"]] = waiting, True
 
-    def place(packed: bytes) -> None:
-        samples = np.frombuffer(packed, _SAMPLE)
-        page[samples["slot"]], arrived[samples["slot"]] = samples, True
-
-    place(waiting)
-    for part in parts:
-        place(b"".join(part["samples"]))
+    for runs in parts:
+        for slot, values, nulls in zip(runs["slot"], runs[LEAD], runs["nulls"]):
+            span = slice(slot, slot + len(values))
+            page["value"][span], arrived[span] = values, True
+            page["is_null"][span][nulls] = True
 
     windows, filled = (each.reshape(_PAGE_WINDOWS, -1) for each in (page, arrived))
-    sent = np.frombuffer(sent_flags, bool)
     done = sent | filled.all(axis=1)
     state.update((done.tobytes(), windows[filled & ~done[:, None]].tobytes()))
 
     fresh = np.flatnonzero(done & ~sent)
     if len(fresh):
-        values, nulls = windows["value"][fresh], windows["is_null"][fresh]
+        holes = np.isnan(windows["value"][fresh])
         yield pd.DataFrame(
             {
                 "record_id": key[0],
                 "window_no": key[1] * _PAGE_WINDOWS + fresh,
-                "values": list(np.where(np.isnan(values), 0, values)),
-                "holes": list(map(np.flatnonzero, np.isnan(values))),
-                "nulls": list(map(np.flatnonzero, nulls)),
+                "values": list(np.where(holes, 0, windows["value"][fresh])),
+                "holes": list(map(np.flatnonzero, holes)),
+                "nulls": list(map(np.flatnonzero, windows["is_null"][fresh])),
             }
         )
 
@@ -78,17 +72,16 @@ def complete_windows(samples: DataFrame) -> DataFrame:
         WHEN array_contains(nulls, i) THEN NULL
         WHEN array_contains(holes, i) THEN double('nan') ELSE value END))"""
     return (
-        samples.select("record_id", "sample_no", LEAD)
-        .mapInArrow(_pack_pages, "record_id bigint, page_no bigint, samples binary")
-        .groupBy("record_id", "page_no")
-        .applyInPandasWithState(
-            _assemble,
-            "record_id bigint, window_no bigint, "
-            "values array<double>, holes array<bigint>, nulls array<bigint>",
-            "sent binary, waiting binary",
-            "append",
-            "NoTimeout",
+        packed_runs(samples, _PAGE_SAMPLES)
+        .select(
+            "record_id",
+            floor_div(F.col("start"), _PAGE_SAMPLES).alias("page_no"),
+            F.pmod("start", _PAGE_SAMPLES).alias("slot"),
+            LEAD,
+            null_places(F.col(LEAD)).alias("nulls"),
         )
+        .groupBy("record_id", "page_no")
+        .applyInPandasWithState(_assemble, _ASSEMBLED, _STATE, "append", "NoTimeout")
         .select("record_id", "window_no", F.expr(signal).alias("ecg_signal"))
     )
 

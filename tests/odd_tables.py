@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. All content, the damaged text too, is made up for the tests."""
+"""Small tables full of awkward rows. All content, damaged text too, is made up for the tests."""
 
 import json
 import random

@@ -15,7 +15,7 @@ from pulseloom.jobs import upkeep
 from pulseloom.jobs.recordings import build_features, publish
 from pulseloom.plans import features, ingest, streams
 from pulseloom.plans.log_sql import LINES, LOG_DAY, PROGRESS, TOPIC_MESSAGES, with_position
-from pulseloom.schemas import FEATURE_FIELDS, FEATURES, LOG
+from pulseloom.schemas import FEATURE_FIELDS, FEATURE_TABLE, FEATURES, LOG
 from pulseloom.sources import log as table_log
 from pulseloom.sources.files import Folder
 from pulseloom.sources.sinks import VersionedTable
@@ -30,8 +30,8 @@ HISTORY = "SELECT * EXCLUDE beat_id FROM feature_history"
 
 
 def pending(data, job, columns):
-    rows = f"WITH {PROGRESS} SELECT {columns} FROM {with_position(job)} WHERE msg_offset >= position"
-    return naive.with_features(data.rows(rows))
+    unread = f"SELECT {columns} FROM {with_position(job)} WHERE msg_offset >= position"
+    return naive.with_features(data.rows(f"WITH {PROGRESS} {unread}"))
 
 
 def labels_in(sinks):
@@ -70,8 +70,8 @@ def test_backfill_features_from_archive(data):
 
 
 def test_feature_table_upsert(data):
-    segments = data.rows(f"SELECT {RECORD} FROM ecg_segments WHERE sent_at != '' ORDER BY segment_id")
-    winners = {row[0]: row for row in naive.with_features(segments)}
+    timed = f"SELECT {RECORD} FROM ecg_segments WHERE sent_at != '' ORDER BY segment_id"
+    winners = {row[0]: row for row in naive.with_features(data.rows(timed))}
     kept = [row for row in data.rows(HISTORY) if row[0] not in winners]
     expected = arrow_table([*kept, *winners.values()], STORED)
     assert_same(data.run(ingest.feature_table_upsert), expected, 1e-7)
@@ -88,7 +88,7 @@ def test_feature_daily_drift(data):
             measures = (new.mean() - old.mean(), new.std())
             scaled = [each / old.std() if np.ptp(old) else None for each in measures]
             rows.append((day, number, len(new), *scaled))
-    columns = "log_day date, feature_no int, messages bigint, mean_shift double, spread_ratio double"
+    columns = "log_day date, feature_no int, messages long, mean_shift double, spread_ratio double"
     assert_same(data.run(features.feature_daily_drift), arrow_table(rows, columns), 1e-7)
 
 
@@ -167,7 +167,7 @@ def test_the_archive_is_plain_json_lines_without_null_fields(spark, settings):
 
 
 def test_rows_are_appended_by_name_to_a_table_made_elsewhere(spark, settings, tmp_path):
-    columns = [*(f"{name} double" for name in reversed(FEATURES)), "label string", "timestamp string"]
+    columns = reversed(FEATURE_TABLE.split(", "))
     spark.sql(f"CREATE NAMESPACE {settings.table.split('.')[0]}")
     spark.sql(f"CREATE TABLE {settings.table} ({', '.join(columns)}) USING parquet")
     (row,) = messages(0, [1])
@@ -214,6 +214,27 @@ def test_an_upsert_is_atomic_repeatable_and_found_by_a_fresh_catalog(
     }
 
 
+def test_a_stopped_run_is_not_repeated_after_an_upsert(spark, settings, tmp_path):
+    rows, job = messages(0, range(6)), settings.open_job(spark, "combined")
+    add_file(settings.source, rows, LOG)
+    job.write(job.plan())
+    rejects = VersionedTable(spark, f"{tmp_path}/rejects")
+    upkeep.merge_segments(frame(spark, [], "ecg_segments"), settings.open_table(spark), rejects)
+    job.run()
+    assert labels_in(job.sinks) == once(*rows)
+
+
+def test_a_table_that_would_not_show_appended_files_is_refused(spark, settings):
+    spark.sql(f"CREATE NAMESPACE {settings.table.split('.')[0]}")
+    layout = "USING parquet PARTITIONED BY (label)"
+    spark.sql(f"CREATE TABLE {settings.table} ({FEATURE_TABLE}) {layout}")
+    add_file(settings.source, messages(0, [1]), LOG)
+    job = settings.open_job(spark, "features")
+    with pytest.raises(ValueError, match="unpartitioned"):
+        job.run()
+    assert job.store.positions() == {}
+
+
 def test_archive_jobs_account_for_every_line_and_replace_their_earlier_result(data, tmp_path):
     lines = data.spark.read.parquet(f"{data.folder}/archive_lines.parquet")
     table, rejects = (VersionedTable(data.spark, f"{tmp_path}/{name}") for name in "ab")

@@ -102,7 +102,7 @@ def test_stream_novelty_scores(data):
     scorable = scorable_messages(data)
     scores = History(data).novelty(np.array([naive.features(row[4]) for row in scorable]))
     rows = [(*row[:3], score) for row, score in zip(scorable, scores)]
-    expected = arrow_table(rows, "partition_id int, msg_offset bigint, label string, novelty double")
+    expected = arrow_table(rows, "partition_id int, msg_offset long, label string, novelty double")
     assert_same(data.run(streams.stream_novelty_scores), expected, 1e-7)
 
 

@@ -42,7 +42,8 @@ def test_a_small_lookup_is_broadcast(skewed):
 
 
 def test_few_rows_of_long_text_do_not_count_as_small(spark):
-    assert not joins.fits_broadcast(spark.range(40).selectExpr("repeat(string(id), 1000000) AS text"))
+    texts = spark.range(40).selectExpr("repeat(string(id), 1000000) AS text")
+    assert not joins.fits_broadcast(texts)
 
 
 @pytest.mark.parametrize("tiers", [1, 3])

@@ -28,7 +28,9 @@ def test_any_record_survives_encoding(spark, records):
 
 def test_a_payload_cut_off_anywhere_decodes_to_nulls(spark):
     # Made up for the test, and damaged on purpose.
-    whole = '{"timestamp": "t", "ecg_signal": [-0.5, NaN, null, 1e-3], "x": {"a": [1]}, "label": "é"}'
+    whole = (
+        '{"timestamp": "t", "ecg_signal": [-0.5, NaN, null, 1e-3], "x": {"a": [1]}, "label": "é"}'
+    )
     cuts = [(whole.encode()[:length],) for length in range(len(whole.encode()))]
     decoded = messages.decoded(frame(spark, cuts, "payload binary")).drop("payload")
     assert set(tuples(decoded)) == {(None, None, None)}

@@ -11,6 +11,7 @@ from pulseloom.operators import joins, peaks, recordings, rhythm
 from pulseloom.operators.alignment import align_beats
 from pulseloom.operators.cutting import annotated_segments
 from pulseloom.operators.families import shape_families
+from pulseloom.operators.runs import packed_runs
 from pulseloom.plans import recordings as plans
 from pulseloom.plans import recordings_sql
 from pulseloom.schemas import FEATURE_FIELDS
@@ -43,7 +44,8 @@ def long(spark, tmp_path_factory):
 
 
 def tables(data):
-    return [read_table(data.spark, data.folder, name) for name in ("ecg_samples", "ecg_annotations")]
+    names = ("ecg_samples", "ecg_annotations")
+    return [read_table(data.spark, data.folder, name) for name in names]
 
 
 def expected_bandpass(data):
@@ -232,3 +234,11 @@ def test_rhythm_carries_across_buckets_of_positions(spark):
     assert tuples(rhythm.ventricular_runs(beats, headers)) == [(1, 2**20 - 1, 2**22, 3, rate)]
     last_minute = max(tuples(rhythm.heart_rate_by_minute(beats, headers)))
     assert last_minute == pytest.approx((1, 776, 1, 60 * 360 / 2**23, 2**23 / 0.36))
+
+
+def test_copies_of_one_sample_are_merged_before_the_shuffle(spark):
+    copies = spark.range(0, 1_000_000, numPartitions=2).selectExpr(
+        "1L AS record_id", "7L AS sample_no", "0.5D AS lead1_mv"
+    )
+    assert packed_runs(copies, tile=200).count() <= 10
+    assert tuples(recordings.consecutive_windows(copies)) == [(1, 0, 7, 1, [0.5])]

@@ -103,7 +103,9 @@ def test_signal_bandpass(data):
 
 def test_wavelet_details(data):
     rows = [
-        (number, *band) for number, _, x in usable_segments(data) for band in naive.details(x).items()
+        (number, *band)
+        for number, _, x in usable_segments(data)
+        for band in naive.details(x).items()
     ]
     expected = arrow_table(rows, "segment_id bigint, detail_level int, coefficients array<double>")
     assert_same(data.run(segments.wavelet_details), expected)
