@@ -5,6 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 
 from pulseloom.functions.batches import to_matrix
@@ -34,9 +35,9 @@ class BeatClusters:
             return cls(moments.mean, moments.scale, moments.mean[None], moments.mean[None])
         beats = complete_beats.select("vector")
         seeds = beats.sample(min(SEEDING_BEATS / moments.count, 1.0), seed)
-        k_means = KMeans(featuresCol="vector", k=count, seed=seed, tol=0.01)
-        first_fit = k_means.fit(standardized(seeds, moments.mean, moments.scale))
-        centres = np.array(first_fit.clusterCenters())
+        points = standardized(seeds, moments.mean, moments.scale)
+        examples = points.select(array_to_vector(points["vector"]).alias("features"))
+        centres = np.array(KMeans(k=count, seed=seed, tol=0.01).fit(examples).clusterCenters())
 
         while True:
             model = cls._around(centres, beats, moments.mean, moments.scale)
