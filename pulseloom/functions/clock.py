@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pulseloom.functions.numbers import floor_div
+from pulseloom.functions.columns import floor_div
 
 MINUTE_US = 60_000_000
 DAY_US = 24 * 60 * MINUTE_US

@@ -1,4 +1,4 @@
-"""Exact integer arithmetic and finiteness, the same with and without ANSI mode."""
+"""Small helpers on columns, which behave the same with and without ANSI mode."""
 
 from collections.abc import Iterable
 
@@ -19,3 +19,12 @@ def is_finite(value: Column) -> Column:
 def array_literal(values: Iterable[float]) -> Column:
     """Finite numbers as a constant `array<double>` that keeps every digit."""
     return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+
+
+def computed_once(value: Column) -> Column:
+    """A dear or bulky value as a one-row generator, for use at the top level of a `select`.
+
+    Catalyst copies a plain expression into each later filter and UDF call that uses it, and
+    carries its inputs along to there. It cannot do that with the output of a generator.
+    """
+    return F.explode_outer(F.array(value))

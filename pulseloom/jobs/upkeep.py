@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.signal import reject_reason
 from pulseloom.functions.transforms import features
-from pulseloom.operators.beats import feature_vector
+from pulseloom.operators.beats import as_feature_columns, feature_vector
 from pulseloom.operators.records import decoded_lines, is_blank, merge_copies
 from pulseloom.sources.feature_table import FeatureTable
 from pulseloom.sources.scratch import cached
@@ -38,12 +38,13 @@ def compact_archive(lines: DataFrame, table: VersionedTable, quarantine: Version
     with cached(_keeping_rejected_text(checked)) as held:
         quarantine.replace(_set_aside(held))
         records = held.where("reason IS NULL").select("line_id", "sent_at", "label", "ecg_signal")
-        table.replace(merge_copies(records, "line_id", F.col("ecg_signal")), "sent_day")
+        table.replace(merge_copies(records, "line_id", "ecg_signal"), "sent_day")
 
 
 def compact_features(beats: DataFrame, table: VersionedTable) -> None:
     """Replace `table` by the distinct feature rows, by day."""
-    table.replace(merge_copies(beats, "beat_id", feature_vector()), "sent_day")
+    merged = merge_copies(beats.withColumn("vector", feature_vector()), "beat_id", "vector")
+    table.replace(as_feature_columns(merged), "sent_day")
 
 
 def merge_segments(segments: DataFrame, table: FeatureTable, quarantine: VersionedTable) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.batches import matrix_udf
-from pulseloom.functions.numbers import array_literal
+from pulseloom.functions.columns import array_literal
 
 
 def standardized(beats: DataFrame, mean: np.ndarray, scale: np.ndarray) -> DataFrame:

@@ -28,13 +28,17 @@ def _windows_at(spans: np.ndarray, shifts: np.ndarray) -> np.ndarray:
     return chosen - chosen.mean(axis=1, keepdims=True)
 
 
+def _window_sums(spans: np.ndarray) -> np.ndarray:
+    running = np.pad(spans.cumsum(axis=1), ((0, 0), (1, 0)))
+    return running[:, SEGMENT_SAMPLES:] - running[:, :-SEGMENT_SAMPLES]
+
+
 def _best_shifts(spans: np.ndarray, templates: np.ndarray) -> np.ndarray:
     """Per span, the shift of least squared error; ties go to the smaller, then the negative one."""
-    windows = sliding_window_view(spans - spans.mean(axis=1, keepdims=True), SEGMENT_SAMPLES, 1)
-    sums = np.vecdot(windows, np.ones(SEGMENT_SAMPLES))
+    centred = spans - spans.mean(axis=1, keepdims=True)
     # A template has mean 0, and its own energy is the same for every shift.
-    errors = np.vecdot(windows, windows) - sums**2 / SEGMENT_SAMPLES
-    errors -= 2 * np.vecdot(windows, templates[:, None])
+    errors = _window_sums(centred**2) - _window_sums(centred) ** 2 / SEGMENT_SAMPLES
+    errors -= 2 * np.vecdot(sliding_window_view(centred, SEGMENT_SAMPLES, 1), templates[:, None])
     preferred = np.array(sorted(range(-MAX_SHIFT, MAX_SHIFT + 1), key=abs), np.int32)
     tied = errors[:, preferred + MAX_SHIFT] <= errors.min(axis=1, keepdims=True) + TIE_TOLERANCE
     return preferred[tied.argmax(axis=1)]

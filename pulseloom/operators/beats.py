@@ -13,6 +13,12 @@ def feature_vector() -> Column:
     return F.expr(f"array({', '.join(FEATURES)})")
 
 
+def as_feature_columns(beats: DataFrame) -> DataFrame:
+    """Replace the array `vector` by the 54 feature columns."""
+    columns = (f"vector[{number}] AS {name}" for number, name in enumerate(FEATURES))
+    return beats.selectExpr("*", *columns).drop("vector")
+
+
 def complete(beats: DataFrame) -> DataFrame:
     """The beats whose features are all finite, with these as the array `vector`.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.functions.numbers import floor_div
+from pulseloom.functions.columns import computed_once, floor_div
 from pulseloom.functions.signal import pad_with_last
 from pulseloom.operators.joins import join_spread
 from pulseloom.operators.runs import LEAD, tiles
@@ -32,13 +32,13 @@ def cut_around(samples: DataFrame, marks: DataFrame, mark_id: str, reach: int) -
         spread_by=mark_id,
         how="left",
     )
+    cut = F.expr(f"coalesce(slice({LEAD}, skipped + 1, reached - skipped), array())")
     return met.selectExpr(
-        "*",
+        *marks.columns,
+        LEAD,
         f"{_samples_before(f'peak_no - {reach}')} AS skipped",
         f"{_samples_before(f'peak_no + {reach}')} AS reached",
-    ).selectExpr(
-        *marks.columns, f"coalesce(slice({LEAD}, skipped + 1, reached - skipped), array()) AS cut"
-    )
+    ).select(*marks.columns, computed_once(cut).alias("cut"))
 
 
 def padded_segments(samples: DataFrame, marks: DataFrame, mark_id: str) -> DataFrame:

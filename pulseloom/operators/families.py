@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.batches import list_offsets, to_matrix
-from pulseloom.functions.numbers import floor_div
+from pulseloom.functions.columns import floor_div
 from pulseloom.functions.signal import is_constant
 from pulseloom.operators.components import connected_components, follow_roots, merge_roots
 from pulseloom.operators.cutting import cut_around

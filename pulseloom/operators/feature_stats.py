@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.batches import in_chunks, to_matrix
-from pulseloom.functions.numbers import array_literal
+from pulseloom.functions.columns import array_literal, is_finite
 from pulseloom.operators.beats import feature_vector
 from pulseloom.operators.joins import join_lookup
 from pulseloom.operators.moments import Moments, measure, measure_groups
@@ -84,21 +84,19 @@ def quantiles_by_label(
     beats: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99)
 ) -> DataFrame:
     """Estimated quantiles of the finite values of each feature for each label, in one pass."""
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
-
-    def sketch(feature: str) -> str:
-        finite = f"if(abs({feature}) < double('inf'), {feature}, NULL)"
-        estimates = f"percentile_approx({finite}, array({shares}), {QUANTILE_ACCURACY})"
-        return f"struct(count({finite}) AS value_count, {estimates} AS estimate)"
-
+    shares = [percent / 100 for percent in percents]
     return (
         beats.where("label IS NOT NULL")
-        .groupBy("label")
-        .agg(F.expr(f"array({', '.join(map(sketch, FEATURES))}) AS sketches"))
-        .selectExpr("label", "posexplode_outer(sketches) AS (feature_no, sketch)")
+        .select("label", F.posexplode_outer(feature_vector()).alias("feature_no", "value"))
+        .where(is_finite(F.col("value")))
+        .groupBy("label", "feature_no")
+        .agg(
+            F.count("*").alias("value_count"),
+            F.percentile_approx("value", shares, QUANTILE_ACCURACY).alias("estimates"),
+        )
         .withColumn("percents", F.lit([*percents]))
-        .selectExpr("*", "inline(arrays_zip(percents, sketch.estimate)) AS (percent, estimate)")
-        .select("label", "feature_no", "percent", "sketch.value_count", "estimate")
+        .selectExpr("*", "inline(arrays_zip(percents, estimates)) AS (percent, estimate)")
+        .select("label", "feature_no", "percent", "value_count", "estimate")
     )
 
 

@@ -23,19 +23,25 @@ _MAX_CHILDREN = 1_024
 _SAMPLE_PER_CHILD = 24
 _LLOYD_STEPS = 5
 _VISITS_PER_TASK = 20_000
-_DISTANCES_AT_ONCE = 100_000
+_DISTANCES_AT_ONCE = 200_000
 
 
-def _closest(points: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each point, the indexes of its `count` nearest targets and the exact distances."""
-    count = min(count, len(targets))
-    centred = targets - targets[0]
-    lengths, step = np.vecdot(centred, centred) / 2, _DISTANCES_AT_ONCE // len(targets) + 1
+def _closest(
+    points: np.ndarray, targets: np.ndarray, count: int, ranked_as: type = np.float64
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each point, the indexes of its `count` nearest targets and the exact distances.
+
+    Candidates are ranked by a matrix product in the precision `ranked_as`.
+    """
+    count, step = min(count, len(targets)), _DISTANCES_AT_ONCE // len(targets) + 1
+    origin = targets.mean(axis=0)
+    near, centred = ((each - origin).astype(ranked_as) for each in (points, targets))
+    half_lengths = np.vecdot(centred, centred) / 2
     found, distances = np.empty((len(points), count), np.int32), np.empty((len(points), count))
     for start in range(0, len(points), step):
         part = slice(start, start + step)
-        nearness = (points[part] - targets[0]) @ centred.T
-        nearness -= lengths
+        nearness = near[part] @ centred.T
+        nearness -= half_lengths
         for rank in range(count):
             found[part, rank] = best = nearness.argmax(axis=1)
             nearness[np.arange(len(best)), best] = -np.inf
@@ -139,7 +145,7 @@ def nearest_neighbours(
         if not len(visits):
             return pa.table({})
         vectors = (to_matrix(side["vector"].combine_chunks()) for side in (visits, members))
-        found, distances = _closest(*vectors, count + 1)
+        found, distances = _closest(*vectors, count + 1, ranked_as=np.float32)
         return pa.table(
             {
                 "beat_id": visits["beat_id"],

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulseloom.functions.columns import is_finite
 from pulseloom.functions.dsp import RATE_HZ
-from pulseloom.functions.numbers import is_finite
 from pulseloom.operators.joins import join_lookup
 from pulseloom.operators.ordered import gaps
 from pulseloom.operators.quantiles import entries, exact_medians, exact_quantiles, tally

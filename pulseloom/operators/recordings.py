@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions import transforms
+from pulseloom.functions.columns import computed_once
 from pulseloom.functions.dsp import DETAIL_LEVELS, MIN_SAMPLES, RATE_HZ
 from pulseloom.operators.joins import join_lookup
 from pulseloom.operators.runs import (
@@ -77,17 +78,14 @@ def sliding_windows(
     samples: DataFrame, step: int = SEGMENT_SAMPLES // 2, tile: int = SMALL_TILE_SAMPLES
 ) -> DataFrame:
     """The `ecg_signal` of every 200 finite samples whose `window_start` is a multiple of `step`."""
+    window = F.expr(f"slice(values, int(window_start - start) + 1, {SEGMENT_SAMPLES})")
     return (
         pieces(samples, SEGMENT_SAMPLES, tile)
         .withColumn("first", F.expr(f"own_start + pmod(-own_start, {step})"))
         .withColumn("last", F.expr(f"least(own_end - 1, end - {SEGMENT_SAMPLES})"))
         .where("first <= last")
         .withColumn("window_start", F.expr(f"explode(sequence(first, last, {step}))"))
-        .selectExpr(
-            "record_id",
-            "window_start",
-            f"slice(values, int(window_start - start) + 1, {SEGMENT_SAMPLES}) AS ecg_signal",
-        )
+        .select("record_id", "window_start", computed_once(window).alias("ecg_signal"))
     )
 
 

@@ -22,22 +22,21 @@ def is_blank() -> Column:
     return F.expr("sent_at IS NULL AND label IS NULL AND ecg_signal IS NULL")
 
 
-def merge_copies(rows: DataFrame, row_id: str, numbers: Column) -> DataFrame:
+def merge_copies(rows: DataFrame, row_id: str, numbers: str) -> DataFrame:
     """Of rows equal in `sent_at`, `label` and the array `numbers`, keep the lowest `row_id`.
 
     Adds how many `copies` there were and the `sent_day`. Each task merges its own copies first,
     so a much repeated row crosses the shuffle once per task.
     """
-    content = [name for name in rows.columns if name not in (row_id, "sent_at", "label")]
     return (
-        rows.groupBy("sent_at", "label", *fingerprint(numbers))
+        rows.groupBy("sent_at", "label", *fingerprint(F.col(numbers)))
         .agg(
             F.min(row_id).alias(row_id),
             F.count("*").alias("copies"),
-            F.expr(f"min_by(struct({', '.join(content)}), {row_id})").alias("content"),
+            F.min_by(numbers, row_id).alias(numbers),
         )
         .withColumn("sent_day", sent_day(F.col("sent_at")))
-        .select(row_id, "sent_day", "copies", "sent_at", "label", "content.*")
+        .select(row_id, "sent_day", "copies", "sent_at", "label", numbers)
     )
 
 

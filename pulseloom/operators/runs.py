@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseloom.functions.batches import in_chunks
-from pulseloom.functions.numbers import floor_div, is_finite
+from pulseloom.functions.columns import floor_div, is_finite
 from pulseloom.operators.ordered import with_earlier
 
 LEAD = "lead1_mv"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
-from pulseloom.functions.numbers import floor_div
+from pulseloom.functions.columns import floor_div
 from pulseloom.functions.signal import null_places
 from pulseloom.operators.runs import LEAD, packed_runs
 from pulseloom.schemas import SEGMENT_SAMPLES

@@ -65,3 +65,9 @@ def test_samples_are_scanned_once_and_joined_by_equality(spark, built, name):
 def test_offset_ranges_reach_the_parquet_scan(spark, built):
     plan = plan_of(TableLog(spark, f"{built}/ecg_log.parquet").read({3: (510, 520)}), "formatted")
     assert "GreaterThanOrEqual(msg_offset,510)" in plan.partition("PushedFilters")[2]
+
+
+def test_a_window_reaches_the_features_without_the_rest_of_its_tile(spark, built):
+    plan = plan_of(QUERIES["recording_window_features"](spark, built), "formatted")
+    carried = plan.rpartition(") ArrowEvalPython\n")[2].splitlines()[0]
+    assert "ecg_signal" in carried and "values" not in carried
