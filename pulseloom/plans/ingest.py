@@ -103,8 +103,9 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         partition: (first, (first + end - 1) // 2 + 1)
         for partition, (first, end) in early.log.bounds().items()
     }
-    early.store.begin(halves)
-    early.run()
+    first_half = early.store.begin(halves)
+    early.write(first_half)
+    early.commit(first_half)
     if batch := stopped.plan():
         stopped.write(batch)
     restarted.run()

@@ -1,17 +1,13 @@
-"""The streaming jobs, run over a whole stored table that is played back in three deliveries.
+"""The streaming jobs, run over a whole stored table that is played back in several batches.
 
-Each job is stopped after every delivery and restarted from its checkpoint for the next. The
-queries return the stored result after the last. Unless a result has a `topic` column, it covers
-the topic `ecg-signals` alone.
+The queries return the stored result after the last batch. Unless a result has a `topic` column,
+it covers the topic `ecg-signals` alone.
 """
 
-from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from pulseloom.models.novelty import NoveltyModel
 from pulseloom.models.store import save_model
@@ -30,11 +26,11 @@ _DRILL = "stopped on purpose for a recovery drill"
 
 
 def _log_replay(spark: SparkSession, data_dir: str, columns: str = LOG) -> Replay:
-    return Replay(spark, table_path(data_dir, "ecg_log"), columns, "partition_id", "msg_offset")
+    return Replay(spark, table_path(data_dir, "ecg_log"), columns)
 
 
-def _play_topic(replay: Replay, start: Callable[[DataFrame], StreamingQuery]) -> None:
-    replay.through(lambda log: start(of_topic(log)))
+def _topic_stream(spark: SparkSession, data_dir: str, columns: str = LOG) -> DataFrame:
+    return of_topic(_log_replay(spark, data_dir, columns).whole())
 
 
 def stream_raw_and_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +39,7 @@ def stream_raw_and_features(spark: SparkSession, data_dir: str) -> DataFrame:
     table = traced_table(spark, settings)
     sinks = replace(settings.open_sinks(spark, "combined"), tables=[table])
     checkpoint = settings.checkpoint("combined")
-    _play_topic(_log_replay(spark, data_dir), lambda log: start_ingest(log, sinks, checkpoint))
+    start_ingest(_topic_stream(spark, data_dir), sinks, checkpoint).awaitTermination()
     return table.read().withColumnRenamed("timestamp", "sent_at")
 
 
@@ -51,60 +47,58 @@ def stream_archive_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill for job `raw` as a stream; returns the archive, one row per message.
 
     The second batch is written, and the stream then fails before Spark records it as done. The
-    restarted stream repeats that batch, which the archive ignores, and goes on with the third.
+    restarted stream repeats that batch, which the archive ignores, and goes on with the rest.
     """
 
-    def stop(number: int) -> None:
-        raise RuntimeError(_DRILL)
+    def stop_at_second(number: int) -> None:
+        if number == 1:
+            raise RuntimeError(_DRILL)
 
-    settings = new_settings(spark, data_dir)
+    settings, log = new_settings(spark, data_dir), _topic_stream(spark, data_dir)
     sinks, checkpoint = settings.open_sinks(spark, "raw"), settings.checkpoint("raw")
-    first, second, third = map(of_topic, _log_replay(spark, data_dir).deliveries())
-    start_ingest(first, sinks, checkpoint).awaitTermination()
     try:
-        start_ingest(second, sinks, checkpoint, on_written=stop).awaitTermination()
+        start_ingest(log, sinks, checkpoint, on_written=stop_at_second).awaitTermination()
     except StreamingQueryException as failure:
         if _DRILL not in str(failure):
             raise
-    start_ingest(third, sinks, checkpoint).awaitTermination()
+    start_ingest(log, sinks, checkpoint).awaitTermination()
     return sinks.archive.read().withColumnRenamed("timestamp", "sent_at")
 
 
 def stream_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running counts of each partition's usable and rejected messages, and its next offset."""
+    """Each partition's usable and rejected messages and its next offset, kept across a restart."""
     health = monitors.PartitionHealth(spark, new_workspace(spark, "health"))
-    _log_replay(spark, data_dir).through(health.start)
+    _log_replay(spark, data_dir).with_restart(health.start)
     return health.result()
 
 
 def stream_label_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Beats per label and minute of sending; a late arrival still counts in its own minute."""
     counts = monitors.LabelMinuteCounts(spark, new_workspace(spark, "labels"))
-    _play_topic(_log_replay(spark, data_dir), counts.start)
+    counts.start(_topic_stream(spark, data_dir)).awaitTermination()
     return counts.result()
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payload once, by its SHA-256, however often and wherever senders resent it."""
+    """Each payload once, by its SHA-256, however often senders resent it, even after a restart."""
     first_copies = monitors.FirstCopies(spark, new_workspace(spark, "first-copies"))
-    _play_topic(_log_replay(spark, data_dir), first_copies.start)
+    _log_replay(spark, data_dir).with_restart(lambda log: first_copies.start(of_topic(log)))
     return first_copies.result()
 
 
 def stream_partition_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells in which each partition receives messages at most a minute apart."""
     sessions = monitors.PartitionSessions(spark, new_workspace(spark, "sessions"))
-    columns = "topic string, partition_id int, msg_offset bigint, logged_at timestamp"
-    _play_topic(_log_replay(spark, data_dir, columns), sessions.start)
+    columns = "topic string, partition_id int, logged_at timestamp"
+    sessions.start(_topic_stream(spark, data_dir, columns)).awaitTermination()
     return sessions.result()
 
 
 def stream_recording_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windows of 200 samples, each sent on once its samples have arrived, in whatever order."""
+    """Windows of 200 samples, each sent on once it is complete; a restart loses no open one."""
     assembler = WindowAssembler(spark, new_workspace(spark, "windows"))
     columns = "record_id bigint, sample_no bigint, lead1_mv double"
-    packet = ("record_id", F.shiftright("sample_no", 7))
-    Replay(spark, table_path(data_dir, "ecg_samples"), columns, *packet).through(assembler.start)
+    Replay(spark, table_path(data_dir, "ecg_samples"), columns).with_restart(assembler.start)
     return assembler.result()
 
 
@@ -114,7 +108,7 @@ def stream_novelty_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = NoveltyModel.fit(complete(read_table(spark, data_dir, "feature_history")))
     save_model(spark, f"{workspace}/model", model)
     scorer = NoveltyScorer(spark, workspace, f"{workspace}/model")
-    _play_topic(_log_replay(spark, data_dir), scorer.start)
+    scorer.start(_topic_stream(spark, data_dir)).awaitTermination()
     return scorer.result()
 
 
@@ -122,5 +116,5 @@ def stream_classifier_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving beat classified by a model `trained_on` the labelled beats before its batch."""
     codes = read_table(spark, data_dir, "label_codes")
     learner = LearningClassifier(spark, new_workspace(spark, "learning"), codes)
-    _play_topic(_log_replay(spark, data_dir), learner.start)
+    learner.start(_topic_stream(spark, data_dir)).awaitTermination()
     return learner.result()

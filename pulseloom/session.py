@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 DEFAULT_OPTIONS = {
     # Noting the Python line of every column operation takes longer than many a small run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams then share compiled code and Python workers instead of each starting its own.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Spark removes a checkpoint of its own once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

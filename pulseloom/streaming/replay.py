@@ -1,63 +1,61 @@
 """Playing a stored table back as a stream, to catch up on it or to rehearse a streaming job."""
 
+import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseloom.sources.files import Folder
 from pulseloom.sources.scratch import new_workspace
 from pulseloom.sources.tables import stream_files
 
-DELIVERIES = 3
+BATCHES = 3
 
-# A delivery before the last lists its files in a pattern, so their number is limited.
-_MAX_NAMED_FILES = 500
+_VISIBLE = "[!_.]*"
 # Spark's file stream repeats the rows of files whose names look like patterns.
 _PLAIN_FILE = re.compile(r"[\w.-]+\.parquet")
+# The batch before a restart lists its files in a pattern; all others follow after it.
+_MAX_NAMED_FILES = 500
 
 
 class Replay:
-    """All rows of a Parquet table, unchanged, arriving in several deliveries.
+    """All rows of a Parquet table, unchanged, arriving in about `batches` batches.
 
     A flat folder of enough plainly named files is read where it lies. Any other table is first
-    dealt out into a workspace in no particular order; rows equal in `packet` stay together.
+    copied into such a folder, since a batch takes whole files.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        uri: str,
-        columns: str,
-        *packet: str | Column,
-        deliveries: int = DELIVERIES,
-    ):
+    def __init__(self, spark: SparkSession, uri: str, columns: str, batches: int = BATCHES):
+        files = Folder(spark, uri).names(_VISIBLE)
+        if len(files) < batches or not all(map(_PLAIN_FILE.fullmatch, files)):
+            uri = _split_up(spark.read.schema(columns).parquet(uri), batches)
+            files = Folder(spark, uri).names(_VISIBLE)
         self._spark = spark
+        self._uri = uri
         self._columns = columns
-        self._deliveries = deliveries
-        self._uri, self._pattern = uri, "[!_.]*"
-        self._parts = Folder(spark, uri).names(self._pattern)
-        if len(self._parts) < deliveries or not all(map(_PLAIN_FILE.fullmatch, self._parts)):
-            self._uri, self._pattern = new_workspace(spark, "replay"), "delivery=*"
-            rows = spark.read.schema(columns).parquet(uri)
-            dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*packet), deliveries))
-            dealt.write.parquet(self._uri, partitionBy="delivery")
-            self._parts = Folder(spark, self._uri).names(self._pattern)
-
-    def deliveries(self) -> Iterator[DataFrame]:
-        """The stream as it stands after each delivery; a job goes on from its checkpoint."""
-        step = min(max(len(self._parts) // self._deliveries, 1), _MAX_NAMED_FILES)
-        for number in range(1, self._deliveries):
-            names = ",".join(self._parts[: number * step])
-            yield self._stream(f"{{{names}}}" if names else self._pattern)
-        yield self._stream(self._pattern)
-
-    def through(self, start: Callable[[DataFrame], StreamingQuery]) -> None:
-        """After each delivery, start a job anew on the stream and wait until it has caught up."""
-        for stream in self.deliveries():
-            start(stream).awaitTermination()
+        self._files = files
+        self._files_per_batch = math.ceil(len(files) / batches)
+
+    def whole(self) -> DataFrame:
+        """The stream of all rows."""
+        return self._stream(_VISIBLE)
+
+    def with_restart(self, start: Callable[[DataFrame], StreamingQuery]) -> None:
+        """Run a job on the first batch, then start it again from its checkpoint for the rest."""
+        first = ",".join(self._files[: min(self._files_per_batch, _MAX_NAMED_FILES)])
+        start(self._stream(f"{{{first}}}")).awaitTermination()
+        start(self.whole()).awaitTermination()
 
     def _stream(self, pattern: str) -> DataFrame:
-        return stream_files(self._spark, f"{self._uri}/{pattern}", self._columns)
+        uri, step = f"{self._uri}/{pattern}", str(self._files_per_batch)
+        return stream_files(self._spark, uri, self._columns, maxFilesPerTrigger=step)
+
+
+def _split_up(rows: DataFrame, batches: int) -> str:
+    """Copy rows to a workspace, in so many files that each batch keeps all their tasks busy."""
+    uri = new_workspace(rows.sparkSession, "replay")
+    files = batches * max(rows.rdd.getNumPartitions(), 1)
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(uri)
+    return uri

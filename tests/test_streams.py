@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 from datetime import timedelta
 from hashlib import sha256
 from pathlib import Path
@@ -10,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pulseloom.plans import streams
+from pulseloom.plans import streams, streams_sql
 from pulseloom.plans.log_sql import TOPIC_MESSAGES
 from pulseloom.schemas import LOG, TABLES
 from pulseloom.sources.files import Journal
@@ -21,8 +22,18 @@ from pulseloom.streaming.replay import Replay
 from pulseloom.streaming.runner import writer
 from pulseloom.streaming.scoring import LearningClassifier
 from pulseloom.streaming.windows import WINDOWS, WindowAssembler
+from tests import odd_tables
 from tests.odd_tables import CODES, START, messages
-from tests.support import Stop, add_file, arrow_table, assert_same, frame, tuples
+from tests.support import (
+    Data,
+    Stop,
+    add_file,
+    arrow_table,
+    assert_same,
+    frame,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -83,12 +94,32 @@ def test_a_table_is_played_back_once_in_three_batches(spark, tmp_path, files, na
         sourced = writer(rows.select("id", "_metadata.file_path"), f"{tmp_path}/checkpoint", None)
         return sourced.foreachBatch(lambda batch, _: batches.append(tuples(batch))).start()
 
-    Replay(spark, str(table), "id bigint", "id").through(start)
+    Replay(spark, str(table), "id bigint").with_restart(start)
     assert len(batches) == 3
     assert sorted(number for batch in batches for number, _ in batch) == list(range(70))
     assert {str(table) in path for batch in batches for _, path in batch} == {in_place}
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_partition_health",
+        "stream_label_minute_counts",
+        "stream_partition_sessions",
+        "stream_recording_windows",
+    ],
+)
+def test_rows_may_arrive_in_any_order(spark, tmp_path, name):
+    tables, rng = odd_tables.build(), random.Random(2)
+    for table in ("ecg_log", "ecg_samples"):
+        rows = rng.sample(tables[table], len(tables[table]))
+        for file in range(3):
+            add_file(f"{tmp_path}/{table}.parquet", rows[file::3], TABLES[table])
+    in_order = Data(spark, write_tables(tmp_path / "in-order", **tables))
+    expected = in_order.sql(getattr(streams_sql, name.upper()))
+    assert_same(getattr(streams, name)(spark, str(tmp_path)), expected)
+
+
 def test_a_replayed_batch_adds_nothing_to_any_sink(spark, settings, feed):
     sinks, checkpoint = settings.open_sinks(spark, "combined"), settings.checkpoint("combined")
     written = []
