@@ -18,6 +18,8 @@ PASSES = 3
 TIE_TOLERANCE = 1e-9
 BEATS_PER_BUNDLE = 4_096
 
+# A group that must be split anyway gets smaller bundles, which spread more evenly.
+_FINER_SPLIT = 8
 _GROUP = ["record_id", "label"]
 _FIT = "best_shift array<int>, residual array<double>, window_sum array<double>"
 
@@ -97,8 +99,8 @@ def align_beats(
     marks = annotations.select("annotation_id", *_GROUP, "peak_no").dropna().distinct()
     large = materialize(
         marks.groupBy(*_GROUP)
-        .agg(F.ceil(F.count("*") / bundle).alias("bundles"))
-        .where("bundles > 1")
+        .agg(F.expr(f"ceil(count(*) * {_FINER_SPLIT} / {bundle}) AS bundles"))
+        .where(f"bundles > {_FINER_SPLIT}")
     )
     spans = cut_around(finite_samples(samples), marks, "annotation_id", reach)
     bundles = (

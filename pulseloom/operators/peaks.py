@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pulseloom.functions.batches import list_udf
 from pulseloom.functions.dsp import teager_energy
 from pulseloom.operators.joins import join_lookup
-from pulseloom.operators.runs import SMALL_TILE_SAMPLES, pieces
+from pulseloom.operators.runs import TILE_SAMPLES, pieces
 from pulseloom.sources.scratch import materialize
 
 # At 360 Hz, two beats are over 200 ms apart, and a mark within 150 ms belongs to a beat.
@@ -42,7 +42,7 @@ def _local_tops(values: np.ndarray, own: np.ndarray) -> tuple:
     return np.abs(energy[known]).sum(), known.sum(), tops, energy[tops]
 
 
-def detect_peaks(samples: DataFrame, tile: int = SMALL_TILE_SAMPLES) -> DataFrame:
+def detect_peaks(samples: DataFrame, tile: int = TILE_SAMPLES) -> DataFrame:
     """The `sample_no` and `teager` value of each beat.
 
     A peak stands out from its recording, exceeds the 72 positions before it and is not exceeded

@@ -11,18 +11,12 @@ from pulseloom.functions import transforms
 from pulseloom.functions.columns import computed_once
 from pulseloom.functions.dsp import DETAIL_LEVELS, MIN_SAMPLES, RATE_HZ
 from pulseloom.operators.joins import join_lookup
-from pulseloom.operators.runs import (
-    LEAD,
-    SMALL_TILE_SAMPLES,
-    TILE_SAMPLES,
-    pieces,
-    tiles,
-    with_stretch_start,
-)
+from pulseloom.operators.runs import LEAD, TILE_SAMPLES, pieces, tiles, with_stretch_start
 from pulseloom.schemas import SEGMENT_SAMPLES
 
 # The filter's slowest pole has radius 0.9967, so this far from a cut its effect is below 1e-11.
 FILTER_HALO = 8_192
+FILTER_TILE_SAMPLES = 5 * FILTER_HALO
 # A coefficient of level 6 rests on 442 samples; the rest leaves room to align a piece.
 WAVELET_HALO = 1_024
 
@@ -34,9 +28,7 @@ def with_rate(rows: DataFrame, headers: DataFrame, spread_by: str) -> DataFrame:
     return joined.fillna(RATE_HZ, ["rate_hz"])
 
 
-def resampled_rows(
-    samples: DataFrame, headers: DataFrame, tile: int = SMALL_TILE_SAMPLES
-) -> DataFrame:
+def resampled_rows(samples: DataFrame, headers: DataFrame, tile: int = TILE_SAMPLES) -> DataFrame:
     """The stretches as sample rows at 360 Hz, interpolated linearly and never across a gap.
 
     New position k lies at `k * rate_hz / 360`. Integer arithmetic keeps that exact however long
@@ -75,7 +67,7 @@ def consecutive_windows(samples: DataFrame) -> DataFrame:
 
 
 def sliding_windows(
-    samples: DataFrame, step: int = SEGMENT_SAMPLES // 2, tile: int = SMALL_TILE_SAMPLES
+    samples: DataFrame, step: int = SEGMENT_SAMPLES // 2, tile: int = TILE_SAMPLES
 ) -> DataFrame:
     """The `ecg_signal` of every 200 finite samples whose `window_start` is a multiple of `step`."""
     window = F.expr(f"slice(values, int(window_start - start) + 1, {SEGMENT_SAMPLES})")
@@ -89,7 +81,7 @@ def sliding_windows(
     )
 
 
-def teager_rows(samples: DataFrame, tile: int = SMALL_TILE_SAMPLES) -> DataFrame:
+def teager_rows(samples: DataFrame, tile: int = TILE_SAMPLES) -> DataFrame:
     """The `teager` energy of every sample that has both neighbours in its stretch."""
     neighbours = [
         F.expr(f"slice(values, int(first - start) + {shift}, length)").alias(name)
@@ -113,7 +105,7 @@ def _long_pieces(samples: DataFrame, halo: int, tile: int) -> DataFrame:
     return with_stretch_start(pieces(samples, halo, tile).where(f"end - start >= {MIN_SAMPLES}"))
 
 
-def bandpass_rows(samples: DataFrame, tile: int = TILE_SAMPLES) -> DataFrame:
+def bandpass_rows(samples: DataFrame, tile: int = FILTER_TILE_SAMPLES) -> DataFrame:
     """`filtered_mv` for every sample of each stretch of 28 or more, filtered as one signal."""
     own = "slice(filtered, int(own_start - start) + 1, int(own_end - own_start))"
     return (

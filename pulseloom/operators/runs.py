@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pulseloom.functions.batches import in_chunks
@@ -17,8 +17,8 @@ from pulseloom.functions.columns import floor_div, is_finite
 from pulseloom.operators.ordered import with_earlier
 
 LEAD = "lead1_mv"
-TILE_SAMPLES = 65_536
-SMALL_TILE_SAMPLES = 8_192
+# A task gathers up to 128 tiles at once in memory that Spark cannot spill, so they stay small.
+TILE_SAMPLES = 16_384
 
 _TILE = ("record_id", "tile_no")
 _ROWS_AT_ONCE = 200_000
@@ -78,17 +78,24 @@ def _from_position(runs: DataFrame, position: str, leads: Sequence[str]) -> Data
     return runs.withColumns({**shortened, "start": F.expr(f"greatest(start, {position})")})
 
 
+def _tile_up_to(row: int) -> WindowSpec:
+    along = Window.partitionBy(*_TILE).orderBy("given_start", "end")
+    return along.rowsBetween(Window.unboundedPreceding, row)
+
+
 def _tiled_runs(samples: DataFrame, tile: int, overlap: int, leads: Sequence[str]) -> DataFrame:
-    """The runs of each tile, with no position twice, and the `end` of the `previous` run."""
+    """The runs of each tile, with no position twice, and the `end` of the `previous` run.
+
+    They are sorted by `given_start`, where they began before repeated positions were dropped.
+    """
     last_needed = F.expr(f"start + size({leads[0]}) - 1 + {overlap}")
     needed_by = F.sequence(floor_div(F.col("start"), tile), floor_div(last_needed, tile))
     dealt = packed_runs(samples, tile, leads).withColumn("tile_no", F.explode(needed_by))
-    earlier = Window.partitionBy(*_TILE).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     ordered = (
         _from_position(dealt, f"tile_no * {tile} - {overlap}", leads)
         .repartition(*_TILE)
-        .withColumn("end", F.expr(f"start + size({leads[0]})"))
-        .withColumn("previous", F.max("end").over(earlier))
+        .selectExpr("*", "start AS given_start", f"start + size({leads[0]}) AS end")
+        .withColumn("previous", F.max("end").over(_tile_up_to(-1)))
         .where("previous IS NULL OR previous < end")
     )
     return _from_position(ordered, "previous", leads)
@@ -122,8 +129,7 @@ def pieces(samples: DataFrame, halo: int, tile: int = TILE_SAMPLES, bridge: int
     sides unless its stretch ends sooner. Gaps of up to `bridge` positions are filled with nulls
     instead of ending a stretch.
     """
-    along = Window.partitionBy(*_TILE).orderBy("start")
-    opened = F.expr(f"max(if(gap <= {bridge}, NULL, start))").over(along)
+    opened = F.expr(f"max(if(gap <= {bridge}, NULL, start))").over(_tile_up_to(Window.currentRow))
     bridged = f"concat(array_repeat(NULL, int(gap)), {LEAD})"
     return (
         _tiled_runs(finite_samples(samples), tile, 2 * halo, [LEAD])
