@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulseloom.functions.columns import computed_once
 from pulseloom.functions.signal import all_finite
 from pulseloom.operators.joins import join_lookup
 from pulseloom.schemas import FEATURES
@@ -20,13 +21,9 @@ def as_feature_columns(beats: DataFrame) -> DataFrame:
 
 
 def complete(beats: DataFrame) -> DataFrame:
-    """The beats whose features are all finite, with these as the array `vector`.
-
-    A plain filter would be pushed below the array and build it once for each of its tests, so
-    the array comes from a generator that yields it or nothing.
-    """
-    if_finite = F.filter(F.array(feature_vector()), all_finite)
-    return beats.withColumn("vector", F.explode(if_finite)).drop(*FEATURES)
+    """The beats whose features are all finite, with these as the array `vector`."""
+    vectors = beats.withColumn("vector", computed_once(feature_vector())).drop(*FEATURES)
+    return vectors.where(all_finite(F.col("vector")))
 
 
 def with_class(

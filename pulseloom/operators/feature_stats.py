@@ -135,11 +135,13 @@ def class_separation(classed_beats: DataFrame) -> DataFrame:
 
 
 def _medians_and_mads(complete_beats: DataFrame) -> DataFrame:
-    """Per label, the arrays of its features' `medians` and median absolute deviations, `mads`."""
+    """Per label with enough beats, its features' `medians` and median absolute deviations."""
     keys = ["label", "feature_no"]
-    with cached(_tallies(complete_beats)) as tallies:
-        medians = materialize(exact_medians(tallies, keys))
-        distances = join_lookup(tallies, medians, keys, spread_by="task").withColumn(
+    with cached(_tallies(complete_beats.where("label IS NOT NULL"))) as tallies:
+        counts = tallies.groupBy(*keys).agg(F.sum("beats").alias("beats"))
+        common = materialize(counts.where(f"beats >= {OUTLIER_MIN_BEATS}").drop("beats"))
+        medians = materialize(exact_medians(join_lookup(tallies, common, keys, "task"), keys))
+        distances = join_lookup(tallies, medians, keys, "task").withColumn(
             "values", F.expr("transform(values, value -> abs(value - median))")
         )
         with cached(distances):
@@ -154,9 +156,7 @@ def _medians_and_mads(complete_beats: DataFrame) -> DataFrame:
 
 def outliers(complete_beats: DataFrame) -> DataFrame:
     """Beats with a feature that lies over 30 median absolute deviations from its label's median."""
-    counts = complete_beats.groupBy("label").count()
-    common = materialize(counts.where(f"count >= {OUTLIER_MIN_BEATS}").select("label"))
-    usual = _medians_and_mads(join_lookup(complete_beats, common, ["label"], spread_by="beat_id"))
+    usual = _medians_and_mads(complete_beats)
     deviations = "transform(vector, (value, i) -> try_divide(abs(value - medians[i]), mads[i]))"
     return (
         join_lookup(complete_beats, usual, ["label"], spread_by="beat_id")

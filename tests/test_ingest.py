@@ -18,7 +18,7 @@ from pulseloom.plans.log_sql import LINES, LOG_DAY, PROGRESS, TOPIC_MESSAGES, wi
 from pulseloom.schemas import FEATURE_FIELDS, FEATURE_TABLE, FEATURES, LOG
 from pulseloom.sources import log as table_log
 from pulseloom.sources.files import Folder
-from pulseloom.sources.sinks import VersionedTable
+from pulseloom.sources.sinks import AppendOnlyFolder, VersionedTable
 from tests import naive
 from tests.odd_tables import beat, messages, recording
 from tests.support import Stop, add_file, arrow_table, assert_same, frame, tuples
@@ -136,6 +136,23 @@ def test_a_run_stopped_at_every_file_move_in_turn_loses_and_repeats_nothing(
     assert labels_in(job.sinks) == once(*rows)
 
 
+def test_all_sinks_get_the_same_messages_when_cached_rows_are_lost(spark, settings, monkeypatch):
+    """After each write the cache is gone, as with a lost executor, and the log has grown."""
+    append, rows, later = AppendOnlyFolder.append, messages(0, range(9)), count(9)
+
+    def append_then_lose_the_cache(*args):
+        append(*args)
+        spark.catalog.clearCache()
+        add_file(settings.source, messages(0, [next(later)]), LOG)
+
+    add_file(settings.source, rows, LOG)
+    monkeypatch.setattr(AppendOnlyFolder, "append", append_then_lose_the_cache)
+    job = settings.open_job(spark, "combined")
+    job.run()
+    assert labels_in(job.sinks) == once(*rows)
+    assert job.store.positions() == {0: 9}
+
+
 def test_a_backlog_can_be_taken_in_bounded_runs(spark, settings, monkeypatch):
     monkeypatch.setattr(table_log, "MAX_PUSHED_RANGES", 1)
     rows = messages(0, [100, 101, 102, 103, 105, 10**9]) + messages(3, range(4))

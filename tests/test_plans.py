@@ -32,7 +32,9 @@ def final_plan(result):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_a_query_runs_on_empty_tables(spark, empty, name):
-    assert len(tuples(QUERIES[name](spark, empty))) == ROWS_WITHOUT_INPUT.get(name, 0)
+    result = QUERIES[name](spark, empty)
+    assert "NestedLoop" not in plan_of(result) and "Cartesian" not in plan_of(result)
+    assert len(tuples(result)) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 @pytest.mark.parametrize("name", ["segment_features", "signal_bandpass", "wavelet_details"])

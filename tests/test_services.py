@@ -10,7 +10,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from pulseloom import cli
 from pulseloom.schemas import LOG, TABLES
-from pulseloom.session import service_options
+from pulseloom.session import service_options, unless_set
 from pulseloom.settings import Settings, kafka_client
 from pulseloom.sources import kafka
 from tests.odd_tables import CODES, beat, messages, recording
@@ -47,6 +47,13 @@ def test_services_are_configured_only_when_named():
     assert options["spark.sql.catalog.lake.warehouse"] == "s3a://tables"
 
 
+def test_a_session_keeps_its_own_options(spark):
+    theirs, ours = "spark.sql.shuffle.partitions", "spark.sql.streaming.minBatchesToRetain"
+    with unless_set(spark, {theirs: "3", ours: "5"}):
+        assert (spark.conf.get(theirs), spark.conf.get(ours)) == ("8", "5")
+    assert (spark.conf.get(theirs), spark.conf.get(ours, None)) == ("8", None)
+
+
 @pytest.mark.parametrize(
     ("given", "job"),
     [
