@@ -25,11 +25,11 @@ SELECT record_id, floor(sample_no / 200)::BIGINT AS window_no, min(sample_no) AS
 FROM {SAMPLES} GROUP BY ALL"""
 
 RECORDING_TEAGER = f"""
-WITH finite AS (SELECT * FROM {SAMPLES} WHERE isfinite(lead1_mv))
-SELECT x.record_id, x.sample_no, x.lead1_mv * x.lead1_mv - a.lead1_mv * b.lead1_mv AS teager
-FROM finite x
-JOIN finite a ON a.record_id = x.record_id AND a.sample_no = x.sample_no - 1
-JOIN finite b ON b.record_id = x.record_id AND b.sample_no = x.sample_no + 1"""
+SELECT record_id, sample_no,
+    lead1_mv * lead1_mv - lag(lead1_mv) OVER along * lead(lead1_mv) OVER along AS teager
+FROM {SAMPLES} WHERE isfinite(lead1_mv)
+WINDOW along AS (PARTITION BY record_id ORDER BY sample_no)
+QUALIFY lead(sample_no) OVER along - lag(sample_no) OVER along = 2"""
 
 RECORDING_STATS = nine_statistics(
     f"""SELECT * FROM (
