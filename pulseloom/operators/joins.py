@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BROADCAST_BYTES = 32 * 2**20
-ROWS_PER_SALT = 200_000
-MAX_SALTED_KEYS = 2_000
+MIN_ROWS_PER_SALT = 500
+CELLS_PER_PARTITION = 64
 
 
 def _bytes_of(value: Column, kind: T.DataType) -> Column:
@@ -17,6 +17,11 @@ def _bytes_of(value: Column, kind: T.DataType) -> Column:
         return 16 + F.coalesce(F.octet_length(value), F.lit(0))
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
         return 24 + 9 * F.coalesce(F.array_size(value), F.lit(0))
+    if isinstance(kind, T.ArrayType):
+        held = F.aggregate(value, F.lit(0), lambda sum_, x: sum_ + _bytes_of(x, kind.elementType))
+        return 24 + F.coalesce(held, F.lit(0))
+    if isinstance(kind, T.StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(16))
     if isinstance(kind, T.AtomicType):
         return F.lit(16)
     raise TypeError(f"cannot measure a column of type {kind.simpleString()}")
@@ -28,6 +33,42 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= BROADCAST_BYTES
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+class HotKeys:
+    """The number of shares into which each key of `rows` must be split to fit one partition.
+
+    Keys are counted in hash cells, `CELLS_PER_PARTITION` for each shuffle partition. The table of
+    counts therefore has a size that the session fixes, however many keys there are, and every hot
+    key is found. The few cold keys that fall into a hot cell are split along with it.
+    """
+
+    def __init__(self, rows: DataFrame, on: Sequence[str]):
+        partitions = shuffle_partitions(rows)
+        self._cell = F.pmod(F.xxhash64(*on), partitions * CELLS_PER_PARTITION)
+        fair = F.sum("count").over(Window.partitionBy()) / partitions
+        shares = F.ceil(F.col("count") / F.greatest(fair, F.lit(MIN_ROWS_PER_SALT)))
+        counts = rows.groupBy(self._cell.alias("_cell")).count()
+        self._hot = counts.select("_cell", shares.alias("_shares")).where("_shares > 1")
+
+    def _with_shares(self, rows: DataFrame) -> DataFrame:
+        found = rows.withColumn("_cell", self._cell).join(F.broadcast(self._hot), "_cell", "left")
+        return found.withColumn("_shares", F.coalesce("_shares", F.lit(1))).drop("_cell")
+
+    def deal(self, rows: DataFrame, *spread_by: str) -> DataFrame:
+        """Add the key's `_shares` and each row's `_salt`, a hash that a retried task repeats."""
+        salt = F.pmod(F.xxhash64(*spread_by), F.col("_shares"))
+        return self._with_shares(rows).withColumn("_salt", salt)
+
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every `_salt` of its key."""
+        salts = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
+        return self._with_shares(rows).withColumn("_salt", salts).drop("_shares")
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -43,26 +84,12 @@ def join_lookup(
 def join_spread(
     rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """A shuffle join that salts the keys that are hot in `rows`, and only those.
+    """A shuffle join that salts every key that is hot in `rows`.
 
-    A hot key's rows are dealt out by a hash of the column `spread_by`, so a retried task deals
-    them the same way, and its rows in `other` are repeated for each share. Keys beyond the
-    `MAX_SALTED_KEYS` hottest hold a small share each and are joined unsalted. `how` may be any
-    join that does not keep unmatched rows of `other`.
+    A hot key's rows are dealt out by the column `spread_by`, and its rows in `other` are repeated
+    for each share. The keys must have the same types on both sides. `how` may be any join that
+    does not keep unmatched rows of `other`.
     """
-    key = F.xxhash64(*on)
-    hot = (
-        rows.groupBy(key.alias("key"))
-        .count()
-        .where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"))
-        .take(MAX_SALTED_KEYS)
-    )
-    if not hot:
-        return rows.join(other.hint("merge"), list(on), how)
-
-    entries = ", ".join(f"{hashed}L, {-(-count // ROWS_PER_SALT)}L" for hashed, count in hot)
-    shares = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key), F.lit(1))
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), shares))
-    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    hot = HotKeys(rows, on)
+    dealt = hot.deal(rows, spread_by).drop("_shares")
+    return dealt.join(hot.repeat(other).hint("merge"), [*on, "_salt"], how).drop("_salt")

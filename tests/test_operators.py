@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import statistics
 from collections import Counter
 from itertools import batched
@@ -30,11 +31,17 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_is_joined_with_salt(skewed, monkeypatch, how):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 50)
     rows, lookup = skewed
     joined = joins.join_lookup(rows, lookup, ["key"], "id", how)
     assert Counter(tuples(joined)) == Counter(tuples(rows.join(lookup, "key", how)))
-    assert "_salt" in plan_of(joined) and "Broadcast" not in plan_of(joined)
+    assert re.search(r"SortMergeJoin.*_salt", plan_of(joined), re.DOTALL)
+
+
+def test_every_hot_key_is_split_to_fit_a_partition(spark):
+    rows = spark.range(24_000).selectExpr("id", "if(id % 4 = 3, id, id % 4) AS key")
+    shares = joins.HotKeys(rows, ["key"]).deal(rows, "id").groupBy("key", "_salt").count()
+    assert shares.agg(F.max("count")).first()[0] < 1.1 * 24_000 / joins.shuffle_partitions(rows)
 
 
 def test_a_small_lookup_is_broadcast(skewed):

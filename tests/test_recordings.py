@@ -186,7 +186,7 @@ def test_teager_windows_and_peaks_do_not_depend_on_tiles(long):
 
 
 def test_a_family_is_chained_across_many_tiles(long, monkeypatch):
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 30)
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 30)
     expected = expected_families(long)
     assert max(expected["family_size"].to_pylist()) > 50
     assert_same(shape_families(*tables(long), tile=100), expected)
@@ -197,7 +197,7 @@ def test_a_group_in_many_bundles_is_aligned_as_a_whole(long):
 
 
 def test_a_much_marked_position_is_salted_without_changing_its_segments(long, monkeypatch):
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 10)
     assert_same(annotated_segments(*tables(long)), long.sql(f"FROM {SEGMENTS}"))
 
 
