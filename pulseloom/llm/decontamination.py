@@ -6,7 +6,7 @@ of matching windows then has to fill its slots consistently, as a rewritten ques
 chance match does not.
 """
 
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,21 @@ UNITS = [unit.upper() for unit in (*UNIT_SYMBOLS, *UNIT_NOUNS, *(f"{n}s" for n i
 _ITEM = ["item_id", "item_variant", "item_tokens", "width"]
 
 
+@dataclass(frozen=True)
+class Overlap:
+    """How much of an item a document must hold.
+
+    Consistent windows of `window` tokens must cover `min_tokens` of the item's tokens, or
+    `min_share` of them; a shorter item is one window. Items of fewer than `min_item_tokens` tokens
+    are everyday phrases and identify nothing.
+    """
+
+    window: int = 8
+    min_tokens: int = 13
+    min_share: float = 0.8
+    min_item_tokens: int = 5
+
+
 def _template(tokens: Column) -> Column:
     """Each token as its placeholder or else in upper case, which also equates ß with SS."""
 
@@ -79,12 +94,12 @@ def _windows(templates: DataFrame) -> DataFrame:
     )
 
 
-def _benchmark_index(benchmark: DataFrame, window: int, min_item_tokens: int) -> DataFrame:
+def _benchmark_index(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """The items' windows. Each item is also indexed without names, for copies in one case."""
     spellings = F.explode(F.array("text", F.upper("text")))
     items = _templates(keyed(benchmark, "item_id").withColumn("text", spellings))
-    sized = items.where(F.size("tokens") >= min_item_tokens).withColumn(
-        "width", F.least(F.size("tokens"), F.lit(window))
+    sized = items.where(F.size("tokens") >= max(1, overlap.min_item_tokens)).withColumn(
+        "width", F.least(F.size("tokens"), F.lit(overlap.window))
     )
     names = {name: f"item_{name}" for name in (*KEY, "start", "words")}
     return _windows(sized).withColumnsRenamed({**names, "n_tokens": "item_tokens"}).distinct()
@@ -148,33 +163,15 @@ def _coverage(compared: DataFrame) -> DataFrame:
     )
 
 
-def find_contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window: int = 8,
-    min_tokens: int = 13,
-    min_share: float = 0.8,
-    min_item_tokens: int = 5,
-) -> DataFrame:
-    """`docs` with `contaminated`, the sorted `item_ids` found, and `n_reparameterised`.
-
-    `benchmark` has an `item_id` and a `text`. An item is found where consistent windows of `window`
-    tokens cover `min_tokens` of its tokens or `min_share` of them; a shorter item is one window.
-    Case and punctuation do not matter. Any capitalised word may be a name. `n_reparameterised`
-    counts the items that were found only with other numbers, names or units.
-
-    Null and empty texts are clean. Items of fewer than `min_item_tokens` tokens, null and empty
-    ones among them, are everyday phrases and identify nothing. Repeated items count once. Every
-    window of every text is looked up. Null ids, ties, other columns and empty tables: see `rows`.
-    """
-    rows = keyed(docs)
-    index = materialize(_benchmark_index(benchmark, window, max(1, min_item_tokens)))
-    widths = [row.width for row in index.select("width").distinct().collect()] or [window]
+def _leaks(rows: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """The `KEY`, `item_ids` and `n_reparameterised` of each contaminated document."""
+    index = materialize(_benchmark_index(benchmark, overlap))
+    widths = [row.width for row in index.select("width").distinct().collect()] or [overlap.window]
     windows = _windows(_templates(rows).withColumn("width", F.explode(F.lit(widths))))
     matches = join_lookup(windows.select(*KEY, "start", "words", "window"), index, ["window"], "id")
 
-    needed = F.least(F.lit(min_tokens), F.col("item_tokens") * min_share)
-    leaks = (
+    needed = F.least(F.lit(overlap.min_tokens), F.col("item_tokens") * overlap.min_share)
+    return (
         _coverage(_compare_slots(matches))
         .where(F.col("matched") >= needed)
         .groupBy(*KEY)
@@ -183,9 +180,34 @@ def find_contamination(
             F.count_if(F.col("matched_unchanged") < needed).alias("n_reparameterised"),
         )
     )
+
+
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
+) -> DataFrame:
+    """`docs` with `contaminated`, the sorted `item_ids` found, and `n_reparameterised`.
+
+    `benchmark` has an `item_id` and a `text`. Case and punctuation do not matter, and any
+    capitalised word may be a name. `n_reparameterised` counts the items that were found only with
+    other numbers, names or units.
+
+    Null and empty texts are clean, and null and empty items are never found. Repeated items count
+    once. Every window of every text is looked up, however long the text. Null ids, ties, repeated
+    rows, other columns and empty tables: see `rows`.
+    """
     results = {
         "contaminated": F.col("item_ids").isNotNull(),
         "item_ids": F.coalesce("item_ids", F.array()),
         "n_reparameterised": F.coalesce("n_reparameterised", F.lit(0)),
     }
-    return restored(rows.join(leaks, KEY, "left").withColumns(results), docs.columns, list(results))
+    rows = keyed(docs)
+    judged = rows.join(_leaks(rows, benchmark, overlap), KEY, "left").withColumns(results)
+    return restored(judged, docs.columns, list(results))
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
+) -> DataFrame:
+    """The rows of `docs` that `find_contamination` finds clean."""
+    rows = keyed(docs)
+    return restored(rows.join(_leaks(rows, benchmark, overlap), KEY, "left_anti"), docs.columns, [])

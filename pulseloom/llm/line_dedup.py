@@ -105,8 +105,8 @@ def _kept_lines(lines: Column, bitmap: Column) -> Column:
     return F.concat(F.flatten(F.transform(bitmap, up_to_end_of)), tail)
 
 
-def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Rewrite `text` by the result of `keep_bitmaps`, and add `n_lines` and `n_dropped`."""
+def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, counts: bool = True) -> DataFrame:
+    """Rewrite `text` by the result of `keep_bitmaps`; `counts` adds `n_lines` and `n_dropped`."""
     lines, bitmap = F.col("lines"), F.col("bitmap")
     rows = keyed(docs).join(bitmaps, KEY, "left")
     rows = rows.withColumn("lines", computed_once(lines_of("text")))
@@ -119,7 +119,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
         F.size(lines).cast("long").alias("n_lines"),
         (F.size(lines) - F.size("kept")).cast("long").alias("n_dropped"),
     )
-    return restored(rewritten, docs.columns, ["n_lines", "n_dropped"])
+    return restored(rewritten, docs.columns, ["n_lines", "n_dropped"] if counts else [])
 
 
 def dedup_lines(
@@ -136,3 +136,8 @@ def dedup_lines(
     in its length. Null ids, ties, other columns and empty tables: see `rows`.
     """
     return apply_bitmaps(docs, keep_bitmaps(docs, min_docs, min_chars, keep_first))
+
+
+def drop_shared_lines(docs: DataFrame, **options) -> DataFrame:
+    """Like `dedup_lines`, with the same options, but with no columns added."""
+    return apply_bitmaps(docs, keep_bitmaps(docs, **options), counts=False)

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseloom.llm.rows import KEY, column, keyed, restored
+from pulseloom.llm.rows import KEY, keyed, restored
 from pulseloom.llm.text import word_count
 from pulseloom.operators.joins import join_lookup
 from pulseloom.sources.scratch import materialize
@@ -91,25 +91,9 @@ def _cuts(sized: DataFrame, quotas: DataFrame, n_docs: int) -> DataFrame:
     )
 
 
-def mix_sources(
-    docs: DataFrame,
-    weights: Weights,
-    budget_share: float = 1.0,
-    max_epochs: float = 4.0,
-    seed: int = 0,
+def _mixed(
+    docs: DataFrame, weights: Weights, budget_share: float, max_epochs: float, seed: int
 ) -> DataFrame:
-    """`docs` with the number of `repeats` that a mix by `source` takes of each.
-
-    `weights` maps sources to weights (others weigh 0), or is a sequence that is dealt, repeating,
-    to the sources in code-point order. The mix holds `budget_share` times the corpus's words, and
-    no source's target passes `max_epochs` times its own. Also added are the document's `size` in
-    words, its source's `source_size` and `target`, and the words `taken`, repeats counted.
-    Documents are taken whole, so a source misses its target by at most half of one document.
-
-    Null is a source of its own and comes last. A null or empty text has size 0. Repeated rows all
-    count and are taken equally often. The result depends on `seed`, not on order or partitioning.
-    Null ids, ties, other columns and empty tables: see `rows`.
-    """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, budget_share, max_epochs) < 0:
         raise ValueError("give at least one weight, and no negative weight, share or epochs")
@@ -137,14 +121,41 @@ def mix_sources(
 
     once_more = F.coalesce(F.col("draw") <= F.col("last_draw"), F.lit(False))
     repeats = F.col("epochs") + once_more.cast("long")
-    mixed = join_lookup(rows, materialize(plan), ["source"], "draw").withColumns(
+    return join_lookup(rows, materialize(plan), ["source"], "draw").withColumns(
         {"repeats": repeats, "taken": repeats * F.col("size")}
     )
-    return restored(mixed, docs.columns, _RESULTS)
 
 
-def repeat_documents(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each row of `mix_sources` `repeats` times, numbered by `epoch` from 0."""
-    others = [column(name) for name in mixed.columns if name.lower() != "epoch"]
-    epochs = F.when(F.col("repeats") > 0, F.sequence(F.lit(0), F.col("repeats").cast("int") - 1))
-    return mixed.select(*others, F.explode(epochs).alias("epoch"))
+def mix_sources(
+    docs: DataFrame,
+    weights: Weights,
+    budget_share: float = 1.0,
+    max_epochs: float = 4.0,
+    seed: int = 0,
+) -> DataFrame:
+    """`docs` with the number of `repeats` that a mix by `source` takes of each.
+
+    `weights` maps sources to weights (others weigh 0), or is a sequence that is dealt, repeating,
+    to the sources in code-point order. The mix holds `budget_share` times the corpus's words, and
+    no source's target passes `max_epochs` times its own. Also added are the document's `size` in
+    words, its source's `source_size` and `target`, and the words `taken`, repeats counted.
+    Documents are taken whole, so a source misses its target by at most half of one document.
+
+    Null is a source of its own and comes last. A null or empty text has size 0. Repeated rows all
+    count and are taken equally often. The result depends on `seed`, not on order or partitioning.
+    Null ids, ties, other columns and empty tables: see `rows`.
+    """
+    return restored(_mixed(docs, weights, budget_share, max_epochs, seed), docs.columns, _RESULTS)
+
+
+def mix_documents(
+    docs: DataFrame,
+    weights: Weights,
+    budget_share: float = 1.0,
+    max_epochs: float = 4.0,
+    seed: int = 0,
+) -> DataFrame:
+    """The mix itself: each row as often as `mix_sources` repeats it, numbered by `epoch` from 0."""
+    taken = _mixed(docs, weights, budget_share, max_epochs, seed).where("repeats > 0")
+    epochs = F.explode(F.sequence(F.lit(0), F.col("repeats").cast("int") - 1))
+    return restored(taken.withColumn("epoch", epochs), docs.columns, ["epoch"])

@@ -1,17 +1,32 @@
 """Each corpus operator on its whole table, with production parameters, as a report."""
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.llm.decontamination import find_contamination
+from pulseloom.llm.html_extraction import extract_main_text
+from pulseloom.llm.licenses import scan_licenses
 from pulseloom.llm.line_dedup import dedup_lines
 from pulseloom.llm.mixing import mix_sources
+from pulseloom.llm.pii import pseudonymise
+from pulseloom.llm.quality import judge_quality
 from pulseloom.llm.secret_scan import BASE_RULES, scan_secrets
-from pulseloom.llm.tables import read_benchmark, read_documents
+from pulseloom.llm.simhash import near_duplicate_groups
+from pulseloom.llm.suffix_dedup import dedup_substrings
+from pulseloom.llm.tables import read_benchmark, read_documents, read_pages
 from pulseloom.llm.text import or_empty
 from pulseloom.sources.scratch import new_workspace
 
 TRAINING_MIX = {"weights": (3, 1, 2), "budget_share": 1.5, "max_epochs": 2}
+PII_KEY_SETTING = "spark.pulseloom.pii.secret"
+TRIAL_PII_KEY = "public key for trial runs"
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document states, and the notices that state them."""
+    return scan_licenses(read_documents(spark, data_dir)).select("doc_id", "licenses", "notices")
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +36,28 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with pseudonyms for its personal data, under the key in `PII_KEY_SETTING`."""
+    key = spark.conf.get(PII_KEY_SETTING, TRIAL_PII_KEY)
+    if key == TRIAL_PII_KEY:
+        warnings.warn(f"{PII_KEY_SETTING} is unset: anyone can undo these pseudonyms", stacklevel=2)
+    rewritten = pseudonymise(read_documents(spark, data_dir), key.encode())
+    return rewritten.select("doc_id", "text", F.size("pii").cast("long").alias("n_pii"), "pii")
+
+
+def quality_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's surface counts and perplexity, and whether it is good enough to keep."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang")
+    return judge_quality(docs).drop("text", "lang")
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_pages(spark, data_dir)).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, as written or re-parameterised, and which."""
     found = find_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
@@ -47,7 +84,24 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the first document of its group of near-duplicates."""
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
+    return groups.select("doc_id", "fingerprint", "component_id")
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of each document, beside its source's target."""
     mixed = mix_sources(read_documents(spark, data_dir), **TRAINING_MIX)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "repeats")
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps once every passage of 100 bytes that came earlier is gone."""
+    return dedup_substrings(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
