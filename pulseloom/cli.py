@@ -1,6 +1,7 @@
 """Run the jobs and queries from the command line.
 
-Every location can also be given as a variable, such as PULSELOOM_SOURCE for --source.
+Every setting can also be given as a variable, such as PULSELOOM_SOURCE for --source, and for one
+ingest job alone, such as PULSELOOM_RAW_OUTPUT.
 """
 
 import argparse
@@ -18,8 +19,9 @@ from pulseloom.models.store import save_model
 from pulseloom.operators.beats import complete
 from pulseloom.plans import all_queries
 from pulseloom.schemas import JOBS, TABLES
-from pulseloom.session import build_session, service_options
+from pulseloom.session import build_session
 from pulseloom.settings import Settings
+from pulseloom.sources.log import TableLog
 from pulseloom.sources.sinks import VersionedTable
 from pulseloom.sources.tables import (
     read_archive_lines,
@@ -130,13 +132,22 @@ def compact_archive(spark: SparkSession, settings: Settings, args: argparse.Name
 
 
 def compact_features(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
-    """Write the feature table's distinct rows as a Parquet table by day."""
+    """Rewrite the feature table by day without repeated rows, in place or as a copy elsewhere."""
+    if not args.into:
+        settings.open_table(spark).compact()
+        return
     table = VersionedTable(spark, args.into)
     beats = settings.open_table(spark).read().withColumnRenamed("timestamp", "sent_at")
     upkeep.compact_features(beats.withColumn("beat_id", F.monotonically_increasing_id()), table)
     print(table.location())
 
 
+def replay_archive(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Publish the archived records that the log no longer holds to another, in order of sending."""
+    log, lines = settings.open_log(spark), read_archive_lines(spark, settings.location("archive"))
+    upkeep.replay_archive(lines, log.read(log.bounds()), TableLog(spark, args.into, settings.topic))
+
+
 def upsert(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Merge the features of new and corrected segments into the feature table."""
     segments = spark.read.schema(TABLES["ecg_segments"]).parquet(args.segments)
@@ -161,12 +172,9 @@ def _positive(text: str) -> int:
 def _shared_options() -> tuple[argparse.ArgumentParser, argparse.ArgumentParser]:
     """The options of all commands, and those of the streaming ones."""
     places, streaming = (argparse.ArgumentParser(add_help=False) for _ in range(2))
-    group, preset = places.add_argument_group("locations"), Settings(**Settings.in_environment())
+    group = places.add_argument_group("settings")
     for setting in fields(Settings):
-        flag = "--" + setting.name.replace("_", "-")
-        group.add_argument(flag, default=getattr(preset, setting.name), **setting.metadata)
-    group.add_argument("--s3-endpoint", help="the address of an S3-compatible object store")
-    group.add_argument("--warehouse", help="the folder of the Iceberg catalog named in --table")
+        group.add_argument("--" + setting.name.replace("_", "-"), **setting.metadata)
 
     streaming.add_argument("--every", help="such as '1 minute'; without it, stop once caught up")
     streaming.add_argument(
@@ -217,8 +225,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--batch", required=True, help="a name; a Parquet log takes each name only once")
 
     command(build_features, versioned)("data_dir")
-    for rewrite in (backfill, compact_archive, compact_features):
-        command(rewrite, versioned)
+    command(backfill, versioned)
+    command(compact_archive, versioned)
+    command(compact_features)("--into", help="the folder of a copy's versions")
+    command(replay_archive)("--into", required=True, help="the folder of the log to fill")
 
     option = command(upsert)
     option("segments", help="a Parquet table like ecg_segments")
@@ -236,7 +246,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    settings = Settings(**{each.name: getattr(args, each.name) for each in fields(Settings)})
-    catalog = settings.table.partition(".")[0]
-    spark = build_session(service_options(args.s3_endpoint, catalog, args.warehouse))
-    args.run(spark, settings, args)
+    flags = {each.name: value for each in fields(Settings) if (value := getattr(args, each.name))}
+    settings = Settings(**Settings.in_environment(job=getattr(args, "job", None)) | flags)
+    args.run(build_session(settings.session_options()), settings, args)

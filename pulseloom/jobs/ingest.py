@@ -2,11 +2,11 @@
 
 A run has three steps. `plan` fixes and records the offsets to take, `write` appends them to the
 sinks, and `commit` saves progress. A run that stops anywhere is finished by the next one, which
-finds the recorded plan; sinks that already hold the batch ignore it.
+finds the recorded plan; sinks that already hold the batch ignore it. Runs that overlap share one
+plan in the same way.
 """
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,31 +15,39 @@ from pyspark.sql import functions as F
 from pulseloom.functions.transforms import features
 from pulseloom.operators import messages, progress
 from pulseloom.sources.feature_table import FeatureTable
-from pulseloom.sources.log import MessageLog, per_partition
-from pulseloom.sources.progress_store import Batch, ProgressStore
+from pulseloom.sources.log import MessageLog, Offsets, Ranges, per_partition
+from pulseloom.sources.progress_store import Batch, Fault, ProgressStore
 from pulseloom.sources.scratch import cached
 from pulseloom.sources.sinks import AppendOnlyFolder, in_few_files
 
 logger = logging.getLogger(__name__)
 
 
+class LostOffsetsError(RuntimeError):
+    """Saved progress lies outside the log, and the job was not told to go on in that case."""
+
+    def __init__(self, job: str, faults: list[Fault]):
+        super().__init__(f"job {job} would lose messages: {', '.join(map(str, faults))}")
+        self.faults = faults
+
+
 @dataclass(frozen=True)
 class Sinks:
-    """Where messages go: all to the archive, and each to the feature tables or the quarantine."""
+    """Where messages go: all to the archive, and each to the feature table or the quarantine."""
 
     archive: AppendOnlyFolder | None = None
-    tables: Sequence[FeatureTable] = ()
+    table: FeatureTable | None = None
     quarantine: AppendOnlyFolder | None = None
 
     def __post_init__(self) -> None:
-        if bool(self.tables) != bool(self.quarantine) or not (self.archive or self.tables):
-            raise ValueError("give an archive, feature tables with a quarantine, or both")
+        if bool(self.table) != bool(self.quarantine) or not (self.archive or self.table):
+            raise ValueError("give an archive, a feature table with a quarantine, or both")
 
     def append(self, batch: str, log: DataFrame) -> None:
         """Write a batch to every sink; its messages are fetched, decoded and measured once."""
         records = messages.validated(messages.on_all_cores(log))
         records = records.withColumn("timestamp", F.col("sent_at"))
-        if not self.tables:
+        if not self.table:
             self.archive.append(batch, records)
             return
 
@@ -53,36 +61,77 @@ class Sinks:
         with cached(measured if self.archive else measured.drop("ecg_signal")) as held:
             if self.archive:
                 self.archive.append(batch, held)
-            for table in self.tables:
-                table.append(batch, held.where(~rejected).select("*", "features.*"))
+            self.table.append(batch, held.where(~rejected).select("*", "features.*"))
             self.quarantine.append(batch, in_few_files(held.where(rejected)))
 
 
+def _faults(positions: Offsets, held: Ranges) -> list[Fault]:
+    faults = []
+    for partition, (first, end) in sorted(held.items()):
+        saved = positions.get(partition, 0)
+        if saved < first:
+            faults.append(Fault(partition, saved, "expired", first - saved))
+        elif saved > end:
+            faults.append(Fault(partition, saved, "ahead", saved - end))
+    return faults
+
+
 @dataclass(frozen=True)
 class IngestJob:
-    """One consumer of the log, with progress of its own."""
+    """One consumer of the log, with progress of its own.
+
+    Where that progress lies outside the log, the job refuses to run unless it `accepts_losses`;
+    then it stores the faults first, and takes whatever there is from each position on.
+    """
 
     name: str
     log: MessageLog
     sinks: Sinks
     store: ProgressStore
+    accepts_losses: bool = False
 
     def adopt(self, versions: DataFrame) -> None:
         """Start where earlier progress files (`job`, `file_text`) left off, on the first run."""
-        if self.store.is_empty() and not self.store.unfinished():
+        if self.store.is_empty() and not self.store.planned(0):
             saved = progress.positions(versions, self.log.topic, [self.name])
             self.store.advance(dict(per_partition(saved.drop("job"))))
 
     def plan(self, max_offsets: int | None = None) -> Batch | None:
         """The next batch, of at most `max_offsets` per partition, or None if nothing is new."""
-        if unfinished := self.store.unfinished():
-            logger.warning("job %s finishes the stopped batch %s", self.name, unfinished.name)
+        number = self.store.next_number()
+        if unfinished := self.store.planned(number):
+            logger.warning("job %s finishes the open batch %s", self.name, unfinished.name)
             return unfinished
-        ranges = {
-            partition: (start, min(end, start + max_offsets) if max_offsets else end)
-            for partition, (start, end) in self.log.bounds(self.store.positions()).items()
-        }
-        return self.store.begin(ranges) if ranges else None
+        positions = self.store.positions(before=number)
+        held = self._held_around(positions)
+        self._settle(_faults(positions, held))
+        if max_offsets:
+            unread = self.log.bounds(positions).items()
+            ranges = {each: (start, min(end, start + max_offsets)) for each, (start, end) in unread}
+        else:
+            ranges = {
+                each: (max(first, positions.get(each, 0)), end)
+                for each, (first, end) in held.items()
+                if positions.get(each, 0) < end
+            }
+        return self.store.begin(number, ranges) if ranges else None
+
+    def _held_around(self, positions: Offsets) -> Ranges:
+        """Enough of each partition's range to tell whether its position lies inside it.
+
+        Usually the message that was read last is still there, and nothing older is looked at.
+        """
+        last_read = {partition: offset - 1 for partition, offset in positions.items()}
+        held = self.log.bounds(last_read)
+        inside = {p: at for p, at in last_read.items() if p in held and held[p][0] <= positions[p]}
+        return held if inside == last_read else self.log.bounds(inside)
+
+    def _settle(self, faults: list[Fault]) -> None:
+        if faults and not self.accepts_losses:
+            raise LostOffsetsError(self.name, faults)
+        if faults:
+            self.store.record(faults)
+            logger.warning("job %s goes on past faults in %d partitions", self.name, len(faults))
 
     def write(self, batch: Batch) -> None:
         """Append a batch to all sinks."""
@@ -90,7 +139,7 @@ class IngestJob:
 
     def commit(self, batch: Batch) -> None:
         """Save that a batch is done."""
-        self.store.advance(batch.ends)
+        self.store.finish(batch)
         offsets = sum(end - start for start, end in batch.ranges.values())
         logger.info("job %s took %d offsets as batch %s", self.name, offsets, batch.name)
 

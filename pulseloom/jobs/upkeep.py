@@ -1,13 +1,17 @@
 """Jobs that rebuild, correct or compact stored tables. Each can be repeated or stopped safely."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.signal import reject_reason
 from pulseloom.functions.transforms import features
 from pulseloom.operators.beats import as_feature_columns, feature_vector
-from pulseloom.operators.records import decoded_lines, is_blank, merge_copies
+from pulseloom.operators.messages import encoded
+from pulseloom.operators.records import decoded_lines, is_blank, merge_copies, only_archived
 from pulseloom.sources.feature_table import FeatureTable
+from pulseloom.sources.log import TableLog
 from pulseloom.sources.scratch import cached
 from pulseloom.sources.sinks import VersionedTable, in_few_files
 
@@ -41,6 +45,18 @@ def compact_archive(lines: DataFrame, table: VersionedTable, quarantine: Version
         table.replace(merge_copies(records, "line_id", "ecg_signal"), "sent_day")
 
 
+def replay_archive(lines: DataFrame, messages: DataFrame, target: TableLog) -> None:
+    """Write to `target` each archived record that neither it nor `messages` holds, once.
+
+    A record keeps its own `timestamp`, and within a run each partition gets them in that order.
+    """
+    target.create_if_absent()
+    held = messages.select("payload").union(target.scan().select("payload"))
+    missed = only_archived(lines, held).withColumnRenamed("line_id", "message_id")
+    batch = f"replay-{uuid.uuid4().hex}"
+    target.append(batch, encoded(missed, "message_id", "sent_at"), order=["sent_at"])
+
+
 def compact_features(beats: DataFrame, table: VersionedTable) -> None:
     """Replace `table` by the distinct feature rows, by day."""
     merged = merge_copies(beats.withColumn("vector", feature_vector()), "beat_id", "vector")

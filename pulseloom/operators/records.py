@@ -40,6 +40,25 @@ def merge_copies(rows: DataFrame, row_id: str, numbers: str) -> DataFrame:
     )
 
 
+def only_archived(lines: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each distinct record of the archive's `lines` that no message holds, by its first line."""
+    prints = fingerprint(F.col("ecg_signal"))
+    archived = decoded_lines(lines).where(~is_blank())
+    logged = decoded(messages).select("sent_at", "label", *prints)
+    return (
+        archived.select("sent_at", "label", *prints, "line_id", "ecg_signal")
+        .unionByName(logged, allowMissingColumns=True)
+        .groupBy(*_RECORD_KEY)
+        .agg(
+            F.bool_or(F.col("line_id").isNull()).alias("logged"),
+            F.min("line_id").alias("line_id"),
+            F.min_by("ecg_signal", "line_id").alias("ecg_signal"),
+        )
+        .where("NOT logged")
+        .select("line_id", "sent_at", "label", "ecg_signal")
+    )
+
+
 def reconcile(messages: DataFrame, lines: DataFrame) -> DataFrame:
     """The records of `messages` that the archive's `lines` hold less or more often."""
 

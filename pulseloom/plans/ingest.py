@@ -4,6 +4,7 @@ Each returns what it wrote, as read back. `python -m pulseloom` runs the same jo
 locations.
 """
 
+from contextlib import suppress
 from dataclasses import replace
 from functools import reduce
 
@@ -11,17 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.jobs import upkeep
-from pulseloom.jobs.ingest import IngestJob, Sinks
+from pulseloom.jobs.ingest import IngestJob, LostOffsetsError, Sinks
+from pulseloom.jobs.recordings import publish
 from pulseloom.operators import progress
-from pulseloom.operators.messages import on_all_cores
-from pulseloom.plans.workspace import new_settings, new_tables, traced_table
+from pulseloom.operators.messages import decoded, decoded_headers, on_all_cores
+from pulseloom.plans.workspace import live_settings, new_settings, new_tables
 from pulseloom.schemas import JOBS, TOPIC
-from pulseloom.settings import Settings
+from pulseloom.settings import Settings, refuse_shared_sinks
 from pulseloom.sources.feature_table import FeatureTable
-from pulseloom.sources.log import per_partition
-from pulseloom.sources.progress_store import ProgressStore
+from pulseloom.sources.log import TableLog, per_partition
+from pulseloom.sources.progress_store import FAULTS, ProgressStore
+from pulseloom.sources.scratch import materialize, new_workspace
 from pulseloom.sources.sinks import VersionedTable
-from pulseloom.sources.tables import read_table
+from pulseloom.sources.tables import read_table, read_topic
+from pulseloom.streaming.ingest import start_ingest
 
 
 def _resume(job: IngestJob, spark: SparkSession, data_dir: str) -> None:
@@ -45,19 +49,16 @@ def _with_sent_at(stored: DataFrame) -> DataFrame:
     return stored.withColumnRenamed("timestamp", "sent_at")
 
 
-def _sink_counts(sinks: Sinks) -> DataFrame:
-    """Per label, the rows in the archive, the feature table and the quarantine."""
+def _sink_counts(sinks: Sinks, **others: DataFrame) -> DataFrame:
+    """Per label, the rows in any `others` and in the archive, feature table and quarantine."""
     held = {
         "archived_rows": sinks.archive,
-        "feature_rows": sinks.tables[0] if sinks.tables else None,
+        "feature_rows": sinks.table,
         "rejected_rows": sinks.quarantine,
     }
-    tagged = [
-        sink.read().select("label", F.lit(name).alias("sink"))
-        for name, sink in held.items()
-        if sink
-    ]
-    counts = [F.count_if(F.col("sink") == name).alias(name) for name in held]
+    read = others | {name: sink.read() for name, sink in held.items() if sink}
+    tagged = [rows.select("label", F.lit(name).alias("sink")) for name, rows in read.items()]
+    counts = [F.count_if(F.col("sink") == name).alias(name) for name in others | held]
     return reduce(DataFrame.union, tagged).groupBy("label").agg(*counts)
 
 
@@ -67,11 +68,9 @@ def ingest_raw_and_features(spark: SparkSession, data_dir: str) -> DataFrame:
     It archives every new message and appends its features to the table or the message to the
     quarantine. Returns the new feature rows with their places in the log.
     """
-    settings = new_settings(spark, data_dir)
-    job, traced = settings.open_job(spark, "combined"), traced_table(spark, settings)
-    sinks = replace(job.sinks, tables=[*job.sinks.tables, traced])
-    _resume(replace(job, sinks=sinks), spark, data_dir)
-    return _with_sent_at(traced.read())
+    job = new_settings(spark, data_dir).open_job(spark, "combined")
+    _resume(job, spark, data_dir)
+    return _with_sent_at(job.sinks.table.read_traced())
 
 
 def ingest_features_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +102,7 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         partition: (first, (first + end - 1) // 2 + 1)
         for partition, (first, end) in early.log.bounds().items()
     }
-    first_half = early.store.begin(halves)
+    first_half = early.store.begin(0, halves)
     early.write(first_half)
     early.commit(first_half)
     if batch := stopped.plan():
@@ -113,25 +112,81 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sink_counts(idle.sinks)
 
 
+def _taken(sinks: Sinks, name: str) -> DataFrame:
+    """The messages that the feature table and the quarantine now hold, counted by partition."""
+    parts = (sinks.table.read_traced(), sinks.quarantine.read())
+    stored = reduce(DataFrame.union, (part.select("partition_id") for part in parts))
+    return materialize(stored.groupBy("partition_id").agg(F.count("*").alias(name)))
+
+
+def ingest_lost_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill for job `features` with progress outside the log; returns a row per partition.
+
+    A strict run refuses to start if any position has `expired` or lies `ahead` of the log. A
+    tolerant run then stores these faults and takes what there is.
+    """
+    tolerant = new_settings(spark, data_dir).open_job(spark, "features")
+    tolerant.adopt(read_table(spark, data_dir, "offset_files"))
+    saved = tolerant.store.positions()
+    with suppress(LostOffsetsError):
+        replace(tolerant, accepts_losses=False).run()
+    after_strict = _taken(tolerant.sinks, "strict_messages")
+    tolerant.run()
+
+    reached = tolerant.store.positions()
+    offsets = spark.createDataFrame(
+        [(each, saved.get(each, 0), reached.get(each, 0)) for each in tolerant.log.bounds()],
+        "partition_id int, saved_offset bigint, next_offset bigint",
+    )
+    faults = spark.createDataFrame(tolerant.store.latest_faults(), FAULTS).drop("saved_offset")
+    for known in (faults, after_strict, _taken(tolerant.sinks, "all_messages")):
+        offsets = offsets.join(known, "partition_id", "left")
+    return offsets.fillna(0).selectExpr(
+        "partition_id",
+        "saved_offset",
+        "fault",
+        "fault_offsets",
+        "strict_messages",
+        "all_messages - strict_messages AS tolerant_messages",
+        "next_offset",
+    )
+
+
 def ingest_live_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three jobs on the services that `PULSELOOM_*` variables name; count their sinks.
 
-    Without variables the source is `ecg_log` and the sinks are files in a workspace. Jobs `raw`
-    and `features` together do what `combined` does, so they write to a `split` copy of the sinks
-    and the two `setup`s can be compared.
+    Each job uses the sinks and the progress that the command line would give it, and none runs if
+    two share a sink. Without variables they read `ecg_log` into workspaces of their own.
     """
-    settings = replace(new_settings(spark, data_dir), **Settings.in_environment())
-    sinks = {name: f"{settings.location(name)}_split" for name in Settings.SINK_FOLDERS}
-    split = replace(settings, table=f"{settings.table}_split", **sinks)
-    for name in JOBS:
-        _resume((settings if name == "combined" else split).open_job(spark, name), spark, data_dir)
-    counts = [
-        _sink_counts(each.open_sinks(spark, "combined")).select(F.lit(setup).alias("setup"), "*")
-        for setup, each in (("combined", settings), ("split", split))
-    ]
+    settings_of = {job: live_settings(spark, new_settings(spark, data_dir), job) for job in JOBS}
+    refuse_shared_sinks(settings_of)
+    counts = []
+    for name, settings in settings_of.items():
+        job = settings.open_job(spark, name)
+        _resume(job, spark, data_dir)
+        counts.append(_sink_counts(job.sinks).select(F.lit(name).alias("job"), "*"))
     return reduce(DataFrame.union, counts)
 
 
+def live_publish_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the annotated recordings, stream the log through job `combined`, and reconcile.
+
+    The broker and the table are those that `PULSELOOM_*` variables name, or else new ones in a
+    workspace. Returns per label the `logged_messages` between the log's first and end offsets, the
+    rows in each sink, and how many messages are `unaccounted` for by features and rejects.
+    """
+    defaults = replace(new_settings(spark, data_dir), source=new_workspace(spark, "published-log"))
+    settings = live_settings(spark, defaults, "combined")
+    log, sinks = settings.open_log(spark), settings.open_sinks(spark, "combined")
+    recordings = (read_table(spark, data_dir, name) for name in ("ecg_samples", "ecg_annotations"))
+    publish(*recordings, log, "recordings")
+    start_ingest(log.stream(), sinks, settings.checkpoint("combined")).awaitTermination()
+
+    logged = decoded_headers(log.read(log.bounds()))
+    counts = _sink_counts(sinks, logged_messages=logged)
+    return counts.selectExpr("*", "logged_messages - feature_rows - rejected_rows AS unaccounted")
+
+
 def progress_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move every job to the end of the log, and return its stored offsets before and after.
 
@@ -174,6 +229,14 @@ def archive_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def archive_replay_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish what only the archive still holds to a new log, in order of sending; returns it."""
+    target = TableLog(spark, new_workspace(spark, "replayed-log"))
+    messages = on_all_cores(read_topic(spark, data_dir))
+    upkeep.replay_archive(_archive_lines(spark, data_dir), messages, target)
+    return decoded(target.scan()).drop("topic", "logged_at", "payload")
+
+
 def feature_table_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the feature table by day, merging the rows that retried runs appended twice."""
     (table,) = new_tables(spark, "compact", "features")

@@ -15,15 +15,29 @@ SELECT label, count(*) AS archived_rows, count(*) FILTER ({USABLE}) AS feature_r
     count(*) FILTER (NOT {USABLE}) AS rejected_rows
 FROM {TOPIC_MESSAGES} GROUP BY label"""
 
+INGEST_LOST_OFFSETS = f"""
+WITH {PROGRESS},
+partitions AS (
+    SELECT partition_id, position AS saved_offset, min(msg_offset) AS lowest,
+        max(msg_offset) + 1 AS reached, count(*) FILTER (msg_offset >= position) AS unread,
+        greatest(lowest - position, position - reached, 0) AS fault_offsets
+    FROM {with_position("features")} GROUP BY partition_id, position)
+SELECT partition_id, saved_offset,
+    CASE WHEN saved_offset < lowest THEN 'expired' WHEN saved_offset > reached THEN 'ahead' END
+        AS fault,
+    fault_offsets, if(max(fault_offsets) OVER () > 0, 0, unread) AS strict_messages,
+    unread - strict_messages AS tolerant_messages, greatest(saved_offset, reached) AS next_offset
+FROM partitions"""
+
 INGEST_LIVE_SERVICES = f"""
 WITH {PROGRESS}
-SELECT if(job = 'combined', job, 'split') AS setup, label,
+SELECT job, label,
     count(*) FILTER (job != 'features') AS archived_rows,
     count(*) FILTER (job != 'raw' AND {USABLE}) AS feature_rows,
     count(*) FILTER (job != 'raw' AND NOT {USABLE}) AS rejected_rows
 FROM (SELECT *, unnest(['raw', 'features', 'combined']) AS job FROM {TOPIC_MESSAGES})
 LEFT JOIN positions USING (job, partition_id)
-WHERE msg_offset >= coalesce(saved, 0) GROUP BY setup, label"""
+WHERE msg_offset >= coalesce(saved, 0) GROUP BY job, label"""
 
 PROGRESS_ADVANCE = f"""
 WITH {PROGRESS},

@@ -9,7 +9,7 @@ from pulseloom.operators import log_audit, messages, progress, records
 from pulseloom.operators.messages import PLACE, on_all_cores
 from pulseloom.schemas import JOBS, TOPIC
 from pulseloom.sources.scratch import new_workspace
-from pulseloom.sources.sinks import open_quarantine
+from pulseloom.sources.sinks import in_few_files, open_quarantine
 from pulseloom.sources.tables import read_table, read_topic
 
 
@@ -32,7 +32,8 @@ def signal_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = on_all_cores(read_table(spark, data_dir, "ecg_log"))
     quarantine = open_quarantine(spark, new_workspace(spark, "quarantine"))
-    quarantine.append("whole-log", messages.validated(log).where("reason IS NOT NULL"))
+    rejected = messages.validated(log).where("reason IS NOT NULL").drop("ecg_signal")
+    quarantine.append("whole-log", in_few_files(rejected))
     return quarantine.read().select(*PLACE, "reason", "sample_count")
 
 

@@ -4,15 +4,13 @@ The queries return the stored result after the last batch. Unless a result has a
 it covers the topic `ecg-signals` alone.
 """
 
-from dataclasses import replace
-
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseloom.models.novelty import NoveltyModel
 from pulseloom.models.store import save_model
 from pulseloom.operators.beats import complete
-from pulseloom.plans.workspace import new_settings, traced_table
+from pulseloom.plans.workspace import new_settings
 from pulseloom.schemas import LOG
 from pulseloom.sources.scratch import new_workspace
 from pulseloom.sources.tables import of_topic, read_table, table_path
@@ -36,11 +34,9 @@ def _topic_stream(spark: SparkSession, data_dir: str, columns: str = LOG) -> Dat
 def stream_raw_and_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job `combined` as a stream; returns its feature rows with their places in the log."""
     settings = new_settings(spark, data_dir)
-    table = traced_table(spark, settings)
-    sinks = replace(settings.open_sinks(spark, "combined"), tables=[table])
-    checkpoint = settings.checkpoint("combined")
+    sinks, checkpoint = settings.open_sinks(spark, "combined"), settings.checkpoint("combined")
     start_ingest(_topic_stream(spark, data_dir), sinks, checkpoint).awaitTermination()
-    return table.read().withColumnRenamed("timestamp", "sent_at")
+    return sinks.table.read_traced().withColumnRenamed("timestamp", "sent_at")
 
 
 def stream_archive_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,11 @@
 """Fresh locations for what the ready-made queries write, so that no run touches another's."""
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from pulseloom.schemas import TRACED_FEATURE_TABLE
 from pulseloom.settings import Settings
-from pulseloom.sources.feature_table import FeatureTable, ParquetFeatureTable
 from pulseloom.sources.scratch import new_workspace
 from pulseloom.sources.sinks import VersionedTable
 from pulseloom.sources.tables import table_path
@@ -18,13 +17,15 @@ def new_settings(spark: SparkSession, data_dir: str) -> Settings:
         source=table_path(data_dir, "ecg_log"),
         output=new_workspace(spark, "ingest"),
         table=f"ecg_{uuid.uuid4().hex}.features",
+        lost_offsets="record",
     )
 
 
-def traced_table(spark: SparkSession, settings: Settings) -> FeatureTable:
-    """A feature table that also keeps each row's place in the log."""
-    location = f"{settings.output}/traced_features"
-    return ParquetFeatureTable(spark, f"{settings.table}_traced", location, TRACED_FEATURE_TABLE)
+def live_settings(spark: SparkSession, defaults: Settings, job: str) -> Settings:
+    """A job's settings from `PULSELOOM_*` variables or else `defaults`; the session gets them."""
+    settings = replace(defaults, **Settings.in_environment(job=job))
+    settings.configure(spark)
+    return settings
 
 
 def new_tables(spark: SparkSession, purpose: str, *names: str) -> list[VersionedTable]:

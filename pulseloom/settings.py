@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 from pulseloom.jobs.ingest import IngestJob, Sinks
 from pulseloom.schemas import JOBS, TOPIC
-from pulseloom.sources.feature_table import FeatureTable, IcebergFeatureTable, ParquetFeatureTable
+from pulseloom.session import service_options
+from pulseloom.sources.feature_table import FeatureTable, IcebergFeatureTable, open_parquet_table
 from pulseloom.sources.kafka import KafkaLog
 from pulseloom.sources.log import MessageLog, TableLog
 from pulseloom.sources.progress_store import ProgressStore
@@ -17,6 +18,11 @@ from pulseloom.sources.sinks import open_archive, open_quarantine
 PREFIX = "PULSELOOM_"
 KAFKA_PREFIX = f"{PREFIX}KAFKA_"
 KAFKA_SCHEME = "kafka://"
+SINKS_OF = {
+    "raw": ("archive",),
+    "features": ("features", "quarantine"),
+    "combined": ("archive", "features", "quarantine"),
+}
 
 
 def kafka_client(servers: str, environment: Mapping[str, str]) -> dict[str, str]:
@@ -37,8 +43,6 @@ def _setting(meaning: str, default: str | None = None):
 class Settings:
     """Where the jobs read and write. Credentials are never part of it."""
 
-    SINK_FOLDERS = ("archive", "quarantine", "features")
-
     source: str | None = _setting("the log: a Parquet folder, or kafka://host:port[,host:port]")
     topic: str = _setting("the topic to read", TOPIC)
     output: str | None = _setting("the parent of each of the four folders that is not given")
@@ -48,12 +52,34 @@ class Settings:
     features: str | None = _setting("the folder of a Parquet feature table")
     table: str = _setting("the feature table, as [catalog.]namespace.table", "ecg.features")
     table_format: str = _setting("parquet or iceberg", "parquet")
+    warehouse: str | None = _setting("the folder of the Iceberg catalog that the table names")
+    s3_endpoint: str | None = _setting("the address of an S3-compatible object store")
+    lost_offsets: str = _setting("refuse or record progress that lies outside the log", "refuse")
 
     @classmethod
-    def in_environment(cls, environment: Mapping[str, str] = os.environ) -> dict[str, str]:
-        """The settings given as variables: `PULSELOOM_TABLE_FORMAT` sets `table_format`."""
-        variables = {each.name: PREFIX + each.name.upper() for each in fields(cls)}
-        return {name: environment[key] for name, key in variables.items() if key in environment}
+    def in_environment(
+        cls, environment: Mapping[str, str] = os.environ, job: str | None = None
+    ) -> dict[str, str]:
+        """The settings given as variables: `PULSELOOM_TABLE_FORMAT` sets `table_format`.
+
+        For one `job`, a variable like `PULSELOOM_RAW_OUTPUT` goes before `PULSELOOM_OUTPUT`.
+        """
+        prefixes = [PREFIX, f"{PREFIX}{job.upper()}_"] if job else [PREFIX]
+        return {
+            each.name: environment[prefix + each.name.upper()]
+            for prefix in prefixes
+            for each in fields(cls)
+            if prefix + each.name.upper() in environment
+        }
+
+    def session_options(self) -> dict[str, str]:
+        """What a session needs to reach the configured store and catalog."""
+        return service_options(self.s3_endpoint, self.table.partition(".")[0], self.warehouse)
+
+    def configure(self, spark: SparkSession) -> None:
+        """Give `session_options` to a running session, which takes Hadoop's without a prefix."""
+        for name, value in self.session_options().items():
+            spark.conf.set(name.removeprefix("spark.hadoop."), value)
 
     def location(self, name: str) -> str:
         """The folder of the `archive`, `quarantine`, `progress` or `features`."""
@@ -79,7 +105,7 @@ class Settings:
         if self.table_format == "iceberg":
             return IcebergFeatureTable(spark, self.table)
         if self.table_format == "parquet":
-            return ParquetFeatureTable(spark, self.table, self.location("features"))
+            return open_parquet_table(spark, self.table, self.location("features"))
         raise ValueError(f"unknown table format {self.table_format!r}")
 
     def open_sinks(self, spark: SparkSession, job: str) -> Sinks:
@@ -90,9 +116,28 @@ class Settings:
         if job == "raw":
             return Sinks(archive)
         quarantine = open_quarantine(spark, self.location("quarantine"))
-        return Sinks(archive, [self.open_table(spark)], quarantine)
+        return Sinks(archive, self.open_table(spark), quarantine)
 
     def open_job(self, spark: SparkSession, job: str) -> IngestJob:
         """One of the three jobs, ready to run."""
+        if self.lost_offsets not in ("refuse", "record"):
+            raise ValueError(f"lost offsets are refused or recorded, not {self.lost_offsets!r}")
         store = ProgressStore(spark, self.location("progress"), job, self.topic)
-        return IngestJob(job, self.open_log(spark), self.open_sinks(spark, job), store)
+        log, sinks = self.open_log(spark), self.open_sinks(spark, job)
+        return IngestJob(job, log, sinks, store, accepts_losses=self.lost_offsets == "record")
+
+
+def refuse_shared_sinks(settings_of: Mapping[str, Settings]) -> None:
+    """Jobs that run side by side would write every message twice into a sink that they share."""
+    writers = {}
+    for job, settings in settings_of.items():
+        places = [settings.table] if job != "raw" else []
+        for sink in SINKS_OF[job]:
+            if sink != "features" or settings.table_format == "parquet":
+                places.append(settings.location(sink))
+        for place in places:
+            if writers.setdefault(place, job) != job:
+                raise ValueError(
+                    f"jobs {writers[place]} and {job} would both fill {place}; "
+                    f"set {PREFIX}{job.upper()}_OUTPUT and {PREFIX}{job.upper()}_TABLE"
+                )

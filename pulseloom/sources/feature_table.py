@@ -1,47 +1,61 @@
 """The feature table in a catalog, stored as plain Parquet or as Apache Iceberg."""
 
 import json
+import uuid
 from abc import ABC, abstractmethod
+from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from pulseloom.functions.clock import sent_day
 from pulseloom.operators.joins import join_lookup
-from pulseloom.schemas import FEATURE_TABLE
-from pulseloom.sources.files import Folder
+from pulseloom.schemas import FEATURE_TABLE, TRACED_FEATURE_TABLE
+from pulseloom.sources.files import Folder, Journal
 from pulseloom.sources.scratch import materialize
-from pulseloom.sources.sinks import AppendOnlyFolder, VersionedTable
+from pulseloom.sources.sinks import AppendOnlyFolder, FlatFolder, write_files
+
+_STORED = f"{TRACED_FEATURE_TABLE}, sent_day string"
+# A data file lies at <folder>/<generation>/batch=<name>/sent_day=<day>/<file>.
+_GENERATION_OF_FILE = "split_part(_metadata.file_path, '/', -4)"
+_DAY_OF_FILE = "substring_index(split_part(_metadata.file_path, '/', -2), '=', -1)"
 
 
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _described(spark: SparkSession, name: str) -> dict:
+    ((text,),) = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()
+    return json.loads(text)
+
+
+def _as_stored(rows: DataFrame) -> DataFrame:
+    day = F.coalesce(sent_day(F.col("timestamp")).cast("string"), F.lit("none"))
+    return rows.withColumn("sent_day", day).to(StructType.fromDDL(_STORED))
+
+
 class FeatureTable(ABC):
-    """A table named `[catalog.]namespace.table`. One that exists is used as it is."""
+    """A table named `[catalog.]namespace.table`, with `timestamp`, `label` and the 54 features."""
 
-    def __init__(self, spark: SparkSession, name: str, columns: str = FEATURE_TABLE):
+    def __init__(self, spark: SparkSession, name: str):
         parts = name.split(".")
         if len(parts) < 2 or not all(part.isidentifier() for part in parts):
             raise ValueError(f"not a table name of the form [catalog.]namespace.table: {name!r}")
         self.name = name
         self._spark = spark
         self._namespace = name.rpartition(".")[0]
-        self._columns = columns
 
     def read(self) -> DataFrame:
         """All stored rows."""
         self.create_if_absent()
         return self._spark.table(self.name)
 
+    @abstractmethod
     def create_if_absent(self) -> None:
         """Create the namespace and the typed, empty table unless the table exists."""
-        if not self._spark.catalog.tableExists(self.name):
-            self._create()
-
-    @abstractmethod
-    def _create(self) -> None: ...
 
     @abstractmethod
     def append(self, batch: str, rows: DataFrame) -> None:
@@ -51,68 +65,158 @@ class FeatureTable(ABC):
     def upsert(self, rows: DataFrame) -> None:
         """Let each row replace all stored rows with its `timestamp`, in one atomic step."""
 
+    @abstractmethod
+    def compact(self) -> None:
+        """Rewrite the table in few files, without the rows it cannot tell apart, in one step."""
+
+
+@dataclass(frozen=True)
+class _Version:
+    """Which files count: those of `generations`, for a `rewritten` day only from that one on."""
+
+    folder: str = "files"
+    generations: list[str] = field(default_factory=lambda: ["first"])
+    rewritten: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def current(self) -> str:
+        """The folder that new files go to."""
+        return f"{self.folder}/{self.generations[-1]}"
+
+    @property
+    def condition(self) -> str:
+        """A filter on paths, so Spark skips the other files without opening them."""
+        days = ", ".join(f"'{day}', {number}" for day, number in self.rewritten.items())
+        since = f"coalesce(try_element_at(map({days}), {_DAY_OF_FILE}), 0)" if days else "0"
+        generations = ", ".join(map(_literal, self.generations))
+        return f"array_position(array({generations}), {_GENERATION_OF_FILE}) > {since}"
+
 
 class ParquetFeatureTable(FeatureTable):
-    """An external Parquet table, which a fresh catalog finds again from `location`."""
+    """Parquet files divided by sent day, which also keep each row's place in the log.
 
-    def __init__(self, spark: SparkSession, name: str, location: str, columns: str = FEATURE_TABLE):
-        super().__init__(spark, name, columns)
-        self._root = Folder(spark, location)
-        self._versions = VersionedTable(spark, location)
+    An upsert writes the days it touches as a new generation, and one journal entry makes that
+    count. The journal is the only truth. Before every use the catalog is made to follow it: an
+    external table holds the files, and `name` is a view of those that count.
+    """
 
-    def _create(self) -> None:
-        self._root.create("data")
-        data = self._versions.location() or f"{self._root.uri}/data"
-        self._spark.sql(
+    def __init__(self, spark: SparkSession, name: str, location: str):
+        super().__init__(spark, name)
+        self._root = Folder(spark, location)
+        self._journal = Journal(spark, f"{self._root.uri}/_versions")
+        self._declared = None
+
+    def _follow_journal(self) -> tuple[int, _Version]:
+        """The next free number and the newest version, which the catalog then shows."""
+        number = len(self._journal)
+        version = _Version(**json.loads(self._journal.get(number - 1) or "{}"))
+        if version != self._declared:
+            self._declare(version)
+        return number, version
+
+    def _declare(self, version: _Version) -> None:
+        run, root, files = self._spark.sql, self._root.uri, f"{self.name}_{version.folder}"
+        self._root.create(version.folder)
+        run(
             f"CREATE NAMESPACE IF NOT EXISTS {self._namespace} "
-            f"LOCATION {_literal(f'{self._root.uri}/_namespace')}"
+            f"LOCATION {_literal(f'{root}/_namespace')}"
         )
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self._columns}) "
-            f"USING parquet LOCATION {_literal(data)}"
+        run(
+            f"CREATE TABLE IF NOT EXISTS {files} ({TRACED_FEATURE_TABLE}) USING parquet "
+            f"OPTIONS (recursiveFileLookup true) LOCATION {_literal(f'{root}/{version.folder}')}"
+        )
+        run(
+            f"CREATE OR REPLACE VIEW {self.name} AS "
+            f"SELECT * EXCEPT (partition_id, msg_offset) FROM {files} WHERE {version.condition}"
         )
+        self._declared = version
 
-    def _location(self) -> str:
-        """The folder that the catalog names, provided that adding files to it adds rows."""
-        ((text,),) = self._spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()
-        details = json.loads(text)
-        if details.get("provider", "").lower() != "parquet" or details.get("partition_columns"):
-            raise ValueError(f"{self.name} is not an unpartitioned Parquet table")
-        return unquote(details["location"])
+    def _rows(self, version: _Version) -> DataFrame:
+        files = f"{self.name}_{version.folder}"
+        self._spark.catalog.refreshTable(files)
+        return self._spark.table(files).where(version.condition)
+
+    def create_if_absent(self) -> None:
+        self.read_traced()
+
+    def read_traced(self) -> DataFrame:
+        """All rows with their `partition_id` and `msg_offset`; null if they came from elsewhere."""
+        return self._rows(self._follow_journal()[1])
+
+    def append(self, batch: str, rows: DataFrame) -> None:
+        _, version = self._follow_journal()
+        files = AppendOnlyFolder(self._spark, self._root.uri, _STORED, divided_by="sent_day")
+        files.append(batch, _as_stored(rows), version.current)
+        self._spark.catalog.refreshTable(f"{self.name}_{version.folder}")
+
+    def upsert(self, rows: DataFrame) -> None:
+        number, old = self._follow_journal()
+        changes = materialize(_as_stored(rows))
+        days = [day for (day,) in changes.select("sent_day").distinct().collect()]
+        if not days:
+            return
+        touched = self._rows(old).where(F.expr(_DAY_OF_FILE).isin(days))
+        touched = touched.select("*", F.col("_metadata.row_index").alias("place"))
+        kept = join_lookup(touched, changes.select("timestamp"), ["timestamp"], "place", "anti")
+        rewritten = old.rewritten | dict.fromkeys(days, len(old.generations))
+        new = _Version(old.folder, [*old.generations, uuid.uuid4().hex], rewritten)
+        self._commit(number, new, _as_stored(kept).union(changes))
+
+    def compact(self) -> None:
+        number, old = self._follow_journal()
+        new = _Version(f"files_{uuid.uuid4().hex}")
+        self._commit(number, new, _as_stored(self._rows(old).distinct()))
+
+    def _commit(self, number: int, version: _Version, rows: DataFrame) -> None:
+        write_files(rows, f"{self._root.uri}/{version.current}/batch=_", "parquet", "sent_day")
+        self._journal.put(number, json.dumps(asdict(version)))
+        self.create_if_absent()
+
+
+class ForeignParquetTable(FeatureTable):
+    """An unpartitioned Parquet table made elsewhere. It is appended to, and never rewritten."""
+
+    def create_if_absent(self) -> None:
+        self._spark.catalog.refreshTable(self.name)
 
     def append(self, batch: str, rows: DataFrame) -> None:
-        schema, location = self.read().schema, self._location()
-        if version := self._root.child_name(location):
-            files = AppendOnlyFolder(self._spark, self._root.uri, schema, subfolder=version)
-        else:
-            files = AppendOnlyFolder(self._spark, location, schema)
+        details = _described(self._spark, self.name)
+        if details.get("provider", "").lower() != "parquet" or details.get("partition_columns"):
+            raise ValueError(f"{self.name} is not an unpartitioned Parquet table")
+        files = FlatFolder(self._spark, unquote(details["location"]), self.read().schema)
         files.append(batch, rows)
         self._spark.catalog.refreshTable(self.name)
 
     def upsert(self, rows: DataFrame) -> None:
-        stored = self.read()
-        changes = materialize(rows.to(stored.schema))
-        place = F.col("_metadata.row_index").alias("place")
-        kept = join_lookup(
-            stored.select("*", place),
-            changes.select("timestamp"),
-            ["timestamp"],
-            spread_by="place",
-            how="left_anti",
-        )
-        merged = self._versions.replace(kept.drop("place").unionByName(changes))
-        self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(merged.location())}")
-        self._spark.catalog.refreshTable(self.name)
+        raise ValueError(f"{self.name} was made elsewhere; upsert into a copy of it")
+
+    def compact(self) -> None:
+        raise ValueError(f"{self.name} was made elsewhere; compact it into a copy")
+
+
+def open_parquet_table(spark: SparkSession, name: str, location: str) -> FeatureTable:
+    """The table that is kept in `location`, unless the catalog has another of this name."""
+    own = ParquetFeatureTable(spark, name, location)
+    if not spark.catalog.tableExists(name):
+        return own
+    is_own = _GENERATION_OF_FILE in _described(spark, name).get("view_text", "")
+    return own if is_own else ForeignParquetTable(spark, name)
 
 
 class IcebergFeatureTable(FeatureTable):
-    """An Iceberg table; needs the Iceberg runtime and a catalog in the session."""
+    """An Iceberg table divided by sent day; needs the Iceberg runtime and a catalog.
+
+    A batch is known by a property of its snapshot, so snapshots must outlive a stopped run.
+    """
 
     _BATCH_PROPERTY = "pulseloom-batch"
 
-    def _create(self) -> None:
+    def create_if_absent(self) -> None:
         self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace}")
-        self._spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({self._columns}) USING iceberg")
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({FEATURE_TABLE}) "
+            "USING iceberg PARTITIONED BY (truncate(10, timestamp))"
+        )
 
     def append(self, batch: str, rows: DataFrame) -> None:
         schema = self.read().schema
@@ -123,12 +227,15 @@ class IcebergFeatureTable(FeatureTable):
 
     def upsert(self, rows: DataFrame) -> None:
         changes = materialize(rows.to(self.read().schema))
-        # Each change comes twice: with a key, to delete its matches, and without, to be inserted.
-        keys = F.explode(F.array("timestamp", F.lit(None))).alias("replaces")
+        # Each change comes twice: once to delete its matches, and once to be inserted.
+        removes = F.explode(F.lit([True, False])).alias("removes")
         self._spark.sql(
             f"MERGE INTO {self.name} stored USING {{changes}} changes "
-            "ON stored.timestamp = changes.replaces "
+            "ON stored.timestamp = changes.timestamp AND changes.removes "
             "WHEN MATCHED THEN DELETE "
-            "WHEN NOT MATCHED AND changes.replaces IS NULL THEN INSERT *",
-            changes=changes.select("*", keys),
+            "WHEN NOT MATCHED AND NOT changes.removes THEN INSERT *",
+            changes=changes.select("*", removes),
         )
+
+    def compact(self) -> None:
+        self.read().distinct().writeTo(self.name).overwrite(F.lit(True))

@@ -1,9 +1,18 @@
 """Small files and file moves on any store that Hadoop can address: local, HDFS or S3."""
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+PARALLEL_MOVES = 32
+DOCUMENTS_PER_HINT = 16
+
+
+class ConflictError(RuntimeError):
+    """Another run has stored something else in the place that this run was about to take."""
+
 
 class Folder:
     """A folder named by a path or URI. Names are relative to it, and nothing is ever deleted."""
@@ -21,12 +30,6 @@ class Folder:
         """Whether a file or folder is there."""
         return self._store.exists(self._path(name))
 
-    def child_name(self, uri: str) -> str | None:
-        """The name of a fully qualified path that lies directly in this folder; else None."""
-        path = self._new_path(uri)
-        is_child = self._store.makeQualified(self._path("")).equals(path.getParent())
-        return path.getName() if is_child else None
-
     def create(self, name: str = "") -> None:
         """Make a folder unless it is there."""
         self._store.mkdirs(self._path(name))
@@ -47,9 +50,21 @@ class Folder:
         """Rename, unless the target is there already, so that a repeated move is harmless."""
         if self.exists(target):
             return
-        if not self._store.rename(self._path(source), self._path(target)):
+        if not (self._store.rename(self._path(source), self._path(target)) or self.exists(target)):
             raise OSError(f"could not move {source} to {target} in {self.uri}")
 
+    def move_each(self, source: str, target: str) -> None:
+        """Move a folder's data files and divisions into another that exists, many at a time."""
+        self.create(target)
+
+        def move_file(name: str) -> None:
+            self.move(f"{source}/{name}", f"{target}/{name}")
+
+        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+            list(pool.map(move_file, self.names(f"{source}/part-*")))
+        for division in self.names(f"{source}/*=*"):
+            self.move_each(f"{source}/{division}", f"{target}/{division}")
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._store.open(self._path(name))
@@ -58,28 +73,48 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text_once(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all; an existing one stays as it is."""
-        parent = name.rpartition("/")[0]
-        draft = f"{parent}/_draft-{uuid.uuid4().hex}"
-        stream = self._store.create(self._path(draft), False)
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file in place; a stop may leave it damaged."""
+        stream = self._store.create(self._path(name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def write_text_once(self, name: str, text: str) -> str:
+        """Create a small file that appears whole or not at all, unless it exists; read it back."""
+        draft = f"{name.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        self.write_text(draft, text)
         self.move(draft, name)
+        return self.read_text(name)
 
 
 class Journal:
-    """Numbered JSON documents. Each is written once, so a stop never harms an earlier one."""
+    """Numbered JSON documents. Each is written once, so a stop never harms an earlier one.
+
+    Now and then a number is also noted as a hint, from which the newest is found without a listing.
+    """
 
     def __init__(self, spark: SparkSession, uri: str):
         self._folder = Folder(spark, uri)
 
     def __len__(self) -> int:
         """The number that the next document gets; old documents may have been expired."""
-        last = self._folder.last_name("[0-9]*.json")
-        return int(last.removesuffix(".json")) + 1 if last else 0
+        number = self._hint()
+        if number is None:
+            last = self._folder.last_name("[0-9]*.json")
+            return int(last.removesuffix(".json")) + 1 if last else 0
+        while self._folder.exists(self._name(number)):
+            number += 1
+        return number
+
+    def _hint(self) -> int | None:
+        """A recent number that is in use, or None if the hint is missing, damaged or outdated."""
+        try:
+            number = int(self._folder.read_text("_hint")) if self._folder.exists("_hint") else -1
+        except (ValueError, Py4JJavaError):
+            return None
+        return number if number >= 0 and self._folder.exists(self._name(number)) else None
 
     @staticmethod
     def _name(number: int) -> str:
@@ -98,9 +133,17 @@ class Journal:
         """The newest document, or None if there is none."""
         return self.get(len(self) - 1)
 
+    def offer(self, number: int, text: str) -> str:
+        """Store a document unless its number is taken, and return the one that has the number."""
+        stored = self._folder.write_text_once(self._name(number), text)
+        if number and number % DOCUMENTS_PER_HINT == 0:
+            self._folder.write_text("_hint", str(number))
+        return stored
+
     def put(self, number: int, text: str) -> None:
-        """Store a document unless its number is taken."""
-        self._folder.write_text_once(self._name(number), text)
+        """Store a document. Doing so again is harmless; finding another in its place is not."""
+        if self.offer(number, text) != text:
+            raise ConflictError(f"another run has written {self.path(number)}")
 
     def append(self, text: str) -> int:
         """Store a document as the newest and return its number."""

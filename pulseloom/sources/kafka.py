@@ -5,7 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseloom.schemas import TOPIC
+from pulseloom.schemas import LOG, TOPIC
 from pulseloom.sources.log import Offsets, Ranges
 
 CONNECTOR = "kafka"
@@ -20,6 +20,11 @@ _AS_LOG = (
 _BYTES = "org.apache.kafka.common.serialization.ByteArrayDeserializer"
 
 
+def _client_package(spark: SparkSession):
+    """Kafka's Java client, which the connector brings along."""
+    return spark._jvm.org.apache.kafka
+
+
 class KafkaLog:
     """`client` holds Kafka's own settings, such as `bootstrap.servers` and `sasl.jaas.config`."""
 
@@ -39,12 +44,12 @@ class KafkaLog:
 
     def held_offsets(self) -> Ranges:
         """Ask the brokers, since finding the offsets with a scan would fetch every payload."""
-        jvm = self._spark._jvm
+        client = _client_package(self._spark)
         settings = {**self._client, "key.deserializer": _BYTES, "value.deserializer": _BYTES}
-        consumer = jvm.org.apache.kafka.clients.consumer.KafkaConsumer(settings)
+        consumer = client.clients.consumer.KafkaConsumer(settings)
         try:
             partitions = [
-                jvm.org.apache.kafka.common.TopicPartition(self.topic, found.partition())
+                client.common.TopicPartition(self.topic, found.partition())
                 for found in consumer.partitionsFor(self.topic)
             ]
             firsts, ends = consumer.beginningOffsets(partitions), consumer.endOffsets(partitions)
@@ -61,6 +66,8 @@ class KafkaLog:
         def for_topic(value: object) -> str:
             return json.dumps({self.topic: value})
 
+        if not ranges:
+            return self._spark.createDataFrame([], LOG)
         reader = self._spark.read.format(CONNECTOR).options(
             **self._source_options(),
             assign=for_topic(list(ranges)),

@@ -1,5 +1,7 @@
 """One topic of a partitioned, offset-addressed message log, held in Parquet files."""
 
+from collections.abc import Sequence
+from itertools import batched
 from typing import Protocol
 
 import pyarrow as pa
@@ -7,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.operators.joins import join_lookup
-from pulseloom.operators.ordered import with_earlier
+from pulseloom.operators.ordered import with_earlier, with_range_bucket
 from pulseloom.schemas import LOG, TOPIC
 from pulseloom.sources.files import Folder
 from pulseloom.sources.scratch import materialize
 from pulseloom.sources.sinks import AppendOnlyFolder
-from pulseloom.sources.tables import of_topic, stream_files
+from pulseloom.sources.tables import of_topic, read_files, stream_files
 
 # Offsets by partition. Like a broker's own metadata they hold one number per partition.
 Offsets = dict[int, int]
@@ -20,7 +22,8 @@ Offsets = dict[int, int]
 Ranges = dict[int, tuple[int, int]]
 
 MAX_PARTITIONS = 1_000_000
-MAX_PUSHED_RANGES = 256
+# Partitions with similar offsets share one pair of bounds, so the scan's filter stays this short.
+PUSHED_BOUNDS = 128
 
 _LAST_OFFSET = 2**63 - 1
 
@@ -59,6 +62,15 @@ def _any_of(conditions: list[str]) -> str:
     return f"({_any_of(conditions[:half])} OR {_any_of(conditions[half:])})"
 
 
+def _covering(ranges: Ranges) -> str:
+    """A condition that holds for all these ranges, and that Parquet can skip row groups by."""
+    starts, ends = zip(*ranges.values())
+    return (
+        f"partition_id IN ({', '.join(map(str, ranges))}) "
+        f"AND msg_offset >= {min(starts)}L AND msg_offset < {max(ends)}L"
+    )
+
+
 class TableLog:
     """A log stored as a Parquet table; new messages are dealt to `partitions` partitions."""
 
@@ -68,9 +80,13 @@ class TableLog:
         self._uri = uri
         self._partitions = partitions
 
+    def create_if_absent(self) -> None:
+        """Make the log, empty, unless it is there."""
+        Folder(self._spark, self._uri).create()
+
     def scan(self) -> DataFrame:
         """All messages of the topic."""
-        return of_topic(self._spark.read.schema(LOG).parquet(self._uri), self.topic)
+        return of_topic(read_files(self._spark, self._uri, LOG), self.topic)
 
     def bounds(self, positions: Offsets | None = None) -> Ranges:
         unread = {each: (start, _LAST_OFFSET) for each, start in (positions or {}).items()}
@@ -85,17 +101,15 @@ class TableLog:
         return self._within(ranges, keep_others=False)
 
     def _within(self, ranges: Ranges, keep_others: bool) -> DataFrame:
-        """Few ranges become a filter that lets Parquet skip row groups; many are joined."""
-        log = self.scan()
+        """Bounds for groups of partitions reach the scan; a join then applies each one's own."""
         if not ranges:
-            return log.where(F.lit(keep_others))
-        if len(ranges) <= MAX_PUSHED_RANGES:
-            conditions = [
-                f"partition_id = {partition} AND msg_offset >= {start}L AND msg_offset < {end}L"
-                for partition, (start, end) in ranges.items()
-            ]
-            others = f"{keep_others} AND partition_id NOT IN ({', '.join(map(str, ranges))})"
-            return log.where(_any_of([*conditions, others]))
+            return self.scan().where(F.lit(keep_others))
+        group_size = -(-len(ranges) // PUSHED_BOUNDS)
+        groups = batched(sorted(ranges.items(), key=lambda item: item[1]), group_size)
+        others = f"{keep_others} AND partition_id NOT IN ({', '.join(map(str, ranges))})"
+        log = self.scan().where(_any_of([*(_covering(dict(group)) for group in groups), others]))
+        if group_size == 1:
+            return log
         return (
             join_lookup(log, self._as_rows(ranges), ["partition_id"], "msg_offset", "left")
             .where(f"coalesce(msg_offset BETWEEN start_offset AND end_offset - 1, {keep_others})")
@@ -113,21 +127,22 @@ class TableLog:
     def stream(self, **options: str) -> DataFrame:
         return of_topic(stream_files(self._spark, self._uri, LOG, **options), self.topic)
 
-    def append(self, batch: str, messages: DataFrame) -> None:
-        """Continue each partition's offsets without a gap; a repeated batch adds nothing."""
+    def append(self, batch: str, messages: DataFrame, order: Sequence[str] = ()) -> None:
+        """Continue each partition's offsets without a gap; a repeated batch adds nothing.
+
+        Within the batch, offsets rise with the columns `order`, null first.
+        """
         lot = F.xxhash64("message_id")
-        dealt = materialize(
-            messages.select(
-                "message_id",
-                "payload",
-                F.pmod(lot, self._partitions).cast("int").alias("partition_id"),
-                F.shiftright(lot, 52).alias("lot"),
-            )
-        )
+        partition = F.pmod(lot, self._partitions).cast("int").alias("partition_id")
+        dealt = messages.select("message_id", "payload", *order, partition)
+        if order:
+            dealt = with_range_bucket(dealt, "lot", *order, "message_id")
+        else:
+            dealt = materialize(dealt.withColumn("lot", F.shiftright(lot, 52)))
         numbered = with_earlier(
-            dealt, ["partition_id"], ["lot", "message_id"], F.col("lot"), ahead=(F.sum, F.lit(1))
+            dealt, ["partition_id"], [*order, "message_id"], F.col("lot"), ahead=(F.sum, F.lit(1))
         )
-        Folder(self._spark, self._uri).create()
+        self.create_if_absent()
         ends = self._as_rows(self.bounds())
         placed = join_lookup(numbered, ends, ["partition_id"], "message_id", "left").withColumns(
             {

@@ -1,68 +1,105 @@
-"""What one job has read of the log, and what it set out to read."""
+"""What one job has read of the log, what it set out to read, and what it could not."""
 
 import json
 import uuid
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from pulseloom.sources.files import Journal
 from pulseloom.sources.log import Offsets, Ranges
 
+FAULTS = "partition_id int, saved_offset bigint, fault string, fault_offsets bigint"
+
+
+class Fault(NamedTuple):
+    """A position that has `expired` from its partition, or lies `ahead` of its end."""
+
+    partition_id: int
+    saved_offset: int
+    fault: str
+    fault_offsets: int
+
+    def __str__(self) -> str:
+        return f"partition {self.partition_id} is {self.fault} by {self.fault_offsets} offsets"
+
 
 @dataclass(frozen=True)
 class Batch:
-    """The offsets that one run takes. Sinks recognise a repeated batch by its `name`."""
+    """The offsets that lead to version `number` of the progress. Sinks know it by its `name`."""
 
+    number: int
     name: str
     ranges: Ranges
 
-    @property
-    def ends(self) -> Offsets:
-        """The positions that the job has reached after this batch."""
-        return {partition: end for partition, (_, end) in self.ranges.items()}
-
 
 class ProgressStore:
-    """Versions of a job's progress document, each beside the plan of the run that led to it."""
+    """Versions of a job's progress document, each beside the plan of the run that led to it.
+
+    A plan and its version share a number, and each is written once. So runs that overlap follow
+    the same plan, and a run that finishes late cannot take the place of a later one.
+    """
 
     def __init__(self, spark: SparkSession, uri: str, job: str, topic: str):
         self._job = job
         self._topic = topic
         self._saved = Journal(spark, f"{uri}/{job}")
         self._plans = Journal(spark, f"{uri}/{job}/_plans")
+        self._faults = Journal(spark, f"{uri}/{job}-faults")
 
     def is_empty(self) -> bool:
         """Whether the job has never saved progress here."""
         return not self._saved
 
-    def positions(self) -> Offsets:
-        """The next offset to read in each partition; one that is not named starts at 0."""
-        document = json.loads(self._saved.latest() or "{}")
-        return {int(each): offset for each, offset in document.get(self._topic, {}).items()}
+    def next_number(self) -> int:
+        """The number of the version that is saved next."""
+        return len(self._saved)
+
+    def positions(self, before: int | None = None) -> Offsets:
+        """The next offset to read in each partition, now or `before` a version; unnamed ones 0."""
+        text = self._saved.latest() if before is None else self._saved.get(before - 1)
+        offsets = json.loads(text or "{}").get(self._topic, {})
+        return {int(partition): offset for partition, offset in offsets.items()}
+
+    def latest_path(self) -> str:
+        """The file that holds the newest version."""
+        return self._saved.path(len(self._saved) - 1)
 
     def advance(self, reached: Offsets) -> None:
         """Save a new version. No partition moves back, and quiet ones keep their position."""
-        merged = self.positions()
+        self._save(self.next_number(), reached)
+
+    def _save(self, number: int, reached: Offsets) -> None:
+        merged = self.positions(before=number)
         for partition, offset in reached.items():
             merged[partition] = max(offset, merged.get(partition, 0))
-        self._saved.append(json.dumps({self._topic: merged}, sort_keys=True))
+        self._saved.put(number, json.dumps({self._topic: merged}, sort_keys=True))
+
+    def planned(self, number: int) -> Batch | None:
+        """The batch that some run has begun for this version, if any has."""
+        text = self._plans.get(number)
+        return _batch(number, text) if text else None
+
+    def begin(self, number: int, ranges: Ranges) -> Batch:
+        """Record what a run takes, unless another run was first; returns the batch that holds."""
+        plan = {"name": f"{self._job}-{number}-{uuid.uuid4().hex[:12]}", "ranges": ranges}
+        return _batch(number, self._plans.offer(number, json.dumps(plan)))
+
+    def finish(self, batch: Batch) -> None:
+        """Save the version that a batch leads to."""
+        self._save(batch.number, {each: end for each, (_, end) in batch.ranges.items()})
+
+    def latest_faults(self) -> list[Fault]:
+        """The faults that were recorded last."""
+        return [Fault(**fields) for fields in json.loads(self._faults.latest() or "[]")]
+
+    def record(self, faults: list[Fault]) -> None:
+        """Store faults, unless they are just those that were recorded last."""
+        if faults != self.latest_faults():
+            self._faults.append(json.dumps([fault._asdict() for fault in faults]))
 
-    def latest_path(self) -> str:
-        """The file that holds the newest version."""
-        return self._saved.path(len(self._saved) - 1)
 
-    def unfinished(self) -> Batch | None:
-        """The batch of a run that stopped before it saved its progress, if there is one."""
-        text = self._plans.get(len(self._saved))
-        if text is None:
-            return None
-        plan = json.loads(text)
-        return Batch(plan["name"], {int(p): tuple(span) for p, span in plan["ranges"].items()})
-
-    def begin(self, ranges: Ranges) -> Batch:
-        """Record what the next run takes, so that a restart takes exactly the same."""
-        number = len(self._saved)
-        name = f"{self._job}-{number}-{uuid.uuid4().hex[:12]}"
-        self._plans.put(number, json.dumps({"name": name, "ranges": ranges}))
-        return self.unfinished()
+def _batch(number: int, text: str) -> Batch:
+    plan = json.loads(text)
+    return Batch(number, plan["name"], {int(p): tuple(span) for p, span in plan["ranges"].items()})

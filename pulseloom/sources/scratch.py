@@ -32,6 +32,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write rows as Parquet to the shared folder and read them back.
+
+    Loops need this once per turn. A checkpoint keeps Spark's estimate of its size, which every
+    join multiplies, until merely computing the estimate takes minutes. Files have a real size.
+    """
+    uri = new_workspace(rows.sparkSession, purpose)
+    rows.write.parquet(uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(uri)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several writes use them; lost parts are recomputed."""

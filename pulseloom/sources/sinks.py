@@ -1,7 +1,7 @@
 """File sinks that stay right when a job stops midway and is run again.
 
-Both assume one run of a job at a time. Neither deletes anything: what a stopped run or an old
-version leaves behind is invisible to readers and left to the store's retention rules.
+Neither deletes anything: what a stopped run or an old version leaves behind is invisible to
+readers and left to the store's retention rules.
 """
 
 import json
@@ -19,12 +19,19 @@ def in_few_files(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
+def write_files(rows: DataFrame, uri: str, file_format: str, divided_by: str | None) -> None:
+    """Write a new folder, optionally with one folder in it for each value of a column."""
+    # Rebalancing gives small divisions one file each and still splits a very large one.
+    arranged = rows.hint("rebalance", divided_by) if divided_by else rows
+    arranged.write.option("ignoreNullFields", True).save(uri, file_format, partitionBy=divided_by)
+
+
 class AppendOnlyFolder:
-    """A plain folder of data files that takes each named batch exactly once.
+    """A folder of data files that takes each named batch exactly once.
 
     Spark writes a batch below `_batches`, which readers skip. A receipt then names the finished
-    attempt, and its files are moved up. Repeating a batch only finishes that move. With a
-    `subfolder`, the data files lie there, and the receipts outlast a change to another.
+    attempt, and one rename makes it the folder `batch=<name>`, however many files it has.
+    Repeating a batch only finishes that move.
     """
 
     def __init__(
@@ -33,36 +40,53 @@ class AppendOnlyFolder:
         uri: str,
         schema: str | StructType,
         file_format: str = "parquet",
-        subfolder: str = "",
+        divided_by: str | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, uri)
-        self._subfolder = subfolder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._format = file_format
+        self._divided_by = divided_by
 
     def holds(self, batch: str) -> bool:
         """Whether a batch's rows have been written."""
         return self._folder.exists(f"_batches/{batch}.receipt")
 
-    def append(self, batch: str, rows: DataFrame) -> None:
-        """Add rows, matched to the schema by column name, unless this batch is already there."""
-        folder, receipt = self._folder, f"_batches/{batch}.receipt"
-        if not self.holds(batch):
+    def append(self, batch: str, rows: DataFrame, subfolder: str = "") -> None:
+        """Add rows, matched to the schema by column name, unless any subfolder has this batch."""
+        receipt = f"_batches/{batch}.receipt"
+        if self.holds(batch):
+            finished = self._folder.read_text(receipt)
+        else:
             attempt = f"_batches/{batch}.{uuid.uuid4().hex}"
-            writer = rows.to(self._schema).write.option("ignoreNullFields", True)
-            writer.save(f"{folder.uri}/{attempt}", self._format)
-            folder.write_text_once(receipt, attempt)
-        finished = folder.read_text(receipt)
-        for name in folder.names(f"{finished}/part-*"):
-            folder.move(f"{finished}/{name}", f"{self._subfolder}/{name}")
-
-    def read(self) -> DataFrame:
-        """All appended rows."""
-        if not self._folder.exists(self._subfolder):
+            typed, uri = rows.to(self._schema), f"{self._folder.uri}/{attempt}"
+            write_files(typed, uri, self._format, self._divided_by)
+            finished = self._folder.write_text_once(receipt, attempt)
+        if self._folder.exists(finished):
+            self._publish(finished, subfolder, batch)
+
+    def _publish(self, finished: str, subfolder: str, batch: str) -> None:
+        target = f"{subfolder}/batch={batch}"
+        self._folder.create(subfolder)
+        self._folder.move(finished, target)
+        # An object store renames by copying, so a stopped run may have left half the files behind.
+        if self._folder.exists(finished):
+            self._folder.move_each(finished, target)
+
+    def read(self, *subfolders: str) -> DataFrame:
+        """All appended rows, or those of some subfolders."""
+        folder = self._folder
+        paths = [f"{folder.uri}/{name}" for name in subfolders or [""] if folder.exists(name)]
+        if not paths:
             return self._spark.createDataFrame([], self._schema)
-        data = f"{self._folder.uri}/{self._subfolder}"
-        return self._spark.read.load(data, self._format, self._schema)
+        return self._spark.read.load(paths, self._format, self._schema, recursiveFileLookup=True)
+
+
+class FlatFolder(AppendOnlyFolder):
+    """An `AppendOnlyFolder` for readers that see no subfolders: each file is moved on its own."""
+
+    def _publish(self, finished: str, subfolder: str, batch: str) -> None:
+        self._folder.move_each(finished, subfolder)
 
 
 class VersionedTable:
@@ -76,9 +100,7 @@ class VersionedTable:
     def replace(self, rows: DataFrame, divided_by: str | None = None) -> "VersionedTable":
         """Write a new version, optionally with one folder for each value of a column."""
         folder = f"data-{uuid.uuid4().hex}"
-        # Rebalancing gives small divisions one file each and still splits a very large one.
-        arranged = rows.hint("rebalance", divided_by) if divided_by else rows
-        arranged.write.parquet(f"{self._uri}/{folder}", partitionBy=divided_by)
+        write_files(rows, f"{self._uri}/{folder}", "parquet", divided_by)
         self._versions.append(json.dumps({"folder": folder, "schema": rows.schema.jsonValue()}))
         return self
 

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pulseloom.schemas import TABLES, TOPIC
+from pulseloom.sources.files import Folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,15 +28,33 @@ def read_topic(spark: SparkSession, data_dir: str, topic: str = TOPIC) -> DataFr
     return of_topic(read_table(spark, data_dir, "ecg_log"), topic)
 
 
+def _layout_options(spark: SparkSession, uri: str, schema: StructType) -> dict[str, bool]:
+    """Read files at any depth, unless the names of folders hold some of the declared columns."""
+    folder, declared, above = Folder(spark, uri), f"{{{','.join(schema.names)}}}=*", ""
+    while division := folder.last_name(f"{above}*=*"):
+        if folder.last_name(above + declared):
+            return {}
+        above += f"{division}/"
+    return {"recursiveFileLookup": True}
+
+
+def read_files(spark: SparkSession, uri: str, columns: str) -> DataFrame:
+    """The declared columns of a Parquet file, or of a folder of files, batches or divisions."""
+    schema = StructType.fromDDL(columns)
+    reader = spark.read.schema(schema).options(**_layout_options(spark, uri, schema))
+    return reader.parquet(uri).select(schema.names)
+
+
 def stream_files(spark: SparkSession, uri: str, columns: str, **options: str) -> DataFrame:
-    """Parquet files as a stream. By default Spark would skip a file that arrives a week late."""
-    reader = spark.readStream.schema(columns).option("maxFileAge", "36500d")
-    return reader.options(**options).parquet(uri)
+    """`read_files` as a stream. By default Spark would skip a file that arrives a week late."""
+    schema = StructType.fromDDL(columns)
+    reader = spark.readStream.schema(schema).options(**_layout_options(spark, uri, schema))
+    return reader.options(**{"maxFileAge": "36500d", **options}).parquet(uri).select(schema.names)
 
 
 def read_archive_lines(spark: SparkSession, uri: str) -> DataFrame:
     """An archive's files in the form of `archive_lines`, damaged lines included."""
-    return spark.read.text(uri).selectExpr(
+    return spark.read.text(uri, recursiveFileLookup=True).selectExpr(
         "monotonically_increasing_id() AS line_id", "_metadata.file_name", "value AS line_text"
     )
 

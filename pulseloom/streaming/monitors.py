@@ -1,30 +1,26 @@
 """Running results over the message log.
 
-Each is a streaming aggregate, so tasks sum up their own messages before the shuffle and a busy
-partition, label or payload reaches its state as a few rows. None has a watermark, because
+Each `Monitor` is a streaming aggregate, so tasks sum up their own messages before the shuffle and
+a busy partition or label reaches its state as a few rows. Nothing here has a watermark, because
 senders' clocks are years off at times and a watermark would drop real messages.
 """
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulseloom.functions.clock import MINUTE_US, minute_start, sent_instant
+from pulseloom.functions.clock import MINUTE_US, minute_start, sent_instant, utc_day
 from pulseloom.functions.signal import reject_reason
 from pulseloom.operators.messages import decoded, decoded_headers
-from pulseloom.session import unless_set
+from pulseloom.operators.ordered import with_earlier
+from pulseloom.sources.scratch import materialize
 from pulseloom.sources.sinks import AppendOnlyFolder
-from pulseloom.streaming.runner import append_updates, latest
+from pulseloom.streaming.runner import ChangeLog, start_updates
 
-# State that grows with the messages is kept in RocksDB, not on the executors' heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# The copies of one payload are first thinned out in this many shares.
+_SHARES_PER_PAYLOAD = 1_024
 
 
 class Monitor(ABC):
@@ -35,8 +31,7 @@ class Monitor(ABC):
 
     def __init__(self, spark: SparkSession, uri: str):
         self._checkpoint = f"{uri}/checkpoint"
-        columns = f"{self.stored_columns}, batch_no long"
-        self._sink = AppendOnlyFolder(spark, f"{uri}/result", columns)
+        self._changes = ChangeLog(spark, f"{uri}/result", self.stored_columns, self.keys)
 
     @abstractmethod
     def aggregate(self, log: DataFrame) -> DataFrame:
@@ -44,11 +39,11 @@ class Monitor(ABC):
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume; the stored result is brought up to date after each batch."""
-        return append_updates(self.aggregate(log), self._sink, self._checkpoint, every)
+        return start_updates(self.aggregate(log), self._changes.store, self._checkpoint, every)
 
     def result(self) -> DataFrame:
         """The result for all batches so far."""
-        return latest(self._sink.read(), self.keys)
+        return self._changes.read()
 
 
 class PartitionHealth(Monitor):
@@ -95,8 +90,8 @@ class PartitionSessions(Monitor):
     """The spells in which a partition is never silent for more than a minute.
 
     No session ends inside a minute, so the state is one row per partition and minute, however
-    many messages that minute has. Sessions are chained from these rows, 1,440 a day at most, which
-    also lets a late message join two sessions.
+    many messages that minute has. Sessions are chained from these rows day by day, which also
+    lets a late message join two sessions.
     """
 
     keys = ("partition_id", "minute")
@@ -112,46 +107,53 @@ class PartitionSessions(Monitor):
         )
 
     def result(self) -> DataFrame:
-        along = Window.partitionBy("partition_id").orderBy("minute")
-        silence = F.unix_micros("first") - F.unix_micros(F.lag("last").over(along))
+        def with_latest(minutes: DataFrame, name: str, value: Column) -> DataFrame:
+            day, latest = F.unix_date(utc_day(F.col("minute"))), {name: (F.max, value)}
+            return with_earlier(materialize(minutes), ["partition_id"], ["minute"], day, **latest)
+
+        silence = F.unix_micros("first") - F.unix_micros("previous")
         opening = F.when(F.coalesce(silence > MINUTE_US, F.lit(True)), F.col("first"))
-        minutes = super().result().withColumn("opening", opening)
+        minutes = with_latest(super().result(), "previous", F.col("last"))
         return (
-            minutes.withColumn("first_logged_at", F.max("opening").over(along))
-            .groupBy("partition_id", "first_logged_at")
+            with_latest(minutes, "opened", opening)
+            .groupBy("partition_id", F.coalesce(opening, "opened").alias("first_logged_at"))
             .agg(F.max("last").alias("last_logged_at"), F.sum("messages").alias("messages"))
         )
 
 
-class FirstCopies(Monitor):
+class FirstCopies:
     """Each distinct payload once, passed on in the batch where it first appears.
 
-    `dropDuplicates` would send all copies of a payload to one task. Here a payload is new if its
-    first and its latest sighting carry the same batch time.
+    The state holds digests only. Copies are dropped in two steps, first within a share of the log
+    and then across shares, so that a payload which is sent very often does not fill one task.
     """
 
-    keys = ("payload_sha256",)
     stored_columns = (
         "payload_sha256 string, sent_at string, label string, partition_id int, msg_offset long"
     )
 
-    def aggregate(self, log: DataFrame) -> DataFrame:
-        return (
+    def __init__(self, spark: SparkSession, uri: str):
+        self._checkpoint = f"{uri}/checkpoint"
+        self._sink = AppendOnlyFolder(spark, f"{uri}/result", self.stored_columns)
+
+    def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume; payloads that were seen before a restart stay known."""
+        neighbourhood = F.xxhash64("partition_id", F.shiftright("msg_offset", 10))
+        first_copies = (
             decoded_headers(log.where("payload IS NOT NULL"))
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(F.sha2("payload", 256).alias("payload_sha256"))
-            .agg(
-                F.min(F.struct("partition_id", "msg_offset", "sent_at", "label")).alias("copy"),
-                F.min("batch_time").alias("first_seen"),
-                F.max("batch_time").alias("last_seen"),
-            )
-            .where("first_seen = last_seen")
-            .select("payload_sha256", "copy.*")
+            .withColumn("payload_sha256", F.sha2("payload", 256))
+            .withColumn("share", F.pmod(neighbourhood, _SHARES_PER_PAYLOAD))
+            .drop("payload")
+            .dropDuplicates(["payload_sha256", "share"])
+            .dropDuplicates(["payload_sha256"])
         )
+        return start_updates(first_copies, self._store, self._checkpoint, every)
 
-    def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
-        with unless_set(log.sparkSession, STATE_ON_DISK):
-            return super().start(log, every)
+    def _store(self, name: str, number: int, rows: DataFrame) -> bool:
+        is_new = not self._sink.holds(name)
+        self._sink.append(name, rows)
+        return is_new
 
     def result(self) -> DataFrame:
-        return self._sink.read().drop("batch_no")
+        """The payloads so far."""
+        return self._sink.read()

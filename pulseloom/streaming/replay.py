@@ -1,56 +1,64 @@
 """Playing a stored table back as a stream, to catch up on it or to rehearse a streaming job."""
 
 import math
-import re
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulseloom.sources.files import Folder
 from pulseloom.sources.scratch import new_workspace
-from pulseloom.sources.tables import stream_files
+from pulseloom.sources.tables import read_files, stream_files
 
 BATCHES = 3
 
-_VISIBLE = "[!_.]*"
 # Spark's file stream repeats the rows of files whose names look like patterns.
-_PLAIN_FILE = re.compile(r"[\w.-]+\.parquet")
-# The batch before a restart lists its files in a pattern; all others follow after it.
-_MAX_NAMED_FILES = 500
+_PLAIN_NAME = r"^[\w.-]+$"
 
 
 class Replay:
     """All rows of a Parquet table, unchanged, arriving in about `batches` batches.
 
-    A flat folder of enough plainly named files is read where it lies. Any other table is first
-    copied into such a folder, since a batch takes whole files.
+    A folder is read where it lies, divided or not. A batch takes whole files, so only a table of
+    fewer files than batches, or with names that the stream would misread, is first copied.
     """
 
     def __init__(self, spark: SparkSession, uri: str, columns: str, batches: int = BATCHES):
-        files = Folder(spark, uri).names(_VISIBLE)
-        if len(files) < batches or not all(map(_PLAIN_FILE.fullmatch, files)):
-            uri = _split_up(spark.read.schema(columns).parquet(uri), batches)
-            files = Folder(spark, uri).names(_VISIBLE)
+        files = _survey(spark, uri)
+        if files.n_files < batches or not files.plainly_named:
+            uri = _split_up(read_files(spark, uri, columns), batches)
+            files = _survey(spark, uri)
         self._spark = spark
         self._uri = uri
         self._columns = columns
+        self._batches = batches
         self._files = files
-        self._files_per_batch = math.ceil(len(files) / batches)
 
     def whole(self) -> DataFrame:
         """The stream of all rows."""
-        return self._stream(_VISIBLE)
+        return self._in_batches(self._files.n_files, self._batches)
 
     def with_restart(self, start: Callable[[DataFrame], StreamingQuery]) -> None:
-        """Run a job on the first batch, then start it again from its checkpoint for the rest."""
-        first = ",".join(self._files[: min(self._files_per_batch, _MAX_NAMED_FILES)])
-        start(self._stream(f"{{{first}}}")).awaitTermination()
-        start(self.whole()).awaitTermination()
-
-    def _stream(self, pattern: str) -> DataFrame:
-        uri, step = f"{self._uri}/{pattern}", str(self._files_per_batch)
-        return stream_files(self._spark, uri, self._columns, maxFilesPerTrigger=step)
+        """Run a job on the first file, then start it again from its checkpoint for the rest."""
+        start(self._stream(pathGlobFilter=self._files.first_name)).awaitTermination()
+        start(self._in_batches(self._files.n_files - 1, self._batches - 1)).awaitTermination()
+
+    def _in_batches(self, n_files: int, batches: int) -> DataFrame:
+        return self._stream(maxFilesPerTrigger=str(max(math.ceil(n_files / max(batches, 1)), 1)))
+
+    def _stream(self, **options: str) -> DataFrame:
+        return stream_files(self._spark, self._uri, self._columns, **options)
+
+
+def _survey(spark: SparkSession, uri: str) -> Row:
+    """Sum up the names of a table's files in Spark, without fetching them or opening a file."""
+    name = F.substring_index("path", "/", -1)
+    files = spark.read.load(uri, "binaryFile", recursiveFileLookup=True)
+    return files.agg(
+        F.count("*").alias("n_files"),
+        F.min(name).alias("first_name"),
+        F.bool_and(name.rlike(_PLAIN_NAME)).alias("plainly_named"),
+    ).first()
 
 
 def _split_up(rows: DataFrame, batches: int) -> str:

@@ -1,15 +1,25 @@
 """Starting streams so that they resume from a checkpoint and write each batch once."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pulseloom.session import unless_set
 from pulseloom.sources.files import Folder
 from pulseloom.sources.sinks import AppendOnlyFolder
 
+# No stream here may forget its state, so all keep it in RocksDB and not on the executors' heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+BATCHES_PER_SNAPSHOT = 100
+
 
 def writer(rows: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     """Run a batch `every` so often, such as `"1 minute"`; or, with None, until caught up."""
@@ -23,23 +33,54 @@ def batch_name(spark: SparkSession, checkpoint: str, number: int) -> str:
     return f"{stream_id}-{number}"
 
 
-def append_updates(
-    updates: DataFrame, sink: AppendOnlyFolder, checkpoint: str, every: str | None
+def start_updates(
+    updates: DataFrame,
+    store: Callable[[str, int, DataFrame], bool],
+    checkpoint: str,
+    every: str | None,
 ) -> StreamingQuery:
-    """Append the rows that each batch changes in a streaming aggregate, with its `batch_no`."""
+    """Pass the rows that each batch changes in a stateful stream to `store`.
+
+    That gets the batch's name, number and rows, and says whether the batch was new to it.
+    """
 
     def write(changed: DataFrame, number: int) -> None:
-        name = batch_name(changed.sparkSession, checkpoint, number)
-        if sink.holds(name):
+        if not store(batch_name(changed.sparkSession, checkpoint, number), number, changed):
             # Spark saves a batch's state only when its rows are computed.
             changed.write.format("noop").mode("append").save()
-        sink.append(name, changed.withColumn("batch_no", F.lit(number)))
 
-    return writer(updates, checkpoint, every).outputMode("update").foreachBatch(write).start()
+    with unless_set(updates.sparkSession, STATE_ON_DISK):
+        return writer(updates, checkpoint, every).outputMode("update").foreachBatch(write).start()
+
+
+class ChangeLog:
+    """The current row for each key, kept as the changes of recent batches.
+
+    Every `BATCHES_PER_SNAPSHOT`-th batch opens a new span with all current rows, so a reader needs
+    only the newest span, and the one before it in case that is still being opened.
+    """
+
+    def __init__(self, spark: SparkSession, uri: str, columns: str, keys: Sequence[str]):
+        self._folder = Folder(spark, uri)
+        self._sink = AppendOnlyFolder(spark, uri, f"{columns}, batch_no long")
+        self._keys = keys
+
+    def store(self, name: str, number: int, changed: DataFrame) -> bool:
+        """Add a batch's changed rows, and say whether it was new."""
+        is_new, (span, within) = not self._sink.holds(name), divmod(number, BATCHES_PER_SNAPSHOT)
+        rows = changed.withColumn("batch_no", F.lit(number).cast("long"))
+        if span and not within:
+            rows = self._newest(rows.unionByName(self._sink.read(f"span-{span - 1:09d}")))
+        self._sink.append(name, rows, f"span-{span:09d}")
+        return is_new
 
+    def read(self) -> DataFrame:
+        """The current rows."""
+        last = self._folder.last_name("span-*") or "span-0"
+        spans = (f"span-{int(last.removeprefix('span-')) - back:09d}" for back in (0, 1))
+        return self._newest(self._sink.read(*spans)).drop("batch_no")
 
-def latest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The current row for each key, from what `append_updates` has stored."""
-    values = [name for name in changes.columns if name not in (*keys, "batch_no")]
-    newest = F.max_by(F.struct(*values), "batch_no").alias("newest")
-    return changes.groupBy(*keys).agg(newest).select(*keys, "newest.*")
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        values = [name for name in changes.columns if name not in self._keys]
+        newest = F.max_by(F.struct(*values), "batch_no").alias("newest")
+        return changes.groupBy(*self._keys).agg(newest).select(*self._keys, "newest.*")

@@ -91,4 +91,4 @@ class LearningClassifier:
             lessons = classed.where(all_finite(F.col("vector")))
             for name, part in measure_groups(lessons, F.col("beat_class")).items():
                 known[name] = known.get(name, Moments()) + part
-        self._learnt.put(number, to_json(known))
+        self._learnt.offer(number, to_json(known))

@@ -17,7 +17,8 @@ from pulseloom.functions.columns import floor_div
 from pulseloom.functions.signal import null_places
 from pulseloom.operators.runs import LEAD, packed_runs
 from pulseloom.schemas import SEGMENT_SAMPLES
-from pulseloom.streaming.runner import writer
+from pulseloom.session import unless_set
+from pulseloom.streaming.runner import STATE_ON_DISK, writer
 
 WINDOWS = "record_id bigint, window_no bigint, ecg_signal array<double>"
 
@@ -43,10 +44,10 @@ def _assemble(
     page[waiting["slot"]], arrived[waiting["slot"]] = waiting, True
 
     for runs in parts:
-        for slot, values, nulls in zip(runs["slot"], runs[LEAD], runs["nulls"]):
-            span = slice(slot, slot + len(values))
-            page["value"][span], arrived[span] = values, True
-            page["is_null"][span][nulls] = True
+        firsts, sizes = runs["slot"].to_numpy(), runs["size"].to_numpy()
+        slots = np.arange(sizes.sum()) + np.repeat(firsts - (np.cumsum(sizes) - sizes), sizes)
+        page["value"][slots], arrived[slots] = np.concatenate(runs[LEAD].to_numpy()), True
+        page["is_null"][np.concatenate(runs["null_slots"].to_numpy())] = True
 
     windows, filled = (each.reshape(_PAGE_WINDOWS, -1) for each in (page, arrived))
     done = sent | filled.all(axis=1)
@@ -71,6 +72,7 @@ def complete_windows(samples: DataFrame) -> DataFrame:
     signal = """if(size(holes) = 0, values, transform(values, (value, i) -> CASE
         WHEN array_contains(nulls, i) THEN NULL
         WHEN array_contains(holes, i) THEN double('nan') ELSE value END))"""
+    slot = F.col("slot")
     return (
         packed_runs(samples, _PAGE_SAMPLES)
         .select(
@@ -78,8 +80,9 @@ def complete_windows(samples: DataFrame) -> DataFrame:
             floor_div(F.col("start"), _PAGE_SAMPLES).alias("page_no"),
             F.pmod("start", _PAGE_SAMPLES).alias("slot"),
             LEAD,
-            null_places(F.col(LEAD)).alias("nulls"),
+            F.size(LEAD).alias("size"),
         )
+        .withColumn("null_slots", F.transform(null_places(F.col(LEAD)), lambda at: at + slot))
         .groupBy("record_id", "page_no")
         .applyInPandasWithState(_assemble, _ASSEMBLED, _STATE, "append", "NoTimeout")
         .select("record_id", "window_no", F.expr(signal).alias("ecg_signal"))
@@ -96,7 +99,8 @@ class WindowAssembler:
     def start(self, samples: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume; unfinished windows are kept across restarts."""
         windows = writer(complete_windows(samples), f"{self._uri}/checkpoint", every)
-        return windows.start(f"{self._uri}/result", "parquet")
+        with unless_set(self._spark, STATE_ON_DISK):
+            return windows.start(f"{self._uri}/result", "parquet")
 
     def result(self) -> DataFrame:
         """The windows completed so far."""

@@ -1,15 +1,13 @@
 """The Spark session and the folders of tables that the tests share."""
 
-import os
 import uuid
-from pathlib import Path
 
 import pytest
 
 from pulseloom.session import build_session
 from pulseloom.settings import Settings
 from tests import odd_tables
-from tests.support import Data, write_tables
+from tests.support import Data, supplied_folder, write_tables
 
 
 def pytest_addoption(parser):
@@ -49,11 +47,12 @@ def data(request, spark, tmp_path_factory):
     if request.param == "built":
         folder = write_tables(tmp_path_factory.mktemp("built"), **odd_tables.build())
         return Data(spark, folder, supplied=False)
-    return Data(spark, str(Path(os.environ["TEST_DATA_DIR"], request.param)), supplied=True)
+    return Data(spark, supplied_folder(request.param), supplied=True)
 
 
 @pytest.fixture
 def settings(tmp_path):
-    """Empty locations for the ingest jobs."""
+    """Empty locations for ingest jobs that accept logs which do not start at offset 0."""
     table = f"test_{uuid.uuid4().hex}.features"
-    return Settings(source=f"{tmp_path}/log", output=f"{tmp_path}/job output", table=table)
+    output = f"{tmp_path}/job output"
+    return Settings(source=f"{tmp_path}/log", output=output, table=table, lost_offsets="record")

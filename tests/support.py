@@ -1,6 +1,7 @@
 """Writing small tables, running queries on them and comparing results."""
 
 import io
+import os
 import uuid
 from collections.abc import Callable, Sequence
 from contextlib import redirect_stdout
@@ -10,6 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +23,13 @@ class Stop(Exception):
     """Stands for a process that dies at this point."""
 
 
+def supplied_folder(name: str) -> str:
+    """One of the folders of tables in `TEST_DATA_DIR`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 def arrow_table(rows: Sequence[Sequence], columns: str) -> pa.Table:
     """Rows as a table with columns that are declared the way Spark writes them."""
     schema = to_arrow_schema(StructType.fromDDL(columns))

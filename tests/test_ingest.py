@@ -14,13 +14,15 @@ from pyspark.errors import AnalysisException
 from pulseloom.jobs import upkeep
 from pulseloom.jobs.recordings import build_features, publish
 from pulseloom.plans import features, ingest, streams
-from pulseloom.plans.log_sql import LINES, LOG_DAY, PROGRESS, TOPIC_MESSAGES, with_position
+from pulseloom.plans.log_sql import LINES, LOG_DAY, PROGRESS, TOPIC_MESSAGES, USABLE, with_position
+from pulseloom.plans.recordings_sql import SEGMENTS_AROUND_ANNOTATIONS
 from pulseloom.schemas import FEATURE_FIELDS, FEATURE_TABLE, FEATURES, LOG
 from pulseloom.sources import log as table_log
-from pulseloom.sources.files import Folder
+from pulseloom.sources.feature_table import ParquetFeatureTable
+from pulseloom.sources.files import ConflictError, Folder, Journal
 from pulseloom.sources.sinks import AppendOnlyFolder, VersionedTable
 from tests import naive
-from tests.odd_tables import beat, messages, recording
+from tests.odd_tables import beat, messages, payload, recording
 from tests.support import Stop, add_file, arrow_table, assert_same, frame, tuples
 
 STORED = f"sent_at string, label string, {FEATURE_FIELDS}"
@@ -38,7 +40,7 @@ def labels_in(sinks):
     """The labels in the archive, and those in the feature table and the quarantine together."""
     archived, measured, rejected = (
         Counter(label for (label,) in tuples(sink.read().select("label")))
-        for sink in (sinks.archive, sinks.tables[0], sinks.quarantine)
+        for sink in (sinks.archive, sinks.table, sinks.quarantine)
     )
     return archived, measured + rejected
 
@@ -47,9 +49,51 @@ def once(*rows):
     return (Counter(f"{row[1]}/{row[2]}" for row in rows),) * 2
 
 
-def test_ingest_raw_and_features(data):
+def stored_rows(spark, *headers):
+    """Feature rows with these pairs of `timestamp` and `label`."""
+    return frame(spark, [(*header, *[0.5] * 54) for header in headers], FEATURE_TABLE)
+
+
+def content(table):
+    return Counter(tuples(table.read().select("timestamp", "label")))
+
+
+def test_ingest_raw_and_features(data, settings, monkeypatch):
+    known = replace(settings, source=f"{data.folder}/ecg_log.parquet")
+    monkeypatch.setattr(ingest, "new_settings", lambda *_: known)
     expected = arrow_table(pending(data, "combined", f"partition_id, msg_offset, {RECORD}"), PLACED)
     assert_same(data.run(ingest.ingest_raw_and_features), expected, 1e-7)
+    in_catalog = data.spark.table(settings.table).withColumnRenamed("timestamp", "sent_at")
+    assert_same(in_catalog, expected.drop_columns(["partition_id", "msg_offset"]), 1e-7)
+
+
+def test_live_publish_to_table(data):
+    expected = data.rows(
+        f"""SELECT label, count(*), count(*), count_if({USABLE}), count_if(NOT {USABLE}), 0
+            FROM ({SEGMENTS_AROUND_ANNOTATIONS}) GROUP BY label"""
+    )
+    assert Counter(tuples(data.run(ingest.live_publish_to_table))) == Counter(expected)
+
+
+def test_archive_replay_to_log(data):
+    result = data.run(ingest.archive_replay_to_log).sort_by("msg_offset")
+    missed = f"""SELECT {RECORD} FROM {LINES} EXCEPT SELECT {RECORD} FROM {TOPIC_MESSAGES}
+                 EXCEPT SELECT NULL, NULL, NULL"""
+    assert_same(result.drop_columns(["partition_id", "msg_offset"]), data.sql(missed))
+    by_partition = defaultdict(list)
+    for partition, offset, sent_at, *_ in tuples(result):
+        assert offset == len(by_partition[partition])
+        by_partition[partition].append((sent_at is not None, (sent_at or "").encode()))
+    assert all(clocks == sorted(clocks) for clocks in by_partition.values())
+
+
+def test_replaying_the_archive_again_adds_only_what_is_new(spark, tmp_path):
+    target, log = table_log.TableLog(spark, str(tmp_path), partitions=1), frame(spark, [], LOG)
+    for clocks in ("baa", "bac"):
+        lines = [(n, "file", payload(clock, None, None).decode()) for n, clock in enumerate(clocks)]
+        upkeep.replay_archive(frame(spark, lines, "archive_lines"), log, target)
+    replayed = tuples(target.scan().orderBy("msg_offset").select("msg_offset", "payload"))
+    assert [(n, json.loads(sent)["timestamp"]) for n, sent in replayed] == list(enumerate("abc"))
 
 
 def test_ingest_features_only(data):
@@ -153,8 +197,66 @@ def test_all_sinks_get_the_same_messages_when_cached_rows_are_lost(spark, settin
     assert job.store.positions() == {0: 9}
 
 
+def test_runs_that_overlap_take_each_message_once(spark, settings):
+    a, b, c, d = (settings.open_job(spark, "raw") for _ in range(4))
+    add_file(settings.source, messages(0, range(6)), LOG)
+    of_a, of_b = a.plan(), b.plan()
+    a.write(of_a)
+    a.commit(of_a)
+    add_file(settings.source, messages(0, range(6, 12)), LOG)
+    of_c = c.plan()
+    b.write(of_b)
+    b.commit(of_b)
+    c.write(of_c)
+    d.run()
+    c.commit(of_c)
+    assert a.run() is None and a.store.positions() == {0: 12}
+    assert a.sinks.archive.read().count() == 12
+
+
+def test_a_run_cannot_commit_over_progress_that_was_set_meanwhile(spark, settings):
+    add_file(settings.source, messages(0, range(3)), LOG)
+    job = settings.open_job(spark, "raw")
+    batch = job.plan()
+    job.store.advance({0: 1})
+    with pytest.raises(ConflictError):
+        job.commit(batch)
+
+
+def test_a_batch_of_many_files_is_published_by_one_rename(spark, tmp_path, monkeypatch):
+    move, moved = Folder.move, []
+    monkeypatch.setattr(Folder, "move", lambda *args: (moved.append(args[2]), move(*args)))
+    folder = AppendOnlyFolder(spark, str(tmp_path), "id bigint", "json")
+    folder.append("many", spark.range(0, 500, numPartitions=500))
+    assert moved == ["_batches/many.receipt", "/batch=many"]
+    assert len(list(tmp_path.glob("batch=many/part-*"))) == 500
+
+
+def test_a_rename_that_stopped_halfway_is_finished(spark, tmp_path):
+    """On an object store a folder's files are copied one by one."""
+    folder, rows = AppendOnlyFolder(spark, str(tmp_path), "id bigint"), spark.range(0, 4, 1, 4)
+    folder.append("half", rows)
+    attempt = tmp_path / (tmp_path / "_batches/half.receipt").read_text()
+    attempt.mkdir()
+    for file in sorted(tmp_path.glob("batch=half/part-*"))[:2]:
+        file.rename(attempt / file.name)
+    folder.append("half", rows)
+    assert sorted(tuples(folder.read())) == [(0,), (1,), (2,), (3,)]
+
+
+def test_the_newest_document_is_found_without_listing_the_others(spark, tmp_path, monkeypatch):
+    journal = Journal(spark, str(tmp_path))
+    for number in range(19):
+        journal.append(str(number))
+    with monkeypatch.context() as patch:
+        patch.delattr(Folder, "last_name")
+        assert journal.latest() == "18"
+    (tmp_path / "_hint").write_text("1x")
+    assert journal.latest() == "18"
+
+
 def test_a_backlog_can_be_taken_in_bounded_runs(spark, settings, monkeypatch):
-    monkeypatch.setattr(table_log, "MAX_PUSHED_RANGES", 1)
+    monkeypatch.setattr(table_log, "PUSHED_BOUNDS", 1)
     rows = messages(0, [100, 101, 102, 103, 105, 10**9]) + messages(3, range(4))
     add_file(settings.source, rows, LOG)
     job = settings.open_job(spark, "combined")
@@ -178,7 +280,7 @@ def test_the_archive_is_plain_json_lines_without_null_fields(spark, settings):
     rows = [(*row[:4], payload) for row, payload in zip(messages(0, range(3)), payloads)]
     add_file(settings.source, rows, LOG)
     settings.open_job(spark, "raw").run()
-    files = Path(settings.location("archive")).glob("*.json")
+    files = Path(settings.location("archive")).glob("batch=*/*.json")
     lines = sorted(line for file in files for line in file.read_text().splitlines())
     assert lines == ['{"label":"N","ecg_signal":[1.0,"NaN",null]}', "{}", "{}"]
 
@@ -199,15 +301,11 @@ def test_an_upsert_is_atomic_repeatable_and_found_by_a_fresh_catalog(
 ):
     rng, table = random.Random(4), settings.open_table(spark)
     old = [("t1", "old"), ("t1", "old"), ("t2", "kept"), (None, "kept"), ("", "kept")]
-    stored = frame(spark, [(*row, *[0.5] * 54) for row in old], STORED)
-    table.append("old", stored.withColumnRenamed("sent_at", "timestamp"))
+    table.append("old", stored_rows(spark, *old))
     new = [("t1", "outdated"), ("t1", None), ("t3", "new"), ("", "untimed")]
     rows = [(number, *row, beat(rng)) for number, row in enumerate(new)] + [(9, "t2", "short", [1])]
     segments, rejects = frame(spark, rows, "ecg_segments"), VersionedTable(spark, f"{tmp_path}/no")
 
-    def content(of):
-        return Counter(tuples(of.read().select("timestamp", "label")))
-
     move = Folder.move
 
     def stop_in_the_table(folder, *names):
@@ -231,6 +329,41 @@ def test_an_upsert_is_atomic_repeatable_and_found_by_a_fresh_catalog(
     }
 
 
+def test_catalogs_agree_after_a_stop_between_journal_and_catalog(spark, settings, monkeypatch):
+    def stop(*_):
+        raise Stop
+
+    table = settings.open_table(spark)
+    table.append("old", stored_rows(spark, ("t1", "old"), ("t2", "kept")))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(ParquetFeatureTable, "_declare", stop)
+        table.upsert(stored_rows(spark, ("t1", "new")))
+    settings.open_table(spark).append("later", stored_rows(spark, ("t3", "later")))
+    fresh = replace(settings, table=f"{settings.table}_again").open_table(spark)
+    expected = Counter([("t1", "new"), ("t2", "kept"), ("t3", "later")])
+    assert content(table) == content(fresh) == expected
+
+
+def test_a_correction_rewrites_its_day_only_and_ingest_follows_compaction(spark, settings):
+    def files():
+        read = table.read_traced().selectExpr("left(timestamp, 10)", "_metadata.file_path")
+        return set(tuples(read))
+
+    table, days = settings.open_table(spark), ["2025-03-01", "2025-03-02"]
+    for batch in "ab":
+        table.append(batch, stored_rows(spark, *((f"{d}T0{h}", "N") for d in days for h in "12")))
+    before = files()
+    table.upsert(stored_rows(spark, ("2025-03-02T01", "V")))
+    assert {day for day, _ in files() ^ before} == {"2025-03-02"}
+    assert content(table).total() == 7
+
+    table.compact()
+    assert sorted(day for day, _ in files()) == days and content(table).total() == 4
+    add_file(settings.source, messages(0, [1]), LOG)
+    settings.open_job(spark, "features").run()
+    assert spark.table(settings.table).count() == 5
+
+
 def test_a_stopped_run_is_not_repeated_after_an_upsert(spark, settings, tmp_path):
     rows, job = messages(0, range(6)), settings.open_job(spark, "combined")
     add_file(settings.source, rows, LOG)

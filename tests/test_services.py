@@ -1,26 +1,30 @@
-"""Configuration, the command line, and the Kafka adapter against a stand-in for its connector."""
+"""Configuration, the command line, and the Kafka and Iceberg adapters against stand-ins."""
 
 import json
 import random
-from datetime import datetime
+from dataclasses import replace
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from pulseloom import cli
-from pulseloom.schemas import LOG, TABLES
+from pulseloom.jobs.ingest import LostOffsetsError
+from pulseloom.plans import ingest
+from pulseloom.schemas import FEATURE_TABLE, LOG, TABLES
 from pulseloom.session import service_options, unless_set
 from pulseloom.settings import Settings, kafka_client
 from pulseloom.sources import kafka
+from pulseloom.sources.feature_table import IcebergFeatureTable
+from tests import stand_ins
 from tests.odd_tables import CODES, beat, messages, recording
-from tests.support import add_file, tuples, write_tables
+from tests.support import add_file, frame, tuples, write_tables
 
 
 @pytest.fixture
 def run(spark, settings, monkeypatch, capsys):
     """Run a command on the locations of `settings`, and return what it printed."""
-    for name in ("source", "output", "table"):
+    for name in ("source", "output", "table", "lost_offsets"):
         monkeypatch.setenv(f"PULSELOOM_{name.upper()}", getattr(settings, name))
 
     def command(*arguments):
@@ -47,6 +51,19 @@ def test_services_are_configured_only_when_named():
     assert options["spark.sql.catalog.lake.warehouse"] == "s3a://tables"
 
 
+def test_store_and_catalog_are_settings_that_one_job_can_have_of_its_own(spark):
+    environment = {
+        "PULSELOOM_S3_ENDPOINT": "http://store.invalid",
+        "PULSELOOM_TABLE": "lake.ecg.features",
+        "PULSELOOM_WAREHOUSE": "s3a://shared",
+        "PULSELOOM_FEATURES_WAREHOUSE": "s3a://own",
+    }
+    session = spark.newSession()
+    Settings(**Settings.in_environment(environment, "features")).configure(session)
+    assert session.conf.get("spark.sql.catalog.lake.warehouse") == "s3a://own"
+    assert session.conf.get("fs.s3a.endpoint") == "http://store.invalid"
+
+
 def test_a_session_keeps_its_own_options(spark):
     theirs, ours = "spark.sql.shuffle.partitions", "spark.sql.streaming.minBatchesToRetain"
     with unless_set(spark, {theirs: "3", ours: "5"}):
@@ -69,40 +86,83 @@ def test_incomplete_or_wrong_settings_are_refused(spark, given, job):
         Settings(**given).open_job(spark, job)
 
 
-def test_a_job_asks_kafka_for_exactly_its_planned_offsets(spark, tmp_path, monkeypatch):
-    class Reader(DataSourceReader):
-        def __init__(self, options):
-            self.options = options
-
-        def read(self, _):
-            asked = ("assign", "startingOffsets", "endingOffsets")
-            assigned, starts, ends = (json.loads(self.options[name])["beats"] for name in asked)
-            for partition in assigned:
-                for offset in range(starts[str(partition)], ends[str(partition)]):
-                    label = f"{self.options['kafka.bootstrap.servers']}/{partition}/{offset}"
-                    value = json.dumps({"label": label}).encode()
-                    yield None, value, "beats", partition, offset, datetime(2025, 3, 10)
-
-    class StandIn(DataSource):
-        def schema(self):
-            return (
-                "key binary, value binary, topic string, partition int, offset long, "
-                "timestamp timestamp"
-            )
-
-        def reader(self, schema):
-            return Reader(self.options)
-
-    spark.dataSource.register(StandIn)
-    monkeypatch.setattr(kafka, "CONNECTOR", "StandIn")
-    monkeypatch.setattr(kafka.KafkaLog, "held_offsets", lambda _: {0: (0, 4), 1: (7, 9), 2: (3, 5)})
+@pytest.fixture
+def broker(spark, tmp_path_factory, monkeypatch):
+    """Put the stand-ins in Kafka's place; the test fills in the offsets that the brokers hold."""
+    held = {}
+    package = stand_ins.kafka_client_package(held)
+    spark.dataSource.register(stand_ins.kafka_connector(tmp_path_factory.mktemp("topic")))
+    monkeypatch.setattr(kafka, "CONNECTOR", "KafkaStandIn")
+    monkeypatch.setattr(kafka, "_client_package", lambda _: package)
+    yield held
+    assert package.consumer.close.call_count == package.clients.consumer.KafkaConsumer.call_count
+
+
+def test_a_job_asks_kafka_for_exactly_its_planned_offsets(spark, tmp_path, broker):
+    broker.update({0: (0, 4), 1: (7, 9), 2: (3, 5), 3: (0, 2)})
     settings = Settings(source="kafka://broker.invalid:1", topic="beats", output=str(tmp_path))
-    job = settings.open_job(spark, "raw")
-    job.store.advance({0: 3, 1: 2, 2: 5})
+    strict = settings.open_job(spark, "raw")
+    strict.store.advance({0: 3, 1: 2, 2: 5, 3: 6})
+    with pytest.raises(LostOffsetsError, match="1 is expired by 5 .* 3 is ahead by 4"):
+        strict.run()
+    assert strict.sinks.archive.read().isEmpty() and not strict.store.latest_faults()
+
+    job = replace(strict, accepts_losses=True)
     job.run()
     labels = sorted(label for (label,) in tuples(job.sinks.archive.read().select("label")))
     assert labels == [f"broker.invalid:1/{place}" for place in ("0/3", "1/7", "1/8")]
-    assert job.store.positions() == {0: 4, 1: 9, 2: 5}
+    assert job.store.positions() == {0: 4, 1: 9, 2: 5, 3: 6}
+    assert job.store.latest_faults() == [(1, 2, "expired", 5), (3, 6, "ahead", 4)]
+
+
+def test_recordings_go_through_the_broker_into_the_table(spark, tmp_path, broker, monkeypatch):
+    samples, marks = recording(random.Random(8), 1, 5)
+    samples[marks[0][1]] = (1, marks[0][1], None, None)
+    annotations = [(number, record, peak, "N") for number, (record, peak, _) in enumerate(marks)]
+    tables = write_tables(tmp_path, ecg_samples=samples, ecg_annotations=annotations)
+    monkeypatch.setenv("PULSELOOM_SOURCE", "kafka://broker.invalid:1")
+    monkeypatch.setenv("PULSELOOM_TOPIC", "beats")
+    broker[0] = (0, 5)
+    assert tuples(ingest.live_publish_to_table(spark, tables)) == [("N", 5, 5, 4, 1, 0)]
+
+
+def test_live_jobs_move_their_progress_only_with_rows_in_their_own_sinks(
+    spark, settings, tmp_path, monkeypatch, run
+):
+    add_file(settings.source, messages(0, range(3), "N"), LOG)
+    run("ingest", "raw")
+    add_file(settings.source, messages(0, range(3, 6), "N"), LOG)
+    tables = write_tables(tmp_path / "tables")
+    with pytest.raises(ValueError, match="PULSELOOM_COMBINED_OUTPUT"):
+        ingest.ingest_live_services(spark, tables)
+    assert settings.open_job(spark, "raw").store.positions() == {0: 3}
+
+    monkeypatch.setenv("PULSELOOM_COMBINED_OUTPUT", f"{tmp_path}/combined")
+    monkeypatch.setenv("PULSELOOM_COMBINED_TABLE", f"{settings.table}_combined")
+    assert sorted(tuples(ingest.ingest_live_services(spark, tables))) == [
+        ("combined", "N", 6, 4, 2),
+        ("features", "N", 0, 4, 2),
+        ("raw", "N", 6, 0, 0),
+    ]
+    assert spark.table(settings.table).count() == 4
+    assert [json.loads(run("ingest", job))["batch"] for job in ingest.JOBS] == [None] * 3
+
+
+def test_iceberg_gets_valid_statements_and_each_batch_once(spark, monkeypatch):
+    session, write_to = stand_ins.IcebergSession(spark, ["old"]), MagicMock()
+    table = IcebergFeatureTable(session, "lake.ecg.features")
+    rows = frame(spark, [("t1", "N", *[0.5] * 54)], FEATURE_TABLE)
+    monkeypatch.setattr(type(rows), "writeTo", write_to)
+    for batch in ("old", "new"):
+        table.append(batch, rows)
+    write_to.assert_called_once_with("lake.ecg.features")
+    write_to().option.assert_called_once_with("snapshot-property.pulseloom-batch", "new")
+
+    table.upsert(rows)
+    assert "USING iceberg PARTITIONED BY" in session.statements[1]
+    assert session.statements[-1].startswith("MERGE INTO lake.ecg.features")
+    changes = session.arguments["changes"].select("timestamp", "removes")
+    assert sorted(tuples(changes)) == [("t1", False), ("t1", True)]
 
 
 def test_ingest_starts_from_an_adopted_progress_file(settings, tmp_path, run):
@@ -132,6 +192,10 @@ def test_the_commands_work_together(spark, settings, tmp_path, run):
 
     run("upsert", Path(tables, "ecg_segments.parquet"), "--rejects", tmp_path / "rejects")
     assert rows_in(run("compact-features", "--into", tmp_path / "a")) == 7
+    run("compact-features")
+    assert spark.table(settings.table).count() == 7
+    run("replay-archive", "--into", tmp_path / "replayed")
+    assert rows_in(tmp_path / "replayed") == 0
     assert rows_in(run("compact-archive", "--into", tmp_path / "b")) == 6
     assert rows_in(run("backfill", "--into", tmp_path / "c")) == 12
     assert "ecg-signals" in run("monitor", "health", "--into", tmp_path / "d")

@@ -16,7 +16,7 @@ from pulseloom.plans.log_sql import TOPIC_MESSAGES
 from pulseloom.schemas import LOG, TABLES
 from pulseloom.sources.files import Journal
 from pulseloom.sources.sinks import AppendOnlyFolder
-from pulseloom.streaming import monitors
+from pulseloom.streaming import monitors, runner
 from pulseloom.streaming.ingest import start_ingest
 from pulseloom.streaming.replay import Replay
 from pulseloom.streaming.runner import writer
@@ -100,6 +100,21 @@ def test_a_table_is_played_back_once_in_three_batches(spark, tmp_path, files, na
     assert {str(table) in path for batch in batches for _, path in batch} == {in_place}
 
 
+def test_a_divided_table_is_played_back_where_it_lies(spark, tmp_path):
+    table, seen = f"{tmp_path}/table", []
+    spark.range(0, 12, 1, 2).selectExpr("id", "int(id % 3) AS third").write.parquet(
+        table, partitionBy="third"
+    )
+
+    def start(rows):
+        sourced = writer(rows.select("*", "_metadata.file_path"), f"{tmp_path}/checkpoint", None)
+        return sourced.foreachBatch(lambda batch, _: seen.extend(tuples(batch))).start()
+
+    Replay(spark, table, "id bigint, third int").with_restart(start)
+    assert sorted(row[:2] for row in seen) == [(number, number % 3) for number in range(12)]
+    assert all(table in row[2] for row in seen)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -137,7 +152,7 @@ def test_a_replayed_batch_adds_nothing_to_any_sink(spark, settings, feed):
         feed(start, messages(0, range(3, 6)))
     feed(start, messages(0, range(6, 9)))
     assert written == [0, 1, 1, 2]
-    stored = (sinks.archive, sinks.tables[0], sinks.quarantine)
+    stored = (sinks.archive, sinks.table, sinks.quarantine)
     assert [sink.read().count() for sink in stored] == [9, 6, 3]
 
 
@@ -162,13 +177,28 @@ def test_a_stream_on_a_clock_keeps_running(spark, settings):
         query.stop()
 
 
-def test_counts_survive_a_stop_and_late_offsets(spark, tmp_path, feed, feed_and_fail):
+def keeps_state_on_disk(folder):
+    return "RocksDBStateStoreProvider" in Path(folder, "checkpoint/offsets/0").read_text()
+
+
+def test_a_change_log_is_read_from_its_latest_snapshots_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_SNAPSHOT", 2)
+    changes = runner.ChangeLog(spark, str(tmp_path), "key string, n int", ["key"])
+    for number, key in enumerate("abcbd"):
+        changes.store(str(number), number, frame(spark, [(key, number)], "key string, n int"))
+    assert sorted(tuples(changes.read())) == [("a", 0), ("b", 3), ("c", 2), ("d", 4)]
+    assert not any("span-000000000" in file for file in changes.read().inputFiles())
+
+
+def test_counts_survive_a_stop_and_late_offsets(spark, tmp_path, feed, feed_and_fail, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_SNAPSHOT", 1)
     health = monitors.PartitionHealth(spark, f"{tmp_path}/health")
     feed(health.start, messages(0, [30, 31]))
     assert tuples(health.result()) == [("ecg-signals", 0, 2, 32, 0, 1, 0, 1)]
     feed_and_fail(health.start, messages(0, [4]), AppendOnlyFolder, "append")
     feed(health.start, messages(0, [5]))
     assert tuples(health.result()) == [("ecg-signals", 0, 4, 32, 0, 1, 0, 3)]
+    assert keeps_state_on_disk(tmp_path / "health")
 
 
 def test_a_payload_is_passed_on_in_its_first_batch_only(spark, tmp_path, feed, feed_and_fail):
@@ -184,6 +214,7 @@ def test_a_payload_is_passed_on_in_its_first_batch_only(spark, tmp_path, feed, f
     feed_and_fail(first.start, carrying(10, b"a", b"b"), AppendOnlyFolder, "append")
     feed(first.start, carrying(0, b"b", b"", b"c", b"a"))
     assert passed_on() == [2, 11, 20, 22]
+    assert keeps_state_on_disk(tmp_path / "first")
 
 
 def test_a_late_message_joins_two_sessions(spark, tmp_path, feed):
@@ -208,12 +239,13 @@ def test_a_window_is_sent_once_when_its_last_sample_arrives(spark, tmp_path, fee
     feed(assembler.start, rows[::-1], columns)
     both = [(1, -1, values[:200]), (1, 0, values[200:])]
     assert_same(assembler.result(), arrow_table(both, WINDOWS))
+    assert keeps_state_on_disk(tmp_path / "windows")
 
 
 def test_a_replayed_batch_is_not_learnt_twice(spark, tmp_path, feed, feed_and_fail):
     learner = LearningClassifier(spark, f"{tmp_path}/learner", frame(spark, CODES, "label_codes"))
     lessons = messages(0, range(30), label="N") + messages(1, range(30), label="V")
-    feed_and_fail(learner.start, lessons, Journal, "put")
+    feed_and_fail(learner.start, lessons, Journal, "offer")
     feed(learner.start, messages(2, [1], label="V"))
     newest = learner.result().where("batch_no = 1").select("trained_on", "predicted_class")
     assert tuples(newest) == [(40, "ventricular")]
