@@ -31,6 +31,13 @@ DETAIL_LEVELS = (2, 3, 4, 5, 6)
 
 TEAGER_MIN_SAMPLES = 100
 
+# The low-pass before a faster recording is brought to RATE_HZ: it passes 120 Hz and stops 180 Hz.
+# It reaches this many seconds to either side, but no more than this many samples.
+LOW_PASS_HZ = 150
+LOW_PASS_SECONDS = 1 / 24
+LOW_PASS_REACH = 512
+_KAISER_BETA = 7.0
+
 _BLOCK = 32
 
 
@@ -91,6 +98,17 @@ def zero_phase_bandpass(signals: np.ndarray) -> np.ndarray:
     return backward[:, ::-1][:, edge:-edge]
 
 
+def low_pass(signal: np.ndarray, rate_hz: int) -> np.ndarray:
+    """Filter one signal with a windowed sinc, with both ends extended by odd reflection."""
+    if len(signal) < 2:
+        return signal
+    reach = min(int(rate_hz * LOW_PASS_SECONDS), LOW_PASS_REACH)
+    taps = np.sinc(2 * LOW_PASS_HZ / rate_hz * np.arange(-reach, reach + 1))
+    taps *= np.kaiser(len(taps), _KAISER_BETA)
+    extended = np.pad(signal, reach, mode="reflect", reflect_type="odd")
+    return np.convolve(extended, taps / taps.sum(), "valid")
+
+
 def detail_bands(signals: np.ndarray) -> list[np.ndarray]:
     """The db4 coefficients of each of `DETAIL_LEVELS`, with the ends mirrored."""
     scaling = np.array(DB4)

@@ -1,11 +1,16 @@
 """The JSON record that senders write: `{"timestamp": ..., "ecg_signal": [...], "label": ...}`."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pulseloom.schemas import RECORD, RECORD_HEADER
 
 _DIALECT = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+# Texts that Spark reads as infinite samples, although senders mean none by them.
+_NOT_SAMPLES = ["+INF", "-INF", "+Infinity"]
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def payload_text(payload: Column) -> Column:
@@ -24,8 +29,16 @@ def decode_record(payload: Column) -> Column:
     # Spark steps over a syntax error inside the signal, but not when it only skips the signal.
     header = F.from_json(text, RECORD_HEADER, _DIALECT)
     well_formed = F.coalesce(header["timestamp"], header["label"]).isNotNull()
+    spelled = F.from_json(text, "ecg_signal array<string>", _DIALECT)["ecg_signal"]
+
+    def checked(parsed: Column) -> Column:
+        signal = parsed["ecg_signal"]
+        has_infinity = F.array_contains(signal, math.inf) | F.array_contains(signal, -math.inf)
+        mistyped = F.when(has_infinity, F.arrays_overlap(spelled, F.lit(_NOT_SAMPLES)))
+        return parsed.withField("ecg_signal", F.when(mistyped, None).otherwise(signal))
+
     record = F.filter(
-        F.array(F.from_json(text, RECORD, _DIALECT)),
+        F.transform(F.array(F.from_json(text, RECORD, _DIALECT)), checked),
         lambda parsed: parsed["ecg_signal"].isNotNull() | well_formed,
     )
     return F.inline_outer(record).alias("sent_at", "label", "ecg_signal")
@@ -44,18 +57,20 @@ def encode_record(sent_at: Column, label: Column, signal: Column) -> Column:
 
 
 def payload_fields(payload: Column) -> Column:
-    """A map from each top-level field, declared or not, to its value as a variant."""
-    return F.from_json(payload_text(payload), "map<string, variant>", _DIALECT)
+    """The `field_name` and `json_type` of each top-level field, declared or not, as an array.
 
-
-def json_type(value: Column) -> Column:
-    """Which of the six JSON types a variant from `payload_fields` has."""
-    kinds = F.expr(
-        "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', "
-        "'ARRAY', 'array', 'OBJECT', 'object')"
-    )
-    kind = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
-    named = F.coalesce(F.try_element_at(kinds, kind), F.lit("number"))
-    # Working out the schema of a signal would visit all its samples.
-    has_element = F.try_variant_get(value, "$[0]", "variant").isNotNull()
-    return F.when(has_element, "array").otherwise(named)
+    Values are read as text, so nothing nested is looked at. Every string first gets a leading
+    `s`, by which its text can then be told from that of any other value.
+    """
+    marked = F.regexp_replace(payload_text(payload), _JSON_STRING, '"s$1"')
+    kinds = F.str_to_map(F.lit("s:string,t:boolean,f:boolean,[:array,{:object"))
+
+    def described(field: Column) -> Column:
+        kind = F.coalesce(F.try_element_at(kinds, field["value"].substr(1, 1)), F.lit("number"))
+        return F.struct(
+            F.substr(field["key"], F.lit(2)).alias("field_name"),
+            F.when(field["value"].isNull(), "null").otherwise(kind).alias("json_type"),
+        )
+
+    fields = F.from_json(marked, "map<string, string>", _DIALECT)
+    return F.transform(F.map_entries(fields), described)

@@ -1,21 +1,33 @@
-"""Clusters of beats with similar standardized features, by k-means."""
+"""Clusters of beats with similar standardized features, by k-means on all beats.
 
+The first centres come from k-means|| (Bahmani and others, 2012): candidates are drawn by their
+squared distance from those so far, weighed by all beats, and clustered. Each of Lloyd's steps is
+then one pass that gives the clusters' sums and sizes, and how many beats have changed cluster.
+"""
+
+import logging
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pulseloom.functions.batches import to_matrix
+from pulseloom.functions.batches import matrix_udf, to_matrix
 from pulseloom.models.linear import project, standardized
-from pulseloom.operators.moments import measure, measure_by
+from pulseloom.operators.moments import measure, sum_batches
+from pulseloom.sources.scratch import cached
+
+logger = logging.getLogger(__name__)
 
 # A clustering has settled when at most this share of beats is nearer to another cluster's mean.
 UNSETTLED_SHARE = 0.02
-# MLlib caches its input and reads it some 25 times, so it finds the first centres in a sample.
-SEEDING_BEATS = 500_000
+MAX_STEPS = 100
+
+_DRAWS = 2
+_CANDIDATES_PER_CLUSTER = 8
+_LOCAL_TRIES = 10
+_LOCAL_STEPS = 15
 
 
 @dataclass(frozen=True)
@@ -29,66 +41,115 @@ class BeatClusters:
 
     @classmethod
     def fit(cls, complete_beats: DataFrame, count: int = 8, seed: int = 0) -> "BeatClusters":
-        """Seed with MLlib, then refine on all beats until every cluster is used and settled."""
+        """Refine until the clustering has settled and every cluster that can be used is."""
         moments = measure(complete_beats)
         if not moments.count:
             return cls(moments.mean, moments.scale, moments.mean[None], moments.mean[None])
-        beats = complete_beats.select("vector")
-        seeds = beats.sample(min(SEEDING_BEATS / moments.count, 1.0), seed)
-        points = standardized(seeds, moments.mean, moments.scale)
-        examples = points.select(array_to_vector(points["vector"]).alias("features"))
-        centres = np.array(KMeans(k=count, seed=seed, tol=0.01).fit(examples).clusterCenters())
-
-        while True:
-            model = cls._around(centres, beats, moments.mean, moments.scale)
-            unsettled, distance, farthest = (
-                beats.select("vector", model._placement().alias("place"))
-                .select("vector", "place.*")
-                .selectExpr("avg(int(unsettled))", "max(distance)", "max_by(vector, distance)")
-                .collect()[0]
-            )
-            if len(model.means) < count and distance > 0:
-                centres = np.vstack([model.means, (farthest - model.mean) * model.scale])
-            elif unsettled > UNSETTLED_SHARE:
-                centres = model.means
-            else:
-                return model
-
-    @classmethod
-    def _around(
-        cls, centres: np.ndarray, beats: DataFrame, mean: np.ndarray, scale: np.ndarray
-    ) -> "BeatClusters":
-        """The clusters that form around these centres; a centre without a beat is dropped."""
-
-        def nearest(batch: pa.RecordBatch) -> pa.Array:
-            points = (to_matrix(batch["vector"]) - mean) * scale
-            return pa.array(_squared_distances(points, centres).argmin(axis=1))
-
-        clusters = measure_by(beats, nearest)
-        used = sorted(map(int, clusters))
-        means = np.array([clusters[str(each)].mean for each in used])
-        return cls(mean, scale, centres[used], (means - mean) * scale)
+        vectors = complete_beats.select("vector")
+        with cached(standardized(vectors, moments.mean, moments.scale)) as points:
+            first = _first_centres(points, np.zeros_like(moments.mean), count, seed)
+            return cls(moments.mean, moments.scale, *_settled(points, first, count, seed))
 
     def assign(self, complete_beats: DataFrame) -> DataFrame:
         """Replace `vector` by its `cluster_id` and its `distance` from that cluster's mean."""
         placed = complete_beats.withColumn("place", self._placement())
-        return placed.select("*", "place.cluster_id", "place.distance").drop("vector", "place")
+        return placed.select("*", "place.*").drop("vector", "place")
 
     def _placement(self) -> Column:
-        """Where `vector` belongs, and whether another cluster's mean is nearer than its own."""
         centres, means = self.centres, self.means
 
         def place(points: np.ndarray) -> pa.Array:
-            cluster = _squared_distances(points, centres).argmin(axis=1).astype(np.int32)
-            to_means = _squared_distances(points, means)
-            own = to_means[np.arange(len(points)), cluster]
-            columns = [cluster, np.sqrt(own), own > to_means.min(axis=1)]
-            return pa.StructArray.from_arrays(columns, ["cluster_id", "distance", "unsettled"])
+            cluster = _nearest(points, centres).astype(np.int32)
+            distance = np.linalg.norm(points - means[cluster], axis=1)
+            return pa.StructArray.from_arrays([cluster, distance], ["cluster_id", "distance"])
 
-        fields = "cluster_id int, distance double, unsettled boolean"
-        return project(self.mean, self.scale, np.eye(len(self.mean)), place, fields)
+        unchanged = np.eye(len(self.mean))
+        return project(self.mean, self.scale, unchanged, place, "cluster_id int, distance double")
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """One column per centre. Differences are taken first, so equal points get equal distances."""
-    return np.column_stack([np.square(points - centre).sum(axis=1) for centre in centres])
+    return np.column_stack([np.vecdot(apart := points - centre, apart) for centre in centres])
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return _squared_distances(points, centres).argmin(axis=1)
+
+
+def _draw(points: DataFrame, centres: np.ndarray, number: int, seed: int) -> np.ndarray:
+    """Up to `number` different points, drawn with weights of their squared distance to a centre."""
+    weight = matrix_udf(
+        lambda rows: pa.array(_squared_distances(rows, centres).min(axis=1)), "double"
+    )
+    drawn = (
+        points.withColumn("weight", weight("vector"))
+        .where("weight > 0")
+        .orderBy(-F.log1p(-F.rand(seed)) / F.col("weight"))
+        .take(number)
+    )
+    return np.unique(np.reshape([row.vector for row in drawn], (-1, centres.shape[1])), axis=0)
+
+
+def _step(
+    points: DataFrame, centres: np.ndarray, earlier: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The size and mean of each centre's cluster, and the share that `earlier` placed elsewhere.
+
+    Points are summed as distances from their centre, so equal points get exactly their own mean.
+    """
+
+    def totals(batch: pa.RecordBatch) -> np.ndarray:
+        rows = to_matrix(batch["vector"])
+        cluster = _nearest(rows, centres)
+        members = cluster == np.arange(len(centres))[:, None]
+        moved = np.sum(cluster != _nearest(rows, earlier))
+        shifts = members @ (rows - centres[cluster])
+        return np.concatenate([members.sum(axis=1), shifts.ravel(), [moved]])
+
+    sizes, shifts, moved = np.split(sum_batches(points, totals), [len(centres), -1])
+    means = centres + shifts.reshape(centres.shape) / np.maximum(sizes, 1)[:, None]
+    return sizes, means, moved.item() / sizes.sum()
+
+
+def _cluster_locally(
+    points: np.ndarray, weights: np.ndarray, count: int, rng: np.random.Generator
+) -> np.ndarray:
+    """Weighted k-means++ and Lloyd's steps on the few candidates."""
+    centres, odds = points[:0], weights
+    while len(centres) < count and odds.any():
+        centres = np.vstack([centres, rng.choice(points, p=odds / odds.sum())])
+        odds = weights * _squared_distances(points, centres).min(axis=1)
+    for _ in range(_LOCAL_STEPS):
+        cluster = _nearest(points, centres)
+        shares = (cluster == np.unique(cluster)[:, None]) * weights
+        centres = shares @ points / shares.sum(axis=1, keepdims=True)
+    return centres
+
+
+def _first_centres(points: DataFrame, origin: np.ndarray, count: int, seed: int) -> np.ndarray:
+    candidates = origin[None]
+    for number in range(_DRAWS):
+        drawn = _draw(points, candidates, _CANDIDATES_PER_CLUSTER * count, seed + number)
+        candidates = np.vstack([candidates, drawn])
+    sizes, means, _ = _step(points, candidates, origin[None])
+    weights, means = sizes[sizes > 0], means[sizes > 0]
+    rng = np.random.default_rng(seed)
+    tries = (_cluster_locally(means, weights, count, rng) for _ in range(_LOCAL_TRIES))
+    return min(tries, key=lambda centres: weights @ _squared_distances(means, centres).min(axis=1))
+
+
+def _settled(
+    points: DataFrame, centres: np.ndarray, count: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Centres whose clusters have settled, and the means of those clusters."""
+    earlier = centres
+    for number in range(MAX_STEPS):
+        missing = count - len(centres)
+        trial = np.vstack([centres, _draw(points, centres, missing, seed)]) if missing else centres
+        sizes, means, moved = _step(points, trial, earlier)
+        if number and len(trial) == len(centres) and moved <= UNSETTLED_SHARE:
+            break
+        earlier, centres = trial[sizes > 0], means[sizes > 0]
+    else:
+        logger.warning("the clusters have not settled after %d steps", MAX_STEPS)
+    return earlier, centres

@@ -21,6 +21,9 @@ QUANTILE_ACCURACY = 1_000
 # A label needs this many beats for its outliers to be listed; they lie over this many MADs out.
 OUTLIER_MIN_BEATS = 20
 OUTLIER_DEVIATION = 30
+# A feature is selected only if more than this share of its spread within classes is new.
+MIN_TOLERANCE = 0.001
+LAMBDA_TIE = 1e-9
 
 _BEATS_AT_ONCE = 30_000
 
@@ -51,9 +54,8 @@ def _tallies(beats: DataFrame) -> DataFrame:
     """
     columns = "label string, feature_no int, beats bigint, values array<double>"
     transposed = beats.select("label", "vector").mapInArrow(_transpose, columns)
-    return transposed.selectExpr(
-        "*", "array_repeat(1L, size(values)) AS weights", "spark_partition_id() AS task"
-    )
+    unweighted = F.lit(None).cast("array<bigint>")
+    return transposed.withColumns({"weights": unweighted, "task": F.spark_partition_id()})
 
 
 def profile_by_label(beats: DataFrame) -> DataFrame:
@@ -134,24 +136,48 @@ def class_separation(classed_beats: DataFrame) -> DataFrame:
     return classed_beats.sparkSession.createDataFrame(pa.table(columns))
 
 
+def _sweep(scatter: np.ndarray, feature: int) -> np.ndarray:
+    """The scatter that is left once one feature has explained all that it linearly can."""
+    return scatter - np.outer(scatter[feature], scatter[feature]) / scatter[feature, feature]
+
+
+def select_features(classed_beats: DataFrame, count: int = 10) -> DataFrame:
+    """Add, step by step, the feature that gives the set the lowest `wilks_lambda`.
+
+    That is the determinant of the scatter within classes over that of the total scatter, so each
+    step multiplies it by the ratio of what is left of the two for its feature. Ties go to the
+    lowest `feature_no`. Fewer than two classes give no rows.
+    """
+    classes, steps = list(measure_groups(classed_beats, F.col("beat_class")).values()), []
+    total = sum(classes, Moments()).scatter
+    within = sum((part.scatter for part in classes), np.zeros_like(total))
+    least_left, wilks_lambda = MIN_TOLERANCE * np.diag(within), 1.0
+    while len(classes) > 1 and len(steps) < count:
+        eligible = np.flatnonzero(np.diag(within) > least_left)
+        if not len(eligible):
+            break
+        ratios = np.diag(within)[eligible] / np.diag(total)[eligible]
+        best = np.argmax(ratios <= ratios.min() * (1 + LAMBDA_TIE))
+        feature, wilks_lambda = int(eligible[best]), wilks_lambda * min(float(ratios[best]), 1.0)
+        steps.append((len(steps) + 1, feature, wilks_lambda))
+        within, total = _sweep(within, feature), _sweep(total, feature)
+    columns = "step_no int, feature_no int, wilks_lambda double"
+    return classed_beats.sparkSession.createDataFrame(steps, columns)
+
+
 def _medians_and_mads(complete_beats: DataFrame) -> DataFrame:
     """Per label with enough beats, its features' `medians` and median absolute deviations."""
     keys = ["label", "feature_no"]
     with cached(_tallies(complete_beats.where("label IS NOT NULL"))) as tallies:
-        counts = tallies.groupBy(*keys).agg(F.sum("beats").alias("beats"))
-        common = materialize(counts.where(f"beats >= {OUTLIER_MIN_BEATS}").drop("beats"))
-        medians = materialize(exact_medians(join_lookup(tallies, common, keys, "task"), keys))
-        distances = join_lookup(tallies, medians, keys, "task").withColumn(
-            "values", F.expr("transform(values, value -> abs(value - median))")
+        medians = materialize(exact_medians(tallies, keys, min_values=OUTLIER_MIN_BEATS))
+        centred = join_lookup(tallies, medians.withColumnRenamed("median", "centre"), keys, "task")
+        distances = F.expr("transform(values, value -> abs(value - centre))")
+        return materialize(
+            exact_medians(centred.withColumn("values", distances), [*keys, "centre"])
+            .groupBy("label")
+            .agg(F.expr("sort_array(collect_list(struct(feature_no, centre, median))) AS usual"))
+            .selectExpr("label", "usual.centre AS medians", "usual.median AS mads")
         )
-        with cached(distances):
-            mads = exact_medians(distances, keys).withColumnRenamed("median", "mad")
-            return materialize(
-                medians.join(mads, keys)
-                .groupBy("label")
-                .agg(F.expr("sort_array(collect_list(struct(feature_no, median, mad))) AS usual"))
-                .selectExpr("label", "usual.median AS medians", "usual.mad AS mads")
-            )
 
 
 def outliers(complete_beats: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.clock import MINUTE_US, minute_start, sent_instant, utc_day
-from pulseloom.functions.payload import json_type, payload_fields
+from pulseloom.functions.payload import payload_fields
 from pulseloom.functions.signal import fingerprint
 from pulseloom.operators.messages import decoded, decoded_headers
 from pulseloom.operators.ordered import gaps, with_earlier
@@ -96,9 +96,9 @@ def field_usage(log: DataFrame) -> DataFrame:
     return (
         log.select(
             utc_day(F.col("logged_at")).alias("log_day"),
-            F.explode(payload_fields(F.col("payload"))).alias("field_name", "value"),
+            F.inline(payload_fields(F.col("payload"))),
         )
-        .groupBy("log_day", "field_name", json_type(F.col("value")).alias("json_type"))
+        .groupBy("log_day", "field_name", "json_type")
         .agg(F.count("*").alias("messages"))
         .withColumn(
             "declared", F.try_element_at(declared, "field_name").eqNullSafe(F.col("json_type"))

@@ -5,6 +5,8 @@ split until none has too many members; then each beat is compared with the membe
 it visits. The work per beat is bounded, and no table of centres has to fit on one machine.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
@@ -12,16 +14,17 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.batches import from_matrix, to_matrix
 from pulseloom.operators.joins import join_lookup
-from pulseloom.sources.scratch import materialize
+from pulseloom.sources.scratch import as_table, materialize
 
-MEMBERS_PER_CELL = 1_000
-VISITED_CELLS = 8
+MEMBERS_PER_CELL = 500
+VISITED_CELLS = 4
 
 # A cell is split once it has this many times the members it should, into at most so many parts.
 _CROWDING = 4
 _MAX_CHILDREN = 1_024
 _SAMPLE_PER_CHILD = 24
 _LLOYD_STEPS = 5
+_NUDGE = 1e-3
 _VISITS_PER_TASK = 20_000
 _DISTANCES_AT_ONCE = 200_000
 
@@ -52,19 +55,24 @@ def _closest(
 
 def _places(visits: pa.Table) -> np.ndarray:
     """Vectors with two tiny coordinates from `lot`, which let a cell of exact copies be split."""
-    nudges = visits["lot"].to_numpy().view(np.uint32).reshape(-1, 2) * (1e-3 / 2**32)
+    nudges = visits["lot"].to_numpy().view(np.uint32).reshape(-1, 2) * (_NUDGE / 2**32)
     return np.hstack([to_matrix(visits["vector"].combine_chunks()), nudges])
 
 
-def _fit_children(sample: pa.Table) -> pa.Table:
-    """The centres that divide one cell; each is the nearest centre of at least one member."""
+def _fit_children(sample: pa.Table, min_members: int) -> pa.Table:
+    """The centres that divide one cell; each is the nearest centre of at least `min_members`."""
     points = _places(sample.sort_by("lot"))
     centres = points[:: max(len(points) // sample["children"][0].as_py(), 1)]
     for _ in range(_LLOYD_STEPS):
         nearest = _closest(points, centres, 1)[0].ravel()
         _, starts, sizes = np.unique(np.sort(nearest), return_index=True, return_counts=True)
         centres = np.add.reduceat(points[np.argsort(nearest)], starts) / sizes[:, None]
-    centres = centres[np.unique(_closest(points, centres, 1)[0])]
+    used, sizes = np.unique(_closest(points, centres, 1)[0], return_counts=True)
+    centres = centres[used[sizes >= min_members]]
+    if len(centres) < 2:
+        # Nearly all members are copies. Two centres that differ only in a nudge halve them.
+        centres = np.tile(np.median(points, axis=0), (2, 1))
+        centres[:, -1] += [-_NUDGE, _NUDGE]
     cell = sample.select(["cell", "shares"]).slice(0, 1)
     return cell.append_column("centres", from_matrix(centres.reshape(1, -1)))
 
@@ -78,56 +86,64 @@ def _by_every_share(rows: DataFrame) -> GroupedData:
     return rows.withColumn("share", every).groupBy("cell", "share")
 
 
-def _visits(placed: DataFrame, cells: DataFrame, how: str) -> DataFrame:
-    visits = placed.select("beat_id", "vector", F.inline("visits"))
-    joined = join_lookup(visits, cells, ["cell"], spread_by="beat_id", how=how)
-    return joined.withColumn("lot", F.xxhash64("beat_id", "cell"))
+def _with_cell_sizes(visits: DataFrame) -> tuple[DataFrame, int]:
+    """Add the `members` and `shares` of each visit's cell, and a `lot`; also the largest cell."""
+    cells = materialize(
+        visits.groupBy("cell").agg(
+            F.count_if(~F.col("away")).alias("members"),
+            F.ceil(F.count("*") / _VISITS_PER_TASK).alias("shares"),
+        )
+    )
+    sized = join_lookup(visits, cells, ["cell"], spread_by="beat_id")
+    largest = cells.agg(F.max("members")).first()[0] or 0
+    return sized.withColumn("lot", F.xxhash64("beat_id", "cell")), largest
 
 
-def _split(placed: DataFrame, crowded: DataFrame, cell_size: int, visited: int) -> DataFrame:
-    """Replace each visit to a crowded cell by visits to its nearest children."""
+def _split(moving: DataFrame, cell_size: int, visited: int, min_members: int) -> DataFrame:
+    """Send each member of a crowded cell to its nearest children, and each guest to the nearest."""
 
     def route(visits: pa.Table, division: pa.Table) -> pa.Table:
         if not len(visits):
             return pa.table({})
         places = _places(visits)
         centres = division["centres"][0].values.to_numpy().reshape(-1, places.shape[1])
-        children, distances = map(from_matrix, _closest(places, centres, visited))
+        children = from_matrix(_closest(places, centres, visited)[0])
         kept = visits.select(["beat_id", "vector", "away", "cell"])
-        return kept.append_column("children", children).append_column("distances", distances)
+        return kept.append_column("children", children)
 
-    visits = _visits(placed, crowded, "left")
-    moving = visits.where("members IS NOT NULL")
+    per_child = max(_SAMPLE_PER_CHILD, 4 * min_members)
     divisions = (
         moving.withColumn("children", F.expr(f"least(members div {cell_size}, {_MAX_CHILDREN})"))
-        .where(f"NOT away AND pmod(lot, members) < children * {_SAMPLE_PER_CHILD}")
+        .where(f"NOT away AND pmod(lot, members) < children * {per_child}")
         .groupBy("cell")
-        .applyInArrow(_fit_children, "cell bigint, shares bigint, centres array<double>")
-    )
-    routed = (
-        _by_own_share(moving)
-        .cogroup(_by_every_share(divisions))
         .applyInArrow(
-            route,
-            "beat_id bigint, vector array<double>, away boolean, cell bigint, "
-            "children array<int>, distances array<double>",
+            lambda sample: _fit_children(sample, min_members),
+            "cell bigint, shares bigint, centres array<double>",
         )
     )
-    to_children = """transform(children, (child, i) -> struct(
-        away OR i > 0 AS away, distances[i] AS distance, xxhash64(cell, child) AS cell))"""
-    beat = ["beat_id", "if(away, NULL, vector) AS vector"]
-    staying = visits.where("members IS NULL")
+    columns = "beat_id bigint, vector array<double>, away boolean, cell bigint, children array<int>"
+    routed = _by_own_share(moving).cogroup(_by_every_share(divisions)).applyInArrow(route, columns)
     return (
-        routed.selectExpr(*beat, f"{to_children} AS visits")
-        .union(staying.selectExpr(*beat, "array(struct(away, distance, cell))"))
-        .groupBy("beat_id")
-        .agg(
-            F.any_value("vector", True).alias("vector"),
-            F.slice(F.sort_array(F.flatten(F.collect_list("visits"))), 1, visited).alias("visits"),
-        )
+        as_table(routed, "cells")
+        .selectExpr("*", "posexplode(children) AS (nearer, child)")
+        .where("nearer = 0 OR NOT away")
+        .selectExpr("beat_id", "vector", "away OR nearer > 0 AS away", "xxhash64(cell, child) cell")
     )
 
 
+def _final_visits(points: DataFrame, cell_size: int, visited: int, min_members: int) -> DataFrame:
+    """Split cells until none is crowded. Visits to the other cells are never moved again."""
+    most, settled = _CROWDING * cell_size, []
+    visits = points.selectExpr("beat_id", "vector", "false AS away", "0L AS cell")
+    while True:
+        sized, largest = _with_cell_sizes(visits)
+        settled.append(sized.where(F.col("members") <= most))
+        if largest <= most:
+            # The first level is one cell, so nothing has stayed there if it was split.
+            return reduce(DataFrame.union, settled[1:] or settled).drop("members")
+        visits = _split(sized.where(F.col("members") > most), cell_size, visited, min_members)
+
+
 def nearest_neighbours(
     points: DataFrame,
     count: int = 5,
@@ -138,8 +154,6 @@ def nearest_neighbours(
 
     Visiting more cells finds the truly nearest more often, at proportionally more work.
     """
-    # No cell is empty, so this many always hold enough other beats.
-    visited = max(visited, count + 1)
 
     def search(visits: pa.Table, members: pa.Table) -> pa.Table:
         if not len(visits):
@@ -154,23 +168,7 @@ def nearest_neighbours(
             }
         )
 
-    root = "array(struct(false AS away, 0D AS distance, 0L AS cell)) AS visits"
-    placed = points.selectExpr("beat_id", "vector", root)
-    while True:
-        cells = materialize(
-            placed.select(F.inline("visits"))
-            .groupBy("cell")
-            .agg(
-                F.count_if(~F.col("away")).alias("members"),
-                F.ceil(F.count("*") / _VISITS_PER_TASK).alias("shares"),
-            )
-        )
-        crowded = cells.where(F.col("members") > _CROWDING * cell_size)
-        if crowded.isEmpty():
-            break
-        placed = materialize(_split(placed, crowded, cell_size, visited))
-
-    visits = _visits(placed, cells, "inner").drop("distance", "members")
+    visits = _final_visits(points, max(cell_size, 4 * (count + 1)), visited, count + 1)
     # The two sides of a cogroup need columns of their own.
     members = visits.where("NOT away").toDF(*visits.columns)
     others = "filter(flatten(collect_list(found)), near -> near.neighbour_id != beat_id)"

@@ -1,9 +1,11 @@
 """Exact medians and quantiles of groups of any size.
 
 A group is given as *tallies*: rows with an array of finite `values` and an array of `weights`
-that say how often each occurs. A group with few values is sorted in one task. A larger one is
-first narrowed, by histograms that each task sums up locally, to a bracket around the wanted rank
-that holds few values. Clamping a group to its bracket leaves the quantile as it is.
+that say how often each occurs, or that is null throughout for once. A group with few values is
+sorted in one task. A larger one is first bracketed: its quantile lies between the least and the
+greatest of its tallies' own. Histograms that each task sums up locally then narrow the bracket
+until it holds few values. Clamping a group to its bracket leaves the quantile as it is, so only
+the values inside a bracket ever become rows.
 """
 
 from collections.abc import Sequence
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseloom.functions.batches import list_udf
+from pulseloom.functions.columns import computed_once
 from pulseloom.operators.joins import join_lookup
 from pulseloom.sources.scratch import materialize
 
@@ -36,10 +39,10 @@ def entries(tallies: DataFrame) -> DataFrame:
 
 
 def exact_medians(
-    tallies: DataFrame, keys: Sequence[str], limit: int = MAX_VALUES_PER_GROUP
+    tallies: DataFrame, keys: Sequence[str], limit: int = MAX_VALUES_PER_GROUP, min_values: int = 1
 ) -> DataFrame:
-    """The `median` per `keys`; an even count gives the mean of the middle two."""
-    middles = exact_quantiles(tallies, keys, [50], limit)
+    """The `median` per `keys` with `min_values`; an even count gives the mean of the middle two."""
+    middles = exact_quantiles(tallies, keys, [50], limit).where(f"value_count >= {min_values}")
     return middles.selectExpr(*keys, "if(lower = upper, lower, (lower + upper) / 2) AS median")
 
 
@@ -62,38 +65,60 @@ def exact_quantiles(
     if brackets is not None:
         sought = _clamped(sought, brackets, keys)
 
-    around = list_udf(_around_rank, "value_count bigint, lower double, upper double")
-    found = around(F.flatten("parts.values"), F.flatten("parts.weights"), F.array("percent"))
+    found = _quantile(F.flatten("parts.values"), F.flatten("parts.weights"))
     return (
         sought.groupBy(*keys)
         .agg(F.expr("collect_list(struct(values, weights)) AS parts"))
-        .select(*keys, found.alias("found"))
+        .select(*keys, computed_once(found).alias("found"))
         .select(*keys, "found.*")
     )
 
 
+def _or_ones(weights: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return weights if len(weights) else np.ones(len(values), np.int64)
+
+
 def _around_rank(values: np.ndarray, weights: np.ndarray, percent: np.ndarray) -> tuple:
     order = np.argsort(values)
-    reached = np.cumsum(weights[order])
+    reached = np.cumsum(_or_ones(weights, values)[order])
     share = int(reached[-1]) * percent.item()
     ranks = [(share + 99) // 100, share // 100 + 1]
     return reached[-1], *values[order[np.searchsorted(reached, ranks)]]
 
 
+def _quantile(values: Column, weights: Column) -> Column:
+    around = list_udf(_around_rank, "value_count bigint, lower double, upper double")
+    return around(values, weights, F.array("percent"))
+
+
+def _clamp(values: np.ndarray, weights: np.ndarray, bracket: np.ndarray) -> tuple:
+    weights, below = _or_ones(weights, values), values <= bracket[0]
+    inside = ~below & (values < bracket[1])
+    at_ends = [weights[below].sum(), weights[~below & ~inside].sum()]
+    values, weights = np.append(values[inside], bracket), np.append(weights[inside], at_ends)
+    return values[weights > 0], weights[weights > 0]
+
+
+def _clamped_entries(bracketed: DataFrame) -> DataFrame:
+    """The `entries` between `low` and `high`, and one at either end for all that lie beyond it."""
+    clamp = list_udf(_clamp, "values array<double>, weights array<bigint>")
+    clamped = bracketed.withColumn("kept", clamp("values", "weights", F.array("low", "high")))
+    return entries(clamped.drop("values", "weights").select("*", "kept.*").drop("kept"))
+
+
 def _brackets(tallies: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """The bracket `low` to `high` of each group with over `limit` values; None if there is none."""
-    crowded = F.expr(f"inside > {limit} AND low < high")
-    spans = tallies.groupBy(*keys).agg(
-        F.expr("min(array_min(values)) AS low"),
-        F.expr("max(array_max(values)) AS high"),
-        F.expr("sum(size(values)) AS inside"),
-    )
-    brackets = materialize(spans.where(f"inside > {limit}"))
-    if brackets.isEmpty():
+    inside = F.expr("sum(size(values)) AS inside")
+    if tallies.groupBy(*keys).agg(inside).where(f"inside > {limit}").isEmpty():
         return None
+    own = tallies.withColumn("own", _quantile(F.col("values"), F.col("weights")))
+    ends = F.min("own.lower").alias("low"), F.max("own.upper").alias("high")
+    brackets = materialize(own.groupBy(*keys).agg(*ends, inside).where(f"inside > {limit}"))
+    crowded = F.expr(f"inside > {limit} AND low < high")
     while not brackets.where(crowded).isEmpty():
         bracketed = join_lookup(tallies, brackets.where(crowded), keys, spread_by="task")
-        brackets = materialize(brackets.where(~crowded).union(_narrowed(entries(bracketed), keys)))
+        narrowed = _narrowed(_clamped_entries(bracketed), keys)
+        brackets = materialize(brackets.where(~crowded).union(narrowed))
     return brackets
 
 
@@ -102,8 +127,7 @@ def _narrowed(bracketed: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Halving keeps the width finite for brackets that span nearly all doubles.
     scale = "if(high - low < double('inf'), 1D, 0.5D)"
     share = f"(value * {scale} - low * {scale}) / (high * {scale} - low * {scale})"
-    cell = f"""CASE WHEN value < low THEN -1 WHEN value > high THEN {HISTOGRAM_CELLS + 1}
-               ELSE floor({share} * {HISTOGRAM_CELLS}) END"""
+    cell = f"floor({share} * {HISTOGRAM_CELLS})"
     group = Window.partitionBy(*keys)
     return (
         bracketed.groupBy(*keys, F.expr(cell).alias("cell"))
@@ -135,8 +159,8 @@ def _clamped(tallies: DataFrame, brackets: DataFrame, keys: Sequence[str]) -> Da
     """Move the values of each bracketed group into its bracket, and merge those that are equal."""
     bracketed = join_lookup(tallies, brackets, keys, spread_by="task", how="left")
     merged = (
-        entries(bracketed.where("low IS NOT NULL"))
-        .groupBy(*keys, F.expr("least(greatest(value, low), high)").alias("value"))
+        _clamped_entries(bracketed.where("low IS NOT NULL"))
+        .groupBy(*keys, "value")
         .agg(F.expr("array(sum(weight)) AS weights"))
         .selectExpr(*keys, "array(value) AS values", "weights")
     )

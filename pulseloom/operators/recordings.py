@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions import transforms
-from pulseloom.functions.columns import computed_once
-from pulseloom.functions.dsp import DETAIL_LEVELS, MIN_SAMPLES, RATE_HZ
+from pulseloom.functions.batches import list_udf
+from pulseloom.functions.columns import computed_once, floor_div
+from pulseloom.functions.dsp import DETAIL_LEVELS, LOW_PASS_REACH, MIN_SAMPLES, RATE_HZ, low_pass
 from pulseloom.operators.joins import join_lookup
-from pulseloom.operators.runs import LEAD, TILE_SAMPLES, pieces, tiles, with_stretch_start
+from pulseloom.operators.runs import LEAD, TILE_SAMPLES, pieces, tiles, traced_pieces
 from pulseloom.schemas import SEGMENT_SAMPLES
 
 # The filter's slowest pole has radius 0.9967, so this far from a cut its effect is below 1e-11.
@@ -31,8 +32,9 @@ def with_rate(rows: DataFrame, headers: DataFrame, spread_by: str) -> DataFrame:
 def resampled_rows(samples: DataFrame, headers: DataFrame, tile: int = TILE_SAMPLES) -> DataFrame:
     """The stretches as sample rows at 360 Hz, interpolated linearly and never across a gap.
 
-    New position k lies at `k * rate_hz / 360`. Integer arithmetic keeps that exact however long
-    the recording is.
+    A faster recording is low-passed first, so that what 360 Hz cannot hold does not fold back into
+    the signal. New position k lies at `k * rate_hz / 360`. Integer arithmetic keeps that exact
+    however long the recording is.
     """
 
     def first_from(position: str) -> str:
@@ -45,8 +47,12 @@ def resampled_rows(samples: DataFrame, headers: DataFrame, tile: int = TILE_SAMP
     interpolated = f"transform(sequence(first, after - 1), k -> {between})"
     unchanged = "slice(values, int(first - start) + 1, int(after - first))"
     resampled = f"if(rate_hz = {RATE_HZ}, {unchanged}, {interpolated})"
+    smooth = list_udf(lambda values, rate: (low_pass(values, rate.item()),), "values array<double>")
+    too_fast = F.col("rate_hz") > RATE_HZ
+    smoothed = smooth(F.when(too_fast, F.col("values")), F.array("rate_hz"))["values"]
     return (
-        with_rate(pieces(samples, 1, tile), headers, spread_by="start")
+        with_rate(pieces(samples, LOW_PASS_REACH + 1, tile), headers, spread_by="start")
+        .withColumn("values", computed_once(F.when(too_fast, smoothed).otherwise(F.col("values"))))
         .withColumn("first", F.expr(first_from(f"own_start * {RATE_HZ}")))
         .withColumn("after", F.expr(first_from(past_own)))
         .where("first < after")
@@ -55,6 +61,20 @@ def resampled_rows(samples: DataFrame, headers: DataFrame, tile: int = TILE_SAMP
     )
 
 
+def at_standard_rate(samples: DataFrame, headers: DataFrame) -> DataFrame:
+    """Sample rows in which only the recordings of other rates are replaced by `resampled_rows`."""
+    rated = with_rate(samples.select("record_id", "sample_no", LEAD), headers, "sample_no")
+    is_standard = F.col("rate_hz") == RATE_HZ
+    others = resampled_rows(rated.where(~is_standard).drop("rate_hz"), headers)
+    return rated.where(is_standard).drop("rate_hz").unionByName(others)
+
+
+def to_own_positions(rows: DataFrame, headers: DataFrame, position: str) -> DataFrame:
+    """Turn a column of positions at 360 Hz into the nearest ones at each recording's own rate."""
+    own = floor_div(F.col(position) * F.col("rate_hz") + RATE_HZ // 2, RATE_HZ)
+    return with_rate(rows, headers, position).withColumn(position, own).select(rows.columns)
+
+
 def consecutive_windows(samples: DataFrame) -> DataFrame:
     """The samples of each 200 positions as an array: gaps are skipped, nulls and NaN stay."""
     return tiles(samples, SEGMENT_SAMPLES).selectExpr(
@@ -102,7 +122,7 @@ def teager_rows(samples: DataFrame, tile: int = TILE_SAMPLES) -> DataFrame:
 
 
 def _long_pieces(samples: DataFrame, halo: int, tile: int) -> DataFrame:
-    return with_stretch_start(pieces(samples, halo, tile).where(f"end - start >= {MIN_SAMPLES}"))
+    return traced_pieces(samples, halo, tile).where(f"end - start >= {MIN_SAMPLES}")
 
 
 def bandpass_rows(samples: DataFrame, tile: int = FILTER_TILE_SAMPLES) -> DataFrame:

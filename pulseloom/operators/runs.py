@@ -22,6 +22,7 @@ TILE_SAMPLES = 16_384
 
 _TILE = ("record_id", "tile_no")
 _ROWS_AT_ONCE = 200_000
+_TILES_PER_BUCKET_BITS = 12
 
 
 def finite_samples(samples: DataFrame) -> DataFrame:
@@ -153,10 +154,41 @@ def pieces(samples: DataFrame, halo: int, tile: int = TILE_SAMPLES, bridge: int
     )
 
 
-def with_stretch_start(pieces: DataFrame) -> DataFrame:
-    """Add to each piece where its stretch began, however many pieces ago that was."""
-    opening = F.expr("if(start = own_start, start, NULL)")
-    traced = with_earlier(
-        pieces, ["record_id"], ["start"], F.col("tile_no"), tiers=2, stretch_start=(F.max, opening)
+def _carried_starts(samples: DataFrame, halo: int, tile: int) -> DataFrame:
+    """Per tile, where the stretch through its first position began; from positions alone.
+
+    Each tile looks back over the `tile` positions up to its first, which reach it as bit masks.
+    If they are all there, the stretch goes on into those of the tile before.
+    """
+    shifted = F.col("sample_no") + (2 * halo - 1)
+    back = tile - 1 - F.pmod(shifted, tile)
+    words = (
+        finite_samples(samples)
+        .where("record_id IS NOT NULL AND sample_no IS NOT NULL")
+        .select("record_id", (floor_div(shifted, tile) + 1).alias("tile_no"), back.alias("back"))
+        .groupBy(*_TILE, F.expr("back - back % 32 AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(back % 32))) AS mask"))
+    )
+    # An empty word for the tile before gives that a row even if it has no position.
+    with_previous = "stack(2, tile_no, word, mask, tile_no - 1, -1L, 0L) AS (tile_no, word, mask)"
+    reach = """aggregate(sort_array(collect_set(struct(word, mask))), 0L, (reach, each) ->
+        if(reach = each.word, reach + bit_count(each.mask & ~(each.mask + 1)), reach))"""
+    reaches = (
+        words.selectExpr("record_id", with_previous).groupBy(*_TILE).agg(F.expr(f"{reach} reach"))
+    )
+    opening = F.expr(f"if(reach < {tile}, tile_no * {tile} - {2 * halo} - reach + 1, NULL)")
+    bucket = F.shiftright("tile_no", _TILES_PER_BUCKET_BITS)
+    traced = with_earlier(reaches, ["record_id"], ["tile_no"], bucket, earlier=(F.max, opening))
+    return traced.select(*_TILE, F.coalesce(opening, "earlier").alias("carried_start"))
+
+
+def traced_pieces(samples: DataFrame, halo: int, tile: int = TILE_SAMPLES) -> DataFrame:
+    """`pieces` with the `stretch_start` of each, however many pieces ago that was."""
+    carried = _carried_starts(samples, halo, tile).hint("shuffle_hash")
+    opens_inside = f"start > tile_no * {tile} - {2 * halo}"
+    return (
+        pieces(samples, halo, tile)
+        .join(carried, list(_TILE), "left")
+        .withColumn("stretch_start", F.expr(f"if({opens_inside}, start, carried_start)"))
+        .drop("carried_start")
     )
-    return traced.withColumn("stretch_start", F.coalesce(opening, "stretch_start"))

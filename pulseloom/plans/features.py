@@ -20,6 +20,11 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feature_history")
 
 
+def _classed_beats(spark: SparkSession, data_dir: str) -> DataFrame:
+    codes = read_table(spark, data_dir, "label_codes")
+    return with_class(complete(_history(spark, data_dir)), codes, "beat_id", "inner")
+
+
 def feature_profile_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, mean, spread, range and exact median of each feature, label by label."""
     return feature_stats.profile_by_label(_history(spark, data_dir))
@@ -37,9 +42,12 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_class_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by how well each alone tells the beat classes apart."""
-    codes = read_table(spark, data_dir, "label_codes")
-    beats = with_class(complete(_history(spark, data_dir)), codes, "beat_id", "inner")
-    return feature_stats.class_separation(beats)
+    return feature_stats.class_separation(_classed_beats(spark, data_dir))
+
+
+def feature_subset_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten features, chosen one by one, that together tell the beat classes apart best."""
+    return feature_stats.select_features(_classed_beats(spark, data_dir))
 
 
 def feature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pulseloom.operators.beats import complete, with_class
 from pulseloom.operators.cutting import padded_segments
 from pulseloom.operators.messages import feature_vectors, on_all_cores
 from pulseloom.operators.peaks import detect_peaks
+from pulseloom.operators.recordings import at_standard_rate, to_own_positions
 from pulseloom.operators.segments import scorable_vectors
 from pulseloom.plans.workspace import new_tables
 from pulseloom.sources.scratch import new_workspace
@@ -85,9 +86,14 @@ def classify_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_detected_beats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Annotate recordings without a reader: find their beats, cut them out and classify each."""
+    """Annotate recordings without a reader: find their beats, cut them out and classify each.
+
+    That is done at 360 Hz; `peak_no` is then given in each recording's own positions.
+    """
     model = _as_saved(spark, BeatClassifier.fit(_classed_beats(spark, data_dir, "inner")))
-    samples = read_table(spark, data_dir, "ecg_samples")
+    headers = read_table(spark, data_dir, "ecg_recordings")
+    samples = at_standard_rate(read_table(spark, data_dir, "ecg_samples"), headers)
     marks = detect_peaks(samples).selectExpr("record_id", "sample_no AS peak_no")
     beats = scorable_vectors(padded_segments(samples, marks, "peak_no"), *marks.columns)
-    return beats.select(*marks.columns, model.predicted_class().alias("predicted_class"))
+    classified = beats.select(*marks.columns, model.predicted_class().alias("predicted_class"))
+    return to_own_positions(classified, headers, "peak_no")

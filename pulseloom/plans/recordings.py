@@ -7,12 +7,13 @@ filtered as if sampled at 360 Hz.
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseloom.jobs.recordings import build_features, publish
-from pulseloom.operators import peaks, recording_summary, recordings, rhythm
+from pulseloom.operators import patterns, peaks, recording_summary, recordings, rhythm
 from pulseloom.operators.alignment import align_beats
 from pulseloom.operators.cutting import annotated_segments
 from pulseloom.operators.families import shape_families
 from pulseloom.operators.messages import decoded
 from pulseloom.operators.segments import extract_features
+from pulseloom.operators.spectrum import power_spectra
 from pulseloom.plans.workspace import new_tables
 from pulseloom.sources.log import TableLog
 from pulseloom.sources.scratch import new_workspace
@@ -99,6 +100,17 @@ def recording_wavelet_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     return recordings.wavelet_energy(_samples(spark, data_dir))
 
 
+def recording_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recording's power by frequency, at its own rate, to show mains hum and other noise."""
+    return power_spectra(_samples(spark, data_dir), _headers(spark, data_dir))
+
+
+def recording_pattern_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place in any recording that looks like the average segment labelled `V`."""
+    pattern = patterns.mean_waveform(read_table(spark, data_dir, "ecg_segments"), "V")
+    return patterns.find_pattern(_samples(spark, data_dir), pattern)
+
+
 def recording_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine statistics, with the exact median, of both leads of each whole recording."""
     return recording_summary.lead_statistics(_samples(spark, data_dir))

@@ -64,18 +64,6 @@ SELECT record_id, lag(sample_no) OVER (PARTITION BY record_id ORDER BY sample_no
     sample_no - 1 AS gap_end, sample_no - gap_start AS lost_samples
 FROM ecg_samples WHERE isfinite(lead1_mv) QUALIFY lost_samples > 0"""
 
-RECORDING_RESAMPLE = f"""
-WITH finite AS (SELECT * FROM {SAMPLES} WHERE isfinite(lead1_mv)),
-grid AS (
-    SELECT *, unnest(range(ceil(sample_no * 360 / rate)::BIGINT,
-                           ceil((sample_no + 1) * 360 / rate)::BIGINT)) AS k
-    FROM (SELECT *, {RATE} FROM finite LEFT JOIN ecg_recordings USING (record_id)))
-SELECT x.record_id, k AS sample_no,
-    x.lead1_mv + coalesce(y.lead1_mv - x.lead1_mv, 0) * (k * rate - x.sample_no * 360) / 360
-        AS lead1_mv
-FROM grid x LEFT JOIN finite y ON y.record_id = x.record_id AND y.sample_no = x.sample_no + 1
-WHERE k * rate = x.sample_no * 360 OR y.lead1_mv IS NOT NULL"""
-
 PEAKS = f"""(
     WITH energy AS (SELECT * REPLACE (round(teager, 9) AS teager) FROM ({RECORDING_TEAGER})),
     levels AS (SELECT record_id, avg(abs(teager)) AS level FROM energy GROUP BY ALL)

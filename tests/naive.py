@@ -106,10 +106,10 @@ def finite_leads(samples: list[tuple]) -> dict[tuple[int, int], float]:
     return {(record, at): value for record, at, value, _ in samples if is_finite(value)}
 
 
-def stretches(samples: list[tuple]) -> list[tuple[int, int, list[float]]]:
-    """Recording, first position and values of each stretch of at least 28 finite samples."""
+def stretches(samples: list[tuple], least: int = 28) -> list[tuple[int, int, list[float]]]:
+    """Recording, first position and values of each stretch of `least` or more finite samples."""
     lead, found = finite_leads(samples), []
     for _, run in groupby(enumerate(sorted(lead)), lambda each: (each[1][0], each[1][1] - each[0])):
         places = [place for _, place in run]
         found.append((*places[0], [lead[place] for place in places]))
-    return [stretch for stretch in found if len(stretch[2]) >= 28]
+    return [stretch for stretch in found if len(stretch[2]) >= least]

@@ -1,5 +1,7 @@
 """The models and the estimates on the feature table, against NumPy on the whole matrix."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +17,17 @@ from pulseloom.plans.features_sql import VALUES
 from pulseloom.plans.log_sql import TOPIC_MESSAGES
 from pulseloom.plans.recordings_sql import RECORDING_PEAKS
 from tests import naive
-from tests.support import arrow_table, assert_quantiles, assert_same, frame, tuples
+from tests.odd_tables import CODES, beat
+from tests.support import (
+    Data,
+    arrow_table,
+    assert_quantiles,
+    assert_same,
+    frame,
+    supplied_folder,
+    tuples,
+    write_tables,
+)
 
 BEATS = "beat_id bigint, beat_class string, vector array<double>"
 
@@ -180,12 +192,33 @@ def test_classify_detected_beats(data):
         cut = [lead[record, at] for at in range(peak - 100, peak + 100) if (record, at) in lead]
         if all(map(naive.is_finite, cut)):
             marked[record, peak] = classes.get(labels.get(mark))
+    rates = dict(data.rows("SELECT record_id, rate_hz FROM ecg_recordings WHERE rate_hz > 0"))
+    marked = {place: name for place, name in marked.items() if rates.get(place[0], 360) == 360}
     rows = tuples(data.run(models.classify_detected_beats))
+    rows = [row for row in rows if rates.get(row[0], 360) == 360]
     assert sorted(row[:2] for row in rows) == sorted(marked)
     if data.supplied and History(data).classed.sum() >= 500:
         assert np.mean([marked[row[:2]] == row[2] for row in rows if marked[row[:2]]]) >= 0.9
 
 
+def test_a_beat_gets_the_same_class_at_any_rate(spark, tmp_path):
+    rng, rates, history, samples = random.Random(1), (250, 360, 500), [], []
+    for number, label in enumerate("NV" * 40):
+        history.append((number, None, label, *naive.features(beat(rng, label))))
+    for number, label in enumerate("NV"):
+        shape = beat(rng, label, 720)
+        for rate in rates:
+            at_rate = np.fft.irfft(np.fft.rfft(shape), 2 * rate) * rate / 360
+            samples += [(rate + number, at, value, None) for at, value in enumerate(at_rate)]
+    headers = [(rate + number, rate, None, None, None) for rate in rates for number in range(2)]
+    tables = {"feature_history": history, "ecg_samples": samples, "ecg_recordings": headers}
+    folder = write_tables(tmp_path, label_codes=CODES, **tables)
+    rows = tuples(models.classify_detected_beats(spark, folder))
+    in_the_middle = {record: name for record, peak, name in rows if abs(peak / record - 1) < 0.05}
+    classes = list(enumerate(["normal", "ventricular"]))
+    assert in_the_middle == {rate + number: name for rate in rates for number, name in classes}
+
+
 def test_stream_classifier_refresh(data):
     rows = sorted(tuples(data.run(streams.stream_classifier_refresh)))
     assert [(*row[:2], row[4]) for row in rows] == [(*m[:2], m[3]) for m in scorable_messages(data)]
@@ -200,6 +233,13 @@ def test_approx_similar_beats(data):
     assert neighbour_recall(history.ids, history.z, rows) >= 0.95
 
 
+def test_stored_beats_find_their_neighbours_among_many_more_cells_than_they_visit(spark):
+    history = History(Data(spark, supplied_folder("sf0.1")))
+    assert len(history.ids) / 60 > 25 * neighbours.VISITED_CELLS
+    rows = tuples(neighbours.nearest_neighbours(beats_frame(spark, history.z), cell_size=60))
+    assert neighbour_recall(range(len(history.ids)), history.z, rows) >= 0.9
+
+
 def test_similar_beats_through_several_splits_and_a_third_of_copies(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_MAX_CHILDREN", 5)
     monkeypatch.setattr(neighbours, "_VISITS_PER_TASK", 300)

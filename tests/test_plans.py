@@ -3,9 +3,10 @@
 import pytest
 
 from pulseloom.plans import all_queries
+from pulseloom.schemas import LOG, TOPIC
 from pulseloom.sources.log import TableLog
 from tests import odd_tables
-from tests.support import plan_of, tuples, write_tables
+from tests.support import add_file, plan_of, tuples, write_tables
 
 QUERIES = all_queries()
 ROWS_WITHOUT_INPUT = {
@@ -57,10 +58,11 @@ def test_audits_of_offsets_do_not_read_payloads(spark, built, name):
 @pytest.mark.parametrize(
     "name", ["recording_bandpass", "recording_wavelet_energy", "segments_around_annotations"]
 )
-def test_samples_are_scanned_once_and_joined_by_equality(spark, built, name):
+def test_samples_cross_one_shuffle_once_and_are_joined_by_equality(spark, built, name):
     plan = final_plan(QUERIES[name](spark, built))
-    scans = [line for line in plan.splitlines() if "FileScan" in line and "sample_no" in line]
-    assert len(scans) == 1 and "lead2_mv" not in plan
+    reused = [line for line in plan.splitlines() if "ReusedExchange" in line]
+    assert plan.count("ArrowEvalPython [pack(") == 1 and "lead2_mv" not in plan
+    assert not any("lead1_mv" in line for line in reused)
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
@@ -69,6 +71,16 @@ def test_offset_ranges_reach_the_parquet_scan(spark, built):
     assert "GreaterThanOrEqual(msg_offset,510)" in plan.partition("PushedFilters")[2]
 
 
+def test_offset_bounds_of_a_thousand_partitions_reach_the_scan(spark, tmp_path):
+    places = [(each, 10 * each + step) for each in range(1_001) for step in range(3)]
+    add_file(str(tmp_path), [(TOPIC, *place, odd_tables.START, None) for place in places], LOG)
+    ranges = {each: (10 * each + 1, 10 * each + 2) for each in range(1_000)}
+    messages = TableLog(spark, str(tmp_path)).read(ranges)
+    pushed = plan_of(messages, "formatted").partition("PushedFilters")[2].splitlines()[0]
+    assert "GreaterThanOrEqual(msg_offset,9921)" in pushed and "LessThan(msg_offset,72)" in pushed
+    assert sorted(tuples(messages.select("partition_id", "msg_offset"))) == places[1:-3:3]
+
+
 def test_a_window_reaches_the_features_without_the_rest_of_its_tile(spark, built):
     plan = plan_of(QUERIES["recording_window_features"](spark, built), "formatted")
     carried = plan.rpartition(") ArrowEvalPython\n")[2].splitlines()[0]

@@ -7,17 +7,19 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from pulseloom.operators import joins, peaks, recordings, rhythm
+from pulseloom.functions import dsp
+from pulseloom.operators import joins, patterns, peaks, recordings, rhythm
 from pulseloom.operators.alignment import align_beats
 from pulseloom.operators.cutting import annotated_segments
 from pulseloom.operators.families import shape_families
 from pulseloom.operators.runs import packed_runs
+from pulseloom.operators.spectrum import power_spectra
 from pulseloom.plans import recordings as plans
 from pulseloom.plans import recordings_sql
 from pulseloom.schemas import FEATURE_FIELDS
 from pulseloom.sources.tables import read_table
 from tests import naive
-from tests.odd_tables import CODES, recording
+from tests.odd_tables import CODES, beat, recording
 from tests.support import (
     Data,
     arrow_table,
@@ -225,6 +227,85 @@ def test_a_resampled_tone_is_the_same_tone_at_360_hz(spark):
     assert_same(resampled, arrow_table(expected, columns), 1e-3)
 
 
+def test_a_tone_that_360_hz_cannot_hold_does_not_fold_back(spark):
+    rows = [(1, at, float(np.sin(2 * np.pi * 200 * at / 500)), None) for at in range(2_001)]
+    headers = frame(spark, [(1, 500, None, None, None)], "ecg_recordings")
+    resampled = tuples(recordings.resampled_rows(frame(spark, rows, "ecg_samples"), headers, 512))
+    assert len(resampled) == 1_441 and max(abs(row[2]) for row in resampled) < 0.01
+
+
+def rates_of(data):
+    stated = data.rows("SELECT record_id, rate_hz FROM ecg_recordings WHERE rate_hz > 0")
+    return defaultdict(lambda: 360, stated)
+
+
+def test_recording_resample(data):
+    rows, rates = [], rates_of(data)
+    for record, start, values in naive.stretches(data.rows("FROM ecg_samples"), least=1):
+        rate, last = rates[record], start + len(values) - 1
+        smooth = dsp.low_pass(np.array(values), rate) if rate > 360 else values
+        grid = np.arange(-(-start * 360 // rate), last * 360 // rate + 1)
+        between = np.interp((grid * rate - start * 360) / 360, range(len(values)), smooth)
+        rows += [(record, *sample) for sample in zip(grid.tolist(), between.tolist())]
+    columns = "record_id bigint, sample_no bigint, lead1_mv double"
+    assert_same(data.run(plans.recording_resample), arrow_table(rows, columns))
+
+
+def expected_spectra(data):
+    hann, rates = 0.5 - 0.5 * np.cos(2 * np.pi * np.arange(512) / 512), rates_of(data)
+    powers = defaultdict(list)
+    for record, start, values in naive.stretches(data.rows("FROM ecg_samples")):
+        for at in range(-start % 256, len(values) - 511, 256):
+            window = np.array(values[at : at + 512])
+            powers[record].append(abs(np.fft.fft((window - window.mean()) * hann)[:257]) ** 2)
+    rows = [
+        (record, k, k * rates[record] / 512, len(found), power * (2 - (k in (0, 256))))
+        for record, found in powers.items()
+        for k, power in enumerate(np.mean(found, axis=0) / (rates[record] * np.sum(hann**2)))
+    ]
+    columns = "record_id bigint, bin_no int, frequency_hz double, windows bigint, density double"
+    return arrow_table(rows, columns)
+
+
+def test_recording_spectrum(data):
+    assert_same(data.run(plans.recording_spectrum), expected_spectra(data), 1e-12)
+
+
+def expected_matches(data, pattern):
+    rows = []
+    for record, start, values in naive.stretches(data.rows("FROM ecg_samples")):
+        cuts = (values[at : at + 200] for at in range(len(values) - 199))
+        scores = [round(np.corrcoef(c, pattern)[0, 1], 9) if np.ptp(c) else -1 for c in cuts]
+        for at, score in enumerate(scores):
+            if score >= 0.9 and max(scores[max(at - 100, 0) : at], default=-1) < score:
+                if score == max(scores[at : at + 101]):
+                    rows.append((record, start + at + 100, score))
+    return arrow_table(rows, patterns.MATCHES)
+
+
+def test_recording_pattern_search(data):
+    signals = data.rows("SELECT ecg_signal FROM ecg_segments WHERE label = 'V'")
+    whole = [signal for (signal,) in signals if naive.is_usable(signal) and len(signal) == 200]
+    expected = expected_matches(data, np.mean(whole, axis=0))
+    assert len(expected)
+    assert_same(data.run(plans.recording_pattern_search), expected, 2e-9)
+
+
+def test_spectra_and_matches_do_not_depend_on_tiles_or_offsets(spark, tmp_path):
+    """The second recording repeats every 60 samples, so only its first best place counts."""
+    rng = random.Random(3)
+    rows, pattern = recording(rng, 1, 12, -700)[0], beat(rng)
+    rows += [(2, at, pattern[70 + at % 60], None) for at in range(600)]
+    small = Data(spark, write_tables(tmp_path, ecg_samples=rows))
+    lifted = frame(spark, [(r, at, value + 1e3, None) for r, at, value, _ in rows], "ecg_samples")
+    spectra = power_spectra(lifted, frame(spark, [], "ecg_recordings"), tile=300)
+    assert_same(spectra, expected_spectra(small), 1e-12)
+    for shape in (pattern, [row[2] for row in rows[-200:]]):
+        found = patterns.find_pattern(lifted, np.array(shape), tile=300)
+        assert_same(found, expected_matches(small, shape), 2e-9)
+    assert patterns.find_pattern(lifted, np.full(200, 0.3)).isEmpty()
+
+
 def test_rhythm_carries_across_buckets_of_positions(spark):
     marks = [(5, "N"), (2**20 - 1, "V"), (2**20, "V"), (2**20, "N"), (2**22, "V"), (2**23, "N")]
     rows = [(number, 1, *mark) for number, mark in enumerate([*marks, (2**21, '"'), (2**24, "V")])]
