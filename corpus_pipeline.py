@@ -15,7 +15,7 @@ from pulseloom.llm.quality import keep_quality
 from pulseloom.llm.queries import TRAINING_MIX
 from pulseloom.llm.simhash import drop_near_duplicates
 from pulseloom.llm.tables import read_benchmark, read_documents
-from pulseloom.sources.scratch import new_workspace
+from pulseloom.sources.scratch import as_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to the table `documents`, writing each result to the shared folder."""
-    workspace = new_workspace(spark, "corpus")
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{workspace}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{workspace}/{name}")
+        docs = as_table(stage(spark, docs, sf_dir), name)
     return docs

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pulseloom.llm.batches import gathered, scrambled
 from pulseloom.operators.components import follow_roots, merge_roots
 from pulseloom.operators.joins import join_lookup
-from pulseloom.sources.scratch import materialize
+from pulseloom.sources.scratch import as_table, materialize
 
 LINKS_PER_TASK = 1_000_000
 STARS = "node bigint, root bigint"
@@ -50,6 +50,6 @@ def connected_components(
     stars = materialize(both_ways.sortWithinPartitions("a").mapInArrow(to_stars, STARS))
     chosen = materialize(stars.groupBy("node").agg(F.min("root").alias("root")))
     met = join_lookup(stars.toDF("node", "other_root"), chosen, ["node"], "other_root")
-    onward = met.select("root", "other_root").distinct()
+    onward = as_table(met.select("root", "other_root").distinct(), "links")
     roots = connected_components(onward, links_per_task, round_no + 1)
     return materialize(follow_roots(chosen, roots, "node").select("node", "root"))

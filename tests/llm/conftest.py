@@ -1,15 +1,14 @@
 """The supplied corpus tables."""
 
-import os
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
+from tests.support import supplied_folder
+
 
 @pytest.fixture(scope="session")
 def corpus_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return supplied_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

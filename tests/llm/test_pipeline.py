@@ -1,21 +1,25 @@
 """The stages together: every decision takes effect in the final mix."""
 
 from collections import Counter
-from pathlib import Path
 
 import pyarrow.parquet as pq
 
 import corpus_pipeline
 from pulseloom.llm.simhash import fingerprint_of
+from pulseloom.sources.scratch import as_table
 from tests.llm.support import records
 
 
-def test_the_mix_is_filtered_deduplicated_and_clean(spark, corpus_dir, corpus):
+def test_the_mix_is_filtered_deduplicated_and_clean(spark, corpus_dir, corpus, monkeypatch):
+    def remember(rows, name):
+        written.append(as_table(rows, name))
+        return written[-1]
+
+    written = []
+    monkeypatch.setattr(corpus_pipeline, "as_table", remember)
     result = corpus_pipeline.run(spark, corpus_dir)
-    workspace = Path(result.inputFiles()[0].removeprefix("file:")).parents[1]
     filtered, unshared, distinct, clean, _ = (
-        {row["doc_id"]: row for row in pq.read_table(workspace / name).to_pylist()}
-        for name, _ in corpus_pipeline.STAGES
+        {row["doc_id"]: row for row in records(table)} for table in written
     )
     assert corpus.keys() > filtered.keys() == unshared.keys() > distinct.keys() > clean.keys()
     assert len(clean) > 0.6 * len(corpus)
