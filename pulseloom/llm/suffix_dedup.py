@@ -34,6 +34,8 @@ from pulseloom.llm.suffix_runs import (
 )
 from pulseloom.llm.text import utf8
 from pulseloom.operators.joins import shuffle_partitions
+from pulseloom.session import unless_set
+from pulseloom.sources.scratch import materialize
 
 STRETCH_BYTES = 2**16
 RUN_BYTES = 40 * 2**20
@@ -41,6 +43,8 @@ TEXT_BYTES_PER_BUCKET = 16 * 2**20
 PLANNING_STRIDE = 64
 SPANS_PER_BATCH = 100_000
 
+# Once the spans are in the shared folder, Spark may free the runs before the texts are shuffled.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SPAN = np.dtype([*PLACE.descr, ("end", "<i4")])
 _EXCHANGED = pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in (*RUN_PARTS, "spans"))])
 _Span = tuple[int, int, int, int]
@@ -217,12 +221,13 @@ def dedup_substrings(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
         cuts = (_cut(t.as_py(), s.as_py()) if s.is_valid else {} for t, s in zip(texts, spans))
         return pa.array(cuts, pa.struct({"kept": pa.binary(), "removed": removed_type}))
 
-    spans = (
-        repeated_spans(docs, min_bytes)
-        .repartition(*KEY)
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    )
+    with unless_set(docs.sparkSession, _RELEASE_SHUFFLES):
+        spans = materialize(
+            repeated_spans(docs, min_bytes)
+            .repartition(*KEY)
+            .groupBy(*KEY)
+            .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        )
     affected = F.when(F.col("spans").isNotNull(), utf8("text"))
     rows = keyed(docs).join(spans, KEY, "left").withColumn("cut", cut_spans(affected, "spans"))
     kept = F.coalesce("cut.kept", utf8("text"))
