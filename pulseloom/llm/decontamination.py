@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pulseloom.functions.columns import computed_once
 from pulseloom.llm.rows import KEY, given_id, keyed, restored
 from pulseloom.llm.text import or_empty
-from pulseloom.operators.joins import join_lookup
+from pulseloom.operators.joins import fits_broadcast, join_spread
 from pulseloom.sources.scratch import materialize
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -35,6 +35,7 @@ UNIT_NOUNS = """
     degree calorie joule watt volt
 """.split()
 UNITS = [unit.upper() for unit in (*UNIT_SYMBOLS, *UNIT_NOUNS, *(f"{n}s" for n in UNIT_NOUNS))]
+FILTER_WORDS = 2**21
 
 _ITEM = ["item_id", "item_variant", "item_tokens", "width"]
 
@@ -105,6 +106,22 @@ def _benchmark_index(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     return _windows(sized).withColumnsRenamed({**names, "n_tokens": "item_tokens"}).distinct()
 
 
+def _join_windows(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """Hash-join the documents' windows with the index, where they lie if that measures small.
+
+    For a larger benchmark, a Bloom filter of `FILTER_WORDS` words is broadcast instead, so that
+    only the few windows that pass it are shuffled.
+    """
+    if fits_broadcast(index):
+        return windows.join(F.broadcast(index), "window")
+    word_no = F.pmod("window", FILTER_WORDS).alias("word_no")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((window >> {at}) & 63))" for at in (40, 48, 56)))
+    bloom = index.groupBy(word_no).agg(F.bit_or(bits).alias("bits"))
+    probed = windows.select("*", word_no).join(F.broadcast(bloom), "word_no")
+    likely = probed.where(F.col("bits").bitwiseAND(bits) == bits).select(windows.columns)
+    return join_spread(materialize(likely), index, ["window"], "id")
+
+
 def _compare_slots(matches: DataFrame) -> DataFrame:
     """Add the `slots` of matching windows as (kind, item's value, document's value).
 
@@ -168,7 +185,7 @@ def _leaks(rows: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
     index = materialize(_benchmark_index(benchmark, overlap))
     widths = [row.width for row in index.select("width").distinct().collect()] or [overlap.window]
     windows = _windows(_templates(rows).withColumn("width", F.explode(F.lit(widths))))
-    matches = join_lookup(windows.select(*KEY, "start", "words", "window"), index, ["window"], "id")
+    matches = _join_windows(windows.select(*KEY, "start", "words", "window"), index)
 
     needed = F.least(F.lit(overlap.min_tokens), F.col("item_tokens") * overlap.min_share)
     return (
