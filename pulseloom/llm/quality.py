@@ -26,7 +26,7 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _VERDICT = ["base_failed", "kept", "reason", "perplexity", "min_perplexity", "max_perplexity"]
 # White space and the continuation bytes of UTF-8: what is left has one byte per character.
 _UNCOUNTED = WHITE_SPACE.encode() + bytes(range(0x80, 0xC0))
-_QUARTILE_RANGE_IN_SIGMAS = 1.349
+_SIGMAS_TO_A_QUARTILE = 0.6745
 
 
 @dataclass(frozen=True)
@@ -121,10 +121,14 @@ def _scores(docs: DataFrame, models: LanguageModels, rules: QualityRules) -> Dat
 
 
 def _bands(scores: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each language's band. Rounding bounds the distinct values that exact quartiles must hold."""
+    """Each language's band.
+
+    The nearer quartile gives the spread, since a large group of copies can carry off the other.
+    Rounding bounds the distinct values that exact quartiles must hold.
+    """
     quartiles = F.percentile(F.round("log_perplexity", 2), [0.25, 0.5, 0.75])
     low, median, high = (quartiles[index] for index in range(3))
-    reach = rules.sigmas * (high - low) / _QUARTILE_RANGE_IN_SIGMAS
+    reach = rules.sigmas * F.least(high - median, median - low) / _SIGMAS_TO_A_QUARTILE
     below = F.greatest(reach, F.lit(math.log(rules.factor_below)))
     above = F.greatest(reach, F.lit(math.log(rules.factor_above)))
     return (

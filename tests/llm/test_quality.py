@@ -102,6 +102,13 @@ def test_each_reason_to_reject(spark):
     assert reasons == [*spoiled.values(), *[None] * 50, "no_prose_in_language"]
 
 
+def test_a_third_of_copies_neither_is_rejected_nor_widens_the_band(spark):
+    texts = [prose(0, 60)] * 150 + [prose(number, 60) for number in range(1, 301)]
+    rows = records(judge_quality(documents(spark, texts)))
+    assert all(row["kept"] for row in rows)
+    assert rows[0]["max_perplexity"] / rows[0]["min_perplexity"] == pytest.approx(40)
+
+
 def test_supplied_documents_are_counted_exactly_and_judged_as_labelled(spark, corpus_dir, corpus):
     rows = {row["doc_id"]: row for row in records(queries.quality_filter(spark, corpus_dir))}
     for doc_id, document in corpus.items():
