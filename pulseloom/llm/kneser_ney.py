@@ -5,7 +5,7 @@ No n-gram is pruned. A model is a table of sorted hash arrays that tasks search
 
 Words are hashed into cells. The cells that a language uses often are its vocabulary, and any other
 word stands for its shape: which kinds of characters it has. So a model knows how ordinary text runs
-and what its rare words look like, but it cannot learn single documents by heart.
+and what its rare words look like, and only a much copied document can be learnt by heart.
 """
 
 from collections import defaultdict
@@ -116,12 +116,21 @@ class Scorer:
             found += self._table.get(gram + _tag(_GRAM, n), 0.0)
         return found
 
-    def log_perplexities(self, words: Words) -> np.ndarray:
-        """Each text's mean surprise per token, in nats; the end of the text is a token."""
+    def score(self, words: Words) -> dict[str, np.ndarray]:
+        """Each text's `log_perplexity`, and as `log_variety` the entropy of its own tokens.
+
+        Both are in nats per token, and the end of the text is a token.
+        """
         grams, text_no = words.ngrams(self._known, self._order)
+        n_tokens = np.bincount(text_no)
         distinct, which = np.unique(grams, return_inverse=True)
         surprise = -np.log(self.probabilities(distinct))[which]
-        return np.bincount(text_no, surprise) / np.bincount(text_no)
+        uses, counts = np.unique(text_no << TOKEN_BITS | grams % 2**TOKEN_BITS, return_counts=True)
+        shares = counts / n_tokens[uses >> TOKEN_BITS]
+        return {
+            "log_perplexity": np.bincount(text_no, surprise) / n_tokens,
+            "log_variety": np.bincount(uses >> TOKEN_BITS, -shares * np.log(shares)),
+        }
 
 
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:

@@ -112,18 +112,19 @@ def _scores(docs: DataFrame, models: LanguageModels, rules: QualityRules) -> Dat
                 yield pa.record_batch(
                     {name: rows[name] for name in (*KEY, "language")}
                     | _surface(texts, words, rules)
-                    | {"log_perplexity": scorer.log_perplexities(words)}
+                    | scorer.score(words)
                 )
 
     numbers = ", ".join(f"{name} bigint" for name in (*KEY, "language", *COUNTS))
-    schema = f"{numbers}, base_failed boolean, is_prose boolean, log_perplexity double"
-    return models.map_texts(_texts(docs), score, schema).dropDuplicates([*KEY, "language"])
+    others = "base_failed boolean, is_prose boolean, log_perplexity double, log_variety double"
+    scores = models.map_texts(_texts(docs), score, f"{numbers}, {others}")
+    return scores.dropDuplicates([*KEY, "language"])
 
 
 def _bands(scores: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each language's band.
+    """Each language's band, from its distinct texts.
 
-    The nearer quartile gives the spread, since a large group of copies can carry off the other.
+    The nearer quartile gives the spread, since many near copies can carry off the other.
     Rounding bounds the distinct values that exact quartiles must hold.
     """
     quartiles = F.percentile(F.round("log_perplexity", 2), [0.25, 0.5, 0.75])
@@ -133,6 +134,7 @@ def _bands(scores: DataFrame, rules: QualityRules) -> DataFrame:
     above = F.greatest(reach, F.lit(math.log(rules.factor_above)))
     return (
         scores.where("is_prose")
+        .dropDuplicates(["language", "variant"])
         .groupBy("language")
         .agg(
             F.exp(median - below).alias("min_perplexity"),
@@ -145,12 +147,14 @@ def _judged(docs: DataFrame, rules: QualityRules, models: LanguageModels | None)
     scores = materialize(_scores(docs, models or fit_models(docs, rules), rules))
     banded = join_lookup(scores, materialize(_bands(scores, rules)), ["language"], "id", "left")
     perplexity = F.exp("log_perplexity")
+    # A varied text is predictable only if it has many copies, and that is no fault of its quality.
+    monotonous = F.exp("log_variety") < F.col("min_perplexity")
     reason = (
         F.when(F.col("n_words") < rules.min_words, "too_short")
         .when(F.col("base_failed"), "repetitive")
         .when(F.col("max_perplexity").isNull(), "no_prose_in_language")
         .when(perplexity > F.col("max_perplexity"), "high_perplexity")
-        .when(perplexity < F.col("min_perplexity"), "low_perplexity")
+        .when((perplexity < F.col("min_perplexity")) & monotonous, "low_perplexity")
     )
     verdicts = banded.withColumns(
         {"perplexity": perplexity, "reason": reason, "kept": reason.isNull()}
