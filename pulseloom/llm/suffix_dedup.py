@@ -5,9 +5,13 @@ bounded runs of its suffixes (`suffix_runs`), and Spark's shuffle exchanges them
 into buckets by their first bytes. Each bucket merges its runs with a `loser_tree`, which yields the
 bucket's part of the suffix array along with its common prefixes. Equal passages are then
 neighbours. Hashes only choose and route suffixes; every match is decided on bytes.
+
+A run is never cut into more than `FAN_OUT` pieces. With more buckets than that, the sort has
+several levels: runs go to ranges of buckets, are merged there, and are cut more finely.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
@@ -19,12 +23,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from pulseloom.llm.batches import gathered
-from pulseloom.llm.loser_tree import merge_runs
+from pulseloom.llm.loser_tree import Entry
 from pulseloom.llm.rows import KEY, keyed, restored
 from pulseloom.llm.suffix_runs import (
+    BUCKET_BYTES,
     PLACE,
     RUN_PARTS,
     CodedRun,
+    Merge,
     Stretch,
     Windows,
     content_of,
@@ -38,8 +44,9 @@ from pulseloom.session import unless_set
 from pulseloom.sources.scratch import materialize
 
 STRETCH_BYTES = 2**16
-RUN_BYTES = 40 * 2**20
-TEXT_BYTES_PER_BUCKET = 16 * 2**20
+RUN_BYTES = 20 * 2**20
+FAN_OUT = 256
+TEXT_BYTES_PER_BUCKET = 24 * 2**20
 PLANNING_STRIDE = 64
 SPANS_PER_BATCH = 100_000
 
@@ -102,20 +109,59 @@ def _hot_cells(texts: DataFrame, windows: Windows, bucket_bytes: float) -> np.nd
     return np.sort(hot.select("cell").toArrow()["cell"].to_numpy().astype(np.uint64))
 
 
-def _send_runs(
-    windows: Windows, buckets: int, hot: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Sort a task's suffixes in runs. Copies within a run are settled here and sent as spans."""
-    found = (windows.records(each, buckets, hot) for each in _stretches(batches, windows.length))
-    for run, later in map(sort_run, gathered(found, RUN_BYTES // windows.record.itemsize)):
-        rows = [dict(zip(RUN_PARTS, parts), bucket=bucket) for bucket, parts in front_code(run)]
+def _received(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Merge, list[dict]]]:
+    """For each bucket of a task: its runs, and the rows with spans that were settled earlier."""
+    rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+    for _, bucket in groupby(rows, itemgetter("bucket")):
+        runs, settled = [], []
+        for row in bucket:
+            if row["spans"] is None:
+                runs.append(CodedRun(row[name] for name in RUN_PARTS))
+            else:
+                settled.append(row)
+        yield Merge(runs), settled
+
+
+@dataclass(frozen=True)
+class _Level:
+    """One exchange of runs, which brings each suffix into the `span` of buckets with its own."""
+
+    windows: Windows
+    buckets: int
+    span: int
+
+    @property
+    def run_length(self) -> int:
+        """The number of suffixes that are sorted together."""
+        return RUN_BYTES // self.windows.record.itemsize
+
+    def send_texts(self, hot: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator:
+        """Cut a task's texts into suffixes and send them in sorted runs."""
+        stretches = _stretches(batches, self.windows.length)
+        found = (self.windows.records(each, self.buckets, hot) for each in stretches)
+        return map(self._send, gathered(found, self.run_length))
+
+    def send_on(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Merge the pieces that the level before has sent into long runs, and send those."""
+        for merge, settled in _received(batches):
+            yield pa.RecordBatch.from_pylist(settled, _EXCHANGED)
+            for suffixes in batched(map(merge.complete, merge), self.run_length):
+                yield self._send(self.windows.pack(suffixes))
+
+    def _send(self, records: np.ndarray) -> pa.RecordBatch:
+        """Copies within a run are settled here, and travel on as spans only."""
+        run, later = sort_run(records)
+        lot = hash(run["place"].item(0))
+        rows = [
+            dict(zip(RUN_PARTS, parts), bucket=first + lot % min(self.span, self.buckets - first))
+            for first, parts in front_code(run, self.span)
+        ]
         if len(later):
             spans = np.empty(len(later), _SPAN)
             spans[list(PLACE.names)] = later["place"]
             spans["end"] = spans["start"] + covered_bytes(later)
-            anywhere = hash(spans.item(0)) % buckets
-            rows.append({"bucket": anywhere, "spans": _united(spans).tobytes()})
-        yield pa.RecordBatch.from_pylist(rows, _EXCHANGED)
+            rows.append({"bucket": lot % self.buckets, "spans": _united(spans).tobytes()})
+        return pa.RecordBatch.from_pylist(rows, _EXCHANGED)
 
 
 def _later_windows(records: list[tuple[tuple, bytes]], length: int) -> Iterator[_Span]:
@@ -136,11 +182,11 @@ def _later_windows(records: list[tuple[tuple, bytes]], length: int) -> Iterator[
         seen_records.add(data)
 
 
-def _same_seed_groups(runs: Sequence[CodedRun], seed: int) -> Iterator[list]:
-    """Merge runs, and yield each stretch of two or more suffixes that start with the same seed."""
-    group = []
-    for entry in merge_runs([run.entries(no, len(runs)) for no, run in enumerate(runs)]):
-        if entry[0] >= seed:
+def _same_seed_groups(merge: Merge, seed: int) -> Iterator[list[Entry]]:
+    """Each stretch of two or more suffixes that start with the same seed."""
+    group, least_shared = [], BUCKET_BYTES + seed
+    for entry in merge:
+        if entry[0] >= least_shared:
             group.append(entry)
         else:
             if len(group) > 1:
@@ -150,45 +196,45 @@ def _same_seed_groups(runs: Sequence[CodedRun], seed: int) -> Iterator[list]:
         yield group
 
 
-def _bucket_spans(rows: Iterable[dict], windows: Windows) -> Iterator[_Span]:
-    runs = []
-    for row in rows:
-        if row["spans"] is None:
-            runs.append(CodedRun([row[name] for name in RUN_PARTS]))
-        else:
-            yield from np.frombuffer(row["spans"], _SPAN).tolist()
-    for group in _same_seed_groups(runs, windows.seed):
-        records = []
-        for _, suffix, number in group:
-            index, run_no = divmod(number, len(runs))
-            place, before = runs[run_no].context(index)
-            records.append((place, before + suffix))
+def _bucket_spans(merge: Merge, settled: list[dict], windows: Windows) -> Iterator[_Span]:
+    for row in settled:
+        yield from np.frombuffer(row["spans"], _SPAN).tolist()
+    for group in _same_seed_groups(merge, windows.seed):
+        suffixes = map(merge.complete, group)
+        records = [(place, before + suffix[BUCKET_BYTES:]) for place, before, suffix in suffixes]
         yield from _later_windows(records, windows.length)
 
 
-def _merge_buckets(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-    for _, bucket in groupby(rows, itemgetter("bucket")):
-        for found in batched(_bucket_spans(bucket, windows), SPANS_PER_BATCH):
+def _find_spans(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for merge, settled in _received(batches):
+        for found in batched(_bucket_spans(merge, settled, windows), SPANS_PER_BATCH):
             spans = _united(np.array(list(found), _SPAN))
             yield pa.record_batch({name: spans[name].copy() for name in _SPAN.names})
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     """Rows of `rows.KEY`, `start` and `end` that may overlap; see `dedup_substrings`."""
-    windows = Windows(min_bytes)
+
+    def exchange(rows: DataFrame, send: Callable) -> DataFrame:
+        columns = ", ".join(["bucket int", *(f"{name} binary" for name in _EXCHANGED.names[1:])])
+        sent = rows.mapInArrow(send, columns).repartitionById(tasks, F.col("bucket") % tasks)
+        return sent.sortWithinPartitions("bucket")
+
+    windows, tasks = Windows(min_bytes), shuffle_partitions(docs)
     texts = keyed(docs).select(*KEY, utf8("text").alias("data"))
     n_bytes = texts.agg(F.sum(F.length("data"))).first()[0] or 0
-    buckets = max(shuffle_partitions(docs), -(-n_bytes // TEXT_BYTES_PER_BUCKET))
+    buckets = tasks * (n_bytes // (tasks * TEXT_BYTES_PER_BUCKET) + 1)
     hot = _hot_cells(texts, windows, n_bytes / buckets)
-    exchanged = ", ".join(["bucket int", *(f"{name} binary" for name in _EXCHANGED.names[1:])])
-    return (
-        texts.mapInArrow(partial(_send_runs, windows, buckets, hot), exchanged)
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(
-            partial(_merge_buckets, windows), "id bigint, variant bigint, start int, end int"
-        )
-    )
+
+    level = _Level(windows, buckets, span=1)
+    while level.span * FAN_OUT < buckets:
+        level = replace(level, span=level.span * FAN_OUT)
+    runs = exchange(texts, partial(level.send_texts, hot))
+    while level.span > 1:
+        level = replace(level, span=level.span // FAN_OUT)
+        runs = exchange(runs, level.send_on)
+    spans = "id bigint, variant bigint, start int, end int"
+    return runs.mapInArrow(partial(_find_spans, windows), spans)
 
 
 def _cut(data: bytes, spans: list[dict]) -> dict:

@@ -5,10 +5,11 @@ short string, has the lowest hash. That depends on the window's bytes alone, so
 their anchors at the same offset, and neighbouring windows mostly share one. It is enough to sort
 the suffixes that start at anchors, each cut where its last window ends and carrying the bytes
 `before` it back to where its first window starts: every window lies in exactly one such record,
-and equal windows lie in records whose suffixes start with the same seed.
+and equal windows lie in records whose suffixes start with the same seed. Each suffix is given the
+number of its bucket as a prefix, so that one order serves for routing and for merging.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,15 +17,18 @@ import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
 from pulseloom.llm.batches import chained, ranks_within, scrambled
-from pulseloom.llm.loser_tree import Entry
+from pulseloom.llm.loser_tree import Entry, merge_runs
 
 MAX_SEED_BYTES = 24
+BUCKET_BYTES = 4
 SEED_CELLS = 2**22
 PLACE = np.dtype([("id", "<i8"), ("variant", "<i8"), ("start", "<i4")])
 RUN_PARTS = ("sizes", "places", "tails", "befores")
 
 # The `rows.KEY` of a document, where a stretch of its text starts, and that stretch.
 Stretch = tuple[int, int, int, bytes]
+# The `PLACE` of a suffix's first window, the bytes from there to the suffix, and the suffix.
+Suffix = tuple[tuple[int, int, int], bytes, bytes]
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -62,8 +66,7 @@ class Windows:
         """A suffix record. Up to `place`, its bytes sort it by bucket and then by suffix."""
         return np.dtype(
             [
-                ("bucket", "u1", (4,)),
-                ("suffix", "u1", (self.length,)),
+                ("suffix", "u1", (BUCKET_BYTES + self.length,)),
                 ("suffix_size", "u1", (2,)),
                 ("before", "u1", (self.length - self.seed,)),
                 ("before_size", "<u2"),
@@ -101,9 +104,9 @@ class Windows:
         routes[alone] = chained(*(words[start[alone] + offset] for offset in word_offsets))
 
         records = np.empty(len(first), self.record)
-        records["bucket"] = (scrambled(routes) % buckets).astype(">u4")[:, None].view(np.uint8)
-        records["suffix"] = _padded_rows(data, anchor, end - anchor, self.length)
-        records["suffix_size"] = (end - anchor).astype(">u2")[:, None].view(np.uint8)
+        records["suffix"][:, :BUCKET_BYTES] = _big_endian(scrambled(routes) % buckets, BUCKET_BYTES)
+        records["suffix"][:, BUCKET_BYTES:] = _padded_rows(data, anchor, end - anchor, self.length)
+        records["suffix_size"] = _big_endian(BUCKET_BYTES + end - anchor, 2)
         records["before"] = _padded_rows(data, start, anchor - start, self.length - self.seed)
         records["before_size"] = anchor - start
         records["cell"] = seeds[anchors[first]] % SEED_CELLS
@@ -112,6 +115,22 @@ class Windows:
         records["place"]["start"] += start - offsets[stretch_no]
         return records
 
+    def pack(self, suffixes: Sequence[Suffix]) -> np.ndarray:
+        """Decoded suffixes as records again."""
+        places, befores, strings = zip(*suffixes)
+        records = np.zeros(len(suffixes), self.record)
+        for name, values in (("suffix", strings), ("before", befores)):
+            if width := records[name].shape[1]:
+                records[name] = np.array(values, f"S{width}")[:, None].view(np.uint8)
+        records["suffix_size"] = _big_endian(np.fromiter(map(len, strings), int), 2)
+        records["before_size"] = np.fromiter(map(len, befores), int)
+        records["place"] = np.array(list(places), PLACE)
+        return records
+
+
+def _big_endian(numbers: np.ndarray, width: int) -> np.ndarray:
+    return numbers.astype(f">u{width}")[:, None].view(np.uint8)
+
 
 def _numbers(big_endian: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(big_endian).view(f">u{big_endian.shape[1]}").ravel().astype(int)
@@ -136,15 +155,21 @@ def sort_run(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def covered_bytes(records: np.ndarray) -> np.ndarray:
     """The number of bytes under the windows of each record."""
-    return _numbers(records["suffix_size"]) + records["before_size"]
+    return _numbers(records["suffix_size"]) - BUCKET_BYTES + records["before_size"]
+
+
+def buckets_of(records: np.ndarray) -> np.ndarray:
+    """The bucket of each record."""
+    return _numbers(records["suffix"][:, :BUCKET_BYTES])
 
 
-def front_code(run: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
-    """Split a sorted run by bucket and encode each part as the `RUN_PARTS`.
+def front_code(run: np.ndarray, span: int) -> Iterator[tuple[int, list[bytes]]]:
+    """Split a sorted run into ranges of `span` buckets; give each one's first and its `RUN_PARTS`.
 
     Of each suffix only the tail is kept that follows its common prefix with the one before it.
     """
-    suffixes, sizes, buckets = run["suffix"], _numbers(run["suffix_size"]), _numbers(run["bucket"])
+    suffixes, sizes = run["suffix"], _numbers(run["suffix_size"])
+    buckets = buckets_of(run) // span * span
     differs = np.ones((len(run), suffixes.shape[1] + 1), bool)
     differs[1:, :-1] = suffixes[1:] != suffixes[:-1]
     shared = np.minimum(differs.argmax(axis=1), np.minimum(sizes, np.roll(sizes, 1)))
@@ -169,7 +194,7 @@ def front_code(run: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
 class CodedRun:
     """One result of `front_code`, whose suffixes are decoded one by one as a merge needs them."""
 
-    def __init__(self, parts: Sequence[bytes]):
+    def __init__(self, parts: Iterable[bytes]):
         sizes, places, self._tails, self._befores = map(zstandard.decompress, parts)
         self._shared, self._sizes, before_sizes = np.frombuffer(sizes, np.uint16).reshape(3, -1)
         self._before_at = np.append(0, np.cumsum(before_sizes, dtype=int))
@@ -188,3 +213,18 @@ class CodedRun:
         """The place of a suffix's first window, and the bytes from there to the suffix."""
         start, end = self._before_at[index : index + 2].tolist()
         return self._places.item(index), self._befores[start:end]
+
+
+class Merge:
+    """Coded runs as one sorted sequence."""
+
+    def __init__(self, runs: Sequence[CodedRun]):
+        self._runs = runs
+
+    def __iter__(self) -> Iterator[Entry]:
+        return merge_runs([run.entries(no, len(self._runs)) for no, run in enumerate(self._runs)])
+
+    def complete(self, entry: Entry) -> Suffix:
+        """All that is known of an entry, which most entries are never asked for."""
+        index, run_no = divmod(entry[2], len(self._runs))
+        return *self._runs[run_no].context(index), entry[1]

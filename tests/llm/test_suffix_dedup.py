@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from pulseloom.llm import queries, suffix_dedup
 from pulseloom.llm.loser_tree import merge_runs
-from pulseloom.llm.suffix_runs import Windows
+from pulseloom.llm.suffix_runs import Windows, buckets_of
 from tests.llm.support import documents, prose, records
 
 
@@ -63,11 +63,12 @@ def test_a_hot_seed_is_spread_over_the_buckets():
     hottest = cells[[counts.argmax()]].astype(np.uint64)
     spread = windows.records(stretches, 16, hottest)
     assert counts.max() > len(texts) / 2
-    assert len(np.unique(spread["bucket"][spread["cell"] == hottest], axis=0)) == 16
+    assert len(set(buckets_of(spread[spread["cell"] == hottest]))) == 16
 
 
-@pytest.mark.parametrize("length", [9, 100])
-def test_small_runs_short_stretches_and_hot_seeds_stay_exact(spark, monkeypatch, length):
+@pytest.mark.parametrize(("length", "fan_out"), [(8, 5), (9, 256), (100, 256), (100, 3)])
+def test_small_runs_hot_seeds_and_several_levels_stay_exact(spark, monkeypatch, length, fan_out):
+    monkeypatch.setattr(suffix_dedup, "FAN_OUT", fan_out)
     monkeypatch.setattr(suffix_dedup, "STRETCH_BYTES", 700)
     monkeypatch.setattr(suffix_dedup, "RUN_BYTES", 30_000)
     monkeypatch.setattr(suffix_dedup, "TEXT_BYTES_PER_BUCKET", 4_000)
