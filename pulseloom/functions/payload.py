@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pulseloom.schemas import RECORD, RECORD_HEADER
 
 _DIALECT = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
-# Texts that Spark reads as infinite samples, although senders mean none by them.
-_NOT_SAMPLES = ["+INF", "-INF", "+Infinity"]
+# A signal with one of the texts that Spark reads as infinite, although they are no samples.
+_MISSPELT_INFINITY = r'"ecg_signal"\s*:\s*\[[^\]]*"(?:[+-]INF|\+Infinity)"'
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
@@ -29,12 +29,11 @@ def decode_record(payload: Column) -> Column:
     # Spark steps over a syntax error inside the signal, but not when it only skips the signal.
     header = F.from_json(text, RECORD_HEADER, _DIALECT)
     well_formed = F.coalesce(header["timestamp"], header["label"]).isNotNull()
-    spelled = F.from_json(text, "ecg_signal array<string>", _DIALECT)["ecg_signal"]
 
     def checked(parsed: Column) -> Column:
         signal = parsed["ecg_signal"]
         has_infinity = F.array_contains(signal, math.inf) | F.array_contains(signal, -math.inf)
-        mistyped = F.when(has_infinity, F.arrays_overlap(spelled, F.lit(_NOT_SAMPLES)))
+        mistyped = F.when(has_infinity, text.rlike(_MISSPELT_INFINITY))
         return parsed.withField("ecg_signal", F.when(mistyped, None).otherwise(signal))
 
     record = F.filter(

@@ -134,14 +134,21 @@ def _split(moving: DataFrame, cell_size: int, visited: int, min_members: int) ->
 def _final_visits(points: DataFrame, cell_size: int, visited: int, min_members: int) -> DataFrame:
     """Split cells until none is crowded. Visits to the other cells are never moved again."""
     most, settled = _CROWDING * cell_size, []
-    visits = points.selectExpr("beat_id", "vector", "false AS away", "0L AS cell")
-    while True:
-        sized, largest = _with_cell_sizes(visits)
+    largest = points.count()
+    sized = points.selectExpr(
+        "beat_id",
+        "vector",
+        "false AS away",
+        "0L AS cell",
+        f"{largest}L AS members",
+        f"{largest // _VISITS_PER_TASK + 1}L AS shares",
+        "xxhash64(beat_id) AS lot",
+    )
+    while largest > most:
+        crowded = sized.where(F.col("members") > most)
+        sized, largest = _with_cell_sizes(_split(crowded, cell_size, visited, min_members))
         settled.append(sized.where(F.col("members") <= most))
-        if largest <= most:
-            # The first level is one cell, so nothing has stayed there if it was split.
-            return reduce(DataFrame.union, settled[1:] or settled).drop("members")
-        visits = _split(sized.where(F.col("members") > most), cell_size, visited, min_members)
+    return reduce(DataFrame.union, settled or [sized]).drop("members")
 
 
 def nearest_neighbours(
