@@ -55,11 +55,11 @@ def marginals(scores: np.ndarray, pair_scores: np.ndarray) -> tuple[np.ndarray,
 def train_chain(
     pages: Sequence[Sequence[Block]],
     labels: Sequence[Sequence[bool]],
-    steps: int = 60,
+    steps: int = 80,
     penalty: float = 0.05,
     max_chain: int = 64,
 ) -> ChainModel:
-    """Maximise the conditional likelihood less an L2 `penalty`, by AdaGrad with momentum.
+    """Maximise the conditional likelihood less an L2 `penalty`, by Adam with a falling rate.
 
     Pages of more than `max_chain` blocks are learned from as several chains.
     """
@@ -88,10 +88,9 @@ def train_chain(
         return slope - penalty * parameters
 
     parameters, velocity, squares = np.zeros((3, len(names) + 8))
-    for _ in range(steps):
+    for step in range(steps):
         slope = gradient(parameters)
-        squares += slope**2
-        velocity = 0.85 * velocity + 0.5 * slope / np.sqrt(squares + 1e-9)
-        parameters += velocity
+        velocity, squares = 0.8 * velocity + 0.2 * slope, 0.8 * squares + 0.2 * slope**2
+        parameters += 0.5 * (1 - step / steps) * velocity / np.sqrt(squares + 1e-9)
     weights = dict(zip(names.tolist(), parameters.tolist()))
     return ChainModel(weights, parameters[-8:].reshape(2, 2, 2).tolist())

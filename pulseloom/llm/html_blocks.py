@@ -26,10 +26,11 @@ IMPLIED_ENDS = {
 CONTAINER_TAGS = frozenset("article aside body div footer form header main nav section td".split())
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+")
-# Names like "has-sidebar" describe the layout around an element, not the element.
-_LAYOUT_NAME = re.compile(r"\b(?:has|with|no)[-_]\S*")
+# Names like "has-sidebar" or "tag-social" describe an element's setting or topic, not its role.
+_LAYOUT_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|content-sidebar")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none")
-_MARKED_MAIN = frozenset({"in:article", "in:main", "name:main", "name:content", "name:article"})
+_MAIN_NAMES = ("article", "content", "main", "post", "story")
+_MARKED_MAIN = frozenset({"in:article", "in:main", *(f"name:{name}" for name in _MAIN_NAMES)})
 
 
 @dataclass(slots=True)
@@ -133,21 +134,40 @@ class _BlockReader(HTMLParser):
         self._pieces, self._linked = [], 0
 
 
+def _add_page_features(blocks: list[Block]) -> None:
+    """Add where each block lies against the page's title and against what it marks as main."""
+    marks_main = any(not _MARKED_MAIN.isdisjoint(block.features) for block in blocks)
+    has_article = any("in:article" in block.features for block in blocks)
+    # Some sites put the whole page into one form, which then says nothing about a block.
+    all_in_form = marks_main and all("in:form" in block.features for block in blocks)
+    titles = [block.features for block in blocks if "tag:h1" in block.features]
+    around_title = _MARKED_MAIN.intersection(titles[-1] if titles else ())
+
+    place = "before_title" if titles else "untitled"
+    for block in blocks:
+        features = block.features
+        if "tag:h1" in features:
+            place = "under_title"
+        elif place == "under_title" and not block.adjoining:
+            place = "after_title"
+        features.append(place)
+        if all_in_form:
+            features[:] = [name for name in features if not name.endswith(":form")]
+        if around_title:
+            features.append(f"beside_title:{around_title.issubset(features)}")
+        if has_article and "in:article" not in features:
+            features.append("outside_article")
+        if not _MARKED_MAIN.isdisjoint(features):
+            features += [f"main_{name}" for name in features if name.startswith("tag:")]
+        elif marks_main:
+            features.append("outside_main")
+
+
 def leaf_blocks(html: str) -> list[Block]:
     """The page's blocks in order, with references decoded and white space made single spaces."""
     reader = _BlockReader()
     # Browsers read "<![" as the start of a comment; Python's parser may raise an error on it.
     reader.feed(html.replace("<![", "<!-["))
     reader.close()
-
-    marks_main = any(not _MARKED_MAIN.isdisjoint(block.features) for block in reader.blocks)
-    before_title = any("tag:h1" in block.features for block in reader.blocks)
-    for block in reader.blocks:
-        before_title &= "tag:h1" not in block.features
-        if before_title:
-            block.features.append("before_title")
-        if not _MARKED_MAIN.isdisjoint(block.features):
-            block.features += [f"main_{name}" for name in block.features if name.startswith("tag:")]
-        elif marks_main:
-            block.features.append("outside_main")
+    _add_page_features(reader.blocks)
     return reader.blocks

@@ -1,7 +1,7 @@
 """Labelled pages to train the default extractor on, composed from common layouts of the web.
 
 Their words are filler: the extractor learns from markup and from the shape of text alone. Pages
-come with semantic elements, with named `div`s, or with bare ones.
+come with semantic elements, or with `div`s or table cells that are named or bare.
 """
 
 import random
@@ -19,10 +19,17 @@ PARTS = {
     "advert": ("div", "ad ads ad-slot advert advertisement sponsor sponsored promo"),
     "form": ("form", "form newsletter subscribe signup search login"),
     "share": ("div", "share social tags meta byline"),
-    "comments": ("section", "comments comment-list replies reply responses discussion disqus"),
+    "comments": ("section", "comments commentlist replies reply responses discussion disqus"),
     "article": ("article", "article content main main-content post entry-content story body text"),
     "wrapper": ("div", "wrapper wrap container page site row layout"),
 }
+COMMENT_SHAPES = (
+    "<p>{}</p>",
+    "<div><p>{}</p></div>",
+    "<article><p>{}</article>",
+    '<ol><li class="comment"><div class="comment-content"><p>{}</div></ol>',
+    '<div class="comment-body comment-text"><p>{}</div>',
+)
 _FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor".split()
 
 
@@ -31,13 +38,18 @@ class _Page:
 
     def __init__(self, rng: random.Random):
         self._rng, self.main = rng, []
-        self._style = rng.choices(["semantic", "named", "bare"], [4, 4, 1])[0]
+        self._style = rng.choices(["semantic", "named", "bare"], [4, 4, 2])[0]
+        self._in_cells = self._style != "semantic" and rng.random() < 0.2
         above = self._some("header", "menu", "notice", "advert", "form", "sidebar")
-        middle = self._article() + self._some("share", "advert", "comments", "sidebar")
+        middle = self._unmarked() + self._article() + self._unmarked()
+        middle += self._some("share", "advert", "comments", "sidebar")
         if self._style == "semantic" and rng.random() < 0.4:
             middle = f"<main>{middle}</main>"
         body = above + middle + self._some("form", "notice", "menu") + self._boilerplate("footer")
         self.html = f"<body>{self._wrap('wrapper', body) if rng.random() < 0.4 else body}</body>"
+        if rng.random() < 0.02:
+            self.html = self._words(40, rng.choice(["", "."]))
+            self.main = [self.html]
 
     def _words(self, most: int, end: str = "") -> str:
         return " ".join(self._rng.choices(_FILLER, k=self._rng.randint(1, most))) + end
@@ -52,6 +64,8 @@ class _Page:
             tag, name = "div", name if self._style == "named" else ""
         elif tag not in ("div", "section") and self._rng.random() < 0.7:
             tag, name = "main" if part == "article" and self._rng.random() < 0.25 else tag, ""
+        if self._in_cells:
+            return f"<table><tr><td{name}>{inner}</td></tr></table>"
         return f"<{tag}{name}>{inner}</{tag}>"
 
     def _links(self, most_words: int) -> str:
@@ -63,6 +77,18 @@ class _Page:
         chosen = self._rng.sample(parts, self._rng.randint(0, min(3, len(parts))))
         return "".join(map(self._boilerplate, chosen))
 
+    def _unmarked(self) -> str:
+        """Now and then, text that only its place beside the article shows to be no part of it."""
+        rng = self._rng
+        if rng.random() < 0.75:
+            return ""
+        if self._style == "bare":
+            return f"<div>{self._words(12, '.')}</div>"
+        tag, shape = rng.choice(["div", "section"]), rng.choice(["<div>{}</div>", "<p>{}</p>"])
+        heading = rng.choice(["", f"<h3>{self._words(3)}</h3>"])
+        inner = "".join(shape.format(self._sentences()) for _ in range(rng.randint(1, 3)))
+        return f"<{tag}>{heading}{inner}</{tag}>"
+
     def _boilerplate(self, part: str) -> str:
         rng, owner = self._rng, "© " if part == "footer" and self._rng.random() < 0.6 else ""
         if self._style == "bare":
@@ -70,7 +96,7 @@ class _Page:
         tag = rng.choice(["h1", "div"] if part == "header" else ["h2", "h3", "h4"])
         heading = f"<{tag}>{self._words(3)}</{tag}>" if rng.random() < 0.3 else ""
         if part == "comments":
-            shape = rng.choice(["<p>{}</p>", "<div><p>{}</p></div>", "<article><p>{}</article>"])
+            shape = rng.choice(COMMENT_SHAPES)
             inner = "".join(shape.format(self._sentences()) for _ in range(rng.randint(1, 4)))
         elif rng.random() < (0.8 if part == "menu" else 0.25):
             inner = self._links(2 if part == "menu" else 8)
@@ -118,7 +144,7 @@ class _Page:
         return self._wrap("article", title + body + ending)
 
 
-def layout_pages(spark: SparkSession, count: int = 600, seed: int = 0) -> DataFrame:
+def layout_pages(spark: SparkSession, count: int = 1_000, seed: int = 0) -> DataFrame:
     """`count` labelled pages, as `html` and `main_text`."""
     rng = random.Random(seed)
     pages = [_Page(rng) for _ in range(count)]
