@@ -149,7 +149,7 @@ def _number(kind: str, pattern: str, rewrite: Callable) -> Format:
 
 _YEAR, _DAY = r"(?P<year>\d{4})", r"(?P<day>\d\d?)"
 _MONTH, _MONTH_NAME = r"(?P<month>\d\d?)", f"(?P<month>{'|'.join(MONTHS)})"
-_CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+_CARD = r"\b(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})\b"
 _EMAIL = r"(?<!\w)\w[\w.%+-]{0,253}+@(?:[\w-]{1,63}+\.){1,8}[^\W\d_]{2,63}"
 
 # Where several formats match at one place, the first that finds its value valid is taken.

@@ -83,6 +83,7 @@ def test_only_the_same_key_undoes_them(spark):
 
 def test_what_is_not_valid_stays(spark):
     text = "2023-02-30, 1.2.3.4.5, 300.1.1.1, 000-12-3456, pi 3.14159265358979323, a@b, 12 apples"
+    text += ", commit ab1234567890123456cd"
     assert values(pseudonymise(documents(spark, [text]), KEY), "text") == [text]
 
 
