@@ -218,7 +218,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     def exchange(rows: DataFrame, send: Callable) -> DataFrame:
         columns = ", ".join(["bucket int", *(f"{name} binary" for name in _EXCHANGED.names[1:])])
         sent = rows.mapInArrow(send, columns).repartitionById(tasks, F.col("bucket") % tasks)
-        return sent.sortWithinPartitions("bucket")
+        return sent.sortWithinPartitions("bucket", "places")
 
     windows, tasks = Windows(min_bytes), shuffle_partitions(docs)
     texts = keyed(docs).select(*KEY, utf8("text").alias("data"))
@@ -229,7 +229,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     level = _Level(windows, buckets, span=1)
     while level.span * FAN_OUT < buckets:
         level = replace(level, span=level.span * FAN_OUT)
-    runs = exchange(texts, partial(level.send_texts, hot))
+    # Tasks get their rows in a fixed order, so one that is run again cuts the same runs.
+    runs = exchange(texts.sortWithinPartitions(*KEY), partial(level.send_texts, hot))
     while level.span > 1:
         level = replace(level, span=level.span // FAN_OUT)
         runs = exchange(runs, level.send_on)

@@ -83,6 +83,16 @@ def test_small_runs_hot_seeds_and_several_levels_stay_exact(spark, monkeypatch,
     assert [(row["kept"], len(row["removed"])) for row in rows] == direct(texts, length)
 
 
+def test_a_task_sends_the_same_runs_in_whatever_order_its_rows_arrive(spark, monkeypatch):
+    """Otherwise a task that is repeated after the loss of an executor could lose spans."""
+    monkeypatch.setattr(suffix_dedup, "STRETCH_BYTES", 700)
+    monkeypatch.setattr(suffix_dedup, "RUN_BYTES", 30_000)
+    docs = documents(spark, [prose(number % 7) for number in range(30)]).coalesce(1)
+    orders = (docs.sortWithinPartitions(name) for name in ("doc_id", "text"))
+    first, second = (sorted(suffix_dedup.repeated_spans(each).collect()) for each in orders)
+    assert first == second
+
+
 def test_ids_order_the_documents_and_a_cut_character_is_marked(spark):
     texts = ["0123456789é", "0123456789è", "0123456789è", "ab0123456789"]
     docs = documents(spark, texts, ids=[5, -3, -3, None])
