@@ -58,20 +58,24 @@ def exact_quantiles(
     the least with more than that share. No task holds more than about `limit` values of a group.
     The keys must not be null, and the tallies are read more than once.
     """
-    keys = [*keys, "percent"]
-    sought = tallies.where("size(values) > 0").withColumn("percent", F.explode(F.lit([*percents])))
-    sought = sought.selectExpr(*keys, "values", "weights", "spark_partition_id() AS task")
-    brackets = _brackets(sought, keys, limit)
-    if brackets is not None:
-        sought = _clamped(sought, brackets, keys)
+    each_percent, asked = F.explode(F.lit([*percents])), [*keys, "percent"]
+    parts = F.expr("collect_list(struct(values, weights)) AS parts")
+
+    def gathered_once(small: DataFrame) -> DataFrame:
+        return small.groupBy(*keys).agg(parts).withColumn("percent", each_percent)
+
+    present = tallies.where("size(values) > 0").select(*keys, "values", "weights")
+    sought = present.withColumn("percent", each_percent).withColumn("task", F.spark_partition_id())
+    if (brackets := _brackets(sought, asked, limit)) is None:
+        groups = gathered_once(present)
+    else:
+        bracketed = join_lookup(sought, brackets, asked, spread_by="task", how="left")
+        small = gathered_once(bracketed.where(f"low IS NULL AND percent = {percents[0]}"))
+        large = _clamped(bracketed.where("low IS NOT NULL"), asked).groupBy(*asked).agg(parts)
+        groups = small.unionByName(large)
 
     found = _quantile(F.flatten("parts.values"), F.flatten("parts.weights"))
-    return (
-        sought.groupBy(*keys)
-        .agg(F.expr("collect_list(struct(values, weights)) AS parts"))
-        .select(*keys, computed_once(found).alias("found"))
-        .select(*keys, "found.*")
-    )
+    return groups.select(*asked, computed_once(found).alias("found")).select(*asked, "found.*")
 
 
 def _or_ones(weights: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -155,13 +159,11 @@ def _narrowed(bracketed: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _clamped(tallies: DataFrame, brackets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Move the values of each bracketed group into its bracket, and merge those that are equal."""
-    bracketed = join_lookup(tallies, brackets, keys, spread_by="task", how="left")
-    merged = (
-        _clamped_entries(bracketed.where("low IS NOT NULL"))
+def _clamped(bracketed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Move the values of each group into its bracket, and merge those that are equal."""
+    return (
+        _clamped_entries(bracketed)
         .groupBy(*keys, "value")
         .agg(F.expr("array(sum(weight)) AS weights"))
         .selectExpr(*keys, "array(value) AS values", "weights")
     )
-    return merged.union(bracketed.where("low IS NULL").select(merged.columns))
