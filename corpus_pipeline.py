@@ -5,6 +5,8 @@ All but the last return the columns they were given. Each operator's docstring s
 nulls, empty and long texts, repeated rows and other columns.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from pulseloom.llm.quality import keep_quality
 from pulseloom.llm.queries import TRAINING_MIX
 from pulseloom.llm.simhash import drop_near_duplicates
 from pulseloom.llm.tables import read_benchmark, read_documents
+from pulseloom.session import build_session
 from pulseloom.sources.scratch import as_table
 
 
@@ -58,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = as_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a folder of tables and write the mix."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("into", help="a new folder for the mix as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.into)
+
+
+if __name__ == "__main__":
+    main()

@@ -37,8 +37,10 @@ def test_the_mix_is_filtered_deduplicated_and_clean(spark, corpus_dir, corpus, m
     assert abs(growth - 1.5) < 0.03
 
 
-def test_no_documents_give_an_empty_mix(spark, corpus_dir, tmp_path):
+def test_no_documents_give_an_empty_mix(spark, corpus_dir, tmp_path, monkeypatch):
     for name, n_rows in (("documents", 0), ("benchmark", 5)):
         table = pq.read_table(f"{corpus_dir}/{name}.parquet")
         pq.write_table(table.slice(0, n_rows), tmp_path / f"{name}.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), f"{tmp_path}/mix"])
+    corpus_pipeline.main()
+    assert spark.read.parquet(f"{tmp_path}/mix").collect() == []
