@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 BROADCAST_BYTES = 32 * 2**20
 MIN_ROWS_PER_SALT = 500
 CELLS_PER_PARTITION = 64
+FILTER_WORDS = 2**21
 
 
 def _bytes_of(value: Column, kind: T.DataType) -> Column:
@@ -33,6 +34,25 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= BROADCAST_BYTES
 
 
+def screened(rows: DataFrame, other: DataFrame, on: str) -> DataFrame:
+    """Without shuffling `rows`: all of them whose key `on` is in `other`, and a few more.
+
+    The keys of `other` are broadcast as a Bloom filter of at most `FILTER_WORDS` 64-bit words.
+    More keys only make it let more rows through, so an exact join has to follow.
+    """
+    key = F.xxhash64(F.col(on).try_cast(rows.schema[on].dataType))
+    word_no = F.pmod(key, FILTER_WORDS).alias("_word_no")
+
+    def bit(at: int) -> Column:
+        place = F.shiftright(key, at).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    bits = bit(40).bitwiseOR(bit(48)).bitwiseOR(bit(56))
+    bloom = other.groupBy(word_no).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.select("*", word_no).join(F.broadcast(bloom), "_word_no")
+    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).drop("_word_no", "_bits")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -109,3 +109,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize(("filter_words", "most"), [(joins.FILTER_WORDS, 1_010), (4, 100_000)])
+def test_screening_never_loses_a_row_with_a_partner(spark, monkeypatch, filter_words, most):
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
+    other = spark.range(0, 100_000, 100).selectExpr("int(id) AS id")
+    passed = [key for (key,) in tuples(joins.screened(spark.range(100_000), other, "id"))]
+    assert set(range(0, 100_000, 100)) <= set(passed)
+    assert len(set(passed)) == len(passed) <= most
