@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pulseloom.functions.columns import computed_once
 from pulseloom.llm.rows import KEY, given_id, keyed, restored
 from pulseloom.llm.text import or_empty
-from pulseloom.operators.joins import fits_broadcast, join_spread
+from pulseloom.operators.joins import fits_broadcast, join_spread, screened
 from pulseloom.sources.scratch import materialize
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -35,7 +35,6 @@ UNIT_NOUNS = """
     degree calorie joule watt volt
 """.split()
 UNITS = [unit.upper() for unit in (*UNIT_SYMBOLS, *UNIT_NOUNS, *(f"{n}s" for n in UNIT_NOUNS))]
-FILTER_WORDS = 2**21
 
 _ITEM = ["item_id", "item_variant", "item_tokens", "width"]
 
@@ -95,6 +94,21 @@ def _windows(templates: DataFrame) -> DataFrame:
     )
 
 
+def _is_slot(kind: Column) -> Column:
+    return kind.isin(NUMBER, NAME, UNIT)
+
+
+def _with_wording(windows: DataFrame) -> DataFrame:
+    """Add a second join key: the hash of the words if the window is mostly slots, else 0.
+
+    Such a window says little by its template and has to match as written. By the template alone,
+    every row of numbers in the corpus would meet every one in the benchmark.
+    """
+    mostly_slots = 2 * F.size(F.filter("kinds", _is_slot)) > F.col("width")
+    as_written = F.xxhash64(F.transform("words", lambda word: F.upper(word)))
+    return windows.withColumn("wording", F.when(mostly_slots, as_written).otherwise(0))
+
+
 def _benchmark_index(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """The items' windows. Each item is also indexed without names, for copies in one case."""
     spellings = F.explode(F.array("text", F.upper("text")))
@@ -103,30 +117,24 @@ def _benchmark_index(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
         "width", F.least(F.size("tokens"), F.lit(overlap.window))
     )
     names = {name: f"item_{name}" for name in (*KEY, "start", "words")}
-    return _windows(sized).withColumnsRenamed({**names, "n_tokens": "item_tokens"}).distinct()
+    windows = _with_wording(_windows(sized))
+    return windows.withColumnsRenamed({**names, "n_tokens": "item_tokens"}).distinct()
 
 
 def _join_windows(windows: DataFrame, index: DataFrame) -> DataFrame:
-    """Hash-join the documents' windows with the index, where they lie if that measures small.
+    """Hash-join the index with the few windows of the documents that pass its Bloom filter.
 
-    For a larger benchmark, a Bloom filter of `FILTER_WORDS` words is broadcast instead, so that
-    only the few windows that pass it are shuffled.
+    They are joined where they lie if the index measures small, and shuffled otherwise.
     """
+    on = ["window", "wording"]
+    likely = _with_wording(screened(windows, index, "window")).select(*KEY, "start", "words", *on)
     if fits_broadcast(index):
-        return windows.join(F.broadcast(index), "window")
-    word_no = F.pmod("window", FILTER_WORDS).alias("word_no")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int((window >> {at}) & 63))" for at in (40, 48, 56)))
-    bloom = index.groupBy(word_no).agg(F.bit_or(bits).alias("bits"))
-    probed = windows.select("*", word_no).join(F.broadcast(bloom), "word_no")
-    likely = probed.where(F.col("bits").bitwiseAND(bits) == bits).select(windows.columns)
-    return join_spread(materialize(likely), index, ["window"], "id")
+        return likely.join(F.broadcast(index), on)
+    return join_spread(materialize(likely), index, on, "id")
 
 
 def _compare_slots(matches: DataFrame) -> DataFrame:
-    """Add the `slots` of matching windows as (kind, item's value, document's value).
-
-    A window that is mostly slots says little by its template, and is kept only if `unchanged`.
-    """
+    """Add the `slots` of matching windows as (kind, item's value, document's value)."""
     paired = F.transform(
         "kinds",
         lambda kind, at: F.struct(
@@ -135,12 +143,9 @@ def _compare_slots(matches: DataFrame) -> DataFrame:
             F.upper(F.col("words")[at]).alias("now"),
         ),
     )
-    slots = F.filter(paired, lambda slot: slot["kind"].isin(NUMBER, NAME, UNIT))
-    return (
-        matches.withColumn("slots", computed_once(slots))
-        .withColumn("unchanged", F.forall("slots", lambda slot: slot["was"] == slot["now"]))
-        .where(F.col("unchanged") | (2 * F.size("slots") <= F.col("width")))
-    )
+    slots = F.filter(paired, lambda slot: _is_slot(slot["kind"]))
+    unchanged = F.forall("slots", lambda slot: slot["was"] == slot["now"])
+    return matches.withColumn("slots", computed_once(slots)).withColumn("unchanged", unchanged)
 
 
 def _consistent(slots: Column) -> Column:
@@ -185,7 +190,7 @@ def _leaks(rows: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
     index = materialize(_benchmark_index(benchmark, overlap))
     widths = [row.width for row in index.select("width").distinct().collect()] or [overlap.window]
     windows = _windows(_templates(rows).withColumn("width", F.explode(F.lit(widths))))
-    matches = _join_windows(windows.select(*KEY, "start", "words", "window"), index)
+    matches = _join_windows(windows, index)
 
     needed = F.least(F.lit(overlap.min_tokens), F.col("item_tokens") * overlap.min_share)
     return (

@@ -1,9 +1,11 @@
 """Re-parameterised questions are caught, and chance matches and clean documents are not."""
 
+import random
+
 import pyarrow.parquet as pq
 import pytest
 
-from pulseloom.llm import queries
+from pulseloom.llm import decontamination, queries
 from pulseloom.llm.decontamination import find_contamination
 from pulseloom.operators import joins
 from tests.llm.support import documents, prose, records
@@ -45,6 +47,20 @@ def test_templates_and_slots_decide(spark, monkeypatch, broadcast_bytes):
     assert all(row["contaminated"] == bool(row["item_ids"]) for row in rows)
 
 
+def test_rows_of_numbers_meet_only_their_own_copies(spark, monkeypatch):
+    def counting(matches):
+        met.append(matches.count())
+        return compare_slots(matches)
+
+    met, compare_slots = [], decontamination._compare_slots
+    monkeypatch.setattr(decontamination, "_compare_slots", counting)
+    tables = [" ".join(map(str, random.Random(n).sample(range(999), 30))) for n in range(99)]
+    items = frame(spark, list(enumerate(tables[:50])), "item_id bigint, text string")
+    rows = records(find_contamination(documents(spark, tables[49:]), items))
+    assert [row["item_ids"] for row in rows] == [[49]] + [[]] * 49
+    assert met == [30 - 8 + 1]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     nothing = frame(spark, [], "item_id bigint, text string")
     (row,) = records(find_contamination(documents(spark, [prose(1)]), nothing))
