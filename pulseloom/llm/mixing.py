@@ -1,8 +1,9 @@
 """Mix the sources of a corpus to target weights, without repeating any source too often.
 
 Targets come from capped water-filling. Each source then gives all its documents a whole number of
-times, and a seeded choice of them once more. That choice is the start of a seeded shuffle, cut
-where the target is met; only the place of the cut is computed, so no text has to move.
+times, and a seeded choice of them once more. Its few large documents are drawn first, and the
+start of a seeded shuffle of the others fills up to the target. Only the place of that cut is
+computed, so no text has to move.
 """
 
 import math
@@ -18,6 +19,9 @@ from pulseloom.sources.scratch import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+# A document is large if this many of its size outweigh its source, so a source has fewer of them.
+LARGE_PER_SOURCE = 100
+_DRAW_BITS = 63
 _RESULTS = ["size", "source_size", "target", "taken", "repeats"]
 
 
@@ -67,9 +71,51 @@ def water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFram
         level = raised
 
 
+def _is_large() -> Column:
+    return F.col("size") * LARGE_PER_SOURCE > F.col("source_size")
+
+
+def _draw_large(sized: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Add the draws of each source's `large` documents and of the `chosen`, and lower its `quota`.
+
+    They are decided from the largest down, each with the chance that the open quota has among the
+    undecided words. Where one outcome would put the quota out of reach, the nearer one is taken.
+    """
+
+    def state(quota: Column, undecided: Column, chosen: Column) -> Column:
+        return F.struct(quota.alias("quota"), undecided.alias("undecided"), chosen.alias("chosen"))
+
+    def decide(before: Column, doc: Column) -> Column:
+        quota, left, chosen = before["quota"], before["undecided"] - doc["words"], before["chosen"]
+        excess, shortfall = doc["words"] - quota, quota - left
+        by_chance = doc["draw"] / 2.0**_DRAW_BITS * before["undecided"] < quota
+        takes = F.when(F.greatest(excess, shortfall) > 0, excess < shortfall).otherwise(by_chance)
+        taken = state(quota - doc["words"], left, F.array_append(chosen, doc["draw"]))
+        return F.when(takes, taken).otherwise(state(quota, left, chosen))
+
+    lists = (
+        join_lookup(sized, quotas, ["source"], "draw")
+        .where(_is_large())
+        .repartition("source")
+        .groupBy("source", "draw")
+        .agg(F.sum("size").alias("words"))
+        .groupBy("source")
+        .agg(F.sort_array(F.collect_list(F.struct("words", "draw")), asc=False).alias("large"))
+    )
+    large = F.coalesce("large", F.array())
+    start = state(F.col("quota"), F.col("source_size"), F.array().cast("array<bigint>"))
+    end = F.aggregate(large, start, decide)
+    drawn = quotas.join(lists, "source", "left").withColumn("end", end)
+    still_open = F.least("end.quota", "end.undecided")
+    return drawn.withColumns(
+        {"large": large["draw"], "chosen": F.col("end.chosen"), "quota": still_open}
+    ).drop("end")
+
+
 def _crossing(sized: DataFrame, step: str) -> DataFrame:
-    """Per source, the `step` whose `words` reach its `quota`, and what is left of that there."""
-    steps = sized.groupBy("source", "quota", step).agg(F.sum("size").alias("words"))
+    """Per source, the `step` whose small documents' `words` reach its `quota`, and what is left."""
+    small = sized.where(~_is_large())
+    steps = small.groupBy("source", "source_size", "quota", step).agg(F.sum("size").alias("words"))
     before = F.sum("words").over(Window.partitionBy("source").orderBy(step)) - F.col("words")
     left = steps.withColumn("quota", F.col("quota") - before)
     return left.where("quota > 0 AND quota <= words")
@@ -82,7 +128,7 @@ def _cuts(sized: DataFrame, quotas: DataFrame, n_docs: int) -> DataFrame:
     many buckets as a bucket has documents, neither window holds more than the root of `n_docs`.
     """
     bucket_bits = max(1, math.isqrt(n_docs).bit_length())
-    sized = sized.withColumn("bucket", F.shiftright("draw", 63 - bucket_bits))
+    sized = sized.withColumn("bucket", F.shiftright("draw", _DRAW_BITS - bucket_bits))
     buckets = _crossing(join_lookup(sized, quotas, ["source"], "draw"), "bucket")
     inside = join_lookup(sized, materialize(buckets.drop("words")), ["source", "bucket"], "draw")
     falls_short = (2 * F.col("quota") < F.col("words")).cast("long")
@@ -102,7 +148,7 @@ def _mixed(
         {
             "source": _source_key(F.col("rest.source")),
             "size": word_count("text"),
-            "draw": F.shiftrightunsigned(F.xxhash64(F.lit(seed), *KEY), 1),
+            "draw": F.shiftrightunsigned(F.xxhash64(F.lit(seed), *KEY), 64 - _DRAW_BITS),
         }
     )
     sized = materialize(rows.select("source", "size", "draw"))
@@ -116,10 +162,14 @@ def _mixed(
         "epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     )
     quota = F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long")
-    cuts = _cuts(sized, targets.select("source", quota.alias("quota")), n_docs or 0)
-    plan = targets.select("source", "source_size", "target", "epochs").join(cuts, "source", "left")
-
-    once_more = F.coalesce(F.col("draw") <= F.col("last_draw"), F.lit(False))
+    quotas = targets.select("source", "source_size", "target", "epochs", quota.alias("quota"))
+    drawn = materialize(_draw_large(sized, quotas))
+    cuts = _cuts(sized, drawn.select("source", "source_size", "quota"), n_docs or 0)
+    plan = drawn.join(cuts, "source", "left")
+
+    draw = F.col("draw")
+    before_cut = F.coalesce(draw <= F.col("last_draw"), F.lit(False))
+    once_more = F.array_contains("chosen", draw) | (before_cut & ~F.array_contains("large", draw))
     repeats = F.col("epochs") + once_more.cast("long")
     return join_lookup(rows, materialize(plan), ["source"], "draw").withColumns(
         {"repeats": repeats, "taken": repeats * F.col("size")}
@@ -139,7 +189,8 @@ def mix_sources(
     to the sources in code-point order. The mix holds `budget_share` times the corpus's words, and
     no source's target passes `max_epochs` times its own. Also added are the document's `size` in
     words, its source's `source_size` and `target`, and the words `taken`, repeats counted.
-    Documents are taken whole, so a source misses its target by at most half of one document.
+    Documents are taken whole. A source misses its target by at most half of one document, and by
+    at most 0.5% of its size whenever its small documents can make up for the large ones.
 
     Null is a source of its own and comes last. A null or empty text has size 0. Repeated rows all
     count and are taken equally often. The result depends on `seed`, not on order or partitioning.

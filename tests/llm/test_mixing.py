@@ -40,6 +40,25 @@ def test_the_seed_decides_the_sample_and_the_partitioning_does_not(spark):
     assert values(mix_sources(docs, [1], 0.5, seed=1), "repeats") != first
 
 
+@pytest.mark.parametrize(("share", "long_repeats"), [(0.25, 0), (0.5, 0), (0.7, 1), (1.95, 2)])
+def test_small_documents_make_up_for_a_long_one(spark, share, long_repeats):
+    # Without the long text at most 0.45 of an epoch is left, and with it at least 0.55 is taken.
+    docs = documents(spark, ["word " * 1_100] + ["word " * 10] * 90)
+    rows = records(mix_sources(docs, [1], share))
+    assert rows[0]["repeats"] == long_repeats
+    assert sum(row["taken"] for row in rows) == (900 if share == 0.5 else round(2_000 * share))
+
+
+def test_long_documents_are_drawn_as_often_as_short_ones(spark):
+    texts = (["word " * 40] + ["word"] * 120) * 200
+    docs = documents(spark, texts, source=[str(at // 121) for at in range(len(texts))])
+    rows, taken = records(mix_sources(docs, [1], 0.3)), Counter()
+    for row in rows:
+        taken[row["source"]] += row["taken"]
+    assert set(taken.values()) == {48}
+    assert sum(row["repeats"] for row in rows if row["size"] == 40) == pytest.approx(60, abs=20)
+
+
 def test_each_supplied_source_comes_within_half_a_document(spark, corpus_dir, corpus):
     by_source = defaultdict(list)
     for row in records(queries.source_mixing(spark, corpus_dir)):
