@@ -18,8 +18,17 @@ from pulseloom.operators.joins import fits_broadcast, join_spread, screened
 from pulseloom.sources.scratch import materialize
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
-# A number with its separators, or a run of letters. Everything else only separates tokens.
-TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,/:][0-9]+)*+"
+# The English numerals, which fill a number's slot as digits do.
+ONES = "one two three four five six seven eight nine".split()
+TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+COMPOUNDS = [f"{ten}-{one}" for ten in TENS for one in ONES]
+NUMERALS = [word.upper() for word in ("zero", *ONES, *TEENS, *TENS, *COMPOUNDS)]
+# A run of letters, which may be a numeral like "twenty-one", or a number with its separators.
+# Everything else only separates tokens.
+_LETTER = r"[\p{L}\p{M}]"
+_ONES_AFTER_TENS = f"(?i:-(?<=ty-)(?:{'|'.join(ONES)})(?!{_LETTER}))"
+TOKEN = f"{_LETTER}++{_ONES_AFTER_TENS}?|[0-9]+(?:[.,/:][0-9]+)*+"
 CAPITALISED = r"^\p{Lu}\p{Ll}"
 # Words that are units when they follow a number: length, area and volume, mass, time, money, other.
 UNIT_SYMBOLS = """
@@ -54,28 +63,33 @@ class Overlap:
     min_item_tokens: int = 5
 
 
-def _template(tokens: Column) -> Column:
-    """Each token as its placeholder or else in upper case, which also equates ß with SS."""
+def _template(tokens: Column, folded: Column) -> Column:
+    """Each token as its placeholder, or else as it is in `folded`."""
 
-    def is_number(token: Column) -> Column:
-        return token < ":"
+    def is_number(word: Column) -> Column:
+        return (word < ":") | word.isin(NUMERALS)
 
-    def canonical(token: Column, index: Column) -> Column:
-        may_be_name = ~token.between("a", "{")
+    def canonical(word: Column, index: Column) -> Column:
+        token = tokens[index]
+        may_be_name = (token < "a") | (token > "{")
         return (
-            F.when(is_number(token), NUMBER)
-            .when(is_number(F.get(tokens, index - 1)) & F.upper(token).isin(UNITS), UNIT)
+            F.when(is_number(word), NUMBER)
+            .when(word.isin(UNITS) & is_number(F.get(folded, index - 1)), UNIT)
             .when(may_be_name & token.rlike(CAPITALISED), NAME)
-            .otherwise(F.upper(token))
+            .otherwise(word)
         )
 
-    return F.transform(tokens, canonical)
+    return F.transform(folded, canonical)
 
 
 def _templates(rows: DataFrame) -> DataFrame:
-    tokens = F.regexp_extract_all(or_empty("text"), F.lit(TOKEN), 0)
-    tokenised = rows.select(*KEY, computed_once(tokens).alias("tokens"))
-    return tokenised.withColumn("template", computed_once(_template(F.col("tokens"))))
+    """Each text's `template`, and its `tokens` in upper case, which also equates ß with SS."""
+    written = F.regexp_extract_all(or_empty("text"), F.lit(TOKEN), 0)
+    return (
+        rows.select(*KEY, computed_once(written).alias("written"))
+        .withColumn("tokens", computed_once(F.transform("written", lambda token: F.upper(token))))
+        .withColumn("template", computed_once(_template(F.col("written"), F.col("tokens"))))
+    )
 
 
 def _windows(templates: DataFrame) -> DataFrame:
@@ -105,7 +119,7 @@ def _with_wording(windows: DataFrame) -> DataFrame:
     every row of numbers in the corpus would meet every one in the benchmark.
     """
     mostly_slots = 2 * F.size(F.filter("kinds", _is_slot)) > F.col("width")
-    as_written = F.xxhash64(F.transform("words", lambda word: F.upper(word)))
+    as_written = F.xxhash64("words")
     return windows.withColumn("wording", F.when(mostly_slots, as_written).otherwise(0))
 
 
@@ -139,8 +153,8 @@ def _compare_slots(matches: DataFrame) -> DataFrame:
         "kinds",
         lambda kind, at: F.struct(
             kind.alias("kind"),
-            F.upper(F.col("item_words")[at]).alias("was"),
-            F.upper(F.col("words")[at]).alias("now"),
+            F.col("item_words")[at].alias("was"),
+            F.col("words")[at].alias("now"),
         ),
     )
     slots = F.filter(paired, lambda slot: _is_slot(slot["kind"]))
@@ -209,9 +223,9 @@ def find_contamination(
 ) -> DataFrame:
     """`docs` with `contaminated`, the sorted `item_ids` found, and `n_reparameterised`.
 
-    `benchmark` has an `item_id` and a `text`. Case and punctuation do not matter, and any
-    capitalised word may be a name. `n_reparameterised` counts the items that were found only with
-    other numbers, names or units.
+    `benchmark` has an `item_id` and a `text`. Case and punctuation do not matter, any capitalised
+    word may be a name, and numbers below a hundred may be spelt out in English.
+    `n_reparameterised` counts the items that were found only with other numbers, names or units.
 
     Null and empty texts are clean, and null and empty items are never found. Repeated items count
     once. Every window of every text is looked up, however long the text. Null ids, ties, repeated

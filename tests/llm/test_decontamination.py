@@ -26,6 +26,8 @@ CASES = {
     QUESTION.format("Mia", "3 km", "Noor", "5 km", "Mia", "Noor"): ([1], 0),
     QUESTION.format("mia", "3 km", "noor", "5 km", "mia", "noor").lower(): ([1], 0),
     QUESTION.format("Omar", "1,200.5 feet", "Éva", "7 feet", "Omar", "Éva"): ([1], 1),
+    QUESTION.format("Omar", "twelve miles", "Éva", "Forty-two miles", "Omar", "Éva"): ([1], 1),
+    QUESTION.format("Omar", "many miles", "Éva", "few miles", "Omar", "Éva"): ([], 0),
     QUESTION.format("Omar", "12 miles", "Éva", "7 miles", "Kim", "Lee"): ([], 0),
     QUESTION.format("Omar", "12 miles", "Omar", "7 miles", "Omar", "Omar"): ([], 0),
     QUESTION.format("Omar", "12 miles", "Éva", "7 hours", "Omar", "Éva"): ([], 0),
