@@ -17,7 +17,8 @@ from pulseloom.llm.text import or_empty
 from pulseloom.operators.joins import fits_broadcast, join_spread, screened
 from pulseloom.sources.scratch import materialize
 
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+# A template holds these codes for its placeholders, and a 64-bit hash for every other token.
+NUMBER, NAME, UNIT = 1, 2, 3
 # The English numerals, which fill a number's slot as digits do.
 ONES = "one two three four five six seven eight nine".split()
 TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
@@ -64,7 +65,7 @@ class Overlap:
 
 
 def _template(tokens: Column, folded: Column) -> Column:
-    """Each token as its placeholder, or else as it is in `folded`."""
+    """Each token as its placeholder, or else as the hash of its `folded` form."""
 
     def is_number(word: Column) -> Column:
         return (word < ":") | word.isin(NUMERALS)
@@ -76,7 +77,7 @@ def _template(tokens: Column, folded: Column) -> Column:
             F.when(is_number(word), NUMBER)
             .when(word.isin(UNITS) & is_number(F.get(folded, index - 1)), UNIT)
             .when(may_be_name & token.rlike(CAPITALISED), NAME)
-            .otherwise(word)
+            .otherwise(F.xxhash64(word))
         )
 
     return F.transform(folded, canonical)
@@ -169,7 +170,7 @@ def _consistent(slots: Column) -> Column:
         return F.size(F.array_distinct(values)) == F.size(values)
 
     names = F.filter(slots, lambda slot: slot["kind"] == NAME)
-    replaced = F.transform(slots, lambda slot: F.concat(slot["kind"], slot["was"]))
+    replaced = F.transform(slots, lambda slot: F.concat(slot["kind"].cast("string"), slot["was"]))
     return all_differ(replaced) & all_differ(names["now"])
 
 
