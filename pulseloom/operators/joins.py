@@ -34,13 +34,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= BROADCAST_BYTES
 
 
-def screened(rows: DataFrame, other: DataFrame, on: str) -> DataFrame:
-    """Without shuffling `rows`: all of them whose key `on` is in `other`, and a few more.
+def _probed(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add `_likely`, which is true for each row whose key is in `other`, and for a few more.
 
     The keys of `other` are broadcast as a Bloom filter of at most `FILTER_WORDS` 64-bit words.
-    More keys only make it let more rows through, so an exact join has to follow.
+    More keys only make more rows likely.
     """
-    key = F.xxhash64(F.col(on).try_cast(rows.schema[on].dataType))
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
     word_no = F.pmod(key, FILTER_WORDS).alias("_word_no")
 
     def bit(at: int) -> Column:
@@ -49,8 +49,27 @@ def screened(rows: DataFrame, other: DataFrame, on: str) -> DataFrame:
 
     bits = bit(40).bitwiseOR(bit(48)).bitwiseOR(bit(56))
     bloom = other.groupBy(word_no).agg(F.bit_or(bits).alias("_bits"))
-    probed = rows.select("*", word_no).join(F.broadcast(bloom), "_word_no")
-    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).drop("_word_no", "_bits")
+    met = rows.select("*", word_no).join(F.broadcast(bloom), "_word_no", "left")
+    likely = F.col("_bits").bitwiseAND(bits) == bits
+    return met.withColumn("_likely", likely).drop("_word_no", "_bits")
+
+
+def screened(rows: DataFrame, other: DataFrame, *on: str) -> DataFrame:
+    """Without a shuffle: all rows whose key is in `other`, and a few more for a join to drop."""
+    return _probed(rows, other, on).where("_likely").drop("_likely")
+
+
+def without_keys(rows: DataFrame, other: DataFrame, *on: str) -> DataFrame:
+    """An exact anti-join that shuffles only the rows likely to go; for few keys and bulky rows.
+
+    Both sides are read twice, so they should be tables or materialized.
+    """
+    probed = _probed(rows, other, on)
+    # Catalyst would move a join of type "anti" ahead of the filter, and shuffle every row.
+    keys = other.select(*on, F.lit(True).alias("_goes"))
+    met = probed.where("_likely").join(keys, list(on), "left")
+    cleared = met.where("_goes IS NULL").select(probed.columns)
+    return probed.where("_likely IS NOT TRUE").unionByName(cleared).drop("_likely")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

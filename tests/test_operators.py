@@ -118,3 +118,18 @@ def test_screening_never_loses_a_row_with_a_partner(spark, monkeypatch, filter_w
     passed = [key for (key,) in tuples(joins.screened(spark.range(100_000), other, "id"))]
     assert set(range(0, 100_000, 100)) <= set(passed)
     assert len(set(passed)) == len(passed) <= most
+
+
+@pytest.mark.parametrize("filter_words", [joins.FILTER_WORDS, 4])
+def test_dropping_keys_is_exact_however_full_the_filter(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
+    rows = spark.range(3_000).selectExpr("id", "nullif(id % 500, 0) AS a", "id % 2 AS b")
+    other = rows.where("id % 35 = 0").select("a", "b")
+    expected = rows.join(other, ["a", "b"], "left_anti").select(rows.columns)
+    assert_same(joins.without_keys(rows, other, "a", "b"), expected.toArrow())
+
+
+def test_dropping_keys_screens_the_rows_before_it_shuffles_them(spark):
+    other = spark.range(5).hint("merge")
+    plan = plan_of(joins.without_keys(spark.range(3_000), other, "id"))
+    assert "BroadcastHashJoin" in plan.partition("SortMergeJoin")[2]
