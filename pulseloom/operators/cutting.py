@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.columns import computed_once, floor_div
 from pulseloom.functions.signal import pad_with_last
-from pulseloom.operators.joins import join_spread
+from pulseloom.operators.joins import join_spread, screened
 from pulseloom.operators.runs import LEAD, tiles
 from pulseloom.schemas import SEGMENT_SAMPLES
 
@@ -23,11 +23,12 @@ def cut_around(samples: DataFrame, marks: DataFrame, mark_id: str, reach: int) -
 
     The range join is an equi-join here: tiles overlap by the length of a cut, so a mark needs only
     the tile where its cut ends. Missing positions are skipped, so `cut` may be short or empty.
+    Recordings without marks are screened out before their samples are packed and shuffled.
     """
     home = floor_div(F.expr(f"peak_no + {reach - 1}"), _TILE_SAMPLES)
     met = join_spread(
         marks.withColumn("tile_no", home),
-        tiles(samples, _TILE_SAMPLES, overlap=2 * reach - 1),
+        tiles(screened(samples, marks, "record_id"), _TILE_SAMPLES, overlap=2 * reach - 1),
         ["record_id", "tile_no"],
         spread_by=mark_id,
         how="left",

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from pulseloom.functions import dsp
-from pulseloom.operators import joins, patterns, peaks, recordings, rhythm
+from pulseloom.operators import cutting, joins, patterns, peaks, recordings, rhythm
 from pulseloom.operators.alignment import align_beats
 from pulseloom.operators.cutting import annotated_segments
 from pulseloom.operators.families import shape_families
@@ -203,6 +203,19 @@ def test_a_much_marked_position_is_salted_without_changing_its_segments(long, mo
     assert_same(annotated_segments(*tables(long)), long.sql(f"FROM {SEGMENTS}"))
 
 
+def test_recordings_without_marks_are_not_packed(spark, monkeypatch):
+    def remembering(samples, *sizes, **options):
+        packed.extend(tuples(samples.select("record_id").distinct()))
+        return tiles(samples, *sizes, **options)
+
+    packed, tiles = [], cutting.tiles
+    monkeypatch.setattr(cutting, "tiles", remembering)
+    samples = spark.range(9_000).selectExpr("id % 9 record_id", "id div 9 sample_no", "1D lead1_mv")
+    marks = frame(spark, [(1, 4, 500, "N"), (2, 77, 500, "N")], "ecg_annotations")
+    cuts = annotated_segments(samples, marks).select("annotation_id", "cut_samples")
+    assert sorted(tuples(cuts)) == [(1, 200), (2, 0)] and packed == [(4,)]
+
+
 def test_rows_scattered_and_repeated_across_tasks_count_once(long):
     samples, annotations = tables(long)
     scattered = samples.where("sample_no < 9000").repartition(5, "sample_no")
