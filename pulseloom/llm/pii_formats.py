@@ -156,6 +156,8 @@ _EMAIL = r"(?<!\w)\w[\w.%+-]{0,253}+@(?:[\w-]{1,63}+\.){1,8}[^\W\d_]{2,63}"
 FORMATS = (
     Format("email", re.compile(_EMAIL), _email),
     _number("iban", r"\b[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b", _iban),
+    # After a full last group, the pattern above would take a word like "BIC" for one more.
+    _number("iban", r"\b[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}\b", _iban),
     _number("ipv4", r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
     _number("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
     _number("date", f"{_YEAR}[-/]{_MONTH}[-/]{_DAY}", _date),

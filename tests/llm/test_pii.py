@@ -81,6 +81,15 @@ def test_only_the_same_key_undoes_them(spark):
     assert not any(value in wrong for value in KIND_OF)
 
 
+def test_an_iban_is_not_hidden_by_the_word_or_number_after_it(spark):
+    ibans = {"BE68 5390 0754 7034": " BIC ABCDBEBB", "AT611904300234573201": " 250 EUR"}
+    texts = [iban + after for iban, after in ibans.items()]
+    rows = records(pseudonymise(documents(spark, texts), KEY))
+    for row, (iban, after) in zip(rows, ibans.items(), strict=True):
+        assert row["pii"] == [{"kind": "iban", "start": 0, "end": len(iban)}]
+        assert iban not in row["text"] and iban_residue(row["text"].removesuffix(after)) == 1
+
+
 def test_what_is_not_valid_stays(spark):
     text = "2023-02-30, 1.2.3.4.5, 300.1.1.1, 000-12-3456, pi 3.14159265358979323, a@b, 12 apples"
     text += ", commit ab1234567890123456cd"
