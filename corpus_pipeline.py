@@ -1,8 +1,9 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and mix.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns they were given. Each operator's docstring says how it treats
-nulls, empty and long texts, repeated rows and other columns.
+All but the last return the columns they were given. In every stage long texts are read whole, other
+columns pass through whatever they are called, and an empty table gives an empty table. Rows that
+share only an id, or have none, are different documents.
 """
 
 import argparse
@@ -22,27 +23,46 @@ from pulseloom.sources.scratch import as_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the surface rules or their language's perplexity band reject."""
+    """Drop the documents that the surface rules or their language's perplexity band reject.
+
+    Null and empty texts go as too short. A null `lang` is a language of its own. Repeated rows
+    stay or go together.
+    """
     return keep_quality(docs)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that ten documents share, and bring `n_chars` up to date."""
+    """Take out the lines that ten documents share, and bring `n_chars` up to date.
+
+    No row goes: a null text stays null, and a text that loses every line becomes empty. Repeated
+    rows count as one document and are rewritten alike.
+    """
     return drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints chain within three bits."""
+    """Keep the first document of each group whose fingerprints chain within three bits.
+
+    The first has the smallest id, null last; a hash of the text breaks ties. Null and empty texts
+    fall into one group. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table `benchmark`."""
+    """Drop the documents that hold an item of the table `benchmark`.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document once for every `epoch` in which the training mix takes it."""
+    """Give each document once for every `epoch` in which the training mix takes it.
+
+    A null `source` is a source of its own, null and empty texts weigh nothing, and repeated rows
+    are taken equally often. A given column `epoch` is replaced.
+    """
     return mix_documents(docs, **TRAINING_MIX)
 
 
