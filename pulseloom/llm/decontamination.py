@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pulseloom.functions.columns import computed_once
 from pulseloom.llm.rows import KEY, given_id, keyed, restored
 from pulseloom.llm.text import or_empty
-from pulseloom.operators.joins import fits_broadcast, join_spread, screened
+from pulseloom.operators.joins import fits_broadcast, join_spread, screened, without_keys
 from pulseloom.sources.scratch import materialize
 
 # A template holds these codes for its placeholders, and a 64-bit hash for every other token.
@@ -245,6 +245,7 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """The rows of `docs` that `find_contamination` finds clean."""
+    """The rows of `docs` that `find_contamination` finds clean; only suspect texts are shuffled."""
     rows = keyed(docs)
-    return restored(rows.join(_leaks(rows, benchmark, overlap), KEY, "left_anti"), docs.columns, [])
+    leaks = materialize(_leaks(rows, benchmark, overlap).select(*KEY))
+    return restored(without_keys(rows, leaks, *KEY), docs.columns, [])
