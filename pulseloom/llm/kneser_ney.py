@@ -1,50 +1,59 @@
 """Word n-gram models with modified Kneser-Ney smoothing (Chen and Goodman, 1998), per language.
 
-Spark counts the n-grams and derives continuation counts, discounts and back-off weights from them.
-No n-gram is pruned. A model is a table of sorted hash arrays that tasks search by bisection.
+Every word that a language uses `min_count` times is a token of its own, however many there are.
+A rarer word stands for its shape: which kinds of characters it has. No n-gram is pruned.
 
-Words are hashed into cells. The cells that a language uses often are its vocabulary, and any other
-word stands for its shape: which kinds of characters it has. So a model knows how ordinary text runs
-and what its rare words look like, and only a much copied document can be learnt by heart.
+What a model holds per word is a sorted hash array that travels to the texts. Its n-grams stay in
+sorted shards, whose number grows with the corpus, and the texts' n-grams travel to them. The token
+before the last picks the shard, so one shard has all counts that an n-gram backs off through.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, partial
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from pulseloom.llm.batches import hash_words, text_pieces
-from pulseloom.llm.hash_arrays import HashArray, by_language, map_with_arrays, to_hash_arrays
+from pulseloom.llm.batches import hash_words, scrambled, text_pieces
+from pulseloom.llm.hash_arrays import (
+    HashArray,
+    by_language,
+    map_with_arrays,
+    to_hash_arrays,
+    xxhash64,
+)
 from pulseloom.llm.text import WHITE_SPACE
-from pulseloom.operators.joins import join_lookup
+from pulseloom.operators.joins import shuffle_partitions
 from pulseloom.sources.scratch import materialize
 
-WORD_CELLS = 2**16
-TOKEN_BITS = 17
-BOUNDARY = 2**TOKEN_BITS - 1
+# The tokens between these two are the shapes.
+BOUNDARY, FIRST_WORD = 0, 256
 MAX_ORDER = 3
 COUNTS_PER_TASK = 3_000_000
+GRAMS_PER_TASK = 1_000_000
+TOKENS_PER_SHARD = 2_000_000
 # The discounts for counts of 1, 2 and more where a corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# A key is an n-gram's tokens, with its number of tokens and its kind of entry above them.
-_GRAM, _CONTEXT, _WORD = range(3)
-_COUNTS = "language bigint, gram bigint, count bigint"
+# A language's hash array holds its words with the value 0, and positive counts from these keys on.
+_N_SHARDS, _UNIGRAM, _HAVING, _COPIES = (kind << 40 for kind in range(4))
+_COUNTS = "language bigint, key bigint, count bigint"
+_BLOCKS = "language bigint, shard bigint, block binary"
+_QUESTIONS = f"{_BLOCKS}, copy bigint, contents binary, smoothing binary"
+_ANSWERS = "language bigint, content bigint, surprise bigint, n_tokens bigint"
+# Surprise is summed in whole steps, so that the order of the additions does not matter.
+_STEPS_PER_NAT = 2**24
 _BYTE_KINDS = (ascii_lowercase, ascii_uppercase, digits, ".", ",;:", "!?")
 _NOT_ASCII, _OTHER = 64, 128
 
 
-def _tag(kind: int, n_tokens: int | Column) -> int | Column:
-    return (n_tokens + kind * (MAX_ORDER + 1)) * 2 ** (TOKEN_BITS * MAX_ORDER)
-
-
 def _shape_bits() -> bytes:
     """For each byte the one bit of its kind, or 0 for white space."""
     bits = np.where(np.arange(256) < 128, _OTHER, _NOT_ASCII).astype(np.uint8)
@@ -58,12 +67,11 @@ _SHAPE_BITS = _shape_bits()
 
 
 class Words:
-    """The words of some texts: their `hashes`, `cells` and `shapes`, and each one's `text_no`."""
+    """The words of some texts: their `hashes` and `shapes`, and each one's `text_no`."""
 
     def __init__(self, texts: list[bytes]):
         self.n_texts = len(texts)
         self.hashes, self.text_no = hash_words([text.split() for text in texts])
-        self.cells = (self.hashes % WORD_CELLS).astype(np.int64)
         bits = np.frombuffer(b" ".join([b"", *texts]).translate(_SHAPE_BITS), np.uint8)
         starts = np.flatnonzero((bits[:-1] == 0) & (bits[1:] != 0))
         self.shapes = np.bitwise_or.reduceat(bits, starts).astype(np.int64)
@@ -76,68 +84,139 @@ class Words:
         """Which words have letters from A to Z but none from a to z."""
         return self.shapes & 3 == 2
 
-    def ngrams(self, known_cells: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends at each word and at each text's end, and the number of its text."""
-        tokens = np.full(len(self.cells) + self.n_texts * order, BOUNDARY)
-        places = np.arange(len(self.cells)) + self.text_no * order + order - 1
-        tokens[places] = np.where(known_cells[self.cells], self.cells, WORD_CELLS + self.shapes)
-        ends = np.cumsum(self.per_text() + order) - 1
-        columns = sliding_window_view(tokens, order).T
-        grams = reduce(lambda packed, token: packed << TOKEN_BITS | token, columns)
-        text_no = np.append(self.text_no, np.arange(self.n_texts))
-        return grams[np.append(places, ends) - (order - 1)], text_no
 
+class Lexicon:
+    """One language's words and their counts inside a task."""
 
-# Says for each of some texts, given with their words, whether a model should count it.
-Accept = Callable[[list[bytes], Words], np.ndarray]
+    def __init__(self, table: HashArray, order: int):
+        self._table, self._order, self._known = table, order, table.hashes[table.values == 0]
+        self.n_tokens = FIRST_WORD + len(self._known)
+        self.n_shards = max(1, int(self._counts(_N_SHARDS, 1)[0]))
 
+    def _counts(self, first_key: int, how_many: int) -> np.ndarray:
+        return self._table.get(first_key + np.arange(how_many), 0.0).astype(np.int64)
 
-def _accept_all(texts: list[bytes], _: Words) -> np.ndarray:
-    return np.ones(len(texts), bool)
+    def _tokens(self, words: Words) -> np.ndarray:
+        if not len(self._known):
+            return words.shapes
+        wanted, which = np.unique(xxhash64(words.hashes), return_inverse=True)
+        at = np.searchsorted(self._known, wanted).clip(max=len(self._known) - 1)
+        return np.where((self._known[at] == wanted)[which], FIRST_WORD + at[which], words.shapes)
 
+    def ngrams(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The n-gram that ends at each word and at each text's end, and the number of its text."""
+        order, n_words = self._order, len(words.hashes)
+        tokens = np.full(n_words + words.n_texts * order, BOUNDARY)
+        places = np.arange(n_words) + words.text_no * order + order - 1
+        tokens[places] = self._tokens(words)
+        ends = np.cumsum(words.per_text() + order) - 1
+        text_no = np.append(words.text_no, np.arange(words.n_texts))
+        return sliding_window_view(tokens, order)[np.append(places, ends) - (order - 1)], text_no
+
+    @cached_property
+    def unigrams(self) -> np.ndarray:
+        """Each token's count; in a model of a higher order, that of its distinct left words."""
+        return self._counts(_UNIGRAM, self.n_tokens)
+
+    @cached_property
+    def copies(self) -> np.ndarray:
+        """Among how many tasks the questions to each shard are dealt out."""
+        return self._counts(_COPIES, self.n_shards).clip(min=1)
+
+    @cached_property
+    def smoothing(self) -> np.ndarray:
+        """The unigrams' total and least probability, then each length's discounts for 0 to 3."""
+        having = [np.bincount(self.unigrams.clip(max=5), minlength=6)]
+        having += [self._counts(_HAVING + 8 * n, 6) for n in range(2, self._order + 1)]
+        discounts, total = np.array(list(map(_discounts, having))), self.unigrams.sum()
+        freed = discounts[0][self.unigrams.clip(max=3)].sum() / total if total else 1.0
+        return np.append([max(total, 1), freed / self.n_tokens], discounts)
+
+
+def _discounts(having: np.ndarray) -> list[float]:
+    """The discounts for counts of 0, 1, 2 and more, from how many n-grams have each count."""
+    discounts = [0.0, *FALLBACK_DISCOUNTS]
+    for k in (1, 2, 3):
+        if having[1] and having[k]:
+            scale = having[1] / (having[1] + 2 * having[2])
+            estimate = k - (k + 1) * scale * having[k + 1] / having[k]
+            discounts[k] = estimate if 0 < estimate < k else discounts[k]
+    return discounts
+
+
+def _keys(grams: np.ndarray) -> np.ndarray:
+    """64 bits for each n-gram: up to two tokens side by side, and a hash of any before them."""
+    keys = grams[:, -1] if grams.shape[1] == 1 else grams[:, -2] << 32 | grams[:, -1]
+    return keys + scrambled(_keys(grams[:, :-2])).view(np.int64) if grams.shape[1] > 2 else keys
+
+
+def _distinct(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in the order of their keys, each with its number or sum of `counts`."""
+    keys, which = np.unique(_keys(grams), return_inverse=True)
+    examples = np.empty(len(keys), np.int64)
+    examples[which] = np.arange(len(grams))
+    return grams[examples], np.bincount(which, counts).astype(np.int64)
+
+
+def _packed(rows: np.ndarray) -> bytes:
+    """Rows of integers, compressed byte plane by byte plane."""
+    planes = np.ascontiguousarray(rows, "<i8").view(np.uint8).T
+    return zstandard.compress(np.ascontiguousarray(planes), 1)
+
+
+def _unpacked(block: bytes, n_columns: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(8 * n_columns, -1)
+    return np.ascontiguousarray(planes.T).view("<i8")
+
+
+def _levels(block: bytes, order: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """A shard's n-grams and counts by length; below `order`, counts of distinct left words."""
+    rows = _unpacked(block, order + 1)
+    levels = {order: (rows[:, :-1], rows[:, -1])}
+    for n in range(order - 1, 0, -1):
+        levels[n] = _distinct(levels[n + 1][0][:, 1:])
+    return levels
 
-def _known_cells(table: HashArray) -> np.ndarray:
-    return table.get(np.arange(WORD_CELLS) + _tag(_WORD, 1), 0.0) > 0
 
+def _looked_up(
+    keys: np.ndarray, values: np.ndarray, grams: np.ndarray, default: float
+) -> np.ndarray:
+    wanted = _keys(grams)
+    at = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], default)
 
-class Scorer:
-    """One language's model inside a task."""
 
-    def __init__(self, table: HashArray, order: int):
-        self._table, self._order, self._known = table, order, _known_cells(table)
-
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The interpolated probability of each n-gram's last token after the others."""
-        n_shapes = 255
-        found = np.full(len(grams), 1 / (self._known.sum() + n_shapes + 1))
-        for n in range(1, self._order + 1):
-            gram = grams % 2 ** (TOKEN_BITS * n)
-            found *= self._table.get((gram >> TOKEN_BITS) + _tag(_CONTEXT, n), 1.0)
-            found += self._table.get(gram + _tag(_GRAM, n), 0.0)
+class Scorer:
+    """One shard of a language's model inside a task; `block` is None if it has no n-grams."""
+
+    def __init__(self, block: bytes | None, smoothing: np.ndarray):
+        (self._total, self._least), self._discounts = smoothing[:2], smoothing[2:].reshape(-1, 4)
+        self.order = len(self._discounts)
+        levels = _levels(block, self.order) if block else {}
+        self._weights = {n: self._weighed(*levels[n]) for n in sorted(levels) if n > 1}
+
+    def _weighed(self, grams: np.ndarray, counts: np.ndarray) -> tuple[tuple, tuple]:
+        """Each n-gram's discounted share of its context, and each context's back-off weight."""
+        discount = self._discounts[grams.shape[1] - 1][counts.clip(max=3)]
+        contexts, which = np.unique(_keys(grams[:, :-1]), return_inverse=True)
+        totals = np.bincount(which, counts)
+        shares = (counts - discount) / totals[which]
+        return (_keys(grams), shares), (contexts, np.bincount(which, discount) / totals)
+
+    def probabilities(self, grams: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
+        """The interpolated probability of each n-gram's last token, whose `unigrams` are given."""
+        found = (unigrams - self._discounts[0][unigrams.clip(max=3)]) / self._total + self._least
+        for n, (shares, back_offs) in self._weights.items():
+            found *= _looked_up(*back_offs, grams[:, -n:-1], 1.0)
+            found += _looked_up(*shares, grams[:, -n:], 0.0)
         return found
 
-    def score(self, words: Words) -> dict[str, np.ndarray]:
-        """Each text's `log_perplexity`, and as `log_variety` the entropy of its own tokens.
-
-        Both are in nats per token, and the end of the text is a token.
-        """
-        grams, text_no = words.ngrams(self._known, self._order)
-        n_tokens = np.bincount(text_no)
-        distinct, which = np.unique(grams, return_inverse=True)
-        surprise = -np.log(self.probabilities(distinct))[which]
-        uses, counts = np.unique(text_no << TOKEN_BITS | grams % 2**TOKEN_BITS, return_counts=True)
-        shares = counts / n_tokens[uses >> TOKEN_BITS]
-        return {
-            "log_perplexity": np.bincount(text_no, surprise) / n_tokens,
-            "log_variety": np.bincount(uses >> TOKEN_BITS, -shares * np.log(shares)),
-        }
-
 
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = map(np.concatenate, zip(*parts))
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
-    firsts = np.flatnonzero(np.diff(keys, prepend=-1))
+    firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
     return keys[firsts], np.add.reduceat(counts[order], firsts)
 
 
@@ -149,7 +228,7 @@ def _tally(found: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
             language, parts = held.popitem()
             keys, counts = _summed(parts)
             yield pa.record_batch(
-                {"language": np.full(len(keys), language), "gram": keys, "count": counts}
+                {"language": np.full(len(keys), language), "key": keys, "count": counts}
             )
 
     held, size = defaultdict(list), 0
@@ -166,120 +245,207 @@ def _tally(found: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
 
 
 def _total(partial_counts: DataFrame) -> DataFrame:
-    return partial_counts.groupBy("language", "gram").agg(F.sum("count").alias("count"))
+    return partial_counts.groupBy("language", "key").agg(F.sum("count").alias("value"))
 
 
-def _vocabulary(texts: DataFrame, accept: Accept, min_share: float, min_count: int) -> DataFrame:
-    def cells_of(piece: list[bytes]) -> np.ndarray:
-        words = Words(piece)
-        return words.cells[accept(piece, words)[words.text_no]]
+def _vocabulary(texts: DataFrame, min_count: int) -> DataFrame:
+    """The entries for each language's words, and the one for its number of shards."""
 
-    def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _tally(
-            (language, cells_of(piece))
+            (language, np.append(hashes.view(np.int64), np.full(len(hashes), _N_SHARDS)))
             for language, batch in by_language(batches)
             for piece in text_pieces(batch["data"])
+            for hashes, _ in [hash_words([text.split() for text in piece])]
         )
 
-    counts = _total(texts.mapInArrow(count_cells, _COUNTS))
-    # A language has at most `WORD_CELLS` rows here.
-    least = F.sum("count").over(Window.partitionBy("language")) * min_share
+    is_total, count = F.col("key") == _N_SHARDS, F.col("value")
     return (
-        counts.withColumn("known", F.col("count") >= F.greatest(least, F.lit(min_count)))
-        .where("known")
-        .select("language", (F.col("gram") + _tag(_WORD, 1)).alias("key"), F.expr("1D AS value"))
+        _total(texts.mapInArrow(count_words, _COUNTS))
+        .where(is_total | (count >= min_count))
+        .withColumn("value", F.when(is_total, F.ceil(count / TOKENS_PER_SHARD)).otherwise(0))
     )
 
 
-def _counts(texts: DataFrame, accept: Accept, vocabulary: DataFrame, order: int) -> DataFrame:
-    """The `count` of every n-gram of each length `n`; below `order`, of its distinct left words."""
+def _by_shard(batches: Iterator[tuple], limit: int) -> Iterator[tuple]:
+    """Deal out n-grams, about `limit` at a time: (language, lexicon, shard, n-grams, contents)."""
+
+    def release() -> Iterator[tuple]:
+        while held:
+            language, (lexicon, parts) = held.popitem()
+            grams, contents = map(np.concatenate, zip(*parts))
+            parts.clear()
+            shards = scrambled(grams[:, -2:][:, 0]) % lexicon.n_shards
+            shards = shards.astype(np.min_scalar_type(lexicon.n_shards))
+            order = np.argsort(shards, kind="stable")
+            for rows in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1):
+                yield language, lexicon, int(shards[rows[0]]), grams[rows], contents[rows]
+
+    held, size = {}, 0
+    for language, lexicon, batch in batches:
+        contents, done = batch["content"].to_numpy(), 0
+        for piece in text_pieces(batch["data"]):
+            grams, text_no = lexicon.ngrams(Words(piece))
+            held.setdefault(language, (lexicon, []))[1].append((grams, contents[done + text_no]))
+            done, size = done + len(piece), size + len(grams)
+            if size > limit:
+                yield from release()
+                size = 0
+    yield from release()
+
 
-    def grams_of(piece: list[bytes], known: np.ndarray) -> np.ndarray:
-        words = Words(piece)
-        grams, text_no = words.ngrams(known, order)
-        return grams[accept(piece, words)[text_no]]
+def _row(**values: int | bytes) -> pa.RecordBatch:
+    return pa.record_batch({name: [value] for name, value in values.items()})
 
-    def count_grams(batches: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-        return _tally(
-            (language, grams_of(piece, known))
-            for language, known, batch in batches
-            for piece in text_pieces(batch["data"])
-        )
 
-    partial_counts = map_with_arrays(texts, vocabulary, _known_cells, count_grams, _COUNTS)
-    levels = [materialize(_total(partial_counts)).withColumn("n", F.lit(order))]
-    for n in range(order - 1, 0, -1):
-        ending = (F.col("gram") % 2 ** (TOKEN_BITS * n)).alias("gram")
-        levels.append(levels[-1].groupBy("language", ending).count().withColumn("n", F.lit(n)))
-    return reduce(DataFrame.unionByName, levels)
+def _grouped(rows: DataFrame, *by: str) -> GroupedData:
+    """Packed rows hold more work than their size shows, so Spark must not merge the partitions."""
+    return rows.repartition(shuffle_partitions(rows), *by).groupBy(*by)
 
 
-def _discounts(counts: DataFrame) -> DataFrame:
-    """The three `discounts` of each language and length, from how many n-grams have each count."""
-    having = {k: F.count_if(F.col("count") == k) for k in (1, 2, 3, 4)}
-    scale = F.try_divide(having[1], having[1] + 2 * having[2])
+def _shards(texts: DataFrame, vocabulary: DataFrame, order: int) -> DataFrame:
+    """Each shard's `block` of counted n-grams. That of a very common word has several `copies`."""
+    limit, tokens_per_copy = GRAMS_PER_TASK, 2 * TOKENS_PER_SHARD
 
-    def discount(k: int) -> Column:
-        estimate = k - (k + 1) * scale * F.try_divide(having[k + 1], having[k])
-        usable = (estimate > 0) & (estimate < k)
-        return F.when(usable, estimate).otherwise(FALLBACK_DISCOUNTS[k - 1])
+    def count_grams(batches: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        for language, _, shard, grams, _ in _by_shard(batches, limit):
+            block = _packed(np.column_stack(_distinct(grams)))
+            yield _row(language=language, shard=shard, block=block)
+
+    def merged(parts: list[np.ndarray]) -> np.ndarray:
+        rows = np.concatenate(parts)
+        return np.column_stack(_distinct(rows[:, :-1], rows[:, -1]))
+
+    def merge(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for block in (block for batch in batches for block in batch["block"]):
+            if size > limit:
+                held, size = [merged(held)], 0
+            held.append(_unpacked(block.as_py(), order + 1))
+            size += len(held[-1])
+        rows, (language, shard) = merged(held), (part.as_py() for part in key)
+        copies = int(rows[:, -1].sum()) // tokens_per_copy + 1
+        yield _row(language=language, shard=shard, block=_packed(rows), copies=copies)
+
+    blocks = map_with_arrays(texts, vocabulary, partial(Lexicon, order=order), count_grams, _BLOCKS)
+    return _grouped(blocks, "language", "shard").applyInArrow(merge, f"{_BLOCKS}, copies bigint")
+
+
+def _summary(shards: DataFrame, order: int) -> DataFrame:
+    """The entries that sum up all shards: unigrams, how many n-grams have each count, copies."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            levels = _levels(row["block"], order)
+            tokens, counts = levels.pop(1)
+            parts = [(_UNIGRAM + tokens[:, 0], counts), ([_COPIES + row["shard"]], [row["copies"]])]
+            for n, (_, counts) in levels.items():
+                parts.append(np.unique(_HAVING + 8 * n + counts.clip(max=5), return_counts=True))
+            keys, counts = map(np.concatenate, zip(*parts))
+            yield pa.record_batch(
+                {"language": np.full(len(keys), row["language"]), "key": keys, "count": counts}
+            )
 
-    discounts = F.array(*map(discount, (1, 2, 3))).alias("discounts")
-    return counts.groupBy("language", "n").agg(discounts)
+    return _total(shards.mapInArrow(summarise, _COUNTS))
+
+
+def _ask(batches: Iterator[tuple], limit: int) -> Iterator[pa.RecordBatch]:
+    """Each shard's questions: rows of an n-gram, its unigram count and its text's number."""
+    for language, lexicon, shard, grams, contents in _by_shard(batches, limit):
+        copies = contents % lexicon.copies[shard]
+        for copy in np.unique(copies).tolist():
+            rows = np.flatnonzero(copies == copy)
+            rows = rows[np.argsort(_keys(grams[rows, -2:][:, ::-1]))]
+            distinct, text_no = np.unique(contents[rows], return_inverse=True)
+            unigrams = lexicon.unigrams[grams[rows, -1]]
+            yield _row(
+                language=language,
+                shard=shard,
+                block=_packed(np.column_stack([grams[rows], unigrams, text_no])),
+                copy=copy,
+                contents=distinct.tobytes(),
+                smoothing=lexicon.smoothing.tobytes(),
+            )
 
 
-def _weights(counts: DataFrame) -> DataFrame:
-    """Each n-gram's discounted share of its context, and each context's back-off weight."""
-    discounted = join_lookup(counts, materialize(_discounts(counts)), ["language", "n"], "gram")
-    discounted = discounted.select(
-        *counts.columns,
-        F.element_at("discounts", F.least("count", F.lit(3)).cast("int")).alias("discount"),
-        F.shiftright("gram", TOKEN_BITS).alias("context"),
-    )
-    # A context is followed by each token at most once, so these windows are small.
-    context = Window.partitionBy("language", "n", "context")
-    total, n = F.sum("count").over(context), F.col("n").cast("long")
-    shared_out = discounted.select(
-        "language",
-        (F.col("gram") + _tag(_GRAM, n)).alias("gram"),
-        ((F.col("count") - F.col("discount")) / total).alias("share"),
-        (F.col("context") + _tag(_CONTEXT, n)).alias("context"),
-        (F.sum("discount").over(context) / total).alias("back_off"),
-        (F.col("gram") == F.min("gram").over(context)).alias("opens"),
+def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
+    """The `surprise` and `n_tokens` of each text's n-grams in one shard."""
+    if not len(questions):
+        return pa.table({})
+    block = shard["block"][0].as_py() if len(shard) else None
+    smoothing = np.frombuffer(questions["smoothing"][0].as_py())
+    scorer, surprises, n_tokens = Scorer(block, smoothing), [], []
+    for asked, contents in zip(questions["block"], questions["contents"]):
+        rows = _unpacked(asked.as_py(), scorer.order + 2)
+        contents, text_no = np.frombuffer(contents.as_py(), np.int64), rows[:, -1]
+        steps = np.rint(-np.log(scorer.probabilities(rows[:, :-2], rows[:, -2])) * _STEPS_PER_NAT)
+        surprises.append((contents, np.bincount(text_no, steps).astype(np.int64)))
+        n_tokens.append((contents, np.bincount(text_no)))
+    contents, surprise = _summed(surprises)
+    return pa.table(
+        {
+            "language": np.full(len(contents), questions["language"][0].as_py()),
+            "content": contents,
+            "surprise": surprise,
+            "n_tokens": _summed(n_tokens)[1],
+        }
     )
-    entries = "stack(2, gram, share, if(opens, context, NULL), back_off) AS (key, value)"
-    return shared_out.selectExpr("language", entries).where("key IS NOT NULL")
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """The models of all languages. `arrays` is a table that can be saved and read back."""
+    """The models of all languages. The tables `arrays` and `shards` can be saved and read back.
+
+    Texts have an `id`, a bigint `language`, UTF-8 bytes `data` and their bigint hash `content`.
+    """
 
     arrays: DataFrame
+    shards: DataFrame
     order: int
 
     @classmethod
-    def fit(
-        cls,
-        texts: DataFrame,
-        order: int = 2,
-        min_share: float = 1e-4,
-        min_count: int = 5,
-        accept: Accept = _accept_all,
-    ) -> "LanguageModels":
-        """Count all of `texts`, which has an `id`, a bigint `language` and UTF-8 bytes `data`.
-
-        A word is in the vocabulary if its cell holds `min_share` of the language's words, and at
-        least `min_count`. `accept` may leave out texts by their content.
-        """
+    def fit(cls, texts: DataFrame, order: int = 2, min_count: int = 5) -> "LanguageModels":
+        """Count all of `texts`. A word is in the vocabulary if it occurs `min_count` times."""
         if not 1 <= order <= MAX_ORDER:
             raise ValueError(f"the order must be from 1 to {MAX_ORDER}")
-        texts = texts.select("id", "language", "data")
-        vocabulary = materialize(_vocabulary(texts, accept, min_share, min_count))
-        counts = _counts(texts, accept, to_hash_arrays(vocabulary), order)
-        return cls(to_hash_arrays(_weights(counts).unionByName(vocabulary)), order)
-
-    def map_texts(self, texts: DataFrame, work: Callable, schema: str) -> DataFrame:
-        """Run `work` over the triples (language, its `Scorer`, a batch of its rows of `texts`)."""
-        order = self.order
-        return map_with_arrays(texts, self.arrays, lambda table: Scorer(table, order), work, schema)
+        texts = texts.select("id", "language", "content", "data")
+        vocabulary = materialize(_vocabulary(texts, min_count))
+        shards = materialize(_shards(texts, to_hash_arrays(vocabulary), order))
+        return cls(to_hash_arrays(_summary(shards, order).unionByName(vocabulary)), shards, order)
+
+    def variety(self, texts: DataFrame) -> DataFrame:
+        """As `log_variety`, the entropy of the tokens of each `language` and `content`."""
+
+        def measure(batches: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+            for _, lexicon, batch in batches:
+                found = []
+                for piece in text_pieces(batch["data"]):
+                    grams, text_no = lexicon.ngrams(Words(piece))
+                    uses, counts = _distinct(np.column_stack([text_no, grams[:, -1]]))
+                    shares = counts / np.bincount(text_no)[uses[:, 0]]
+                    found.extend(np.bincount(uses[:, 0], -shares * np.log(shares)))
+                yield batch.select(["language", "content"]).append_column("log_variety", found)
+
+        schema = "language bigint, content bigint, log_variety double"
+        lexicon = partial(Lexicon, order=self.order)
+        found = map_with_arrays(texts, self.arrays, lexicon, measure, schema)
+        return found.dropDuplicates(["language", "content"])
+
+    def score(self, texts: DataFrame) -> DataFrame:
+        """The `log_perplexity` of each `language` and `content`.
+
+        It is in nats per token, and the end of the text is a token.
+        """
+        lexicon, ask = partial(Lexicon, order=self.order), partial(_ask, limit=GRAMS_PER_TASK)
+        questions = map_with_arrays(texts, self.arrays, lexicon, ask, _QUESTIONS)
+        copies = self.shards.withColumn("copy", F.expr("explode(sequence(0L, copies - 1))"))
+        by = ("language", "shard", "copy")
+        answers = _grouped(questions, *by).cogroup(_grouped(copies, *by))
+        mean = F.sum("surprise") / F.sum("n_tokens") / _STEPS_PER_NAT
+        return (
+            answers.applyInArrow(_answer, _ANSWERS)
+            .groupBy("language", "content")
+            .agg(mean.alias("log_perplexity"))
+        )

@@ -18,7 +18,7 @@ from pulseloom.llm.batches import chained, text_pieces
 from pulseloom.llm.kneser_ney import LanguageModels, Words
 from pulseloom.llm.rows import KEY, keyed, restored
 from pulseloom.llm.text import WHITE_SPACE, utf8
-from pulseloom.operators.joins import join_lookup
+from pulseloom.operators.joins import join_lookup, join_spread, without_keys
 from pulseloom.sources.scratch import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -27,6 +27,7 @@ _VERDICT = ["base_failed", "kept", "reason", "perplexity", "min_perplexity", "ma
 # White space and the continuation bytes of UTF-8: what is left has one byte per character.
 _UNCOUNTED = WHITE_SPACE.encode() + bytes(range(0x80, 0xC0))
 _SIGMAS_TO_A_QUARTILE = 0.6745
+_TEXT = ["language", "content"]
 
 
 @dataclass(frozen=True)
@@ -90,35 +91,42 @@ def _with_language(docs: DataFrame) -> DataFrame:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return _with_language(docs).select(*KEY, "language", utf8("text").alias("data"))
+    texts = _with_language(docs).select(*KEY, "language", utf8("text").alias("data"))
+    return texts.withColumn("content", F.xxhash64("data"))
 
 
-def fit_models(docs: DataFrame, rules: QualityRules = QualityRules()) -> LanguageModels:
-    """One model for each `lang`, counted over all of its prose."""
-
-    def is_prose(texts: list[bytes], words: Words) -> np.ndarray:
-        return _surface(texts, words, rules)["is_prose"]
-
-    return LanguageModels.fit(_texts(docs), rules.order, accept=is_prose)
-
-
-def _scores(docs: DataFrame, models: LanguageModels, rules: QualityRules) -> DataFrame:
-    def score(batches: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-        for _, scorer, batch in batches:
+def _surfaces(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             done = 0
             for texts in text_pieces(batch["data"]):
-                words, rows = Words(texts), batch.slice(done, len(texts))
+                rows = batch.slice(done, len(texts))
                 done += len(texts)
                 yield pa.record_batch(
-                    {name: rows[name] for name in (*KEY, "language")}
-                    | _surface(texts, words, rules)
-                    | scorer.score(words)
+                    {name: rows[name] for name in (*KEY, *_TEXT)}
+                    | _surface(texts, Words(texts), rules)
                 )
 
-    numbers = ", ".join(f"{name} bigint" for name in (*KEY, "language", *COUNTS))
-    others = "base_failed boolean, is_prose boolean, log_perplexity double, log_variety double"
-    scores = models.map_texts(_texts(docs), score, f"{numbers}, {others}")
-    return scores.dropDuplicates([*KEY, "language"])
+    numbers = ", ".join(f"{name} bigint" for name in (*KEY, *_TEXT, *COUNTS))
+    schema = f"{numbers}, base_failed boolean, is_prose boolean"
+    return materialize(_texts(docs).mapInArrow(measure, schema))
+
+
+def _fitted(docs: DataFrame, surfaces: DataFrame, rules: QualityRules) -> LanguageModels:
+    prose = without_keys(_texts(docs), surfaces.where("NOT is_prose"), *KEY)
+    return LanguageModels.fit(prose, rules.order)
+
+
+def fit_models(docs: DataFrame, rules: QualityRules = QualityRules()) -> LanguageModels:
+    """One model for each `lang`, counted over all of its prose."""
+    return _fitted(docs, _surfaces(docs, rules), rules)
+
+
+def _scores(docs: DataFrame, models: LanguageModels | None, rules: QualityRules) -> DataFrame:
+    surfaces = _surfaces(docs, rules)
+    models = models or _fitted(docs, surfaces, rules)
+    perplexities = models.score(_texts(docs)).join(models.variety(_texts(docs)), _TEXT)
+    return join_spread(surfaces.dropDuplicates([*KEY, "language"]), perplexities, _TEXT, "id")
 
 
 def _bands(scores: DataFrame, rules: QualityRules) -> DataFrame:
@@ -144,7 +152,7 @@ def _bands(scores: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _judged(docs: DataFrame, rules: QualityRules, models: LanguageModels | None) -> DataFrame:
-    scores = materialize(_scores(docs, models or fit_models(docs, rules), rules))
+    scores = materialize(_scores(docs, models, rules))
     banded = join_lookup(scores, materialize(_bands(scores, rules)), ["language"], "id", "left")
     perplexity = F.exp("log_perplexity")
     # A varied text is predictable only if it has many copies, and that is no fault of its quality.

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.llm import hash_arrays, kneser_ney, queries
 from pulseloom.llm.hash_arrays import HashArray
-from pulseloom.llm.kneser_ney import BOUNDARY, TOKEN_BITS, WORD_CELLS, Scorer, Words
+from pulseloom.llm.kneser_ney import FIRST_WORD, Lexicon, Scorer, Words
 from pulseloom.llm.quality import COUNTS, QualityRules, fit_models, judge_quality
 from tests.llm.support import documents, prose, records, values
 
@@ -28,10 +29,10 @@ def direct_counts(text):
 
 def textbook_perplexities(texts, order):
     split = [Words([text.encode()]) for text in texts]
-    known = {cell for cell, n in Counter(c for w in split for c in w.cells).items() if n >= 5}
+    known = {word for word, n in Counter(c for w in split for c in w.hashes).items() if n >= 5}
     ngrams = []
     for words in split:
-        own = [c if c in known else ("shape", s) for c, s in zip(words.cells, words.shapes)]
+        own = [c if c in known else ("shape", s) for c, s in zip(words.hashes, words.shapes)]
         tokens = [None] * (order - 1) + own + [None]
         ngrams.append([tuple(tokens[at : at + order]) for at in range(len(own) + 1)])
     counts = {order: Counter(gram for grams in ngrams for gram in grams)}
@@ -49,16 +50,25 @@ def textbook_perplexities(texts, order):
         for gram, count in level.items():
             following[gram[:-1]].append(count)
 
+    @cache
+    def freed_and_total(context):
+        seen, discount = following[context], discounts[len(context) + 1]
+        return sum(discount[min(c, 3)] for c in seen), sum(seen)
+
     def probability(gram):
         if not gram:
             return 1 / (len(known) + 256)
-        seen, discount = following[gram[:-1]], discounts[len(gram)]
-        count, freed = counts[len(gram)][gram], sum(discount[min(c, 3)] for c in seen)
-        return (count - discount[min(count, 3)] + freed * probability(gram[1:])) / sum(seen)
+        count, discount = counts[len(gram)][gram], discounts[len(gram)]
+        freed, total = freed_and_total(gram[:-1])
+        return (count - discount[min(count, 3)] + freed * probability(gram[1:])) / total
 
     return [math.exp(-np.mean([math.log(probability(g)) for g in grams])) for grams in ngrams]
 
 
+def lexicon_of(models):
+    return Lexicon(HashArray.of(models.arrays.toArrow().to_batches()), models.order)
+
+
 def test_numpy_hashes_keys_as_spark_does(spark):
     keys = spark.range(-5, 2**62, 2**56).select("id", F.xxhash64("id").alias("hash")).toArrow()
     assert hash_arrays.xxhash64(keys["id"].to_numpy()).tolist() == keys["hash"].to_pylist()
@@ -69,6 +79,8 @@ def test_perplexity_is_that_of_modified_kneser_ney(spark, monkeypatch, order, br
     monkeypatch.setattr(hash_arrays, "BROADCAST_ENTRIES", broadcast_entries)
     monkeypatch.setattr(hash_arrays, "SLICE_BYTES", 10_000)
     monkeypatch.setattr(kneser_ney, "COUNTS_PER_TASK", 300)
+    monkeypatch.setattr(kneser_ney, "GRAMS_PER_TASK", 30)
+    monkeypatch.setattr(kneser_ney, "TOKENS_PER_SHARD", 300)
     plain, other = [prose(n) for n in range(40)], [prose(n).replace("t", "z") for n in range(15)]
     languages = ["en"] * 40 + [None] * 15 + ["without prose"]
     docs = documents(spark, [*plain, *other, "few words"], lang=languages)
@@ -80,11 +92,21 @@ def test_perplexity_is_that_of_modified_kneser_ney(spark, monkeypatch, order, br
 def test_probabilities_sum_to_one_after_any_context(spark):
     texts = [prose(n) for n in range(30)]
     models = fit_models(documents(spark, texts))
-    scorer = Scorer(HashArray.of(models.arrays.toArrow().to_batches()), models.order)
-    cells, counts = np.unique(Words([t.encode() for t in texts]).cells, return_counts=True)
-    tokens = np.array([*cells[counts >= 5], *range(WORD_CELLS + 1, WORD_CELLS + 256), BOUNDARY])
-    for context in tokens[::25]:
-        assert scorer.probabilities(context << TOKEN_BITS | tokens).sum() == pytest.approx(1, 1e-5)
+    lexicon, (shard,) = lexicon_of(models), models.shards.collect()
+    scorer, tokens = Scorer(shard.block, lexicon.smoothing), np.arange(lexicon.n_tokens)
+    for context in tokens:
+        grams = np.column_stack([np.full(len(tokens), context), tokens])
+        assert scorer.probabilities(grams, lexicon.unigrams).sum() == pytest.approx(1, 1e-5)
+
+
+def test_every_word_seen_five_times_is_a_token_of_its_own(spark):
+    words = np.random.default_rng(0).permutation([f"w{number}" for number in range(70_000)] * 5)
+    texts = [" ".join(row) for row in words.reshape(100, -1)]
+    docs = documents(spark, texts)
+    models = fit_models(docs)
+    found = values(judge_quality(docs, models=models), "perplexity")
+    assert found == pytest.approx(textbook_perplexities(texts, 2), rel=1e-5)
+    assert lexicon_of(models).n_tokens == FIRST_WORD + 70_000
 
 
 def test_each_reason_to_reject(spark):
