@@ -3,7 +3,7 @@
 Texts become templates: "Mia walks 3 km" and "Omar walks 12 miles" are both "<name> WALKS <number>
 <unit>". Windows of the documents' templates are hash-joined with those of the benchmark. A stretch
 of matching windows then has to fill its slots consistently, as a rewritten question does and a
-chance match does not.
+chance match does not. A window that is mostly slots is widened until it holds enough other words.
 """
 
 from dataclasses import dataclass
@@ -46,7 +46,7 @@ UNIT_NOUNS = """
 """.split()
 UNITS = [unit.upper() for unit in (*UNIT_SYMBOLS, *UNIT_NOUNS, *(f"{n}s" for n in UNIT_NOUNS))]
 
-_ITEM = ["item_id", "item_variant", "item_tokens", "width"]
+_ITEM = ["item_id", "item_variant", "item_tokens"]
 
 
 @dataclass(frozen=True)
@@ -93,19 +93,27 @@ def _templates(rows: DataFrame) -> DataFrame:
     )
 
 
-def _windows(templates: DataFrame) -> DataFrame:
-    """Every window of `width` tokens: its `start`, its `words`, their `kinds`, and a hash."""
+def _starts(templates: DataFrame) -> DataFrame:
+    """A row for the `start` of every window of `width` tokens."""
     last = F.size("tokens") - F.col("width")
-    starts = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
-    kinds = F.slice("template", F.col("start") + 1, "width")
-    return templates.withColumn("start", starts).select(
+    return templates.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+
+
+def _cut(name: str, width: str | int | Column = "width") -> Column:
+    return F.slice(name, F.col("start") + 1, width)
+
+
+def _windows(starts: DataFrame, *carried: str) -> DataFrame:
+    """Each window's `words`, their `kinds`, and a hash of the kinds."""
+    return starts.select(
         *KEY,
+        *carried,
         "width",
         "start",
         F.size("tokens").alias("n_tokens"),
-        F.slice("tokens", F.col("start") + 1, "width").alias("words"),
-        kinds.alias("kinds"),
-        F.xxhash64(kinds).alias("window"),
+        _cut("tokens").alias("words"),
+        _cut("template").alias("kinds"),
+        F.xxhash64(_cut("template")).alias("window"),
     )
 
 
@@ -113,36 +121,102 @@ def _is_slot(kind: Column) -> Column:
     return kind.isin(NUMBER, NAME, UNIT)
 
 
-def _with_wording(windows: DataFrame) -> DataFrame:
-    """Add a second join key: the hash of the words if the window is mostly slots, else 0.
+def _mostly_slots(kinds: Column) -> Column:
+    return 2 * F.size(F.filter(kinds, _is_slot)) > F.size(kinds)
+
 
-    Such a window says little by its template and has to match as written. By the template alone,
-    every row of numbers in the corpus would meet every one in the benchmark.
+def _spans(items: DataFrame) -> DataFrame:
+    """The `start` and `width` of the items' windows, and whether each must match `as_written`.
+
+    By its template alone, a window that is mostly slots would meet every row of numbers in the
+    corpus. It is indexed as written, and by template once widened to as many literal words as any
+    other window has: to the right, to the left, and to both sides. An item with fewer is taken
+    whole, and one without any matches only as written.
     """
-    mostly_slots = 2 * F.size(F.filter("kinds", _is_slot)) > F.col("width")
-    as_written = F.xxhash64("words")
-    return windows.withColumn("wording", F.when(mostly_slots, as_written).otherwise(0))
+    size, width, literals = F.size("template"), F.col("opening_width"), F.col("literals")
+    needed = F.ceil(width / 2).cast("int")
+
+    def span(first: Column, last: Column, as_written: Column) -> Column:
+        width = (last - first + 1).alias("width")
+        return F.struct(first.alias("start"), width, as_written.alias("as_written"))
+
+    def spans_at(start: Column) -> Column:
+        last, heavy = start + width - 1, _mostly_slots(F.slice("template", start + 1, width))
+        before = F.size(F.filter(literals, lambda at: at < start))
+        through = F.size(F.filter(literals, lambda at: at <= last))
+        firsts = F.sequence(
+            F.greatest(through - needed, F.lit(0)), F.least(before, F.size(literals) - needed)
+        )
+
+        def widened(first: Column) -> Column:
+            end = F.greatest(last, literals[first + needed - 1])
+            return span(F.least(start, literals[first]), end, F.lit(False))
+
+        wider = (
+            F.when(~heavy | (F.size(literals) == 0), F.array())
+            .when(F.size(literals) < needed, F.array(span(F.lit(0), size - 1, F.lit(False))))
+            .otherwise(F.transform(firsts, widened))
+        )
+        return F.concat(F.array(span(start, last, heavy)), wider)
+
+    places = F.transform("template", lambda kind, at: F.when(~_is_slot(kind), at))
+    spans = F.flatten(F.transform(F.sequence(F.lit(0), size - width), spans_at))
+    placed = items.withColumn("literals", computed_once(F.array_compact(places)))
+    return placed.select("*", F.inline(F.array_distinct(spans)))
 
 
 def _benchmark_index(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """The items' windows. Each item is also indexed without names, for copies in one case."""
+    """The items' windows. Each item is also indexed without names, for copies in one case.
+
+    A window's `opening` is the hash of its first kinds, as many as a window has before widening.
+    """
     spellings = F.explode(F.array("text", F.upper("text")))
     items = _templates(keyed(benchmark, "item_id").withColumn("text", spellings))
     sized = items.where(F.size("tokens") >= max(1, overlap.min_item_tokens)).withColumn(
-        "width", F.least(F.size("tokens"), F.lit(overlap.window))
+        "opening_width", F.least(F.size("tokens"), F.lit(overlap.window))
     )
+    opening = F.xxhash64(_cut("template", "opening_width"))
+    spans = _spans(sized).withColumn("opening", opening)
     names = {name: f"item_{name}" for name in (*KEY, "start", "words")}
-    windows = _with_wording(_windows(sized))
-    return windows.withColumnsRenamed({**names, "n_tokens": "item_tokens"}).distinct()
+    return (
+        _windows(spans, "opening", "opening_width", "as_written")
+        .withColumn("wording", F.when(F.col("as_written"), F.xxhash64("words")).otherwise(0))
+        .drop("as_written")
+        .withColumnsRenamed({**names, "n_tokens": "item_tokens"})
+        .distinct()
+    )
+
+
+def _likely_windows(rows: DataFrame, index: DataFrame, overlap: Overlap) -> DataFrame:
+    """The few windows of the documents that pass the index's Bloom filters.
+
+    Widened windows are cut only where one of them might open.
+    """
+    pairs = index.select("opening_width", "width").distinct().collect()
+    widths = sorted({pair.opening_width for pair in pairs}) or [overlap.window]
+    wider = sorted(pair.width for pair in pairs if pair.width > overlap.window)
+    starts = _starts(_templates(rows).withColumn("width", F.explode(F.lit(widths))))
+    if wider:
+        opened = starts.withColumn("opening", F.xxhash64(_cut("template")))
+        full = F.col("width") == overlap.window
+        tried = F.when(full, F.lit([overlap.window, *wider])).otherwise(F.array("width"))
+        starts = (
+            screened(opened, index, "opening")
+            .withColumn("width", F.explode(tried))
+            .where(F.col("start") + F.col("width") <= F.size("tokens"))
+        )
+    return screened(_windows(starts), index, "window")
 
 
 def _join_windows(windows: DataFrame, index: DataFrame) -> DataFrame:
-    """Hash-join the index with the few windows of the documents that pass its Bloom filter.
+    """Hash-join the index with the documents' windows; those that are mostly slots also as written.
 
     They are joined where they lie if the index measures small, and shuffled otherwise.
     """
-    on = ["window", "wording"]
-    likely = _with_wording(screened(windows, index, "window")).select(*KEY, "start", "words", *on)
+    on, by_template = ["window", "wording"], F.lit(0).cast("long")
+    both = F.array(by_template, F.xxhash64("words"))
+    wordings = F.when(_mostly_slots(F.col("kinds")), both).otherwise(F.array(by_template))
+    likely = windows.select(*KEY, "start", "words", "window", F.explode(wordings).alias("wording"))
     if fits_broadcast(index):
         return likely.join(F.broadcast(index), on)
     return join_spread(materialize(likely), index, on, "id")
@@ -181,20 +255,22 @@ def _coverage(compared: DataFrame) -> DataFrame:
     its slots are inconsistent, only its unchanged windows count.
     """
     shift = (F.col("start") - F.col("item_start")).alias("shift")
+    span = F.struct("item_start", "width")
     appearances = compared.groupBy(*KEY, *_ITEM, shift).agg(
-        F.collect_set("item_start").alias("starts"),
-        F.collect_set(F.when(F.col("unchanged"), F.col("item_start"))).alias("unchanged_starts"),
+        F.collect_set(span).alias("spans"),
+        F.collect_set(F.when(F.col("unchanged"), span)).alias("unchanged_spans"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
     )
 
-    def tokens_under(starts: Column) -> Column:
+    def tokens_under(spans: Column) -> Column:
         covered = F.transform(
-            F.flatten(F.collect_set(starts)), lambda at: F.sequence(at, at + F.col("width") - 1)
+            F.flatten(F.collect_set(spans)),
+            lambda span: F.sequence(span["item_start"], span["item_start"] + span["width"] - 1),
         )
         return F.size(F.array_distinct(F.flatten(covered)))
 
-    unchanged = F.col("unchanged_starts")
-    accepted = F.when(_consistent(F.col("slots")), F.col("starts")).otherwise(unchanged)
+    unchanged = F.col("unchanged_spans")
+    accepted = F.when(_consistent(F.col("slots")), F.col("spans")).otherwise(unchanged)
     return appearances.groupBy(*KEY, *_ITEM).agg(
         tokens_under(accepted).alias("matched"), tokens_under(unchanged).alias("matched_unchanged")
     )
@@ -203,9 +279,7 @@ def _coverage(compared: DataFrame) -> DataFrame:
 def _leaks(rows: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """The `KEY`, `item_ids` and `n_reparameterised` of each contaminated document."""
     index = materialize(_benchmark_index(benchmark, overlap))
-    widths = [row.width for row in index.select("width").distinct().collect()] or [overlap.window]
-    windows = _windows(_templates(rows).withColumn("width", F.explode(F.lit(widths))))
-    matches = _join_windows(windows, index)
+    matches = _join_windows(_likely_windows(rows, index, overlap), index)
 
     needed = F.least(F.lit(overlap.min_tokens), F.col("item_tokens") * overlap.min_share)
     return (

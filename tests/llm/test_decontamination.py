@@ -49,6 +49,29 @@ def test_templates_and_slots_decide(spark, monkeypatch, broadcast_bytes):
     assert all(row["contaminated"] == bool(row["item_ids"]) for row in rows)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_questions_dense_with_numbers_are_found_when_changed(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    # These questions are made up for the test.
+    race = "{} ran {} km in {} minutes and {} ran {} km in {} minutes. Who ran faster?"
+    mean = "Average {}, {}, {}, {}, {}, {}, {}, {} and {}."
+    items = [race.format("Tom", 3, 20, "Ann", 5, 30), mean.format(*range(9)), "What is 2 plus 3?"]
+    cases = {
+        items[0]: ([0], 0),
+        race.format("Raj", 4, 25, "Eva", 6, 35): ([0], 1),
+        "Raj ran 4 km in 25 minutes and Eva ran 6 km in 35 minutes.": ([0], 1),
+        race.format("Raj", 4, 25, "Raj", 6, 35): ([], 0),
+        race.format("Raj", 4, 25, "Eva", 6, 35).replace("ran", "swam"): ([], 0),
+        mean.format(*range(20, 29)): ([1], 1),
+        "Average 20, 21, 22, 23, 24, 25, 26, 27 or 28.": ([], 0),
+        "What is 12 plus 30?": ([2], 1),
+    }
+    docs = documents(spark, [*cases, *(f"{prose(1)} {case} {prose(2)}" for case in cases)])
+    benchmark = frame(spark, list(enumerate(items)), "item_id bigint, text string")
+    rows = records(find_contamination(docs, benchmark))
+    assert [(row["item_ids"], row["n_reparameterised"]) for row in rows] == [*cases.values()] * 2
+
+
 def test_rows_of_numbers_meet_only_their_own_copies(spark, monkeypatch):
     def counting(matches):
         met.append(matches.count())
