@@ -415,24 +415,6 @@ class LanguageModels:
         shards = materialize(_shards(texts, to_hash_arrays(vocabulary), order))
         return cls(to_hash_arrays(_summary(shards, order).unionByName(vocabulary)), shards, order)
 
-    def variety(self, texts: DataFrame) -> DataFrame:
-        """As `log_variety`, the entropy of the tokens of each `language` and `content`."""
-
-        def measure(batches: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-            for _, lexicon, batch in batches:
-                found = []
-                for piece in text_pieces(batch["data"]):
-                    grams, text_no = lexicon.ngrams(Words(piece))
-                    uses, counts = _distinct(np.column_stack([text_no, grams[:, -1]]))
-                    shares = counts / np.bincount(text_no)[uses[:, 0]]
-                    found.extend(np.bincount(uses[:, 0], -shares * np.log(shares)))
-                yield batch.select(["language", "content"]).append_column("log_variety", found)
-
-        schema = "language bigint, content bigint, log_variety double"
-        lexicon = partial(Lexicon, order=self.order)
-        found = map_with_arrays(texts, self.arrays, lexicon, measure, schema)
-        return found.dropDuplicates(["language", "content"])
-
     def score(self, texts: DataFrame) -> DataFrame:
         """The `log_perplexity` of each `language` and `content`.
 

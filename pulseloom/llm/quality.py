@@ -1,8 +1,8 @@
 """Reject documents by surface rules and by their perplexity under a model of their language.
 
-The model (`kneser_ney`) is counted over every document that looks like prose on the surface. Too
-high a perplexity then marks menus, shouting and symbol soup; too low a one marks text that is far
-more predictable than prose. Each language's band follows from its own prose.
+The model (`kneser_ney`) is counted over every distinct text that looks like prose on the surface.
+Too high a perplexity then marks menus, shouting and symbol soup; too low a one marks text that is
+far more predictable than prose. Each language's band follows from its own prose.
 """
 
 import math
@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.llm.batches import chained, text_pieces
+from pulseloom.llm.batches import chained, scrambled, text_pieces
 from pulseloom.llm.kneser_ney import LanguageModels, Words
 from pulseloom.llm.rows import KEY, keyed, restored
 from pulseloom.llm.text import WHITE_SPACE, utf8
-from pulseloom.operators.joins import join_lookup, join_spread, without_keys
+from pulseloom.operators.joins import join_lookup, join_spread, screened, screened_out
 from pulseloom.sources.scratch import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -28,6 +28,9 @@ _VERDICT = ["base_failed", "kept", "reason", "perplexity", "min_perplexity", "ma
 _UNCOUNTED = WHITE_SPACE.encode() + bytes(range(0x80, 0xC0))
 _SIGMAS_TO_A_QUARTILE = 0.6745
 _TEXT = ["language", "content"]
+# Odd multipliers for 16 MinHash signatures of 5 minima. Texts with a Jaccard similarity of 0.75
+# share a signature 99 times in 100, and those with 0.2 once in 200.
+_PERMUTATIONS = (scrambled(np.arange(1, 81)).astype(np.uint32) | 1).reshape(16, 5)
 
 
 @dataclass(frozen=True)
@@ -48,7 +51,7 @@ class QualityRules:
     max_capitals_share: float = 0.5
     order: int = 2
     sigmas: float = 6.0
-    factor_below: float = 10.0
+    factor_below: float = 2.0
     factor_above: float = 4.0
 
 
@@ -86,6 +89,20 @@ def _surface(texts: list[bytes], words: Words, rules: QualityRules) -> dict[str,
     }
 
 
+def _signatures(words: Words) -> pa.Array:
+    """Each text's MinHash signatures over its three-word windows; null if it has no window."""
+    hashes, text_no = words.hashes, words.text_no
+    starts = np.flatnonzero(text_no[2:] == text_no[:-2])
+    windows = scrambled(chained(hashes[:-2], hashes[1:-1], hashes[2:])[starts]).astype(np.uint32)
+    having, firsts = np.unique(text_no[starts], return_index=True)
+    signatures = [
+        chained(*(np.minimum.reduceat(windows * each, firsts).astype(np.uint64) for each in row))
+        for row in _PERMUTATIONS
+    ]
+    found = dict(zip(having.tolist(), np.column_stack(signatures).view(np.int64)))
+    return pa.array([found.get(number) for number in range(words.n_texts)], pa.list_(pa.int64()))
+
+
 def _with_language(docs: DataFrame) -> DataFrame:
     return keyed(docs).withColumn("language", F.xxhash64(F.col("rest.lang").cast("string")))
 
@@ -100,33 +117,53 @@ def _surfaces(docs: DataFrame, rules: QualityRules) -> DataFrame:
         for batch in batches:
             done = 0
             for texts in text_pieces(batch["data"]):
-                rows = batch.slice(done, len(texts))
+                words, rows = Words(texts), batch.slice(done, len(texts))
                 done += len(texts)
                 yield pa.record_batch(
                     {name: rows[name] for name in (*KEY, *_TEXT)}
-                    | _surface(texts, Words(texts), rules)
+                    | _surface(texts, words, rules)
+                    | {"signatures": _signatures(words)}
                 )
 
     numbers = ", ".join(f"{name} bigint" for name in (*KEY, *_TEXT, *COUNTS))
-    schema = f"{numbers}, base_failed boolean, is_prose boolean"
+    schema = f"{numbers}, base_failed boolean, is_prose boolean, signatures array<bigint>"
     return materialize(_texts(docs).mapInArrow(measure, schema))
 
 
+def _near_copies(surfaces: DataFrame) -> DataFrame:
+    """The prose texts that share a signature with one of a smaller `content`."""
+    on, signature = ["language", "signature"], F.explode("signatures").alias("signature")
+    signed = surfaces.where("is_prose").select("id", *_TEXT, signature)
+    ends = signed.groupBy(*on).agg(F.min("content").alias("least"), F.max("content").alias("most"))
+    shared = materialize(ends.where("least < most").drop("most"))
+    return join_lookup(signed, shared, on, "id").where("content > least").select(*_TEXT)
+
+
 def _fitted(docs: DataFrame, surfaces: DataFrame, rules: QualityRules) -> LanguageModels:
-    prose = without_keys(_texts(docs), surfaces.where("NOT is_prose"), *KEY)
-    return LanguageModels.fit(prose, rules.order)
+    """Count all prose but exact and near copies, which would make a good text look predictable.
+
+    Only the texts that may be copies, or no prose, are shuffled.
+    """
+    votes = surfaces.select(*_TEXT, F.col("is_prose").alias("counted")).unionByName(
+        _near_copies(surfaces).withColumn("counted", F.lit(False))
+    )
+    seen = votes.groupBy(*_TEXT).agg(F.count("*").alias("n"), F.every("counted").alias("counted"))
+    texts, odd = _texts(docs), materialize(seen.where("n > 1 OR NOT counted"))
+    suspects = screened(texts, odd, *_TEXT).dropDuplicates(_TEXT).join(odd, _TEXT, "left")
+    cleared = materialize(suspects.where("counted IS NOT FALSE").select(texts.columns))
+    return LanguageModels.fit(screened_out(texts, odd, *_TEXT).unionByName(cleared), rules.order)
 
 
 def fit_models(docs: DataFrame, rules: QualityRules = QualityRules()) -> LanguageModels:
-    """One model for each `lang`, counted over all of its prose."""
+    """One model for each `lang`, counted over all of its distinct prose."""
     return _fitted(docs, _surfaces(docs, rules), rules)
 
 
 def _scores(docs: DataFrame, models: LanguageModels | None, rules: QualityRules) -> DataFrame:
     surfaces = _surfaces(docs, rules)
-    models = models or _fitted(docs, surfaces, rules)
-    perplexities = models.score(_texts(docs)).join(models.variety(_texts(docs)), _TEXT)
-    return join_spread(surfaces.dropDuplicates([*KEY, "language"]), perplexities, _TEXT, "id")
+    perplexities = (models or _fitted(docs, surfaces, rules)).score(_texts(docs))
+    distinct = surfaces.drop("signatures").dropDuplicates([*KEY, "language"])
+    return join_spread(distinct, perplexities, _TEXT, "id")
 
 
 def _bands(scores: DataFrame, rules: QualityRules) -> DataFrame:
@@ -155,14 +192,12 @@ def _judged(docs: DataFrame, rules: QualityRules, models: LanguageModels | None)
     scores = materialize(_scores(docs, models, rules))
     banded = join_lookup(scores, materialize(_bands(scores, rules)), ["language"], "id", "left")
     perplexity = F.exp("log_perplexity")
-    # A varied text is predictable only if it has many copies, and that is no fault of its quality.
-    monotonous = F.exp("log_variety") < F.col("min_perplexity")
     reason = (
         F.when(F.col("n_words") < rules.min_words, "too_short")
         .when(F.col("base_failed"), "repetitive")
         .when(F.col("max_perplexity").isNull(), "no_prose_in_language")
         .when(perplexity > F.col("max_perplexity"), "high_perplexity")
-        .when((perplexity < F.col("min_perplexity")) & monotonous, "low_perplexity")
+        .when(perplexity < F.col("min_perplexity"), "low_perplexity")
     )
     verdicts = banded.withColumns(
         {"perplexity": perplexity, "reason": reason, "kept": reason.isNull()}
@@ -181,7 +216,7 @@ def judge_quality(
 
     A null `lang` is a language of its own. A language without any prose has no band, and keeps
     nothing. Null and empty texts have no words and are too short. Long texts are scored whole.
-    Repeated rows all count in the model. Null ids, ties, other columns, empty tables: see `rows`.
+    Copies count once in the model. Null ids, ties, other columns, empty tables: see `rows`.
     """
     return restored(_judged(docs, rules, models), docs.columns, [*COUNTS, *_VERDICT])
 

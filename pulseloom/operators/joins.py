@@ -59,6 +59,11 @@ def screened(rows: DataFrame, other: DataFrame, *on: str) -> DataFrame:
     return _probed(rows, other, on).where("_likely").drop("_likely")
 
 
+def screened_out(rows: DataFrame, other: DataFrame, *on: str) -> DataFrame:
+    """Without a shuffle: the rows that `screened` leaves out, none of whose keys is in `other`."""
+    return _probed(rows, other, on).where("_likely IS NOT TRUE").drop("_likely")
+
+
 def without_keys(rows: DataFrame, other: DataFrame, *on: str) -> DataFrame:
     """An exact anti-join that shuffles only the rows likely to go; for few keys and bulky rows.
 

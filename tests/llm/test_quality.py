@@ -1,8 +1,10 @@
 """The language model against a textbook version, and the filter against labelled documents."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from functools import cache
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -120,7 +122,7 @@ def test_each_reason_to_reject(spark):
     }
     texts = [*spoiled, *(prose(number) for number in range(10, 60)), prose(5).upper()]
     docs = documents(spark, texts, lang=["en"] * (len(texts) - 1) + ["xx"])
-    reasons = values(judge_quality(docs, QualityRules(factor_below=2)), "reason")
+    reasons = values(judge_quality(docs), "reason")
     assert reasons == [*spoiled.values(), *[None] * 50, "no_prose_in_language"]
 
 
@@ -128,7 +130,25 @@ def test_a_third_of_copies_neither_is_rejected_nor_widens_the_band(spark):
     texts = [prose(0, 60)] * 150 + [prose(number, 60) for number in range(1, 301)]
     rows = records(judge_quality(documents(spark, texts)))
     assert all(row["kept"] for row in rows)
-    assert rows[0]["max_perplexity"] / rows[0]["min_perplexity"] == pytest.approx(40)
+    without_copies = records(judge_quality(documents(spark, texts[149:])))
+    for name in ("min_perplexity", "perplexity", "max_perplexity"):
+        assert rows[0][name] == pytest.approx(without_copies[0][name])
+
+
+def test_default_rules_reject_random_letters_but_not_near_copies(spark, corpus):
+    rng = random.Random(0)
+
+    def with_random_words(text, share):
+        noise = ("".join(rng.choices(ascii_lowercase, k=7)) for _ in text)
+        return " ".join(next(noise) if rng.random() < share else word for word in text.split())
+
+    english = [row["text"] for row in corpus.values() if row["lang"] == "en"]
+    clean = [text for text in english if len(text.split()) > 200 and not set(text) & set("|#!")]
+    # Deliberately spoiled texts and near copies, made up for the test.
+    spoiled = [with_random_words(text, 0.7) for text in clean[:10]]
+    near_copies = [with_random_words(clean[10], 0.02) for _ in range(30)]
+    docs = documents(spark, [*spoiled, *near_copies, *english])
+    assert values(judge_quality(docs), "reason")[:40] == ["low_perplexity"] * 10 + [None] * 30
 
 
 def test_supplied_documents_are_counted_exactly_and_judged_as_labelled(spark, corpus_dir, corpus):
