@@ -55,13 +55,15 @@ class Overlap:
 
     Consistent windows of `window` tokens must cover `min_tokens` of the item's tokens, or
     `min_share` of them; a shorter item is one window. Items of fewer than `min_item_tokens` tokens
-    are everyday phrases and identify nothing.
+    that also take fewer than `min_item_bytes` in UTF-8 are everyday phrases and identify nothing.
+    Bytes count because one token is a whole clause in a script without spaces.
     """
 
     window: int = 8
     min_tokens: int = 13
     min_share: float = 0.8
     min_item_tokens: int = 5
+    min_item_bytes: int = 24
 
 
 def _template(tokens: Column, folded: Column) -> Column:
@@ -172,8 +174,10 @@ def _benchmark_index(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """
     spellings = F.explode(F.array("text", F.upper("text")))
     items = _templates(keyed(benchmark, "item_id").withColumn("text", spellings))
-    sized = items.where(F.size("tokens") >= max(1, overlap.min_item_tokens)).withColumn(
-        "opening_width", F.least(F.size("tokens"), F.lit(overlap.window))
+    n_tokens, n_bytes = F.size("tokens"), F.octet_length(F.array_join("tokens", ""))
+    telling = (n_tokens >= overlap.min_item_tokens) | (n_bytes >= overlap.min_item_bytes)
+    sized = items.where(telling & (n_tokens > 0)).withColumn(
+        "opening_width", F.least(n_tokens, F.lit(overlap.window))
     )
     opening = F.xxhash64(_cut("template", "opening_width"))
     spans = _spans(sized).withColumn("opening", opening)

@@ -86,6 +86,15 @@ def test_rows_of_numbers_meet_only_their_own_copies(spark, monkeypatch):
     assert met == [30 - 8 + 1]
 
 
+def test_questions_in_scripts_without_spaces_are_found(spark):
+    # These questions and the closing phrase are made up for the test.
+    items = ["小明有三个苹果，吃了一个，还剩几个？", "日本で一番高い山は何ですか", "แม่น้ำสายใดยาวที่สุด", "谢谢"]
+    texts = [f"{prose(1)} {text} {prose(2)}" for text in (*items, "小明有三个苹果，都很甜。")]
+    benchmark = frame(spark, list(enumerate(items)), "item_id bigint, text string")
+    rows = records(find_contamination(documents(spark, texts), benchmark))
+    assert [row["item_ids"] for row in rows] == [[0], [1], [2], [], []]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     nothing = frame(spark, [], "item_id bigint, text string")
     (row,) = records(find_contamination(documents(spark, [prose(1)]), nothing))
