@@ -107,7 +107,8 @@ def _map_broadcast(
                 prepared[language] = prepare(HashArray(**found) if found else HashArray.of([]))
             yield language, prepared[language], batch
 
-    return texts.mapInArrow(lambda batches: work(with_tables(batches)), schema)
+    ordered = texts.sortWithinPartitions("language", "id", "data")
+    return ordered.mapInArrow(lambda batches: work(with_tables(batches)), schema)
 
 
 def _map_shuffled(
@@ -128,8 +129,9 @@ def _map_shuffled(
         *(F.col(name).alias(name) for name in arrays.columns),
         F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice_no"),
     )
-    met = dealt.groupBy("language", "slice_no").cogroup(copies.groupBy("language", "slice_no"))
-    return met.applyInArrow(with_table, schema)
+    by = ("language", "slice_no")
+    ordered = dealt.repartition(*by).sortWithinPartitions(*by, "id", "data")
+    return ordered.groupBy(*by).cogroup(copies.groupBy(*by)).applyInArrow(with_table, schema)
 
 
 def map_with_arrays(
@@ -138,7 +140,8 @@ def map_with_arrays(
     """Like `mapInArrow`, but `work` gets triples (language, `prepare` of its `HashArray`, batch).
 
     `texts` has an `id`, a `language` and the bytes `data`; `arrays` comes from `to_hash_arrays`.
-    A language without arrays gets an empty one.
+    A language without arrays gets an empty one. A task gets its texts sorted, so that it puts the
+    same ones together if it has to be repeated.
     """
     n_entries = arrays.agg(F.sum(F.size("hashes"))).first()[0] or 0
     how = _map_broadcast if n_entries <= BROADCAST_ENTRIES else _map_shuffled

@@ -6,6 +6,9 @@ A rarer word stands for its shape: which kinds of characters it has. No n-gram i
 What a model holds per word is a sorted hash array that travels to the texts. Its n-grams stay in
 sorted shards, whose number grows with the corpus, and the texts' n-grams travel to them. The token
 before the last picks the shard, so one shard has all counts that an n-gram backs off through.
+
+Texts are scored in *lots*. A lot puts one packed question to each shard and gets one packed answer,
+in which a text is only its number within the lot. A text becomes a row once these are added up.
 """
 
 from collections import defaultdict
@@ -20,6 +23,7 @@ import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from pulseloom.llm.batches import hash_words, scrambled, text_pieces
 from pulseloom.llm.hash_arrays import (
@@ -46,8 +50,9 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _N_SHARDS, _UNIGRAM, _HAVING, _COPIES = (kind << 40 for kind in range(4))
 _COUNTS = "language bigint, key bigint, count bigint"
 _BLOCKS = "language bigint, shard bigint, block binary"
-_QUESTIONS = f"{_BLOCKS}, copy bigint, contents binary, smoothing binary"
-_ANSWERS = "language bigint, content bigint, surprise bigint, n_tokens bigint"
+_QUESTIONS = f"{_BLOCKS}, copy bigint, lot bigint, unigrams binary, smoothing binary, texts binary"
+_ANSWERS = "language bigint, lot bigint, texts binary, block binary"
+_TOTALS = "language bigint, content bigint, surprise bigint, n_tokens bigint"
 # Surprise is summed in whole steps, so that the order of the additions does not matter.
 _STEPS_PER_NAT = 2**24
 _BYTE_KINDS = (ascii_lowercase, ascii_uppercase, digits, ".", ",;:", "!?")
@@ -267,26 +272,27 @@ def _vocabulary(texts: DataFrame, min_count: int) -> DataFrame:
     )
 
 
-def _by_shard(batches: Iterator[tuple], limit: int) -> Iterator[tuple]:
-    """Deal out n-grams, about `limit` at a time: (language, lexicon, shard, n-grams, contents)."""
+def _lots(batches: Iterator[tuple], limit: int) -> Iterator[tuple]:
+    """Whole texts of one language, with up to about `limit` n-grams.
+
+    A lot is (language, lexicon, n-grams, the number of each one's text, the texts' contents).
+    """
 
     def release() -> Iterator[tuple]:
         while held:
             language, (lexicon, parts) = held.popitem()
-            grams, contents = map(np.concatenate, zip(*parts))
+            grams, text_no, contents = map(np.concatenate, zip(*parts))
             parts.clear()
-            shards = scrambled(grams[:, -2:][:, 0]) % lexicon.n_shards
-            shards = shards.astype(np.min_scalar_type(lexicon.n_shards))
-            order = np.argsort(shards, kind="stable")
-            for rows in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1):
-                yield language, lexicon, int(shards[rows[0]]), grams[rows], contents[rows]
+            yield language, lexicon, grams, text_no, contents
 
     held, size = {}, 0
     for language, lexicon, batch in batches:
         contents, done = batch["content"].to_numpy(), 0
         for piece in text_pieces(batch["data"]):
             grams, text_no = lexicon.ngrams(Words(piece))
-            held.setdefault(language, (lexicon, []))[1].append((grams, contents[done + text_no]))
+            _, parts = held.setdefault(language, (lexicon, []))
+            earlier = sum(len(part[-1]) for part in parts)
+            parts.append((grams, earlier + text_no, contents[done : done + len(piece)]))
             done, size = done + len(piece), size + len(grams)
             if size > limit:
                 yield from release()
@@ -294,6 +300,14 @@ def _by_shard(batches: Iterator[tuple], limit: int) -> Iterator[tuple]:
     yield from release()
 
 
+def _by_shard(grams: np.ndarray, n_shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that some of the n-grams belong to, with their indexes."""
+    shards = (scrambled(grams[:, -2:][:, 0]) % n_shards).astype(np.min_scalar_type(n_shards))
+    order = np.argsort(shards, kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1):
+        yield int(shards[rows[0]]), rows
+
+
 def _row(**values: int | bytes) -> pa.RecordBatch:
     return pa.record_batch({name: [value] for name, value in values.items()})
 
@@ -308,9 +322,10 @@ def _shards(texts: DataFrame, vocabulary: DataFrame, order: int) -> DataFrame:
     limit, tokens_per_copy = GRAMS_PER_TASK, 2 * TOKENS_PER_SHARD
 
     def count_grams(batches: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-        for language, _, shard, grams, _ in _by_shard(batches, limit):
-            block = _packed(np.column_stack(_distinct(grams)))
-            yield _row(language=language, shard=shard, block=block)
+        for language, lexicon, grams, _, _ in _lots(batches, limit):
+            for shard, rows in _by_shard(grams, lexicon.n_shards):
+                block = _packed(np.column_stack(_distinct(grams[rows])))
+                yield _row(language=language, shard=shard, block=block)
 
     def merged(parts: list[np.ndarray]) -> np.ndarray:
         rows = np.concatenate(parts)
@@ -352,44 +367,61 @@ def _summary(shards: DataFrame, order: int) -> DataFrame:
 
 
 def _ask(batches: Iterator[tuple], limit: int) -> Iterator[pa.RecordBatch]:
-    """Each shard's questions: rows of an n-gram, its unigram count and its text's number."""
-    for language, lexicon, shard, grams, contents in _by_shard(batches, limit):
-        copies = contents % lexicon.copies[shard]
-        for copy in np.unique(copies).tolist():
-            rows = np.flatnonzero(copies == copy)
-            rows = rows[np.argsort(_keys(grams[rows, -2:][:, ::-1]))]
-            distinct, text_no = np.unique(contents[rows], return_inverse=True)
-            unigrams = lexicon.unigrams[grams[rows, -1]]
+    """Each lot's question to each shard: n-grams with their texts' numbers, and unigram counts.
+
+    A lot's first question also carries its `texts`: the content and number of tokens of each.
+    """
+    for language, lexicon, grams, text_no, contents in _lots(batches, limit):
+        lot = xxh3_64_intdigest(contents.tobytes()) >> 1
+        texts = _packed(np.column_stack([contents, np.bincount(text_no)]))
+        for shard, rows in _by_shard(grams, lexicon.n_shards):
+            asked = np.column_stack([grams[rows], text_no[rows]])
+            tokens, _ = _distinct(asked[:, -2:-1])
             yield _row(
                 language=language,
                 shard=shard,
-                block=_packed(np.column_stack([grams[rows], unigrams, text_no])),
-                copy=copy,
-                contents=distinct.tobytes(),
+                block=_packed(asked[np.argsort(_keys(asked[:, :-1]), kind="stable")]),
+                copy=lot % int(lexicon.copies[shard]),
+                lot=lot,
+                unigrams=_packed(np.column_stack([tokens, lexicon.unigrams[tokens]])),
                 smoothing=lexicon.smoothing.tobytes(),
+                texts=texts,
             )
+            texts = b""
 
 
 def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-    """The `surprise` and `n_tokens` of each text's n-grams in one shard."""
+    """For each question to one shard, a `block` of text numbers with their n-grams' surprise."""
     if not len(questions):
         return pa.table({})
     block = shard["block"][0].as_py() if len(shard) else None
-    smoothing = np.frombuffer(questions["smoothing"][0].as_py())
-    scorer, surprises, n_tokens = Scorer(block, smoothing), [], []
-    for asked, contents in zip(questions["block"], questions["contents"]):
-        rows = _unpacked(asked.as_py(), scorer.order + 2)
-        contents, text_no = np.frombuffer(contents.as_py(), np.int64), rows[:, -1]
-        steps = np.rint(-np.log(scorer.probabilities(rows[:, :-2], rows[:, -2])) * _STEPS_PER_NAT)
-        surprises.append((contents, np.bincount(text_no, steps).astype(np.int64)))
-        n_tokens.append((contents, np.bincount(text_no)))
-    contents, surprise = _summed(surprises)
+    scorer, answers = Scorer(block, np.frombuffer(questions["smoothing"][0].as_py())), []
+    for asked, unigrams in zip(questions["block"], questions["unigrams"]):
+        rows = _unpacked(asked.as_py(), scorer.order + 1)
+        grams, text_no = rows[:, :-1], rows[:, -1]
+        _, token_no = np.unique(grams[:, -1], return_inverse=True)
+        counts = _unpacked(unigrams.as_py(), 2)[token_no, 1]
+        steps = np.rint(-np.log(scorer.probabilities(grams, counts)) * _STEPS_PER_NAT)
+        surprise = np.bincount(text_no, steps).astype(np.int64)
+        surprised = np.flatnonzero(surprise)
+        answers.append(_packed(np.column_stack([surprised, surprise[surprised]])))
+    return questions.select(["language", "lot", "texts"]).append_column("block", pa.array(answers))
+
+
+def _add_up(answers: pa.Table) -> pa.Table:
+    """The `surprise` and `n_tokens` of each text of a lot; equal lots add up in both."""
+    listed = [texts for texts in answers["texts"].to_pylist() if texts]
+    contents, n_tokens = _unpacked(listed[0], 2).T
+    surprise = np.zeros(len(contents), np.int64)
+    for block in answers["block"]:
+        text_no, steps = _unpacked(block.as_py(), 2).T
+        surprise[text_no] += steps
     return pa.table(
         {
-            "language": np.full(len(contents), questions["language"][0].as_py()),
+            "language": np.full(len(contents), answers["language"][0].as_py()),
             "content": contents,
             "surprise": surprise,
-            "n_tokens": _summed(n_tokens)[1],
+            "n_tokens": n_tokens * len(listed),
         }
     )
 
@@ -424,10 +456,11 @@ class LanguageModels:
         questions = map_with_arrays(texts, self.arrays, lexicon, ask, _QUESTIONS)
         copies = self.shards.withColumn("copy", F.expr("explode(sequence(0L, copies - 1))"))
         by = ("language", "shard", "copy")
-        answers = _grouped(questions, *by).cogroup(_grouped(copies, *by))
+        met = _grouped(questions, *by).cogroup(_grouped(copies, *by))
         mean = F.sum("surprise") / F.sum("n_tokens") / _STEPS_PER_NAT
         return (
-            answers.applyInArrow(_answer, _ANSWERS)
+            _grouped(met.applyInArrow(_answer, _ANSWERS), "language", "lot")
+            .applyInArrow(_add_up, _TOTALS)
             .groupBy("language", "content")
             .agg(mean.alias("log_perplexity"))
         )

@@ -111,6 +111,30 @@ def test_every_word_seen_five_times_is_a_token_of_its_own(spark):
     assert lexicon_of(models).n_tokens == FIRST_WORD + 70_000
 
 
+def test_shards_answer_lots_of_texts_rather_than_single_texts(spark, monkeypatch, tmp_path):
+    answer = kneser_ney._answer
+
+    def counted(questions, shard):
+        answers = answer(questions, shard)
+        with open(tmp_path / "rows", "a") as log:
+            log.write(f"{len(answers)}\n")
+        return answers
+
+    monkeypatch.setattr(kneser_ney, "_answer", counted)
+    monkeypatch.setattr(kneser_ney, "TOKENS_PER_SHARD", 2_000)
+    texts = [prose(number) for number in range(200)]
+    found = values(judge_quality(documents(spark, texts)), "perplexity")
+    assert found == pytest.approx(textbook_perplexities(texts, 2), rel=1e-5)
+    assert sum(map(int, (tmp_path / "rows").read_text().split())) < len(texts)
+
+
+def test_tasks_that_hold_the_same_texts_score_them_alike(spark):
+    texts = [prose(number) for number in range(30)]
+    docs = documents(spark, texts).coalesce(2)
+    found = values(judge_quality(docs.union(docs)), "perplexity")
+    assert found == pytest.approx(np.repeat(textbook_perplexities(texts, 2), 2), rel=1e-5)
+
+
 def test_each_reason_to_reject(spark):
     # Deliberately spoiled texts, made up for the test.
     spoiled = {
