@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pulseloom.functions.batches import in_chunks
 from pulseloom.functions.columns import floor_div, is_finite
 from pulseloom.operators.ordered import with_earlier
+from pulseloom.session import SMALL_BATCHES, set_defaults
 
 LEAD = "lead1_mv"
 # A task gathers up to 128 tiles at once in memory that Spark cannot spill, so they stay small.
@@ -88,7 +89,11 @@ def _tiled_runs(samples: DataFrame, tile: int, overlap: int, leads: Sequence[str
     """The runs of each tile, with no position twice, and the `end` of the `previous` run.
 
     They are sorted by `given_start`, where they began before repeated positions were dropped.
+
+    Rows made of runs are so long that only a limit in bytes keeps their batches to Python small.
+    Spark reads that limit when the caller runs the plan, so it has to stay set in the session.
     """
+    set_defaults(samples.sparkSession, SMALL_BATCHES)
     last_needed = F.expr(f"start + size({leads[0]}) - 1 + {overlap}")
     needed_by = F.sequence(floor_div(F.col("start"), tile), floor_div(last_needed, tile))
     dealt = packed_runs(samples, tile, leads).withColumn("tile_no", F.explode(needed_by))

@@ -13,6 +13,8 @@ DEFAULT_OPTIONS = {
     # Spark removes a checkpoint of its own once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+# Spark's own limit is 64 MB, and a Python worker holds several times the batch that it works on.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 2**20)}
 
 
 def service_options(
@@ -40,12 +42,18 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**DEFAULT_OPTIONS, **(options or {})}).getOrCreate()
 
 
-@contextmanager
-def unless_set(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Apply the options that the session does not set itself, and take them back afterwards."""
+def set_defaults(spark: SparkSession, options: Mapping[str, str]) -> list[str]:
+    """Apply the options that the session does not set itself, and return their names."""
     unset = [name for name in options if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, options[name])
+    return unset
+
+
+@contextmanager
+def unless_set(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Apply the options that the session does not set itself, and take them back afterwards."""
+    unset = set_defaults(spark, options)
     try:
         yield
     finally:
