@@ -46,7 +46,7 @@ TOKENS_PER_SHARD = 2_000_000
 # The discounts for counts of 1, 2 and more where a corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# A language's hash array holds its words with the value 0, and positive counts from these keys on.
+# A language's hash array holds its words' counts negated, and positive counts from these keys on.
 _N_SHARDS, _UNIGRAM, _HAVING, _COPIES = (kind << 40 for kind in range(4))
 _COUNTS = "language bigint, key bigint, count bigint"
 _BLOCKS = "language bigint, shard bigint, block binary"
@@ -91,10 +91,15 @@ class Words:
 
 
 class Lexicon:
-    """One language's words and their counts inside a task."""
+    """One language's words and their counts inside a task.
+
+    The commoner a word, the smaller its token, so that n-grams pack well.
+    """
 
     def __init__(self, table: HashArray, order: int):
-        self._table, self._order, self._known = table, order, table.hashes[table.values == 0]
+        is_word = table.values < 0
+        self._table, self._order, self._known = table, order, table.hashes[is_word]
+        self._ranks = np.argsort(np.argsort(table.values[is_word], kind="stable"))
         self.n_tokens = FIRST_WORD + len(self._known)
         self.n_shards = max(1, int(self._counts(_N_SHARDS, 1)[0]))
 
@@ -106,7 +111,8 @@ class Lexicon:
             return words.shapes
         wanted, which = np.unique(xxhash64(words.hashes), return_inverse=True)
         at = np.searchsorted(self._known, wanted).clip(max=len(self._known) - 1)
-        return np.where((self._known[at] == wanted)[which], FIRST_WORD + at[which], words.shapes)
+        tokens = FIRST_WORD + self._ranks[at]
+        return np.where((self._known[at] == wanted)[which], tokens[which], words.shapes)
 
     def ngrams(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram that ends at each word and at each text's end, and the number of its text."""
@@ -164,14 +170,37 @@ def _distinct(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.n
 
 
 def _packed(rows: np.ndarray) -> bytes:
-    """Rows of integers, compressed byte plane by byte plane."""
-    planes = np.ascontiguousarray(rows, "<i8").view(np.uint8).T
-    return zstandard.compress(np.ascontiguousarray(planes), 1)
+    """Rows of integers, compressed byte plane by byte plane; sorted rows take the least room.
+
+    Up to the first column in which a row differs from the one before, it is stored as a difference.
+    """
+    packer, widths, parts = zstandard.ZstdCompressor(1).compressobj(), [], []
+    agrees = np.ones(len(rows), bool)[1:]
+    for column in rows.T:
+        steps = column.astype("<i8")
+        steps[1:] -= steps[:-1] * agrees
+        agrees &= steps[1:] == 0
+        widths.append((int(steps.view("<u8").max(initial=1)).bit_length() + 7) // 8)
+        for byte in range(widths[-1]):
+            parts.append(packer.compress(steps.view(np.uint8)[byte::8].copy()))
+            parts.append(packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join([bytes(widths), *parts, packer.flush()])
 
 
 def _unpacked(block: bytes, n_columns: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(8 * n_columns, -1)
-    return np.ascontiguousarray(planes.T).view("<i8")
+    widths, unpacker = block[:n_columns], zstandard.ZstdDecompressor().decompressobj()
+    data = np.frombuffer(unpacker.decompress(block[n_columns:]), np.uint8)
+    n_rows = len(data) // sum(widths)
+    planes, differs = iter(data.reshape(sum(widths), n_rows)), np.arange(n_rows) == 0
+    columns = np.zeros((n_columns, n_rows), "<i8")
+    for steps, width in zip(columns, widths):
+        for byte in range(width):
+            steps.view(np.uint8)[byte::8] = next(planes)
+        starts = np.flatnonzero(differs)
+        differs |= steps != 0
+        steps[starts[1:]] -= np.add.reduceat(steps, starts)[:-1]
+        np.cumsum(steps, out=steps)
+    return columns.T
 
 
 def _levels(block: bytes, order: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -265,10 +294,11 @@ def _vocabulary(texts: DataFrame, min_count: int) -> DataFrame:
         )
 
     is_total, count = F.col("key") == _N_SHARDS, F.col("value")
+    n_shards = F.ceil(count / TOKENS_PER_SHARD)
     return (
         _total(texts.mapInArrow(count_words, _COUNTS))
         .where(is_total | (count >= min_count))
-        .withColumn("value", F.when(is_total, F.ceil(count / TOKENS_PER_SHARD)).otherwise(0))
+        .withColumn("value", F.when(is_total, n_shards).otherwise(-count))
     )
 
 
@@ -367,9 +397,10 @@ def _summary(shards: DataFrame, order: int) -> DataFrame:
 
 
 def _ask(batches: Iterator[tuple], limit: int) -> Iterator[pa.RecordBatch]:
-    """Each lot's question to each shard: n-grams with their texts' numbers, and unigram counts.
+    """Each lot's question to each shard: a `block` of n-grams with their texts' numbers.
 
-    A lot's first question also carries its `texts`: the content and number of tokens of each.
+    `unigrams` numbers the distinct last tokens in order and gives their counts. A lot's first
+    question also carries its `texts`: the content and number of tokens of each.
     """
     for language, lexicon, grams, text_no, contents in _lots(batches, limit):
         lot = xxh3_64_intdigest(contents.tobytes()) >> 1
@@ -377,13 +408,14 @@ def _ask(batches: Iterator[tuple], limit: int) -> Iterator[pa.RecordBatch]:
         for shard, rows in _by_shard(grams, lexicon.n_shards):
             asked = np.column_stack([grams[rows], text_no[rows]])
             tokens, _ = _distinct(asked[:, -2:-1])
+            unigrams = np.column_stack([np.arange(len(tokens)), lexicon.unigrams[tokens]])
             yield _row(
                 language=language,
                 shard=shard,
                 block=_packed(asked[np.argsort(_keys(asked[:, :-1]), kind="stable")]),
                 copy=lot % int(lexicon.copies[shard]),
                 lot=lot,
-                unigrams=_packed(np.column_stack([tokens, lexicon.unigrams[tokens]])),
+                unigrams=_packed(unigrams),
                 smoothing=lexicon.smoothing.tobytes(),
                 texts=texts,
             )

@@ -19,6 +19,7 @@ from pulseloom.llm.kneser_ney import LanguageModels, Words
 from pulseloom.llm.rows import KEY, keyed, restored
 from pulseloom.llm.text import WHITE_SPACE, utf8
 from pulseloom.operators.joins import join_lookup, join_spread, screened, screened_out
+from pulseloom.session import unless_set
 from pulseloom.sources.scratch import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -31,6 +32,9 @@ _TEXT = ["language", "content"]
 # Odd multipliers for 16 MinHash signatures of 5 minima. Texts with a Jaccard similarity of 0.75
 # share a signature 99 times in 100, and those with 0.2 once in 200.
 _PERMUTATIONS = (scrambled(np.arange(1, 81)).astype(np.uint32) | 1).reshape(16, 5)
+# Each step of fitting and scoring ends in a checkpoint, after which its shuffle files are of no
+# use. Left alone, Spark keeps them until some later garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -156,7 +160,8 @@ def _fitted(docs: DataFrame, surfaces: DataFrame, rules: QualityRules) -> Langua
 
 def fit_models(docs: DataFrame, rules: QualityRules = QualityRules()) -> LanguageModels:
     """One model for each `lang`, counted over all of its distinct prose."""
-    return _fitted(docs, _surfaces(docs, rules), rules)
+    with unless_set(docs.sparkSession, _FREE_SHUFFLES):
+        return _fitted(docs, _surfaces(docs, rules), rules)
 
 
 def _scores(docs: DataFrame, models: LanguageModels | None, rules: QualityRules) -> DataFrame:
@@ -189,7 +194,8 @@ def _bands(scores: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _judged(docs: DataFrame, rules: QualityRules, models: LanguageModels | None) -> DataFrame:
-    scores = materialize(_scores(docs, models, rules))
+    with unless_set(docs.sparkSession, _FREE_SHUFFLES):
+        scores = materialize(_scores(docs, models, rules))
     banded = join_lookup(scores, materialize(_bands(scores, rules)), ["language"], "id", "left")
     perplexity = F.exp("log_perplexity")
     reason = (

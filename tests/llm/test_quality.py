@@ -2,8 +2,10 @@
 
 import math
 import random
+import time
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
 from string import ascii_lowercase
 
 import numpy as np
@@ -135,6 +137,31 @@ def test_tasks_that_hold_the_same_texts_score_them_alike(spark):
     assert found == pytest.approx(np.repeat(textbook_perplexities(texts, 2), 2), rel=1e-5)
 
 
+def test_packing_loses_nothing_and_makes_sorted_rows_small():
+    rng = np.random.default_rng(0)
+    grams = np.unique(rng.integers(0, 1_000, (100_000, 2)), axis=0)
+    extreme = rng.choice([-(2**63), -1, 0, 2**63 - 1], (500, 3))
+    for rows in (grams, grams[:1], grams[:0], extreme):
+        assert np.array_equal(kneser_ney._unpacked(kneser_ney._packed(rows), rows.shape[1]), rows)
+    assert len(kneser_ney._packed(grams)) < 0.8 * len(grams)
+
+
+def test_fitting_leaves_no_shuffle_files_behind(spark):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(name) for name in disk.localDirsString()]
+
+    def shuffle_files():
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    models = fit_models(documents(spark, [prose(number) for number in range(30)]))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert models.shards.count() == 1
+
+
 def test_each_reason_to_reject(spark):
     # Deliberately spoiled texts, made up for the test.
     spoiled = {
