@@ -60,6 +60,11 @@ def test_a_limit_of_the_sessions_own_is_kept(samples):
     assert samples.sparkSession.conf.get(BATCH_LIMIT) == "12345"
 
 
+def test_beats_are_aligned_in_small_batches(samples, marks, largest_batch):
+    assert alignment.align_beats(samples, marks).where("best_shift = 0").count() == N_BEATS
+    assert largest_batch() < SMALL
+
+
 def test_peaks_are_found_in_small_batches(samples, largest_batch):
     assert peaks.detect_peaks(samples).count() == N_BEATS
     assert largest_batch() < SMALL
