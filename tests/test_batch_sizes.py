@@ -73,3 +73,10 @@ def test_peaks_are_found_in_small_batches(samples, largest_batch):
 def test_recordings_are_filtered_in_small_batches(samples, largest_batch):
     assert recordings.bandpass_rows(samples).where("abs(filtered_mv) < 1").count() == N_SAMPLES
     assert largest_batch() < SMALL
+
+
+def test_features_of_cut_beats_are_computed_in_small_batches(samples, marks, largest_batch):
+    segments = cutting.padded_segments(samples, marks, "annotation_id")
+    vector = transforms.feature_array(F.col("ecg_signal"))
+    assert segments.where(F.size(vector) == 54).count() == N_BEATS
+    assert largest_batch() < SMALL
