@@ -19,13 +19,13 @@ from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from pulseloom.llm.batches import hash_words, scrambled, text_pieces
+from pulseloom.llm.batches import scrambled, text_pieces
 from pulseloom.llm.hash_arrays import (
     HashArray,
     by_language,
@@ -72,18 +72,55 @@ _SHAPE_BITS = _shape_bits()
 
 
 class Words:
-    """The words of some texts: their `hashes` and `shapes`, and each one's `text_no`."""
+    """The words of some texts: their `hashes` and `shapes`, and each one's `text_no`.
+
+    Only the distinct words are hashed and examined; `which` tells which of them each word is.
+    """
 
     def __init__(self, texts: list[bytes]):
         self.n_texts = len(texts)
-        self.hashes, self.text_no = hash_words([text.split() for text in texts])
-        bits = np.frombuffer(b" ".join([b"", *texts]).translate(_SHAPE_BITS), np.uint8)
-        starts = np.flatnonzero((bits[:-1] == 0) & (bits[1:] != 0))
-        self.shapes = np.bitwise_or.reduceat(bits, starts).astype(np.int64)
+        joined = b" ".join([b"", *texts, b""])
+        data = np.frombuffer(joined, np.uint8)
+        in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+        edges = np.flatnonzero(in_word[:-1] != in_word[1:]) + 1
+        text_ends = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        self._n_words = np.diff(np.searchsorted(edges, text_ends, "right")) // 2
+        self.text_no = np.repeat(np.arange(self.n_texts), self._n_words)
+        # Between the edges, words and the white space after them take turns.
+        buffers = [None, pa.py_buffer(np.append(edges, len(data))), pa.py_buffer(joined)]
+        parts = pa.Array.from_buffers(pa.large_binary(), len(edges), buffers)
+        coded = parts.take(np.arange(0, len(edges), 2)).dictionary_encode()
+        self._distinct, self.which = coded.dictionary, coded.indices.to_numpy().astype(np.intp)
+
+    @cached_property
+    def distinct_hashes(self) -> np.ndarray:
+        """The hash of each distinct word."""
+        words = self._distinct.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
-    def per_text(self, weights: np.ndarray | None = None) -> np.ndarray:
-        """The number of words in each text, or of those that `weights` marks."""
-        return np.bincount(self.text_no, weights, self.n_texts).astype(np.int64)
+    @cached_property
+    def distinct_shapes(self) -> np.ndarray:
+        """The shape of each distinct word."""
+        lengths = pc.binary_length(self._distinct).to_numpy()
+        spelled = self._distinct.buffers()[-1].to_pybytes()[: lengths.sum()]
+        bits = np.frombuffer(spelled.translate(_SHAPE_BITS), np.uint8)
+        return np.bitwise_or.reduceat(bits, np.cumsum(lengths) - lengths).astype(np.int64)
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """The hash of each word."""
+        return self.distinct_hashes[self.which]
+
+    @cached_property
+    def shapes(self) -> np.ndarray:
+        """The shape of each word."""
+        return self.distinct_shapes[self.which]
+
+    def per_text(self, marked: np.ndarray | None = None) -> np.ndarray:
+        """The number of words in each text, or of those that are `marked`."""
+        if marked is None:
+            return self._n_words
+        return np.bincount(self.text_no[marked], minlength=self.n_texts)
 
     def in_capitals(self) -> np.ndarray:
         """Which words have letters from A to Z but none from a to z."""
@@ -99,7 +136,8 @@ class Lexicon:
     def __init__(self, table: HashArray, order: int):
         is_word = table.values < 0
         self._table, self._order, self._known = table, order, table.hashes[is_word]
-        self._ranks = np.argsort(np.argsort(table.values[is_word], kind="stable"))
+        self._ranks = np.empty(len(self._known), np.int64)
+        self._ranks[np.argsort(table.values[is_word], kind="stable")] = np.arange(len(self._known))
         self.n_tokens = FIRST_WORD + len(self._known)
         self.n_shards = max(1, int(self._counts(_N_SHARDS, 1)[0]))
 
@@ -109,20 +147,21 @@ class Lexicon:
     def _tokens(self, words: Words) -> np.ndarray:
         if not len(self._known):
             return words.shapes
-        wanted, which = np.unique(xxhash64(words.hashes), return_inverse=True)
+        wanted, which = np.unique(xxhash64(words.distinct_hashes), return_inverse=True)
         at = np.searchsorted(self._known, wanted).clip(max=len(self._known) - 1)
-        tokens = FIRST_WORD + self._ranks[at]
-        return np.where((self._known[at] == wanted)[which], tokens[which], words.shapes)
+        is_known, tokens = self._known[at] == wanted, FIRST_WORD + self._ranks[at]
+        return np.where(is_known[which], tokens[which], words.distinct_shapes)[words.which]
 
     def ngrams(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram that ends at each word and at each text's end, and the number of its text."""
-        order, n_words = self._order, len(words.hashes)
+        order, n_words = self._order, len(words.which)
         tokens = np.full(n_words + words.n_texts * order, BOUNDARY)
         places = np.arange(n_words) + words.text_no * order + order - 1
         tokens[places] = self._tokens(words)
         ends = np.cumsum(words.per_text() + order) - 1
         text_no = np.append(words.text_no, np.arange(words.n_texts))
-        return sliding_window_view(tokens, order)[np.append(places, ends) - (order - 1)], text_no
+        firsts = np.append(places, ends) - (order - 1)
+        return np.column_stack([tokens[n:][firsts] for n in range(order)]), text_no
 
     @cached_property
     def unigrams(self) -> np.ndarray:
@@ -155,18 +194,36 @@ def _discounts(having: np.ndarray) -> list[float]:
     return discounts
 
 
-def _keys(grams: np.ndarray) -> np.ndarray:
+def _keys(grams: np.ndarray, token_bits: int = 32) -> np.ndarray:
     """64 bits for each n-gram: up to two tokens side by side, and a hash of any before them."""
-    keys = grams[:, -1] if grams.shape[1] == 1 else grams[:, -2] << 32 | grams[:, -1]
+    keys = grams[:, -1] if grams.shape[1] == 1 else grams[:, -2] << token_bits | grams[:, -1]
     return keys + scrambled(_keys(grams[:, :-2])).view(np.int64) if grams.shape[1] > 2 else keys
 
 
+def _in_key_order(grams: np.ndarray) -> np.ndarray:
+    """The indexes that sort n-grams by their keys; equal ones stay in order.
+
+    Sorting numbers is several times as fast as `argsort`, so the index goes into the key's spare
+    bits wherever there are enough.
+    """
+    n_grams, n = grams.shape
+    token_bits, index_bits = int(grams.max(initial=0)).bit_length(), n_grams.bit_length()
+    if n > 2 or n * token_bits + index_bits > 63:
+        return np.argsort(_keys(grams), kind="stable")
+    indexed = _keys(grams, token_bits) << index_bits | np.arange(n_grams)
+    indexed.sort()
+    return indexed & (2**index_bits - 1)
+
+
 def _distinct(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams in the order of their keys, each with its number or sum of `counts`."""
-    keys, which = np.unique(_keys(grams), return_inverse=True)
-    examples = np.empty(len(keys), np.int64)
-    examples[which] = np.arange(len(grams))
-    return grams[examples], np.bincount(which, counts).astype(np.int64)
+    order = _in_key_order(grams)
+    keys = _keys(grams)[order]
+    firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) != 0)
+    examples = grams.take(order[firsts], axis=0)
+    if counts is None:
+        return examples, np.diff(firsts, append=len(keys))
+    return examples, np.add.reduceat(counts[order], firsts)
 
 
 def _packed(rows: np.ndarray) -> bytes:
@@ -248,14 +305,14 @@ class Scorer:
 
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
     firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
     return keys[firsts], np.add.reduceat(counts[order], firsts)
 
 
-def _tally(found: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """Count the keys of each language within a task, holding at most `COUNTS_PER_TASK` counts."""
+def _tally(found: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Add up (language, keys, counts) within a task, holding at most `COUNTS_PER_TASK` counts."""
 
     def release() -> Iterator[pa.RecordBatch]:
         while held:
@@ -266,9 +323,9 @@ def _tally(found: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
             )
 
     held, size = defaultdict(list), 0
-    for language, keys in found:
-        held[language].append(np.unique(keys, return_counts=True))
-        size += len(held[language][-1][0])
+    for language, keys, counts in found:
+        held[language].append((keys, counts))
+        size += len(keys)
         if size > COUNTS_PER_TASK:
             held.update({each: [_summed(parts)] for each, parts in held.items()})
             size = sum(len(parts[0][0]) for parts in held.values())
@@ -285,12 +342,15 @@ def _total(partial_counts: DataFrame) -> DataFrame:
 def _vocabulary(texts: DataFrame, min_count: int) -> DataFrame:
     """The entries for each language's words, and the one for its number of shards."""
 
+    def counted(words: Words) -> tuple[np.ndarray, np.ndarray]:
+        keys = np.append(words.distinct_hashes.view(np.int64), _N_SHARDS)
+        return keys, np.append(np.bincount(words.which), len(words.which))
+
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _tally(
-            (language, np.append(hashes.view(np.int64), np.full(len(hashes), _N_SHARDS)))
+            (language, *counted(Words(piece)))
             for language, batch in by_language(batches)
             for piece in text_pieces(batch["data"])
-            for hashes, _ in [hash_words([text.split() for text in piece])]
         )
 
     is_total, count = F.col("key") == _N_SHARDS, F.col("value")
@@ -354,7 +414,7 @@ def _shards(texts: DataFrame, vocabulary: DataFrame, order: int) -> DataFrame:
     def count_grams(batches: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         for language, lexicon, grams, _, _ in _lots(batches, limit):
             for shard, rows in _by_shard(grams, lexicon.n_shards):
-                block = _packed(np.column_stack(_distinct(grams[rows])))
+                block = _packed(np.column_stack(_distinct(grams.take(rows, axis=0))))
                 yield _row(language=language, shard=shard, block=block)
 
     def merged(parts: list[np.ndarray]) -> np.ndarray:
@@ -406,13 +466,14 @@ def _ask(batches: Iterator[tuple], limit: int) -> Iterator[pa.RecordBatch]:
         lot = xxh3_64_intdigest(contents.tobytes()) >> 1
         texts = _packed(np.column_stack([contents, np.bincount(text_no)]))
         for shard, rows in _by_shard(grams, lexicon.n_shards):
-            asked = np.column_stack([grams[rows], text_no[rows]])
-            tokens, _ = _distinct(asked[:, -2:-1])
+            rows = rows[_in_key_order(grams.take(rows, axis=0))]
+            asked = grams.take(rows, axis=0)
+            tokens, _ = np.unique(asked[:, -1], return_counts=True)
             unigrams = np.column_stack([np.arange(len(tokens)), lexicon.unigrams[tokens]])
             yield _row(
                 language=language,
                 shard=shard,
-                block=_packed(asked[np.argsort(_keys(asked[:, :-1]), kind="stable")]),
+                block=_packed(np.vstack([asked.T, text_no[rows]]).T),
                 copy=lot % int(lexicon.copies[shard]),
                 lot=lot,
                 unigrams=_packed(unigrams),

@@ -59,14 +59,20 @@ class QualityRules:
     factor_above: float = 4.0
 
 
-def _in_repeated_windows(words: Words) -> np.ndarray:
-    """Which words lie in a three-word window that their text holds twice or more."""
+def _windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The index of the first word, and the hash, of each three-word window within a text."""
     hashes, text_no = words.hashes, words.text_no
     starts = np.flatnonzero(text_no[2:] == text_no[:-2])
-    windows = chained(text_no[2:], hashes[:-2], hashes[1:-1], hashes[2:])[starts]
-    _, which, counts = np.unique(windows, return_inverse=True, return_counts=True)
-    covered = np.zeros(len(hashes), bool)
-    covered[starts[counts[which] > 1, None] + np.arange(3)] = True
+    return starts, scrambled(chained(hashes[:-2], hashes[1:-1], hashes[2:])[starts])
+
+
+def _in_repeated_windows(words: Words, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which words lie in one of the `_windows` that their text holds twice or more."""
+    keys = hashes + words.text_no[starts].view(np.uint64)
+    order = np.argsort(keys)
+    equal = np.flatnonzero(np.diff(keys[order]) == 0)
+    covered = np.zeros(len(words.text_no), bool)
+    covered[starts[order[np.append(equal, equal + 1)], None] + np.arange(3)] = True
     return covered
 
 
@@ -76,8 +82,9 @@ def _repeated_lines(text: bytes) -> int:
 
 
 def _surface(texts: list[bytes], words: Words, rules: QualityRules) -> dict[str, np.ndarray]:
-    """The `COUNTS` of each text, with `base_failed` and `is_prose`."""
-    n_words, n_repeat_words = words.per_text(), words.per_text(_in_repeated_windows(words))
+    """The `COUNTS` of each text, with `base_failed`, `is_prose` and its `signatures`."""
+    n_words, windows = words.per_text(), _windows(words)
+    n_repeat_words = words.per_text(_in_repeated_windows(words, *windows))
     n_symbols = np.array([len(text) - len(text.translate(None, SYMBOLS)) for text in texts])
     too_repetitive = 100 * n_repeat_words > rules.max_repeat_percent * n_words
     base_failed = (n_words < rules.min_words) | too_repetitive
@@ -90,15 +97,14 @@ def _surface(texts: list[bytes], words: Words, rules: QualityRules) -> dict[str,
         "n_repeat_words": n_repeat_words,
         "base_failed": base_failed,
         "is_prose": ~(base_failed | shouts | (n_symbols > rules.max_symbols_per_word * n_words)),
+        "signatures": _signatures(words, *windows),
     }
 
 
-def _signatures(words: Words) -> pa.Array:
-    """Each text's MinHash signatures over its three-word windows; null if it has no window."""
-    hashes, text_no = words.hashes, words.text_no
-    starts = np.flatnonzero(text_no[2:] == text_no[:-2])
-    windows = scrambled(chained(hashes[:-2], hashes[1:-1], hashes[2:])[starts]).astype(np.uint32)
-    having, firsts = np.unique(text_no[starts], return_index=True)
+def _signatures(words: Words, starts: np.ndarray, hashes: np.ndarray) -> pa.Array:
+    """Each text's MinHash signatures over its `_windows`; null if it has no window."""
+    windows, having = hashes.astype(np.uint32), np.flatnonzero(words.per_text() >= 3)
+    firsts = np.searchsorted(words.text_no[starts], having)
     signatures = [
         chained(*(np.minimum.reduceat(windows * each, firsts).astype(np.uint64) for each in row))
         for row in _PERMUTATIONS
@@ -124,9 +130,7 @@ def _surfaces(docs: DataFrame, rules: QualityRules) -> DataFrame:
                 words, rows = Words(texts), batch.slice(done, len(texts))
                 done += len(texts)
                 yield pa.record_batch(
-                    {name: rows[name] for name in (*KEY, *_TEXT)}
-                    | _surface(texts, words, rules)
-                    | {"signatures": _signatures(words)}
+                    {name: rows[name] for name in (*KEY, *_TEXT)} | _surface(texts, words, rules)
                 )
 
     numbers = ", ".join(f"{name} bigint" for name in (*KEY, *_TEXT, *COUNTS))

@@ -12,8 +12,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from pulseloom.llm import hash_arrays, kneser_ney, queries
+from pulseloom.llm import batches, hash_arrays, kneser_ney, queries
 from pulseloom.llm.hash_arrays import HashArray
 from pulseloom.llm.kneser_ney import FIRST_WORD, Lexicon, Scorer, Words
 from pulseloom.llm.quality import COUNTS, QualityRules, fit_models, judge_quality
@@ -78,6 +79,42 @@ def test_numpy_hashes_keys_as_spark_does(spark):
     assert hash_arrays.xxhash64(keys["id"].to_numpy()).tolist() == keys["hash"].to_pylist()
 
 
+def test_a_word_is_hashed_once_however_often_it_occurs(monkeypatch):
+    hashed = Counter()
+
+    def counted(word):
+        hashed[word] += 1
+        return xxh3_64_intdigest(word)
+
+    for module in (batches, kneser_ney):
+        monkeypatch.setattr(module, "xxh3_64_intdigest", counted)
+    texts = [prose(number).encode() for number in range(20)]
+    words = b" ".join(texts).split()
+    assert Words(texts).hashes.tolist() == list(map(xxh3_64_intdigest, words))
+    assert hashed == Counter(set(words))
+
+
+def test_words_end_at_ascii_white_space_and_at_the_end_of_their_text():
+    # Deliberately odd bytes, made up for the test.
+    texts = [b"", b" \t", bytes(range(256)), b"a", b"B\x0b\x0c1. \r\n", b"", b" \xc2\xa0a a", b""]
+    words, split = Words(texts), [text.split() for text in texts]
+    assert words.hashes.tolist() == [xxh3_64_intdigest(word) for own in split for word in own]
+    assert words.text_no.tolist() == [number for number, own in enumerate(split) for _ in own]
+    assert words.per_text().tolist() == list(map(len, split))
+    assert words.shapes.tolist() == [128, 128, 255, 1, 2, 12, 65, 1]
+
+
+@pytest.mark.parametrize("n", [1, 2, 3])
+@pytest.mark.parametrize("largest", [9, 2**26 - 1, 2**27 - 1, 2**31 - 1])
+def test_ngrams_are_sorted_and_counted_whatever_the_size_of_the_vocabulary(n, largest):
+    grams = np.random.default_rng(0).choice([0, 1, largest - 1, largest], (2_000, n))
+    in_order = np.argsort(kneser_ney._keys(grams), kind="stable")
+    assert np.array_equal(kneser_ney._in_key_order(grams), in_order)
+    distinct, counts = kneser_ney._distinct(grams)
+    expected = Counter(map(tuple, grams[in_order]))
+    assert list(zip(map(tuple, distinct), counts)) == list(expected.items())
+
+
 @pytest.mark.parametrize(("order", "broadcast_entries"), [(3, 10**6), (2, 0)])
 def test_perplexity_is_that_of_modified_kneser_ney(spark, monkeypatch, order, broadcast_entries):
     monkeypatch.setattr(hash_arrays, "BROADCAST_ENTRIES", broadcast_entries)
