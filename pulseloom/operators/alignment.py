@@ -20,6 +20,8 @@ BEATS_PER_BUNDLE = 4_096
 
 # A group that must be split anyway gets smaller bundles, which spread more evenly.
 _FINER_SPLIT = 8
+# A pass makes several copies of the beats that it works on, so it takes only this many at a time.
+_BEATS_AT_ONCE = 128
 _GROUP = ["record_id", "label"]
 _FIT = "best_shift array<int>, residual array<double>, window_sum array<double>"
 
@@ -46,21 +48,35 @@ def _best_shifts(spans: np.ndarray, templates: np.ndarray) -> np.ndarray:
     return preferred[tied.argmax(axis=1)]
 
 
+def _one_pass(spans: np.ndarray, sizes: np.ndarray, means: np.ndarray | None) -> tuple:
+    """Each span's shift and residual, and each bundle's sum of windows; no `means`, no shifts."""
+    bundle_no = np.repeat(np.arange(len(sizes)), sizes)
+    shifts, residuals = np.zeros(len(spans), np.int32), np.zeros(len(spans))
+    sums = np.zeros((len(sizes), SEGMENT_SAMPLES))
+    for first in range(0, len(spans), _BEATS_AT_ONCE):
+        some = slice(first, first + _BEATS_AT_ONCE)
+        if means is None:
+            windows = _windows_at(spans[some], shifts[some])
+        else:
+            templates = means[bundle_no[some]]
+            shifts[some] = _best_shifts(spans[some], templates)
+            windows = _windows_at(spans[some], shifts[some])
+            residuals[some] = np.square(windows - templates).sum(axis=1)
+        present, starts = np.unique(bundle_no[some], return_index=True)
+        sums[present] += np.add.reduceat(windows, starts)
+    return shifts, residuals, sums
+
+
 def _fit(passes: int, *template: str) -> Column:
     """Align each bundle of `beats` with the column `template`, or else with its own average."""
 
     def on_batch(bundles: pa.Array, *given: pa.Array) -> pa.Array:
         offsets, spans = list_offsets(bundles), to_matrix(bundles.flatten())
         sizes = np.diff(offsets)
-        shifts, residuals = np.zeros(len(spans), np.int32), np.zeros(len(spans))
-        sums = np.add.reduceat(_windows_at(spans, shifts), offsets[:-1])
+        shifts, residuals, sums = _one_pass(spans, sizes, None)
         for _ in range(passes):
             means = to_matrix(given[0]) if given else sums / sizes[:, None]
-            templates = np.repeat(means, sizes, axis=0)
-            shifts = _best_shifts(spans, templates)
-            windows = _windows_at(spans, shifts)
-            residuals = np.square(windows - templates).sum(axis=1)
-            sums = np.add.reduceat(windows, offsets[:-1])
+            shifts, residuals, sums = _one_pass(spans, sizes, means)
         per_beat = [pa.ListArray.from_arrays(offsets, values) for values in (shifts, residuals)]
         return pa.StructArray.from_arrays(
             [*per_beat, from_matrix(sums)], ["best_shift", "residual", "window_sum"]

@@ -1,5 +1,7 @@
 """Python workers get recordings in small batches, however much of them one task holds."""
 
+import tracemalloc
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +56,28 @@ def largest_batch(monkeypatch, tmp_path):
     return lambda: max(int(path.name) for path in tmp_path.iterdir())
 
 
+@pytest.fixture
+def working_memory(monkeypatch, tmp_path):
+    """Tells the most bytes that alignment has allocated while it worked on one batch."""
+    arrow_udf = F.arrow_udf
+
+    def watched_udf(function, result_type):
+        if function.__module__ != alignment.__name__:
+            return arrow_udf(function, result_type)
+
+        def watched(*columns):
+            tracemalloc.start()
+            result = function(*columns)
+            (tmp_path / str(tracemalloc.get_traced_memory()[1])).touch()
+            tracemalloc.stop()
+            return result
+
+        return arrow_udf(watched, result_type)
+
+    monkeypatch.setattr(F, "arrow_udf", watched_udf)
+    return lambda: max(int(path.name) for path in tmp_path.iterdir())
+
+
 def test_a_limit_of_the_sessions_own_is_kept(samples):
     samples.sparkSession.conf.set(BATCH_LIMIT, "12345")
     recordings.consecutive_windows(samples)
@@ -65,6 +89,17 @@ def test_beats_are_aligned_in_small_batches(samples, marks, largest_batch):
     assert largest_batch() < SMALL
 
 
+def test_a_bundle_larger_than_a_batch_is_aligned_without_copies(samples, marks, working_memory):
+    def as_one_recording(rows, position):
+        moved = F.col("record_id") * RECORD_SAMPLES + F.col(position)
+        return rows.withColumn(position, moved).withColumn("record_id", F.lit(0).cast("long"))
+
+    tables = as_one_recording(samples, "sample_no"), as_one_recording(marks, "peak_no")
+    aligned = alignment.align_beats(*tables)
+    assert aligned.where("best_shift = 0 AND residual < 1e-9").count() == N_BEATS
+    assert working_memory() < SMALL
+
+
 def test_peaks_are_found_in_small_batches(samples, largest_batch):
     assert peaks.detect_peaks(samples).count() == N_BEATS
     assert largest_batch() < SMALL
