@@ -14,6 +14,7 @@ from pulseloom.functions.dsp import DETAIL_LEVELS, LOW_PASS_REACH, MIN_SAMPLES,
 from pulseloom.operators.joins import join_lookup
 from pulseloom.operators.runs import LEAD, TILE_SAMPLES, pieces, tiles, traced_pieces
 from pulseloom.schemas import SEGMENT_SAMPLES
+from pulseloom.sources.scratch import materialize
 
 # The filter's slowest pole has radius 0.9967, so this far from a cut its effect is below 1e-11.
 FILTER_HALO = 8_192
@@ -29,13 +30,18 @@ def with_rate(rows: DataFrame, headers: DataFrame, spread_by: str) -> DataFrame:
     return joined.fillna(RATE_HZ, ["rate_hz"])
 
 
-def resampled_rows(samples: DataFrame, headers: DataFrame, tile: int = TILE_SAMPLES) -> DataFrame:
-    """The stretches as sample rows at 360 Hz, interpolated linearly and never across a gap.
+def _low_passed_pieces(samples: DataFrame, headers: DataFrame, tile: int) -> DataFrame:
+    """The `pieces` with their `rate_hz`; those faster than 360 Hz are low-passed."""
+    smooth = list_udf(lambda values, rate: (low_pass(values, rate.item()),), "values array<double>")
+    too_fast = F.col("rate_hz") > RATE_HZ
+    smoothed = smooth(F.when(too_fast, F.col("values")), F.array("rate_hz"))["values"]
+    values = F.when(too_fast, smoothed).otherwise(F.col("values"))
+    rated = with_rate(pieces(samples, LOW_PASS_REACH + 1, tile), headers, spread_by="start")
+    return rated.withColumn("values", computed_once(values))
 
-    A faster recording is low-passed first, so that what 360 Hz cannot hold does not fold back into
-    the signal. New position k lies at `k * rate_hz / 360`. Integer arithmetic keeps that exact
-    however long the recording is.
-    """
+
+def _interpolated_rows(low_passed: DataFrame) -> DataFrame:
+    """The sample rows at 360 Hz that each of the `_low_passed_pieces` answers for."""
 
     def first_from(position: str) -> str:
         return f"({position} + pmod(-({position}), rate_hz)) div rate_hz"
@@ -47,13 +53,8 @@ def resampled_rows(samples: DataFrame, headers: DataFrame, tile: int = TILE_SAMP
     interpolated = f"transform(sequence(first, after - 1), k -> {between})"
     unchanged = "slice(values, int(first - start) + 1, int(after - first))"
     resampled = f"if(rate_hz = {RATE_HZ}, {unchanged}, {interpolated})"
-    smooth = list_udf(lambda values, rate: (low_pass(values, rate.item()),), "values array<double>")
-    too_fast = F.col("rate_hz") > RATE_HZ
-    smoothed = smooth(F.when(too_fast, F.col("values")), F.array("rate_hz"))["values"]
     return (
-        with_rate(pieces(samples, LOW_PASS_REACH + 1, tile), headers, spread_by="start")
-        .withColumn("values", computed_once(F.when(too_fast, smoothed).otherwise(F.col("values"))))
-        .withColumn("first", F.expr(first_from(f"own_start * {RATE_HZ}")))
+        low_passed.withColumn("first", F.expr(first_from(f"own_start * {RATE_HZ}")))
         .withColumn("after", F.expr(first_from(past_own)))
         .where("first < after")
         .selectExpr("record_id", "first", f"posexplode({resampled}) AS (i, {LEAD})")
@@ -61,12 +62,27 @@ def resampled_rows(samples: DataFrame, headers: DataFrame, tile: int = TILE_SAMP
     )
 
 
+def resampled_rows(samples: DataFrame, headers: DataFrame, tile: int = TILE_SAMPLES) -> DataFrame:
+    """The stretches as sample rows at 360 Hz, interpolated linearly and never across a gap.
+
+    A faster recording is low-passed first, so that what 360 Hz cannot hold does not fold back into
+    the signal. New position k lies at `k * rate_hz / 360`. Integer arithmetic keeps that exact
+    however long the recording is.
+    """
+    return _interpolated_rows(_low_passed_pieces(samples, headers, tile))
+
+
 def at_standard_rate(samples: DataFrame, headers: DataFrame) -> DataFrame:
-    """Sample rows in which only the recordings of other rates are replaced by `resampled_rows`."""
+    """Sample rows in which only the recordings of other rates are replaced by `resampled_rows`.
+
+    Those are low-passed once and stored, so a task that packs the rows again needs no second
+    Python worker.
+    """
     rated = with_rate(samples.select("record_id", "sample_no", LEAD), headers, "sample_no")
     is_standard = F.col("rate_hz") == RATE_HZ
-    others = resampled_rows(rated.where(~is_standard).drop("rate_hz"), headers)
-    return rated.where(is_standard).drop("rate_hz").unionByName(others)
+    others = _low_passed_pieces(rated.where(~is_standard).drop("rate_hz"), headers, TILE_SAMPLES)
+    resampled = _interpolated_rows(materialize(others))
+    return rated.where(is_standard).drop("rate_hz").unionByName(resampled)
 
 
 def to_own_positions(rows: DataFrame, headers: DataFrame, position: str) -> DataFrame:

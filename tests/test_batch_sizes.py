@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseloom.functions import batches, transforms
-from pulseloom.operators import alignment, cutting, peaks, recordings
+from pulseloom.operators import alignment, cutting, peaks, recordings, runs
 from pulseloom.session import SMALL_BATCHES
 
 (BATCH_LIMIT,) = SMALL_BATCHES
@@ -115,3 +115,10 @@ def test_features_of_cut_beats_are_computed_in_small_batches(samples, marks, lar
     vector = transforms.feature_array(F.col("ecg_signal"))
     assert segments.where(F.size(vector) == 54).count() == N_BEATS
     assert largest_batch() < SMALL
+
+
+def test_resampled_recordings_are_packed_by_one_python_worker_a_task(samples):
+    headers = samples.sparkSession.range(2).selectExpr("id AS record_id", "720 AS rate_hz")
+    packed = runs.packed_runs(recordings.at_standard_rate(samples, headers), runs.TILE_SAMPLES)
+    assert packed._jdf.queryExecution().sparkPlan().toString().count("EvalPython") == 1
+    assert packed.agg(F.sum(F.size("lead1_mv"))).first()[0] == N_SAMPLES - RECORD_SAMPLES
